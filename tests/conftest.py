@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -53,3 +54,25 @@ def awkward(tmp_path_factory) -> str:
 def empty(tmp_path_factory) -> str:
     """Every table without rows, apart from the saved model."""
     return write_tables(tmp_path_factory.mktemp("empty"), **(dict.fromkeys(samples.awkward_tables(), ()) | samples.MODEL))
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A context manager in which calling ``owner.name`` stands for the job being killed, and which expects it to be."""
+
+    @contextmanager
+    def stopping(owner, name: str, when=lambda *args, **kwargs: True, after: bool = False):
+        original = getattr(owner, name)
+
+        def stopped(*args, **kwargs):
+            if not when(*args, **kwargs):
+                return original(*args, **kwargs)
+            if after:
+                original(*args, **kwargs)
+            raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(owner, name, stopped)
+            yield
+
+    return stopping

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from math import inf, nan
 
@@ -127,3 +128,46 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "raw_sales": _delivered(raw_sales, chance),
         **MODEL,
     }
+
+
+def sales_of(profiles: Iterable[tuple[int, int, float]], product: int = 1, first_customer: int = 0) -> list[tuple]:
+    """Sales that give consecutive customers the given (recency, frequency, monetary), if someone has recency 1."""
+    return [
+        (customer * 1000 + n, customer, product, 1, float(monetary) if n == 0 else 0.0, date(2026, 1, 1) - timedelta(recency))
+        for customer, (recency, frequency, monetary) in enumerate(profiles, first_customer)
+        for n in range(frequency)
+    ]
+
+
+def planted_profiles(customers: int = 400) -> list[tuple[int, int, float]]:
+    """Customer i lies close to the centre of ``PERSONAS[i % 4]``."""
+    centres = [(2, 40, 70_000), (20, 20, 20_000), (60, 4, 2_000), (250, 3, 1_500)]
+    jitter = [(i % 3 - 1, i % 5 - 2, 10 * (i % 7 - 3)) for i in range(customers)]
+    return [tuple(map(sum, zip(centres[i % 4], jitter[i], strict=True))) for i in range(customers)]
+
+
+def worked_example() -> dict[str, list[tuple]]:
+    """Raw extracts small enough to follow by hand, with one missing price and one missing quantity."""
+    received = datetime(2025, 3, 2, 9, 30)
+    return {
+        "raw_customers": [
+            (1, "Ann Lee", "ann.lee@example.com", VIP, "2025-01-05", 1),
+            (2, "Bo Park", "bo.park@example.com", LOYAL, "2025-01-20", 2),
+            (3, "Cy Roy", "cy.roy@example.com", LOYAL, "2025-01-28", 3),
+            (4, "Di Wu", "di.wu@example.com", "Unsegmented", "2025-02-10", 4),
+        ],
+        "raw_products": [
+            (1, "A one", "A", 10.0, 1),
+            (2, "A two", "A", 30.0, 2),
+            (3, "A three", "A", None, 3),
+            (4, "B one", "B", 5.0, 4),
+            (5, "B two", "B", 7.0, 5),
+        ],
+        "raw_sales": [
+            (1, 1, 1, 1.0, None, "2025-01-10", received, 1),
+            (2, 1, 2, 4.0, None, "2025-02-15", received, 2),
+            (3, 1, 3, nan, None, "2025-03-01 10:00:00", received, 3),
+            (4, 2, 4, 1.0, 99.0, "2025-01-25", received, 4),
+            (5, 3, 3, 2.0, None, "2025-02-15", received, 5),
+        ],
+    }

@@ -2,27 +2,42 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.errors import DataQualityError
 from tillwise.operators import quality, rfm
+from tillwise.operators.personas import PERSONAS
 from tillwise.plans.exports import export_dashboard
 from tillwise.plans.loading import LATEST_LOAD, load_extracts
+from tillwise.plans.scoring import load_model
 from tillwise.plans.segmentation import stage_segmentation
 from tillwise.sources.schemas import CUSTOMERS, SALES
 from tillwise.sources.scratch import output_folder
 from tillwise.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 # These marks of the store name the load that was last segmented and the one that was last exported.
 SEGMENTED = "segmented_load"
 EXPORTED = "exported_load"
 
 
 def _require_personas(store: Store) -> None:
-    checks = quality.acceptance_checks(store.read(CUSTOMERS.name), store.read(SALES.name), minimum_sales=1)
-    failed = {check.check_name: check.observed for check in checks.where("NOT passed").collect()}
-    if failed:
-        raise DataQualityError(f"the segmented store is not fit to export: {failed}")
+    """Raise unless the purchasers hold exactly the four personas.
+
+    A purchaser missing from the customer table, such as a shared guest account, can be a cluster's only member. It
+    has no stored label, so the saved model is asked for its persona before one is declared missing.
+    """
+    customers, sales = store.read(CUSTOMERS.name), store.read(SALES.name)
+    held = {row.segment for row in quality.persona_coverage(customers, sales).take(len(PERSONAS) + 1)}
+    if held < set(PERSONAS):
+        log.warning("no listed customer holds the personas %s", sorted(set(PERSONAS) - held))
+        unlisted = rfm.rfm_values(sales).join(customers, CUSTOMERS.key, "left_anti")
+        held |= {row.persona for row in load_model(store).score(unlisted).select("persona").distinct().collect()}
+    if held != set(PERSONAS):
+        raise DataQualityError(f"nothing was exported, because the purchasers' segments are {held}")
 
 
 def raw_to_dashboard_run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
