@@ -175,8 +175,9 @@ def test_the_nightly_run_resumes_where_it_stopped(spark, small, tmp_path, stop_a
     assert sorted(path.name for path in (tmp_path / "export/csv").iterdir()) == [table.name for table in STAR]
 
 
-@pytest.mark.parametrize("data", ["medium", "awkward"])
-def test_the_nightly_run_segments_the_loaded_purchasers(spark, request, data):
+@pytest.mark.parametrize(("data", "top_spender_listed"), [("medium", True), ("awkward", False)])
+def test_the_nightly_run_segments_the_loaded_purchasers(spark, request, data, top_spender_listed):
+    """In the awkward data the hot account is the only VIP, and its own customer row is rejected."""
     folder = request.getfixturevalue(data)
     found = end_to_end.raw_to_dashboard_run(spark, folder).toPandas().set_index("customer_id")
     sales = run_sql(folder, loading_sql.LOADED_SALES).df()
@@ -184,7 +185,8 @@ def test_the_nightly_run_segments_the_loaded_purchasers(spark, request, data):
     buyers, others = found.join(expected, how="inner"), found.drop(expected.index, errors="ignore")
     assert list(buyers.recency) == list((sales.sale_date.max() - buyers["last"]).dt.days + 1)
     assert list(buyers.frequency) == list(buyers.rows) and list(buyers.monetary) == pytest.approx(list(buyers.spend))
-    assert set(buyers.segment) == set(PERSONAS)
+    assert (expected.spend.idxmax() in found.index) == top_spender_listed
+    assert set(PERSONAS) ^ set(buyers.segment) == (set() if top_spender_listed else {VIP})
     assert set(others.segment) <= {"Unsegmented", ""} and others.frequency.isna().all()
 
 

@@ -18,7 +18,7 @@ from tillwise.operators.kmeans import KMeansRuns
 from tillwise.operators.personas import AT_RISK, LOYAL, NEW, PERSONAS, VIP
 from tillwise.plans import scoring, segmentation
 from tillwise.sources.files import Location
-from tillwise.sources.store import Store, read_table
+from tillwise.sources.store import Store, read_table, read_tables
 
 
 def by_customer(result):
@@ -228,8 +228,7 @@ def test_tiny_categories_get_one_cluster_per_distinct_point(spark, tmp_path):
 
 
 def test_too_many_groups_to_broadcast_give_the_same_clusters(spark, small):
-    sales = read_table(spark, small, "fact_sales").join(read_table(spark, small, "dim_products"), "product_id")
-    scaled = rfm.scale_within(rfm.stored_rfm_values(sales, "category"), "category")
+    scaled = rfm.scale_within(rfm.category_rfm_values(*read_tables(spark, small, "fact_sales", "dim_products")), "category")
     shuffled, broadcast = (
         KMeansRuns(scaled, [4], by=["category"], few_runs=few).assign().select("category", "customer_id", "cluster_id")
         for few in (1, 1000)
@@ -251,7 +250,7 @@ def test_stability_counts_the_votes_of_the_single_fits(spark, request, data):
     votes = []
     for run in sorted(fitted.runs.collect(), key=lambda run: run.cost):
         names = personas.name_personas(dict(enumerate(run.means)))
-        votes.append([names[nearest] for nearest in brute_force.gaps(points, np.array(run.means)).argmin(axis=1)])
+        votes.append([names[nearest] for nearest in brute_force.gaps(points, np.array(run.centroids)).argmin(axis=1)])
     for row, own in zip(found.itertuples(), zip(*votes, strict=True), strict=True):
         rivals = [name for name in PERSONAS if name in own and name != own[0]]
         assert (row.persona, row.agreeing, row.stability) == (own[0], own.count(own[0]), own.count(own[0]) / 10)

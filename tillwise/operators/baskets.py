@@ -3,8 +3,7 @@
 A basket is the distinct products that one customer bought on one day. Listing every pair in every basket is quadratic
 in its size, and a single trade account would swamp the job. So the work is split, with nothing left out:
 
-* Products in too few baskets can be in no frequent pair and go first.
-* Ordinary baskets, of bounded size, are counted by an aggregation whose input is linear in the sales.
+* Ordinary baskets, whose size is checked against a bound, are counted by an aggregation that is linear in the sales.
 * Bulk baskets never list their pairs. They add to pairs that ordinary baskets found by a lookup per pair. Pairs that
   are frequent through bulk baskets alone come from a tiled count, in which a task tallies one fixed-size square of the
   product-by-product matrix and emits only the cells that reach the threshold.
@@ -37,32 +36,34 @@ def bought_together(
 
     ``ordinary_basket`` and ``tile_side`` only divide the work; the result is the same for any values.
     """
-    items = materialize(sales.where("units_sold > 0").select(*BASKET, "product_id").distinct())
-    sizes = items.groupBy(*BASKET).agg(F.count("*").alias("size"))
-    popularity = materialize(_held_by(items).where(F.col("held_by") >= min_baskets))
-    all_baskets, largest = sizes.agg(F.count("*"), F.max("size")).first()
-    items = items.join(popularity, "product_id", "left_semi")
-
-    if (largest or 0) <= ordinary_basket:
-        pairs = _ordinary_counts(items)
+    lines = sales.where("units_sold > 0").select(*BASKET, "product_id")
+    bulk, all_baskets = _bulk_baskets(lines, ordinary_basket)
+    if bulk.isEmpty():
+        counts = _ordinary_counts(lines)
     else:
-        bulk = materialize(sizes.where(F.col("size") > ordinary_basket))
-        bulk_items = materialize(items.join(bulk, BASKET, "left_semi"))
-        in_bulk = materialize(_held_by(bulk_items))
-        ordinary = _ordinary_counts(items.join(bulk, BASKET, "left_anti"))
-        counts = [
+        bulk_items = materialize(lines.join(bulk, BASKET, "left_semi").distinct())
+        in_bulk = materialize(bulk_items.groupBy("product_id").agg(F.count("*").alias("held_by")))
+        ordinary = _ordinary_counts(lines.join(bulk, BASKET, "left_anti"))
+        found = [
             _add_bulk_counts(ordinary, bulk_items, in_bulk, min_baskets),
             _tiled_counts(bulk_items, in_bulk, min_baskets, tile_side),
         ]
         # A pair found both ways has its full count from the first and only its bulk share from the second.
-        pairs = stack(counts).groupBy(*PAIR).agg(F.max("baskets").alias("baskets"))
+        counts = stack(found).groupBy(*PAIR).agg(F.max("baskets").alias("baskets"))
 
-    frequent = _on_both_sides(pairs.where(F.col("baskets") >= min_baskets), popularity)
-    return frequent.selectExpr(*PAIR, "baskets", f"baskets * {all_baskets}D / held_by_a / held_by_b AS lift")
+    # Every product is also paired with itself, which yields the number of baskets that hold it.
+    frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
+    held_by = frequent.where("product_a = product_b").drop("product_b")
+    pairs = _on_both_sides(frequent.where("product_a < product_b"), held_by)
+    return pairs.selectExpr(*PAIR, "baskets", f"baskets * {all_baskets}D / held_by_a / held_by_b AS lift")
 
 
-def _held_by(items: DataFrame) -> DataFrame:
-    return items.groupBy("product_id").agg(F.count("*").alias("held_by"))
+def _bulk_baskets(lines: DataFrame, ordinary_basket: int) -> tuple[DataFrame, int]:
+    """The baskets with more lines than an ordinary one, and the number of all baskets, from one pass."""
+    sizes = lines.groupBy(*BASKET).agg(F.count("*").alias("lines"))
+    own_key_if_bulk = F.when(F.col("lines") > ordinary_basket, F.struct(*BASKET)).alias("bulk")
+    tally = materialize(sizes.groupBy(own_key_if_bulk).count())
+    return tally.where("bulk IS NOT NULL").select("bulk.*"), tally.agg(F.sum("count")).first()[0] or 0
 
 
 def _on_both_sides(pairs: DataFrame, held_by: DataFrame) -> DataFrame:
@@ -72,13 +73,14 @@ def _on_both_sides(pairs: DataFrame, held_by: DataFrame) -> DataFrame:
     return pairs.fillna(0, ["held_by_a", "held_by_b"])
 
 
-def _ordinary_counts(items: DataFrame) -> DataFrame:
+def _ordinary_counts(lines: DataFrame) -> DataFrame:
     """Pair counts over baskets whose size has been checked; each task adds up its own pairs before the shuffle."""
     return (
-        items.groupBy(*BASKET)
-        .agg(F.expr("sort_array(collect_list(product_id)) AS products"))
+        lines.repartition(*BASKET)
+        .groupBy(*BASKET)
+        .agg(F.expr("sort_array(collect_set(product_id)) AS products"))
         .selectExpr("products", "posexplode(products) AS (place, product_a)")
-        .selectExpr("product_a", "explode(slice(products, place + 2, size(products))) AS product_b")
+        .selectExpr("product_a", "explode(slice(products, place + 1, size(products))) AS product_b")
         .groupBy(*PAIR)
         .agg(F.count("*").alias("baskets"))
     )
@@ -129,7 +131,7 @@ def _tiled_counts(bulk_items: DataFrame, in_bulk: DataFrame, min_baskets: int, s
         .repartition(partitions, "band_a", "band_b")
         .groupBy("band_a", "band_b")
         .applyInArrow(tally, "number_a bigint, number_b bigint, baskets bigint")
-        .where("number_a < number_b")
+        .where("number_a <= number_b")
         .join(numbers.toDF("one", "number_a"), "number_a")
         .join(numbers.toDF("other", "number_b"), "number_b")
         .selectExpr("least(one, other) AS product_a", "greatest(one, other) AS product_b", "baskets")

@@ -19,16 +19,19 @@ def latest_versions(raw: DataFrame, key: str, summed: Sequence[str] = ()) -> Dat
     """One row per non-null key: the one that arrived last. ``first_arrival`` is where its earliest version arrived.
 
     This is an aggregate and not a window, so each task reduces its own rows first and an id delivered millions of
-    times costs one row per task. Columns can be picked one by one because rows with one arrival are copies.
-    The columns in ``summed`` are added up over all versions instead.
+    times costs one row per task. The columns in ``summed`` are added up over all versions.
     """
-    latest = [
-        F.expr(f"sum({name}) AS {name}" if name in summed else f"max_by({name}, {ARRIVAL}) AS {name}")
-        for name in raw.columns
-        if name not in (key, ARRIVAL)
-    ]
-    arrivals = [F.max(ARRIVAL).alias(ARRIVAL), F.min(ARRIVAL).alias("first_arrival")]
-    return raw.where(F.col(key).isNotNull()).groupBy(key).agg(*latest, *arrivals)
+    carried = [name for name in raw.columns if name not in (key, ARRIVAL, *summed)]
+    return (
+        raw.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(
+            F.max(F.struct(ARRIVAL, *carried)).alias("latest"),
+            F.min(ARRIVAL).alias("first_arrival"),
+            *(F.sum(name).alias(name) for name in summed),
+        )
+        .select(key, "latest.*", "first_arrival", *summed)
+    )
 
 
 def impute_group_mean(rows: DataFrame, value: str, by: str) -> DataFrame:

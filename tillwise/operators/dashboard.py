@@ -139,6 +139,7 @@ def slicer_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
         sales.join(products, "product_id", "left")
         .groupBy("customer_id", "category", month_of("sale_date").alias("month"))
         .agg(total("total_price").alias("revenue"), F.sum("units_sold").alias("units"), F.count("*").alias("orders"))
+        .repartition("customer_id")
         .join(customers.select("customer_id", "segment"), "customer_id", "left")
     )
     per_segment = (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.errors import ModelError
 from tillwise.functions.money import total
 from tillwise.functions.numbers import mean_point, squared_distance, sum_of_squares
-from tillwise.operators.kmeans import SEED, STARTS, KMeansRuns, with_nearest
+from tillwise.operators.kmeans import SEED, STARTS, KMeansRuns
 from tillwise.operators.personas import PERSONAS, PersonaModel, fit_clusters, name_personas
 from tillwise.operators.rfm import FEATURES, SCALED, FeatureSpace, Scaling
 from tillwise.sources.scratch import small_table
@@ -127,28 +128,34 @@ def persona_stability(rfm: DataFrame, refits: int = STARTS, seed: int = SEED) ->
 
     ``persona`` comes from the cheapest fit and ``stability`` is the share of fits that agree with it. ``other_persona``
     is what the rest say most often. A fit whose clusters cannot be named is left out of ``refits``. All fits share the
-    same passes, and each purchaser's votes are counted within their own row.
+    same passes over the purchasers.
     """
-    space, fitted = fit_clusters(rfm, len(PERSONAS), starts=refits, keep=refits, seed=seed)
-    voted, votes = space.scaling.apply(rfm), []
+    _, fitted = fit_clusters(rfm, len(PERSONAS), starts=refits, keep=refits, seed=seed)
+    names = {}
     for run in sorted(fitted.runs.collect(), key=lambda run: (run.cost, run.start)):
-        try:
-            names = name_personas(dict(enumerate(run.means)))
-        except ModelError:
-            continue
-        by_persona = sorted(names, key=lambda index: PERSONAS.index(names[index]))
-        votes.append(f"vote_{run.start}")
-        voted = with_nearest(voted, [run.means[index] for index in by_persona]).withColumnRenamed("nearest", votes[-1])
-    if not votes:
+        with suppress(ModelError):
+            named = name_personas(dict(enumerate(run.means)))
+            names[run.start] = [PERSONAS.index(named[index]) for index in sorted(named)]
+    if not names:
         raise ModelError("none of the fits gave clusters that the four personas can name")
-    tallies = (" + ".join(f"INT({vote} = {index})" for vote in votes) for index in range(len(PERSONAS)))
-    counted = voted.selectExpr("customer_id", f"{votes[0]} AS own", f"array({', '.join(tallies)}) AS tally")
-    rivals = ", ".join(f"IF(own <> {i} AND tally[{i}] > 0, array(-tally[{i}], {i}), NULL)" for i in range(len(PERSONAS)))
-    return counted.withColumn("names", F.lit(list(PERSONAS))).selectExpr(
-        "customer_id",
-        "names[own] AS persona",
-        f"{len(votes)} AS refits",
-        "tally[own] AS agreeing",
-        f"tally[own] / {len(votes)} AS stability",
-        f"get(names, get(least({rivals}), 1)) AS other_persona",
+    ballot = F.create_map(*(F.lit(part) for entry in names.items() for part in entry))
+    choices = range(len(PERSONAS))
+    rivals = ", ".join(f"IF(own <> {i} AND tally[{i}] > 0, array(-tally[{i}], {i}), NULL)" for i in choices)
+    return (
+        fitted.assign()
+        .withColumn("vote", F.get(ballot[F.col("start")], "nearest"))
+        .groupBy("customer_id")
+        .agg(
+            F.expr(f"max(vote) FILTER (WHERE start = {next(iter(names))}) AS own"),
+            F.array(*(F.expr(f"INT(count_if(vote = {choice}))") for choice in choices)).alias("tally"),
+            F.lit(list(PERSONAS)).alias("personas"),
+        )
+        .selectExpr(
+            "customer_id",
+            "get(personas, own) AS persona",
+            f"{len(names)} AS refits",
+            "tally[own] AS agreeing",
+            f"tally[own] / {len(names)} AS stability",
+            f"get(personas, get(least({rivals}), 1)) AS other_persona",
+        )
     )

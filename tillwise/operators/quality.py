@@ -11,7 +11,7 @@ from tillwise.functions.dates import parse_day
 from tillwise.functions.numbers import finite
 from tillwise.operators.cleaning import impute_group_mean
 from tillwise.operators.personas import PERSONAS
-from tillwise.operators.relational import attach, flag_listed, matching, stack
+from tillwise.operators.relational import attach, flag_listed, stack, within_range_of
 from tillwise.sources.schemas import ARRIVAL, CUSTOMERS, PRODUCTS, SALES, StarTable
 
 MINIMUM_SALES = 100_000
@@ -142,7 +142,8 @@ def constraint_violations(rows: DataFrame, stored: DataFrame, table: StarTable)
     values = rows.select(*present).toDF(*table.required)
     checks = [_row_checks(values, missing_value=_any_null(*table.required))]
     for column in table.unique:
-        holders = stack([rows.select(column), matching(stored.select(column), rows, column)])
+        nearby = within_range_of(stored, rows, column) if column == table.key else stored
+        holders = stack([rows.select(column), nearby.select(column)])
         checks.append(_repeat_check(holders, column, f"repeated_{column}"))
     return stack(checks).where("violations > 0").select(F.lit(table.name).alias("table_name"), "check_name", "violations")
 

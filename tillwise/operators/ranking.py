@@ -1,9 +1,10 @@
 """Exact ranks, running totals and medians over tables that are too large for one task.
 
 A window without a partition key moves every row to a single task. Here the rows are instead cut into ordered slices
-by Spark's range partitioner, each slice is numbered on its own, and the totals of the earlier slices are added. The
-partitioner samples its boundaries, so the slices are written down before anything is derived from them; a lost
-executor cannot then shift rows from one slice to another.
+by Spark's range partitioner, each slice is numbered on its own, and the totals of the earlier slices are added.
+
+The partitioner samples its input to find the boundaries. So the input is written down first, or it would be computed
+twice, and so are the slices, or a lost executor could shift rows from one slice to another.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ def number_rows(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     The order should end in a unique column: that settles ties and lets a common value span several slices.
     """
     sliced = materialize(
-        rows.repartitionByRange(*order)
+        materialize(rows)
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
@@ -49,7 +51,7 @@ def count_through(rows: DataFrame, *columns: str) -> tuple[DataFrame, int]:
     ``below`` counts the rows that sort before the combination, and ``through`` includes its own. Equal values are
     counted before any shuffle, so a value held by most rows costs no more than a rare one.
     """
-    counts = rows.groupBy(*columns).agg(F.count("*").alias("_rows"))
+    counts = materialize(rows.groupBy(*columns).agg(F.count("*").alias("_rows")))
     sliced = materialize(counts.repartitionByRange(*columns).withColumn("_slice", F.spark_partition_id()))
     offset, count = _slice_offsets(sliced, F.col("_rows"))
     in_slice = Window.partitionBy("_slice").orderBy(*columns).rowsBetween(Window.unboundedPreceding, 0)

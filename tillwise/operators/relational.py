@@ -38,8 +38,9 @@ def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFram
 
     The bounds reach the Parquet scan. Ids and dates follow load order, so most of a long history is skipped unread.
     """
-    lowest, highest = (rows.agg(bound(column)).scalar() for bound in (F.min, F.max))
-    return stored.where((F.col(column) >= lowest) & (F.col(column) <= highest))
+    if stored.isLocal():
+        return stored
+    return stored.where(F.col(column).between(*rows.agg(F.min(column), F.max(column)).first()))
 
 
 def matching(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -52,4 +53,4 @@ def not_yet_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
     An anti join would shuffle all of ``stored``. Finding the matches first lets Spark send a small ``rows`` to it.
     """
-    return rows.join(matching(stored.select(key), rows, key), key, "left_anti")
+    return rows.join(matching(stored, rows, key).select(key), key, "left_anti")

@@ -56,14 +56,20 @@ def rfm_values(sales: DataFrame) -> DataFrame:
 
 
 def from_totals(totals: DataFrame) -> DataFrame:
-    """The three features from a stored table of :func:`customer_totals`."""
-    return with_recency(totals, last_sale_day(totals, "last_sale"))
+    """The three features from a stored table of :func:`customer_totals`, whose latest date is looked up once."""
+    return with_recency(totals, F.lit(totals.agg(F.max("last_sale")).first()[0]).cast("date"))
 
 
-def stored_rfm_values(sales: DataFrame, *by: str) -> DataFrame:
+def stored_rfm_values(sales: DataFrame) -> DataFrame:
     """:func:`rfm_values` for jobs that make several passes: the sales are read once and the totals written down."""
-    totals = materialize(customer_totals(sales, *by))
-    return with_recency(totals, F.lit(totals.agg(F.max("last_sale")).first()[0]).cast("date"))
+    return from_totals(materialize(customer_totals(sales)))
+
+
+def category_rfm_values(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`stored_rfm_values` per customer and category, from the sales in that category, with spend in cents."""
+    totals = customer_totals(sales.join(products, "product_id", "left"), "category")
+    # Sales of unlisted products stay in until recency is fixed, because they too can set the latest date.
+    return from_totals(materialize(totals.withColumn("monetary", to_cents("monetary")))).where("category IS NOT NULL")
 
 
 @dataclass(frozen=True)

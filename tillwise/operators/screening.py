@@ -84,8 +84,7 @@ def screen_products(raw: DataFrame, stored: DataFrame) -> DataFrame:
 def screen_sales(raw: DataFrame, stored: DataFrame, products: DataFrame) -> DataFrame:
     """Screen a sales extract for appending to ``stored``, filling missing units and pricing by ``products``.
 
-    Dates are parsed before the latest versions are picked: with only fixed-width columns left, Spark aggregates by
-    hashing instead of sorting. The shuffles run once; the median is then taken from the written result.
+    The shuffles run once, on as few and as narrow columns as possible; the median is taken from their written result.
     """
     versions = normalize_dates(raw.drop("total_price", "received_at"), "sale_date")
     sales = flag_listed(
@@ -149,7 +148,7 @@ def judge_deliveries(raw_sales: DataFrame, products: DataFrame, fallback_units:
         no_price="price IS NULL",
         no_units="units IS NULL",
     )
-    priced = raw_sales.join(products.select("product_id", "price", "category"), "product_id", "left")
+    priced = attach(raw_sales, products.select("product_id", "price", "category"), "product_id")
     return priced.withColumn("units", whole_units("units_sold", fallback_units)).withColumn("reason", reason)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataQualityError, ModelError
-from tillwise.functions.money import to_cents
 from tillwise.operators import diagnostics, personas, rfm
 from tillwise.operators.kmeans import SEED, STARTS, KMeansRuns
 from tillwise.operators.personas import PERSONAS, PersonaModel
@@ -106,9 +105,6 @@ def persona_stability(spark: SparkSession, source: str, refits: int = STARTS, se
 
 def category_segmentation(spark: SparkSession, source: str, k: int = len(PERSONAS), seed: int = SEED) -> DataFrame:
     """A separate clustering of the buyers of each category, on their purchases in it, numbered by ascending spend."""
-    sales, products = read_tables(spark, source, "fact_sales", "dim_products")
-    # Sales of unlisted products stay in until recency is fixed, because they too can set the latest date.
-    values = rfm.stored_rfm_values(sales.join(products, "product_id", "left"), "category")
-    buyers = values.where("category IS NOT NULL").withColumn("monetary", to_cents("monetary"))
+    buyers = rfm.category_rfm_values(*read_tables(spark, source, "fact_sales", "dim_products"))
     fitted = KMeansRuns(rfm.scale_within(buyers, "category"), [k], by=["category"], seed=seed)
     return fitted.assign().select("category", "customer_id", *rfm.FEATURES, "cluster_id")
