@@ -53,7 +53,8 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     """Every table without rows, apart from the saved model."""
-    return write_tables(tmp_path_factory.mktemp("empty"), **(dict.fromkeys(samples.awkward_tables(), ()) | samples.MODEL))
+    tables = dict.fromkeys(samples.awkward_tables(), ()) | samples.MODEL
+    return write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
 @pytest.fixture

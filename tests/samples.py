@@ -45,7 +45,19 @@ ODD_TEXTS = [
 SEGMENTS = [*PERSONAS, *PERSONAS, "Unsegmented", None, "", "vip champions", "Loyal Customers "]
 CATEGORIES = ["Bath", "Bath", "Bath", "bath", "Bath ", "Toys, Games", "Café", ""]
 PRICES = [0.1, 0.335, 1.005, 2.675, 19.99, 10 / 3, 250.0, 0.0]
-BAD_DATES = [None, "", "unknown", "2026-02-30", "0000-00-00", "0000-01-01", "2026-03", "17/03/2026", "2026-3-1 00", " 2026-03-01"]
+BAD_DATES = [
+    None,
+    "",
+    "unknown",
+    "2026-02-30",
+    "0000-00-00",
+    "0000-01-01",
+    "2026-03",
+    "17/03/2026",
+    "2026-3-1 00",
+    " 2026-03-01",
+]
+SEASONS = [date(2023, 12, 25), date(2024, 2, 20), date(2024, 12, 20), date(2025, 2, 10)]
 
 
 def _delivered(rows: list[tuple], chance: random.Random) -> list[tuple]:
@@ -68,7 +80,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return hot if chance.random() < 1 / 3 else pick(others)
 
     def some_day() -> date:
-        return pick([date(2023, 12, 25), date(2024, 2, 20), date(2024, 12, 20), date(2025, 2, 10)]) + timedelta(pick(range(40)))
+        return pick(SEASONS) + timedelta(pick(range(40)))
 
     def day_text() -> str | None:
         return pick(BAD_DATES) if chance.random() < 0.15 else f"{some_day()}{pick(['', '', ' 14:05:09', 'T23:59:59Z'])}"
@@ -77,9 +89,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return f"user{number}@example.com"
 
     look_alikes = {50: "USER1@example.com", 51: " user1@example.com ", 52: "User2@example.com", 53: "", 54: " "}
-    coordinates = [None, nan, inf, -0.1, -0.25, 0.0, 0.24, 0.25, 3.5, 0.1, 0.2]
+    places = [None, nan, inf, -0.1, -0.25, 0.0, 0.24, 0.25, 3.5, 0.1, 0.2]
     customers = [
-        (n, pick(ODD_TEXTS), look_alikes.get(n, email(n)), pick(SEGMENTS), some_day(), pick(coordinates), pick(coordinates))
+        (n, pick(ODD_TEXTS), look_alikes.get(n, email(n)), pick(SEGMENTS), some_day(), pick(places), pick(places))
         for n in range(-2, 80)
     ] + [(90, "Never Bought", email(90), "Prospects", some_day(), None, None)]
     products = [(n, pick(ODD_TEXTS), pick(CATEGORIES), pick(PRICES)) for n in range(40)] + [(60, "Rack", "Unsold", 9.5)]
@@ -114,8 +126,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         )
         for n in chance.choices(range(120), k=200)
     ] + [(*customer[:3], None, str(customer[4])) for customer in customers[10:15]]
+    raw_prices = [*PRICES, -2.0, None, nan, inf]
     raw_products = [
-        (sometimes_null(n), sometimes_null(pick(ODD_TEXTS)), sometimes_null(pick(CATEGORIES)), pick([*PRICES, -2.0, None, nan, inf]))
+        (sometimes_null(n), sometimes_null(pick(ODD_TEXTS)), sometimes_null(pick(CATEGORIES)), pick(raw_prices))
         for n in chance.choices(range(55), k=110)
     ] + [(56, "Free", "Priceless", None), (57, "Shelf", "Unsold", nan), products[1], products[7]]
 
@@ -133,7 +146,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
 def sales_of(profiles: Iterable[tuple[int, int, float]], product: int = 1, first_customer: int = 0) -> list[tuple]:
     """Sales that give consecutive customers the given (recency, frequency, monetary), if someone has recency 1."""
     return [
-        (customer * 1000 + n, customer, product, 1, float(monetary) if n == 0 else 0.0, date(2026, 1, 1) - timedelta(recency))
+        (customer * 1000 + n, customer, product, 1, 0.0 if n else monetary, date(2026, 1, 1) - timedelta(recency))
         for customer, (recency, frequency, monetary) in enumerate(profiles, first_customer)
         for n in range(frequency)
     ]

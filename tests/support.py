@@ -37,10 +37,11 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def land(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
-    """Add one more file to a table that is a folder."""
+    """Add one more file, all at once, to a table that is a folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    pq.write_table(arrow_table(name, rows), table / "_landing")
+    (table / "_landing").rename(table / f"part-{len(list(table.glob('part-*'))):03d}.parquet")
 
 
 def run_sql(folder: str | Path, statement: str) -> duckdb.DuckDBPyRelation:
@@ -59,7 +60,8 @@ def _sort_key(row: Sequence) -> tuple:
 
 def _alike(found, expected) -> bool:
     if isinstance(found, float) and isinstance(expected, float | int):
-        return math.isclose(found, expected, rel_tol=1e-10, abs_tol=1e-7) or (math.isnan(found) and math.isnan(expected))
+        both_nan = math.isnan(found) and math.isnan(expected)
+        return both_nan or math.isclose(found, expected, rel_tol=1e-10, abs_tol=1e-7)
     return found == expected
 
 

@@ -63,7 +63,8 @@ def test_best_sellers_are_all_found(spark, request, data):
 def test_best_sellers_survive_far_more_products_than_the_sketch_tracks(spark):
     product = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 210 = 1 THEN -2 WHEN id % 7 = 3 THEN -3 ELSE id END"
     sales = spark.range(0, 400_000, 1, 16).selectExpr(f"{product} AS product_id", "DATE '2025-05-05' AS sale_date")
-    exact = [("2025-05", *row, 400_000) for row in sales.where("product_id < 0").groupBy("product_id").count().collect()]
+    repeated = sales.where("product_id < 0").groupBy("product_id").count()
+    exact = [("2025-05", *row, 400_000) for row in repeated.collect()]
     assert_best_sellers(sketches.best_sellers(sales), exact)
 
 
@@ -81,7 +82,8 @@ def test_quantiles_are_within_their_rank_error(spark, request, data):
 
 def test_the_scatter_sample_is_even_and_repeatable(spark, medium):
     sample, customers = dashboard.scatter_sample(spark, medium), read_table(spark, medium, "dim_customers")
-    drawn, scored = (rows.toPandas().fillna({"segment": "none"}) for rows in (sample, customers.dropna(subset=["pca_1", "pca_2"])))
+    drawn = sample.fillna({"segment": "none"}).toPandas()
+    scored = customers.dropna(subset=["pca_1", "pca_2"]).fillna({"segment": "none"}).toPandas()
     assert drawn.customer_id.is_unique and len(drawn.merge(scored)) == len(drawn)
     for segment, candidates in scored.groupby("segment"):
         own = drawn[drawn.segment == segment]
@@ -98,7 +100,8 @@ def test_small_segments_are_sampled_whole(spark, awkward):
 
 
 def test_lapse_prediction_beats_the_training_rate(spark, medium):
-    found, training = estimates.lapse_prediction(spark, medium).toPandas(), run_sql(medium, OUTCOMES.format(days_back=180)).df()
+    found = estimates.lapse_prediction(spark, medium).toPandas()
+    training = run_sql(medium, OUTCOMES.format(days_back=180)).df()
     error = ((found.lapse_probability - found.lapsed) ** 2).mean()
     assert error <= 0.8 * ((training.lapsed.mean() - found.lapsed) ** 2).mean()
 
@@ -114,7 +117,8 @@ def test_spend_prediction_beats_the_training_mean(spark, medium):
 def test_predictions_come_with_the_true_features_and_outcomes(spark, request, data):
     folder = request.getfixturevalue(data)
     truth = run_sql(folder, OUTCOMES.format(days_back=90))
-    lapses, spend = estimates.lapse_prediction(spark, folder).collect(), estimates.future_spend_prediction(spark, folder).collect()
+    lapses = estimates.lapse_prediction(spark, folder).collect()
+    spend = estimates.future_spend_prediction(spark, folder).collect()
     assert_rows([row[:-1] for row in lapses], truth.select("* EXCLUDE (actual_spend)").fetchall())
     assert_rows([row[:-1] for row in spend], truth.select("customer_id, monetary, actual_spend").fetchall())
     assert all(0 <= row.lapse_probability <= 1 for row in lapses)

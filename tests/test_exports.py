@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from tillwise.operators.personas import PERSONAS
 from tillwise.plans import exports, exports_sql
 from tillwise.sources.exports import read_csv, write_csv
 from tillwise.sources.schemas import DECLARED, PRODUCTS
+from tillwise.sources.scratch import small_table
 
 
 def csv_records(folder: Path) -> list[dict[str, str]]:
@@ -29,10 +31,20 @@ def test_a_standard_csv_reader_sees_the_stored_text(spark, awkward, tmp_path):
     exports.dashboard_export(spark, awkward, str(tmp_path))
     records = csv_records(tmp_path / "csv/dim_customers")
     assert list(records[0]) == list(DECLARED["dim_customers"])
-    expected = [(str(n), name, email, segment or "", str(joined)) for n, name, email, segment, joined, *_ in samples.awkward_tables()["dim_customers"]]
+    stored = samples.awkward_tables()["dim_customers"]
+    expected = [(str(n), name, email, segment or "", str(joined)) for n, name, email, segment, joined, *_ in stored]
     assert_rows([tuple(record.values())[:5] for record in records], expected)
 
 
+def test_every_mix_of_special_characters_reads_back(spark, tmp_path):
+    # Made-up text: all short strings of the characters that CSV parsers treat specially.
+    special = ['"', ",", "\n", "\r", "\\", " ", "\t", "\0", "\ufeff", "#", "a"]
+    texts = ["".join(letters) for length in (1, 2, 3) for letters in product(special, repeat=length)]
+    rows = [(number, text, text[::-1], number / 7) for number, text in enumerate(texts)]
+    write_csv(small_table(spark, rows, PRODUCTS.columns), str(tmp_path / "csv"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "csv"), PRODUCTS.columns).collect())) == rows
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -85,7 +97,8 @@ def test_rebuilding_months_leaves_the_others_untouched(spark, tmp_path):
     january = tmp_path / "out" / exports.WIDE_SALES / "sales_month=2025-01"
     exports.sales_wide_extract(spark, source("before", 1.0, [1, 2, 3]), str(tmp_path / "out"))
     files = {path: path.stat().st_mtime_ns for path in january.iterdir()}
-    rebuilt = exports.sales_wide_extract(spark, source("after", 2.0, [1, 2]), str(tmp_path / "out"), ["2025-02", "2025-03"])
+    months = ["2025-02", "2025-03"]
+    rebuilt = exports.sales_wide_extract(spark, source("after", 2.0, [1, 2]), str(tmp_path / "out"), months)
     assert_rows(rebuilt.select("sales_month", "total_price"), [("2025-01", 1.0), ("2025-02", 2.0)])
     assert {path: path.stat().st_mtime_ns for path in january.iterdir()} == files
 

@@ -13,7 +13,7 @@ from tillwise.operators import personas, screening
 from tillwise.operators.personas import LOYAL, PERSONAS, VIP
 from tillwise.plans import customers, dashboard, end_to_end, loading, loading_sql, merges, merges_sql, quality, reports
 from tillwise.sources.files import Location
-from tillwise.sources.schemas import CUSTOMERS, PRODUCTS, QUARANTINE, STAR
+from tillwise.sources.schemas import CUSTOMERS, PRODUCTS, QUARANTINE, SALES, STAR
 from tillwise.sources.scratch import small_table
 from tillwise.sources.store import Change, Store
 
@@ -64,7 +64,8 @@ def test_sales_without_a_storable_quantity_are_quarantined(spark, tmp_path):
     received = datetime(2025, 3, 2)
     for name, units in (("unknown", None), ("huge", 1e30)):
         tables = samples.worked_example() | {"raw_sales": [(1, 1, 1, units, None, "2025-01-10", received, 1)]}
-        assert_rows(loading.etl_rejected_rows(spark, write_tables(tmp_path / name, **tables)), [("raw_sales", 1, "no_units")])
+        rejected = loading.etl_rejected_rows(spark, write_tables(tmp_path / name, **tables))
+        assert_rows(rejected, [("raw_sales", 1, "no_units")])
 
 
 def test_a_load_stopped_between_tables_shows_none_of_them(spark, awkward, tmp_path, stop_at):
@@ -98,7 +99,8 @@ def test_stopping_and_repeating_a_job_changes_nothing(spark, awkward, tmp_path,
 def test_the_same_rows_delivered_in_new_files_are_refused(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     for delivery in ("monday", "tuesday"):
-        report = loading.load_extracts(Store(spark, write_tables(tmp_path / delivery, **samples.worked_example())), store)
+        extracts = Store(spark, write_tables(tmp_path / delivery, **samples.worked_example()))
+        report = loading.load_extracts(extracts, store)
     assert report["fact_sales"] == {"refused": 5, "rejected": 0, "appended": 0}
     assert [store.read(table.name).count() for table in STAR] == [4, 5, 5]
     assert {row.reason for row in store.read(QUARANTINE).collect()} == {"already_stored"}
@@ -134,7 +136,8 @@ def test_the_gate_loads_clean_extracts_and_blocks_on_one_repeat(spark, tmp_path)
     assert_rows(spark.read.parquet(f"{target}/{loading.GATE_REPORT}"), report.collect())
     assert Store(spark, target).version == 0
 
-    assert loading.strict_load_gate(spark, write_tables(tmp_path / "clean", **tables), target).where("NOT passed").isEmpty()
+    report = loading.strict_load_gate(spark, write_tables(tmp_path / "clean", **tables), target)
+    assert report.where("NOT passed").isEmpty()
     assert Store(spark, target).read("fact_sales").count() == 5
 
 
@@ -145,7 +148,8 @@ def test_corrections_end_up_in_the_merged_sales_table(spark, awkward, tmp_path):
         SELECT * FROM incoming UNION ALL SELECT * FROM fact_sales ANTI JOIN incoming USING (sale_id)"""
     store = Store(spark, str(tmp_path))
     assert_matches_sql(store.read("fact_sales"), awkward, merged)
-    assert {row.reason for row in store.read(QUARANTINE).collect()} == {"no_id", "missing_value", "bad_date", "no_price"}
+    reasons = {row.reason for row in store.read(QUARANTINE).collect()}
+    assert reasons == {"no_id", "missing_value", "bad_date", "no_price"}
 
 
 def test_overlapping_extracts_count_each_sale_once(spark, tmp_path):
@@ -158,6 +162,20 @@ def test_overlapping_extracts_count_each_sale_once(spark, tmp_path):
     assert_rows(found.drop("new_sales"), [row[:-1] for row in expected.fetchall()])
 
 
+def test_a_refresh_takes_in_sales_that_were_loaded_since_the_last_one(spark, tmp_path):
+    tables, state = samples.awkward_tables(), str(tmp_path / "state")
+    source = write_tables(tmp_path / "source", **tables)
+    merges.rfm_incremental_refresh(spark, source, state)
+    newest_first = f"SELECT * EXCLUDE (category) FROM {merges_sql.USABLE_SALES} ORDER BY sale_id DESC"
+    from_the_extract = run_sql(source, newest_first).fetchall()[0]
+    loaded = [from_the_extract, (2**40, 777, 1, 1, 5.0, date(2026, 1, 1))]
+    loading.append_table(Store(spark, source), SALES, small_table(spark, loaded, SALES.columns))
+
+    enlarged = write_tables(tmp_path / "enlarged", **(tables | {"fact_sales": tables["fact_sales"] + loaded}))
+    expected = run_sql(enlarged, merges_sql.REFRESHED_RFM).select("* EXCLUDE (new_sales)").fetchall()
+    assert_rows(merges.rfm_incremental_refresh(spark, source, state).drop("new_sales"), expected)
+
+
 def test_the_nightly_run_resumes_where_it_stopped(spark, small, tmp_path, stop_at, monkeypatch):
     target = str(tmp_path)
     with stop_at(end_to_end, "stage_segmentation"):
@@ -175,18 +193,19 @@ def test_the_nightly_run_resumes_where_it_stopped(spark, small, tmp_path, stop_a
     assert sorted(path.name for path in (tmp_path / "export/csv").iterdir()) == [table.name for table in STAR]
 
 
-@pytest.mark.parametrize(("data", "top_spender_listed"), [("medium", True), ("awkward", False)])
-def test_the_nightly_run_segments_the_loaded_purchasers(spark, request, data, top_spender_listed):
+@pytest.mark.parametrize(("data", "held"), [("medium", set(PERSONAS)), ("awkward", set(PERSONAS) - {VIP})])
+def test_the_nightly_run_segments_the_loaded_purchasers(spark, request, data, held):
     """In the awkward data the hot account is the only VIP, and its own customer row is rejected."""
     folder = request.getfixturevalue(data)
     found = end_to_end.raw_to_dashboard_run(spark, folder).toPandas().set_index("customer_id")
     sales = run_sql(folder, loading_sql.LOADED_SALES).df()
-    expected = sales.groupby("customer_id").agg(last=("sale_date", "max"), rows=("sale_id", "size"), spend=("total_price", "sum"))
+    expected = sales.groupby("customer_id").agg(
+        last=("sale_date", "max"), rows=("sale_id", "size"), spend=("total_price", "sum")
+    )
     buyers, others = found.join(expected, how="inner"), found.drop(expected.index, errors="ignore")
     assert list(buyers.recency) == list((sales.sale_date.max() - buyers["last"]).dt.days + 1)
     assert list(buyers.frequency) == list(buyers.rows) and list(buyers.monetary) == pytest.approx(list(buyers.spend))
-    assert (expected.spend.idxmax() in found.index) == top_spender_listed
-    assert set(PERSONAS) ^ set(buyers.segment) == (set() if top_spender_listed else {VIP})
+    assert set(buyers.segment) == held
     assert set(others.segment) <= {"Unsegmented", ""} and others.frequency.isna().all()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import statistics
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -35,11 +36,14 @@ def test_money_sums_are_exact_in_any_order(spark):
     chance = random.Random(5)
     amounts = [round(chance.uniform(-500, 5000), chance.choice([2, 2, 3, 10])) for _ in range(5000)]
     exact = sum(Decimal(repr(amount)) for amount in amounts)
-    sums = {column(spark, amounts).repartition(n).agg(money.exact_total("value"), money.total("value")).first() for n in (1, 3, 8)}
+    totals = [money.exact_total("value"), money.total("value")]
+    sums = {column(spark, amounts).repartition(parts).agg(*totals).first() for parts in (1, 3, 8)}
     assert [tuple(row) for row in sums] == [(exact, pytest.approx(float(exact), rel=1e-15))]
 
 
-@pytest.mark.parametrize(("amounts", "cents"), [([1.005], 1.01), ([-1.005], -1.01), ([0.1, 0.2, -0.295], 0.01), ([1e9, 0.004], 1e9)])
+@pytest.mark.parametrize(
+    ("amounts", "cents"), [([1.005], 1.01), ([-1.005], -1.01), ([0.1, 0.2, -0.295], 0.01), ([1e9, 0.004], 1e9)]
+)
 def test_half_cents_go_away_from_zero(spark, amounts, cents):
     sums = [money.to_cents(total("value")) for total in (money.total, money.exact_total)]
     assert tuple(column(spark, amounts).agg(*sums).first()) == (cents, cents)
@@ -48,7 +52,8 @@ def test_half_cents_go_away_from_zero(spark, amounts, cents):
 def test_means_are_rounded_only_once(spark):
     cases = [("0.03", 2, 0.02), ("-0.03", 2, -0.02), ("4999.9999999999", 10**6, 0.0), ("1", 0, None), (None, 3, None)]
     rows = [(amount and Decimal(amount), count) for amount, count, _ in cases]
-    means = small_table(spark, rows, {"spend": "decimal(38,10)", "n": "bigint"}).select(money.mean_in_cents("spend", "n"))
+    sums = small_table(spark, rows, {"spend": "decimal(38,10)", "orders": "bigint"})
+    means = sums.select(money.mean_in_cents("spend", "orders"))
     assert [mean for (mean,) in means.collect()] == [mean for *_, mean in cases]
 
 
@@ -76,13 +81,14 @@ def test_emails_use_full_unicode_lower_case(spark):
     names = ["İPEK  IŞIK", "ΟΔΥΣΣΕΥΣ Α", "STRAẞE\u00a0X"]
     emails = column(spark, names, "string").select(text.default_email("value", "shop.example").alias("email"))
     assert emails.dtypes == [("email", "string")]
-    assert [row.email for row in emails.collect()] == [name.lower().replace(" ", ".") + "@shop.example" for name in names]
+    assert_rows(emails, [(name.lower().replace(" ", ".") + "@shop.example",) for name in names])
 
 
 def test_clamping_twice_moves_nothing_and_invents_no_date(spark):
     rows = [(1, date(2025, 1, 1)), (1, None), (2, date(2025, 1, 1))]
     customers = small_table(spark, [(1, date(2025, 6, 1))], {"customer_id": "bigint", "joined_date": "date"})
-    once = cleaning.clamp_to_join_date(small_table(spark, rows, {"customer_id": "bigint", "sale_date": "date"}), customers)
+    sales = small_table(spark, rows, {"customer_id": "bigint", "sale_date": "date"})
+    once = cleaning.clamp_to_join_date(sales, customers)
     assert_rows(once.select("sale_date", "moved"), [(date(2025, 6, 1), True), (None, False), (date(2025, 1, 1), False)])
     assert cleaning.clamp_to_join_date(once, customers).where("moved").isEmpty()
 
@@ -101,12 +107,15 @@ def test_running_counts_are_exact_across_slices(spark):
     values = [float(n % 97 if n % 3 else 5) for n in range(1000)]
     counted, count = ranking.count_through(column(spark, values), "value")
     assert count == 1000
-    assert_rows(counted, [(v, sum(other < v for other in values), sum(other <= v for other in values)) for v in set(values)])
+    values.sort()
+    assert_rows(counted, [(value, bisect_left(values, value), bisect_right(values, value)) for value in set(values)])
 
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("few_values", [1, 1000])
-@pytest.mark.parametrize("values", [[1.0, 2.0], [3.0, -1.0, 2.5], [1.0, 1.0, 1.0, 9.0], [n * n / 7 for n in range(200)], []])
+@pytest.mark.parametrize(
+    "values", [[1.0, 2.0], [3.0, -1.0, 2.5], [1.0, 1.0, 1.0, 9.0], [n * n / 7 for n in range(200)], []]
+)
 def test_the_median_is_exact_by_either_route(spark, values, few_values):
     expected = statistics.median(values) if values else None
     assert ranking.exact_median(column(spark, [*values, None]), "value", few_values) == expected
@@ -124,9 +133,15 @@ def test_pair_counts_do_not_depend_on_how_baskets_are_split(spark, ordinary_bask
     chance = random.Random(11)
     sizes = [chance.choice([1, 2, 3, 5]) for _ in range(400)] + [20, 25, 30, 30, 35, 40, 45, 60]
     contents = [sorted(chance.sample(range(-5, 55) if size > 5 else range(20), size)) for size in sizes]
-    rows = [(n % 50, date(2025, 1, 1 + n // 50), product, units) for n, basket in enumerate(contents) for product in basket for units in (1, 2)]
+    rows = [
+        (number % 50, date(2025, 1, 1 + number // 50), product, units)
+        for number, basket in enumerate(contents)
+        for product in basket
+        for units in (1, 2)
+    ]
     rows += [(0, date(2025, 1, 1), product, -1) for product in range(20)]
-    sales = small_table(spark, rows, {"customer_id": "bigint", "sale_date": "date", "product_id": "bigint", "units_sold": "bigint"})
+    columns = {"customer_id": "bigint", "sale_date": "date", "product_id": "bigint", "units_sold": "bigint"}
+    sales = small_table(spark, rows, columns)
 
     held_by = Counter(product for basket in contents for product in basket)
     shared = Counter(pair for basket in contents for pair in combinations(basket, 2))

@@ -56,13 +56,17 @@ def test_silhouette_equals_the_pairwise_definition(spark, request, data):
         return (outside - inside) / max(inside, outside)
 
     members = {model.clusters[label]: np.flatnonzero(labels == label) for label in set(labels)}
-    expected = [(c.cluster_id, c.persona, len(rows), float(np.mean([score(p) for p in rows]))) for c, rows in members.items()]
+    expected = [
+        (cluster.cluster_id, cluster.persona, len(own), float(np.mean([score(point) for point in own])))
+        for cluster, own in members.items()
+    ]
     assert_rows(scoring.cluster_silhouette(spark, folder), expected)
 
 
 def test_equally_near_centroids_go_to_the_lower_id(spark, tmp_path):
-    centroids = [(9, VIP, 1.0, 1.0, 4.0), (4, NEW, 1.0, 1.0, 6.0), (6, LOYAL, 1.0, 2.0, 5.0), (1, AT_RISK, 9.0, 1.0, 5.0)]
-    folder = write_tables(tmp_path, fact_sales=samples.sales_of([(1, 1, 5)]), model_features=UNSCALED, model_centroids=centroids)
+    centroids = [(9, VIP, 1, 1, 4), (4, NEW, 1, 1, 6), (6, LOYAL, 1, 2, 5), (1, AT_RISK, 9, 1, 5)]
+    sales = samples.sales_of([(1, 1, 5)])
+    folder = write_tables(tmp_path, fact_sales=sales, model_features=UNSCALED, model_centroids=centroids)
     assert_rows(scoring.assign_clusters(spark, folder), [(0, 4, NEW, 1.0, LOYAL, 1.0)])
     assert_rows(scoring.cluster_silhouette(spark, folder), [(4, NEW, 1, 0.0)])
     assert_rows(scoring.cluster_variance_explained(spark, folder), [(1, 0.0, 0.0, 1.0, None)])
@@ -70,7 +74,8 @@ def test_equally_near_centroids_go_to_the_lower_id(spark, tmp_path):
 
 @pytest.mark.parametrize("monetary", [None, nan])
 def test_a_purchaser_without_a_persona_fails_the_job(spark, awkward, monetary):
-    values = spark.createDataFrame([(1, 1, 1, monetary)], "customer_id long, recency long, frequency long, monetary double")
+    schema = "customer_id long, recency long, frequency long, monetary double"
+    values = spark.createDataFrame([(1, 1, 1, monetary)], schema)
     with pytest.raises(Exception, match="without a persona"):
         scoring.load_model(Store(spark, awkward)).score_with_runner_up(values).collect()
 

@@ -14,7 +14,7 @@ from tests import brute_force, samples
 from tests.support import assert_rows, run_sql, write_tables
 from tillwise.errors import MissingTableError, ModelError
 from tillwise.operators import personas, rfm
-from tillwise.operators.kmeans import KMeansRuns
+from tillwise.operators.kmeans import fit_kmeans
 from tillwise.operators.personas import AT_RISK, LOYAL, NEW, PERSONAS, VIP
 from tillwise.plans import scoring, segmentation
 from tillwise.sources.files import Location
@@ -25,10 +25,15 @@ def by_customer(result):
     return result.toPandas().set_index("customer_id").sort_index()
 
 
+def scaled_points(folder: str) -> np.ndarray:
+    return brute_force.z_scores(brute_force.rfm_frame(folder))
+
+
 @pytest.fixture
 def planted(tmp_path) -> str:
     customers = [(n, f"Customer {n}", f"c{n}@example.com", "Stale", date(2024, 1, 1), 9.0, None) for n in range(1, 402)]
-    return write_tables(tmp_path / "planted", fact_sales=samples.sales_of(samples.planted_profiles()), dim_customers=customers)
+    sales = samples.sales_of(samples.planted_profiles())
+    return write_tables(tmp_path / "planted", fact_sales=sales, dim_customers=customers)
 
 
 @pytest.mark.parametrize("order", list(permutations(range(4))))
@@ -111,8 +116,8 @@ def test_segmentation_finds_planted_personas_and_reports_on_them(spark, planted,
     assert found.pca_1[401] == 9.0 and np.isnan(found.pca_2[401])
 
     report = Store(spark, target).marks[segmentation.SEGMENTATION]
-    assert report["variance_explained"] > 0.99 and report["variance_kept"] > 0.99
-    assert [(row["persona"], row["customers"]) for row in report["personas"]] == [(name, 100) for name in PERSONAS]
+    assert {row["persona"]: row["customers"] for row in report} == dict.fromkeys(PERSONAS, 100)
+    assert report[0]["variance_explained"] > 0.99 and report[0]["variance_kept"] > 0.99
     assert {row.segment for row in read_table(spark, planted, "dim_customers").collect()} == {"Stale"}
     assert_rows(scoring.segment_write_back(spark, target), read_table(spark, target, "dim_customers").collect())
 
@@ -128,13 +133,24 @@ def test_segmentation_labels_every_listed_purchaser_and_nobody_else(spark, reque
 
     points = brute_force.z_scores(values)
     listed = points[values.index.isin(found.index)]
-    np.testing.assert_allclose(found[bought][["pca_1", "pca_2"]], listed @ brute_force.principal_axes(points)[0].T, atol=1e-9)
+    axes, _ = brute_force.principal_axes(points)
+    np.testing.assert_allclose(found[bought][["pca_1", "pca_2"]], listed @ axes.T, atol=1e-9)
     means = values.join(found.segment).groupby("segment").mean()
     assert set(means.index) == set(PERSONAS)
     assert (means.monetary.idxmax(), means.recency.idxmax()) == (VIP, AT_RISK)
     assert means.monetary[LOYAL] > means.monetary[NEW]
 
 
+def test_profiles_of_a_fit_are_those_of_the_planted_groups(spark, planted):
+    values = brute_force.rfm_frame(planted)
+    points, groups = brute_force.z_scores(values), values.index.to_numpy() % 4
+    explained = 1 - brute_force.judge_clusters(points, groups)[0] / (points**2).sum()
+    _, kept = brute_force.principal_axes(points)
+    means = values.groupby(groups).mean()
+    expected = [(persona, 100, *means.loc[group], explained, kept) for group, persona in enumerate(PERSONAS)]
+    assert_rows(segmentation.fitted_persona_profiles(spark, planted), expected)
+
+
 def test_a_persona_collision_writes_nothing(spark, tmp_path):
     profiles = [(300, 9, 9000), (1, 5, 300), (40, 3, 200), (90, 1, 100)]
     customers = [(0, "Only One", "one@example.com", "Stale", date(2024, 1, 1), None, None)]
@@ -172,7 +188,7 @@ def test_the_reloaded_model_is_the_fitted_one(spark, request, data):
 @pytest.mark.parametrize("data", ["medium", "awkward"])
 def test_projection_matches_a_singular_value_decomposition(spark, request, data):
     folder = request.getfixturevalue(data)
-    found, points = by_customer(segmentation.pca_projection(spark, folder)), brute_force.z_scores(brute_force.rfm_frame(folder))
+    found, points = by_customer(segmentation.pca_projection(spark, folder)), scaled_points(folder)
     axes, kept = brute_force.principal_axes(points)
     np.testing.assert_allclose(found[["pca_1", "pca_2"]], points @ axes.T, atol=1e-9)
     np.testing.assert_allclose(found.variance_kept, kept)
@@ -187,7 +203,7 @@ def test_projection_of_equal_customers_is_the_origin(spark, tmp_path, empty):
 @pytest.mark.parametrize("data", ["medium", "awkward"])
 def test_sweep_fits_every_cluster_count_well(spark, request, data):
     folder = request.getfixturevalue(data)
-    found, points = segmentation.kmeans_k_sweep(spark, folder).toPandas(), brute_force.z_scores(brute_force.rfm_frame(folder))
+    found, points = segmentation.kmeans_k_sweep(spark, folder).toPandas(), scaled_points(folder)
     assert sorted(set(found.k)) == list(range(2, 9))
     for k, clusters in found.groupby("k"):
         assert list(clusters.cluster_id) == list(range(k)) and clusters.z_monetary.is_monotonic_increasing
@@ -222,15 +238,18 @@ def test_each_category_gets_its_own_converged_clusters(spark, request, data):
 
 
 def test_tiny_categories_get_one_cluster_per_distinct_point(spark, tmp_path):
-    sales = samples.sales_of([(1, 1, 5)] * 3, product=1) + samples.sales_of([(4, 1, 9), (2, 1, 3)] * 2, 2, first_customer=3)
-    folder = write_tables(tmp_path, fact_sales=sales, dim_products=[(1, "Soap", "Bath", 5.0), (2, "Tent", "Camping", 3.0)])
+    sales = samples.sales_of([(1, 1, 5)] * 3, product=1)
+    sales += samples.sales_of([(4, 1, 9), (2, 1, 3)] * 2, product=2, first_customer=3)
+    products = [(1, "Soap", "Bath", 5.0), (2, "Tent", "Camping", 3.0)]
+    folder = write_tables(tmp_path, fact_sales=sales, dim_products=products)
     assert list(by_customer(segmentation.category_segmentation(spark, folder)).cluster_id) == [0, 0, 0, 1, 0, 1, 0]
 
 
 def test_too_many_groups_to_broadcast_give_the_same_clusters(spark, small):
-    scaled = rfm.scale_within(rfm.category_rfm_values(*read_tables(spark, small, "fact_sales", "dim_products")), "category")
+    buyers = rfm.category_rfm_values(*read_tables(spark, small, "fact_sales", "dim_products"))
+    scaled = rfm.scale_within(buyers, "category")
     shuffled, broadcast = (
-        KMeansRuns(scaled, [4], by=["category"], few_runs=few).assign().select("category", "customer_id", "cluster_id")
+        fit_kmeans(scaled, [4], group="category", few_runs=few).assign().select("category", "customer_id", "cluster_id")
         for few in (1, 1000)
     )
     assert_rows(shuffled, broadcast.collect())
@@ -245,7 +264,7 @@ def test_well_separated_personas_are_stable(spark, planted):
 @pytest.mark.parametrize("data", ["medium", "awkward"])
 def test_stability_counts_the_votes_of_the_single_fits(spark, request, data):
     folder = request.getfixturevalue(data)
-    found, points = by_customer(segmentation.persona_stability(spark, folder)), brute_force.z_scores(brute_force.rfm_frame(folder))
+    found, points = by_customer(segmentation.persona_stability(spark, folder)), scaled_points(folder)
     _, fitted = personas.fit_clusters(rfm.stored_rfm_values(read_table(spark, folder, "fact_sales")), 4, keep=10)
     votes = []
     for run in sorted(fitted.runs.collect(), key=lambda run: run.cost):

@@ -11,6 +11,7 @@ import pytest
 from tests.support import assert_rows, land
 from tillwise.errors import ConcurrentChangeError, DataQualityError, MissingTableError, TillwiseError
 from tillwise.operators.relational import matching
+from tillwise.sources.schemas import PRODUCTS
 from tillwise.sources.scratch import materialize, shared_folder, small_table
 from tillwise.sources.store import Store
 
@@ -93,9 +94,10 @@ def test_an_upsert_rewrites_only_touched_files_and_not_the_source(spark, tmp_pat
     store = Store(spark, str(source)).working_copy(str(tmp_path / folder / "copy"), "dim_products")
 
     for price in (7.0, 9.0):
-        rows = small_table(spark, [(3, "Soap", "Bath", price), (8, "Mat", "Bath", price)], store.columns("dim_products"))
+        rows = small_table(spark, [(3, "Soap", "Bath", price), (8, "Mat", "Bath", price)], PRODUCTS.columns)
+        replaced = matching(store.read_with_files("dim_products"), rows, "product_id")
         with store.change() as change:
-            change.upsert("dim_products", rows, "product_id", matching(store.read_with_files("dim_products"), rows, "product_id"))
+            change.upsert("dim_products", rows, "product_id", replaced)
 
     prices = store.read("dim_products").select("product_id", "price")
     assert dict(prices.collect()) == {1: 1.0, 2: 2.0, 3: 9.0, 4: 2.0, 5: 1.0, 6: 2.0, 8: 9.0} and prices.count() == 7

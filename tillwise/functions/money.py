@@ -42,6 +42,6 @@ def mean_in_cents(exact_sum: str, count: str) -> Column:
 
 
 def dollars(amount: Column, *, commas: bool) -> Column:
-    """Display text such as ``$1,234.50`` or ``$-3.10``, with ties rounded to even, in every locale."""
-    digits = F.format_number(F.bround(amount, 2), 2)
+    """A decimal as text such as ``$1,234.50`` or ``$-3.10``, with ties rounded to even, in every locale."""
+    digits = F.format_number(amount, 2)
     return F.concat(F.lit("$"), digits if commas else F.translate(digits, ",", ""))

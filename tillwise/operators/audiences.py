@@ -18,7 +18,8 @@ def persona_audiences(sales: DataFrame, customers: DataFrame, products: DataFram
     """The purchasers who hold a persona, with their favourite category and their ``position`` in it by spend."""
     by_category = customer_totals(sales.join(products, "product_id", "left"), "category")
     preference = F.when(F.col("category").isNotNull(), F.struct(-to_cents("monetary"), "category"))
-    totals = by_category.groupBy("customer_id").agg(*combined_totals(), F.min(preference)["category"].alias("top_category"))
+    favourite = F.min(preference)["category"].alias("top_category")
+    totals = by_category.groupBy("customer_id").agg(*combined_totals(), favourite)
     members = (
         customers.where(F.col("segment").isin(*PERSONAS))
         .select("customer_id", "email", "segment")
@@ -38,11 +39,12 @@ def duplicate_accounts(customers: DataFrame, sales: DataFrame) -> DataFrame:
 
     The main account is the one that joined first, ties to the lower id.
     """
-    accounts = customers.select("customer_id", email_key("email").alias("email_key"), "joined_date").where("email_key <> ''")
-    groups = accounts.groupBy("email_key").agg(F.count("*").alias("accounts")).where("accounts > 1")
-    members = materialize(attach(accounts, groups, "email_key", "inner"))
+    accounts = customers.select("customer_id", email_key("email").alias("email_key"), "joined_date")
+    groups = accounts.groupBy("email_key").agg(F.count("*").alias("accounts")).where("accounts > 1 AND email_key <> ''")
+    members = materialize(attach(accounts, groups, "email_key", how="inner"))
+    purchases = customer_totals(attach(sales, members, "customer_id", how="left_semi"))
     combined = (
-        members.join(customer_totals(sales.join(members, "customer_id", "left_semi")), "customer_id", "left")
+        members.join(purchases, "customer_id", "left")
         .groupBy("email_key")
         .agg(
             F.expr("min(struct(joined_date, customer_id)).customer_id AS main_customer_id"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.kernels import frequent_cells
 from tillwise.operators.ranking import number_rows
-from tillwise.operators.relational import stack
+from tillwise.operators.relational import attach, stack
 from tillwise.sources.scratch import materialize
 
 BASKET = ["customer_id", "sale_date"]
@@ -41,9 +41,9 @@ def bought_together(
     if bulk.isEmpty():
         counts = _ordinary_counts(lines)
     else:
-        bulk_items = materialize(lines.join(bulk, BASKET, "left_semi").distinct())
+        bulk_items = materialize(attach(lines, bulk, *BASKET, how="left_semi").distinct())
         in_bulk = materialize(bulk_items.groupBy("product_id").agg(F.count("*").alias("held_by")))
-        ordinary = _ordinary_counts(lines.join(bulk, BASKET, "left_anti"))
+        ordinary = _ordinary_counts(attach(lines, bulk, *BASKET, how="left_anti"))
         found = [
             _add_bulk_counts(ordinary, bulk_items, in_bulk, min_baskets),
             _tiled_counts(bulk_items, in_bulk, min_baskets, tile_side),
@@ -88,7 +88,8 @@ def _ordinary_counts(lines: DataFrame) -> DataFrame:
 
 def _add_bulk_counts(ordinary: DataFrame, bulk_items: DataFrame, in_bulk: DataFrame, min_baskets: int) -> DataFrame:
     """Full counts for the ordinary pairs that can reach the threshold, by probing the rarer product's bulk baskets."""
-    hopeful = materialize(_on_both_sides(ordinary, in_bulk).where(f"baskets + least(held_by_a, held_by_b) >= {min_baskets}"))
+    at_most = F.expr("baskets + least(held_by_a, held_by_b)")
+    hopeful = materialize(_on_both_sides(ordinary, in_bulk).where(at_most >= min_baskets))
     shared = (
         hopeful.selectExpr(*PAIR, "IF(held_by_a <= held_by_b, product_a, product_b) AS product_id")
         .join(bulk_items, "product_id")

@@ -71,7 +71,7 @@ def cohort_retention(customers: DataFrame, sales: DataFrame) -> DataFrame:
 def lifecycle_by_month(sales: DataFrame) -> DataFrame:
     """For every month, empty ones included, the first-time, retained and reactivated buyers, and those who lapsed."""
     months = sales.groupBy("customer_id").agg(F.sort_array(F.collect_set(month_of("sale_date"))).alias("months"))
-    visits = months.selectExpr("inline(transform(months, (m, i) -> named_struct('month', m, 'before', get(months, i - 1))))")
+    visits = months.selectExpr("inline(transform(months, (m, i) -> struct(m AS month, get(months, i - 1) AS before)))")
     counts = visits.groupBy("month").agg(
         F.count("*").alias("active"),
         F.expr("count_if(before IS NULL) AS first_time"),
@@ -136,5 +136,6 @@ def product_repeat_buyers(sales: DataFrame) -> DataFrame:
             F.expr("sum(IF(wait IS NULL, 0, customers)) AS repeat_buyers"),
             F.expr("percentile(wait, 0.5, customers) AS median_days_to_repeat"),
         )
-        .selectExpr("product_id", "buyers", "repeat_buyers", "repeat_buyers / buyers AS repeat_rate", "median_days_to_repeat")
+        .withColumn("repeat_rate", F.expr("repeat_buyers / buyers"))
+        .select("product_id", "buyers", "repeat_buyers", "repeat_rate", "median_days_to_repeat")
     )

@@ -21,6 +21,7 @@ def pareto_share(sales: DataFrame, customers: DataFrame, top_percent: int = 20)
     spend = _spend(sales).join(customers.select("customer_id", "segment"), "customer_id", "left")
     ranked, purchasers = number_rows(spend.withColumn("cents", to_cents("spend")), F.desc("cents"), "customer_id")
     in_top = f"position <= {purchasers * top_percent // 100}"
+    all_revenue = ranked.agg(total("spend")).scalar()
     return (
         ranked.groupBy("segment")
         .agg(
@@ -30,14 +31,15 @@ def pareto_share(sales: DataFrame, customers: DataFrame, top_percent: int = 20)
             exact_total(f"IF({in_top}, spend, 0)").alias("top_revenue"),
         )
         .transform(_with_overall_row)
-        .withColumn("top_share_percentage", F.try_divide(F.col("top_revenue") * 100, ranked.agg(total("spend")).scalar()))
+        .withColumn("top_share_percentage", F.try_divide(F.col("top_revenue") * 100, all_revenue))
     )
 
 
 def _with_overall_row(segments: DataFrame) -> DataFrame:
     """A union and not a rollup, because the overall row must be there even when there are no purchasers."""
     measures = [column for column in segments.columns if column != "segment"]
-    overall = segments.selectExpr("'all' AS scope", "STRING(NULL) AS segment", *(f"coalesce(sum({m}), 0) AS {m}" for m in measures))
+    sums = (f"coalesce(sum({measure}), 0) AS {measure}" for measure in measures)
+    overall = segments.selectExpr("'all' AS scope", "STRING(NULL) AS segment", *sums)
     rows = overall.unionByName(segments.withColumn("scope", F.lit("segment")))
     return rows.withColumns({name: F.col(name).cast("double") for name in ("revenue", "top_revenue")})
 

@@ -52,7 +52,8 @@ def kpi_cards(totals: DataFrame, customers: DataFrame) -> DataFrame:
         for position, (label, display) in enumerate(displays.items(), start=1)
     ]
     figures = totals.withColumn("total_customers", customers.agg(F.count("*")).scalar())
-    return figures.select(F.inline(F.array(*cards)), F.expr("STRING(first_sale) || ' to ' || STRING(last_sale) AS period"))
+    period = F.expr("STRING(first_sale) || ' to ' || STRING(last_sale) AS period")
+    return figures.select(F.inline(F.array(*cards)), period)
 
 
 def _monthly(sales: DataFrame) -> DataFrame:
@@ -63,8 +64,8 @@ def _monthly(sales: DataFrame) -> DataFrame:
 
 def monthly_trend(sales: DataFrame) -> DataFrame:
     """Revenue and units of each month that has sales, in order."""
-    monthly = _monthly(sales)
-    return monthly.select(month_label("month").alias("month"), F.col("revenue").cast("double"), "units").orderBy("month")
+    shown = {"month": month_label("month"), "revenue": F.col("revenue").cast("double")}
+    return _monthly(sales).withColumns(shown).orderBy("month")
 
 
 def trend_highlights(sales: DataFrame) -> DataFrame:
@@ -151,7 +152,8 @@ def slicer_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
     return (
         _with_total_over(per_segment, "segment", "all_segments")
-        .groupBy("all_segments", "all_categories", "all_months", "segment", "category", month_label("month").alias("sales_month"))
+        .withColumn("sales_month", month_label("month"))
+        .groupBy("all_segments", "all_categories", "all_months", "segment", "category", "sales_month")
         .agg(*measures, F.sum("customers").alias("customers"))
         .withColumn("avg_order_value", F.expr("revenue / orders"))
     )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillwise.errors import ModelError
 from tillwise.functions.money import total
 from tillwise.functions.numbers import mean_point, squared_distance, sum_of_squares
-from tillwise.operators.kmeans import SEED, STARTS, KMeansRuns
-from tillwise.operators.personas import PERSONAS, PersonaModel, fit_clusters, name_personas
+from tillwise.operators.kmeans import SEED, STARTS, fit_kmeans
+from tillwise.operators.personas import PERSONAS, Fit, PersonaModel, fit_clusters, name_personas
 from tillwise.operators.rfm import FEATURES, SCALED, FeatureSpace, Scaling
 from tillwise.sources.scratch import small_table
 
@@ -31,6 +31,12 @@ def segment_summary(rfm: DataFrame, customers: DataFrame) -> DataFrame:
     return profile(rfm.join(customers, "customer_id"), "segment").orderBy(F.desc("customers"), "segment")
 
 
+def fit_report(fit: Fit, rfm: DataFrame) -> DataFrame:
+    """The profile of each fitted persona, with the variance that the clusters explain and that the chart keeps."""
+    shares = {"variance_explained": F.lit(fit.variance_explained), "variance_kept": F.lit(fit.variance_kept)}
+    return profile(fit.model.score(rfm), "persona").withColumns(shares)
+
+
 def segment_migration(scored: DataFrame, customers: DataFrame) -> DataFrame:
     """The listed purchasers and revenue that would move from each stored segment to each persona."""
     moves = (
@@ -52,7 +58,7 @@ def rename_clusters(model: PersonaModel, rfm: DataFrame) -> DataFrame:
 
 
 def variance_explained(assigned: DataFrame) -> DataFrame:
-    """One row: squared distances to the overall mean, the clusters' means and the centroids, and the share explained."""
+    """One row: the squared distances to the overall mean, cluster means and centroids, and the share explained."""
     levels = assigned.rollup("cluster_id").agg(
         F.expr("grouping(cluster_id) = 1 AS overall"),
         F.count("*").alias("members"),
@@ -111,7 +117,7 @@ def feature_drift(rfm: DataFrame, scaling: Scaling, outlier_spreads: float = 3.0
 def cluster_count_sweep(rfm: DataFrame, ks: Sequence[int], seed: int = SEED) -> DataFrame:
     """Centroids, sizes and variance explained for each k that the purchasers have enough distinct points for."""
     space = FeatureSpace.fit(rfm)
-    runs = KMeansRuns(space.scaling.apply(rfm), ks, seed=seed).runs.where("size(filter(sizes, n -> n > 0)) = k")
+    runs = fit_kmeans(space.scaling.apply(rfm), ks, seed=seed).runs.where("clusters = k")
     rows = []
     for run in runs.collect():
         offsets = zip(run.sizes, run.centroids, run.means, strict=True)
@@ -120,7 +126,8 @@ def cluster_count_sweep(rfm: DataFrame, ks: Sequence[int], seed: int = SEED) ->
         explained = 1 - inertia / space.total_ss if space.total_ss else None
         rows += [(run.k, index, *centroid, size, explained) for index, (centroid, size) in enumerate(by_spend)]
     columns = {"k": "int", "cluster_id": "int", **dict.fromkeys(SCALED, "double")}
-    return small_table(rfm.sparkSession, sorted(rows), columns | {"customers": "bigint", "variance_explained": "double"})
+    columns |= {"customers": "bigint", "variance_explained": "double"}
+    return small_table(rfm.sparkSession, sorted(rows), columns)
 
 
 def persona_stability(rfm: DataFrame, refits: int = STARTS, seed: int = SEED) -> DataFrame:

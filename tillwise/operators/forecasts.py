@@ -59,7 +59,8 @@ def training_and_test(sales: DataFrame, horizon: int = HORIZON_DAYS) -> tuple[Da
     if first_day is None or (last_day - first_day).days < 2 * horizon:
         raise ModelError(f"there are no customers to learn from: nobody bought {2 * horizon} days before the last sale")
     cutoffs = {"training": last_day - timedelta(2 * horizon), "test": last_day - timedelta(horizon)}
-    both = materialize(sales.groupBy("customer_id").agg(*(_customer_at(d, horizon).alias(n) for n, d in cutoffs.items())))
+    views = [_customer_at(cutoff, horizon).alias(name) for name, cutoff in cutoffs.items()]
+    both = materialize(sales.groupBy("customer_id").agg(*views))
     training, test = (both.select("customer_id", f"{name}.*").where("frequency > 0") for name in cutoffs)
     return training, test
 
@@ -83,4 +84,5 @@ def predict_spend(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     training, test = training_and_test(sales, horizon)
     model = LinearRegression(solver="normal", regParam=1.0).fit(_examples(training, SPEND_TERMS, "actual_spend"))
     expected = F.greatest(dot(SPEND_TERMS, model.coefficients.toArray().tolist()) + model.intercept, F.lit(0.0))
-    return test.select("customer_id", F.col("monetary").alias("past_spend"), "actual_spend", expected.alias("predicted_spend"))
+    past_spend = F.col("monetary").alias("past_spend")
+    return test.select("customer_id", past_spend, "actual_spend", expected.alias("predicted_spend"))

@@ -9,12 +9,13 @@ so that ten starts, or a model for each of a thousand categories, cost about as
    so near the answer, that usually takes one or two passes.
 
 A *run* is one row describing one model: ``k``, ``start``, the ``centroids`` that points were last assigned to, and the
-``sizes``, ``means`` and ``cost`` (summed squared distances to the means) of the clusters that resulted.
+number (``clusters``), ``sizes``, ``means`` and ``cost`` (summed squared distances to the means) of the clusters found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import Coordinates, mean_point, squared_distance, sum_of_squares
 from tillwise.operators.kernels import weighted_kmeans
+from tillwise.operators.relational import attach
 from tillwise.operators.rfm import SCALED
 from tillwise.sources.scratch import materialize
 
@@ -57,112 +59,134 @@ def _grid_cell(z: str) -> Column:
     return F.expr(f"floor(32 * greatest(-2.75D, least(asinh({z}), 2.75D))) + floor(2 * asinh({z}))")
 
 
-def _try_starts(scaled: DataFrame, by: Sequence[str], ks: Sequence[int], starts: int, keep: int, seed: int) -> DataFrame:
-    """The ``keep`` cheapest of ``starts`` fits on the grid cells, for each group and k."""
-    cell = [f"cell_{z}" for z in SCALED]
-    cells = scaled.groupBy(*by, *(_grid_cell(z).alias(name) for z, name in zip(SCALED, cell, strict=True))).agg(
-        F.expr("DOUBLE(count(1)) AS weight"), *(F.avg(z).alias(z) for z in SCALED)
+def _try_starts(scaled: DataFrame, by: list[str], ks: Sequence[int], starts: int, keep: int, seed: int) -> DataFrame:
+    """The centroids of the ``keep`` cheapest of ``starts`` fits on the grid cells, for each group and k."""
+    cell = {f"cell_{z}": _grid_cell(z) for z in SCALED}
+    cell_order = [(name, "ascending") for name in cell]
+    cells = (
+        scaled.withColumns(cell)
+        .groupBy(*by, *cell)
+        .agg(F.count("*").cast("double").alias("weight"), *(F.avg(z).alias(z) for z in SCALED))
+        .withColumn("k", F.explode(F.lit(list(ks))))
     )
+    keys = [*by, "k"]
 
-    def cheapest(group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in cell])
-        points, weights = np.array([group[z].to_numpy() for z in SCALED]), group["weight"].to_numpy()
-        k = group["k"][0].as_py()
+    def cheapest(own_cells: pa.Table) -> pa.Table:
+        own_cells, k = own_cells.sort_by(cell_order), own_cells["k"][0].as_py()
+        points, weights = np.array([own_cells[z].to_numpy() for z in SCALED]), own_cells["weight"].to_numpy()
         fits = [weighted_kmeans(points, weights, k, [seed, start], MAX_ITERATIONS) for start in range(starts)]
-        kept = sorted(range(starts), key=lambda start: np.float32(fits[start][0]))[:keep]
+        # Starts that find the same clusters differ only by rounding noise, which must not decide between them.
+        kept = np.argsort(np.float32([cost for cost, _ in fits]), kind="stable")[:keep]
         return (
-            group.select([*by, "k"])
+            own_cells.select(keys)
             .take([0] * len(kept))
             .append_column("start", pa.array(kept, pa.int32()))
             .append_column("centroids", pa.array([fits[start][1] for start in kept]))
         )
 
-    keys = [*by, "k"]
-    tasks = cells.withColumn("k", F.explode(F.lit(list(ks))))
-    schema = f"{tasks.select(*keys).schema.toDDL()}, start int, centroids array<array<double>>"
+    schema = f"{cells.select(*keys).schema.toDDL()}, start int, centroids array<array<double>>"
     # The cells are small but slow to fit, so their partitions must not be merged by size.
     partitions = scaled.sparkSession.sparkContext.defaultParallelism if by else len(ks)
-    return tasks.repartition(partitions, *keys).groupBy(*keys).applyInArrow(cheapest, schema)
+    return cells.repartition(partitions, *keys).groupBy(*keys).applyInArrow(cheapest, schema)
 
 
-class KMeansRuns:
-    """K-Means models fitted to the same points: one per group of ``by``, cluster count in ``ks`` and kept start.
+@dataclass(frozen=True)
+class Clusterings:
+    """K-Means models over the same points, one per row of ``runs``."""
 
-    A model has fewer than k clusters only if its group has fewer than k distinct points. The result depends on the
-    seed, and not on how the points are partitioned. ``scaled`` is read once per pass, so it should be a stored table.
-    """
+    points: DataFrame
+    runs: DataFrame
+    by: list[str]
+    largest_k: int
+    few: bool
 
-    def __init__(
-        self,
-        scaled: DataFrame,
-        ks: Sequence[int],
-        *,
-        by: Sequence[str] = (),
-        starts: int = STARTS,
-        keep: int = 1,
-        seed: int = SEED,
-        few_runs: int = FEW_RUNS,
-    ):
-        self._scaled, self._by, self._widest = scaled, list(by), max(ks)
-        self._keys = [*by, "k", "start"]
-        pending = _try_starts(scaled, by, ks, starts, keep, seed)
-        if by:
-            pending = materialize(pending)
-        self._few = not by or pending.count() <= few_runs
-        self.runs = self._pin(self._iterate(self._pin(pending) if self._few else pending))
-        for _ in range(MAX_ITERATIONS - 1):
-            pending = self.runs.where("NOT at_rest").selectExpr(*self._keys, "next_centroids AS centroids")
-            if pending.isEmpty():
-                break
-            self.runs = self._pin(self._iterate(pending).unionByName(self.runs.where("at_rest")))
+    @property
+    def _keys(self) -> list[str]:
+        return [*self.by, "k", "start"]
 
     def assign(self) -> DataFrame:
-        """Each point once per run of its group, with the run's columns and a ``cluster_id`` by ascending spend."""
-        numbers = "transform(means, (own, i) -> size(filter(means, (m, j) -> sizes[j] > 0 AND reverse(m) < reverse(own))))"
-        runs = self.runs.selectExpr(*self._keys, "centroids", "cost", f"{numbers} AS numbers")
-        return self._members(runs).withColumn("cluster_id", F.expr("numbers[nearest]")).drop("numbers", "centroids")
+        """Each point once per run of its group, with the run's ``cost`` and a ``cluster_id`` by ascending spend."""
+        # Spend is the last coordinate, so reversed means compare by spend first.
+        poorer = "filter(means, (other, j) -> sizes[j] > 0 AND reverse(other) < reverse(own))"
+        runs = self.runs.selectExpr(*self._keys, "centroids", "cost", f"transform(means, own -> size({poorer})) AS ids")
+        return self._members(runs).withColumn("cluster_id", F.get("ids", "nearest")).drop("ids", "centroids")
+
+    def converged(self) -> Clusterings:
+        """Iterate from the runs' centroids. Runs that have come to rest take no part in later passes."""
+        seeds = self._pin(self.runs) if self.few else self.runs
+        runs = self._pin(self._iterate(seeds))
+        for _ in range(MAX_ITERATIONS - 1):
+            moving = runs.where("NOT at_rest").selectExpr(*self._keys, "next_centroids AS centroids")
+            if moving.isEmpty():
+                break
+            runs = self._pin(self._iterate(moving).unionByName(runs.where("at_rest")))
+        return replace(self, runs=runs)
 
     def _pin(self, runs: DataFrame) -> DataFrame:
         """Compute the runs and cut their lineage."""
-        return runs.sparkSession.createDataFrame(runs.toArrow(), runs.schema) if self._few else materialize(runs)
+        return runs.sparkSession.createDataFrame(runs.toArrow(), runs.schema) if self.few else materialize(runs)
 
     def _members(self, runs: DataFrame) -> DataFrame:
-        if self._by:
-            paired = self._scaled.join(F.broadcast(runs) if self._few else runs, self._by)
+        """Each point with its nearest centroid in each run of its group."""
+        if self.by:
+            paired = attach(self.points, F.broadcast(runs) if self.few else runs, *self.by, how="inner")
         else:
             all_runs = runs.coalesce(1).agg(F.collect_list(F.struct(*runs.columns))).scalar()
-            paired = self._scaled.withColumn("_runs", all_runs).select(*self._scaled.columns, F.inline("_runs"))
-        centroids = [[f"get(get(centroids, {i}), {axis})" for axis in range(len(SCALED))] for i in range(self._widest)]
-        return with_nearest(paired, centroids)
+            paired = self.points.withColumn("_runs", all_runs).select(*self.points.columns, F.inline("_runs"))
+        axes = range(len(SCALED))
+        return with_nearest(paired, [[f"get(get(centroids, {i}), {j})" for j in axes] for i in range(self.largest_k)])
 
     def _iterate(self, runs: DataFrame) -> DataFrame:
         """One pass of Lloyd's iteration. A run short of clusters gains one at the far edge of its loosest cluster."""
-        farthest = ", ".join(f"max_by({z}, squared_distance)" for z in SCALED)
-        clusters = (
+        cluster = F.struct(
+            sum_of_squares(SCALED).alias("cost"),
+            F.array(*(F.max_by(z, "squared_distance") for z in SCALED)).alias("farthest"),
+            F.count("*").alias("size"),
+            mean_point(SCALED).alias("mean"),
+        )
+        found = (
             self._members(runs)
             .groupBy(*self._keys, "nearest")
-            .agg(
-                F.count("*").alias("size"),
-                mean_point(SCALED).alias("mean"),
-                sum_of_squares(SCALED).alias("cost"),
-                F.expr(f"array({farthest}) AS farthest"),
-            )
+            .agg(cluster.alias("cluster"))
             .groupBy(*self._keys)
-            .agg(F.expr("map_from_entries(collect_list((nearest, struct(cost, farthest, size, mean)))) AS clusters"))
+            .agg(F.expr("map_from_entries(sort_array(collect_list((nearest, cluster)))) AS found"))
         )
-        outcome = runs.join(clusters, self._keys).selectExpr(
+        outcome = runs.join(found, self._keys).selectExpr(
             *self._keys,
             "centroids",
-            "transform(centroids, (c, i) -> coalesce(clusters[i].size, 0)) AS sizes",
-            "transform(centroids, (c, i) -> coalesce(clusters[i].mean, c)) AS means",
-            "aggregate(transform(centroids, (c, i) -> coalesce(clusters[i].cost, 0)), 0D, (s, x) -> s + x) AS cost",
-            "array_max(map_values(clusters)) AS loosest",
-            "size(clusters) < k AND loosest.cost > 0 AS short",
+            "size(found) AS clusters",
+            "transform(centroids, (centroid, i) -> coalesce(found[i].size, 0)) AS sizes",
+            "transform(centroids, (centroid, i) -> coalesce(found[i].mean, centroid)) AS means",
+            "aggregate(map_values(found), 0D, (so_far, cluster) -> so_far + cluster.cost) AS cost",
+            "array_max(map_values(found)) AS loosest",
         )
-        moved = "aggregate(zip_with(flatten(means), flatten(centroids), (a, b) -> a - b), 0D, (s, x) -> s + x * x)"
-        occupied = "filter(means, (m, i) -> sizes[i] > 0)"
+        steps = "zip_with(flatten(means), flatten(centroids), (after, before) -> after - before)"
+        moved = f"aggregate({steps}, 0D, (so_far, step) -> so_far + step * step)"
+        short, occupied = "(clusters < k AND loosest.cost > 0)", "filter(means, (mean, i) -> sizes[i] > 0)"
         return outcome.selectExpr(
-            "* EXCEPT (loosest, short)",
-            f"NOT short AND {moved} <= {TOLERANCE}D AS at_rest",
-            f"IF(short, array_append({occupied}, loosest.farthest), {occupied}) AS next_centroids",
+            "* EXCEPT (loosest)",
+            f"NOT {short} AND {moved} <= {TOLERANCE}D AS at_rest",
+            f"IF({short}, array_append({occupied}, loosest.farthest), {occupied}) AS next_centroids",
         )
+
+
+def fit_kmeans(
+    scaled: DataFrame,
+    ks: Sequence[int],
+    *,
+    group: str | None = None,
+    starts: int = STARTS,
+    keep: int = 1,
+    seed: int = SEED,
+    few_runs: int = FEW_RUNS,
+) -> Clusterings:
+    """Fit ``starts`` models for each cluster count in ``ks`` and each value of ``group``; ``keep`` the cheapest.
+
+    A model has fewer than k clusters only if its points form fewer than k distinct places. The result depends on the
+    seed, and not on how the points are partitioned. ``scaled`` is read once per pass, so it should be a stored table.
+    """
+    by = [group] if group else []
+    seeds = _try_starts(scaled, by, ks, starts, keep, seed)
+    if group:
+        seeds = materialize(seeds)
+    return Clusterings(scaled, seeds, by, max(ks), few=not group or seeds.count() <= few_runs).converged()

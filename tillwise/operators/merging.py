@@ -45,7 +45,7 @@ def customer_changes(raw: DataFrame, stored: DataFrame) -> DataFrame:
         bad_date="joined_date IS NULL",
         email_taken="holder <> customer_id",
     )
-    screened = clean_customers(raw).join(holders, "email", "left").withColumn("reason", reason).drop("holder")
+    screened = attach(clean_customers(raw), holders, "email").withColumn("reason", reason).drop("holder")
     kept = {column: F.col(f"old.{column}") for column in stored.columns if column not in CUSTOMERS.columns}
     merged = {
         "segment": F.expr("IF(old IS NULL, segment, old.segment)"),

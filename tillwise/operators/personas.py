@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.errors import ModelError
 from tillwise.functions.dates import month_of, months_apart
 from tillwise.functions.numbers import mean_point, squared_distance
-from tillwise.operators.kmeans import MAX_ITERATIONS, SEED, STARTS, TOLERANCE, KMeansRuns, with_nearest
+from tillwise.operators.kmeans import MAX_ITERATIONS, SEED, STARTS, TOLERANCE, Clusterings, fit_kmeans, with_nearest
 from tillwise.operators.rfm import (
     FEATURES,
     SCALED,
@@ -120,7 +120,8 @@ class PersonaModel:
 
     def persona_of(self, cluster_id: str = "cluster_id") -> Column:
         """The persona that a column of cluster ids stands for."""
-        return F.create_map(*(F.lit(part) for c in self.clusters for part in (c.cluster_id, c.persona)))[F.col(cluster_id)]
+        entries = (F.lit(part) for cluster in self.clusters for part in (cluster.cluster_id, cluster.persona))
+        return F.create_map(*entries)[F.col(cluster_id)]
 
     def assign(self, rfm: DataFrame) -> DataFrame:
         """Add z-scores, the nearest ``cluster_id`` (the lower on a tie) and the ``squared_distance`` to its centroid.
@@ -128,7 +129,8 @@ class PersonaModel:
         A purchaser with a missing feature is near no centroid and fails the job.
         """
         ids = ", ".join(f"{cluster.cluster_id}L" for cluster in self.clusters)
-        cluster_id = F.expr(f"coalesce(get(array({ids}), nearest), raise_error('a purchaser was left without a persona'))")
+        unassigned = F.raise_error("a purchaser was left without a persona")
+        cluster_id = F.coalesce(F.expr(f"get(array({ids}), nearest)"), unassigned)
         nearest = with_nearest(self.scaling.apply(rfm), [cluster.centroid for cluster in self.clusters])
         return nearest.withColumn("cluster_id", cluster_id).drop("nearest")
 
@@ -141,7 +143,9 @@ class PersonaModel:
         others = [
             F.when(
                 F.col("cluster_id") != cluster.cluster_id,
-                F.struct(squared_distance(SCALED, cluster.centroid).alias("gap"), F.expr(f"{cluster.cluster_id}L AS id")),
+                F.struct(
+                    squared_distance(SCALED, cluster.centroid).alias("gap"), F.lit(cluster.cluster_id).alias("id")
+                ),
             )
             for cluster in self.clusters
         ]
@@ -169,6 +173,11 @@ class PersonaModel:
         sizes = {c.cluster_id: 0 for c in clusters} | {cluster_id: size for cluster_id, size, _ in found}
         return replace(self, clusters=clusters), sizes
 
+    def moves_since(self, earlier: PersonaModel) -> list[float]:
+        """How far each centroid lies from its place in an earlier version of this model."""
+        pairs = zip(self.clusters, earlier.clusters, strict=True)
+        return [math.dist(now.centroid, then.centroid) for now, then in pairs]
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -179,13 +188,13 @@ class Fit:
     variance_kept: float
 
 
-def fit_clusters(rfm: DataFrame, k: int, **options) -> tuple[FeatureSpace, KMeansRuns]:
+def fit_clusters(rfm: DataFrame, k: int, **options) -> tuple[FeatureSpace, Clusterings]:
     """Scale the purchasers and fit k clusters, or fail if they do not form as many distinct points."""
     space = FeatureSpace.fit(rfm)
     if not space.purchasers:
         raise ModelError("there are no sales to segment")
-    fitted = KMeansRuns(space.scaling.apply(rfm), [k], **options)
-    if not fitted.runs.where(f"size(filter(sizes, size -> size > 0)) < {k}").isEmpty():
+    fitted = fit_kmeans(space.scaling.apply(rfm), [k], **options)
+    if not fitted.runs.where("clusters < k").isEmpty():
         raise ModelError(f"{k} clusters need at least {k} purchasers with distinct recency, frequency and spend")
     return space, fitted
 
@@ -206,18 +215,15 @@ def warm_start(model: PersonaModel, rfm: DataFrame) -> tuple[PersonaModel, dict[
     iterations, moved = 0, math.inf
     while moved > TOLERANCE and iterations < MAX_ITERATIONS:
         before, (model, sizes) = model, model.recentred(rfm)
-        moved = sum(math.dist(a.centroid, b.centroid) ** 2 for a, b in zip(before.clusters, model.clusters, strict=True))
+        moved = sum(move**2 for move in model.moves_since(before))
         iterations += 1
     return model, sizes, iterations
 
 
 def write_back(customers: DataFrame, scored: DataFrame) -> DataFrame:
     """The customer table with the purchasers' new personas and coordinates. Others keep theirs; nobody is added."""
-    updated = ["segment", *CHART_COLUMNS]
     scores = scored.select("customer_id", F.struct(F.col("persona").alias("segment"), *CHART_COLUMNS).alias("new"))
-    merged = {
-        name: F.expr(f"IF(new IS NULL, {name if name in customers.columns else 'NULL'}, new.{name})") for name in updated
-    }
+    merged = {name: F.expr(f"IF(new IS NULL, {name}, new.{name})") for name in ("segment", *CHART_COLUMNS)}
     return customers.join(scores, "customer_id", "left").withColumns(merged).drop("new")
 
 
@@ -246,5 +252,6 @@ def persona_history(model: PersonaModel, sales: DataFrame) -> DataFrame:
         .where("NOT (persona <=> before)")
         .withColumn("valid_to", F.lead("valid_from").over(own_snapshots))
         .withColumn("ends", F.coalesce("valid_to", F.add_months(final_month, 1)))
-        .select("customer_id", "valid_from", "valid_to", "persona", months_apart("ends", "valid_from").cast("long").alias("months"))
+        .withColumn("months", months_apart("ends", "valid_from").cast("long"))
+        .select("customer_id", "valid_from", "valid_to", "persona", "months")
     )

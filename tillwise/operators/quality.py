@@ -55,7 +55,8 @@ def duplicate_keys(raw: DataFrame, table_name: str, key: str) -> DataFrame:
 
 def orphan_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The sales whose customer or product is not in its dimension, saying which."""
-    flagged = flag_listed(flag_listed(sales, customers, "customer_id", "has_customer"), products, "product_id", "has_product")
+    flagged = flag_listed(sales, customers, "customer_id", "has_customer")
+    flagged = flag_listed(flagged, products, "product_id", "has_product")
     return flagged.where("NOT (has_customer AND has_product)").selectExpr(
         "sale_id",
         "customer_id",
@@ -145,7 +146,8 @@ def constraint_violations(rows: DataFrame, stored: DataFrame, table: StarTable)
         nearby = within_range_of(stored, rows, column) if column == table.key else stored
         holders = stack([rows.select(column), nearby.select(column)])
         checks.append(_repeat_check(holders, column, f"repeated_{column}"))
-    return stack(checks).where("violations > 0").select(F.lit(table.name).alias("table_name"), "check_name", "violations")
+    broken = stack(checks).where("violations > 0")
+    return broken.select(F.lit(table.name).alias("table_name"), "check_name", "violations")
 
 
 def persona_coverage(customers: DataFrame, sales: DataFrame) -> DataFrame:
@@ -174,7 +176,10 @@ def acceptance_checks(customers: DataFrame, sales: DataFrame, minimum_sales: int
         "fact_rows": f"observed >= {int(minimum_sales)}",
     }
     observed = persona_coverage(customers, sales).selectExpr(
-        "count_if(is_persona) AS personas_present", "count_if(NOT is_persona) AS other_segments", _PURCHASERS, _UNLABELED
+        "count_if(is_persona) AS personas_present",
+        "count_if(NOT is_persona) AS other_segments",
+        _PURCHASERS,
+        _UNLABELED,
     )
     verdict = " ".join(f"WHEN '{name}' THEN {rule}" for name, rule in passes.items())
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,17 +14,22 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def attach(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Give each row the columns that ``per_key``, which has one row per key, holds for its key. Null is a key too.
+def add_up(tables: Iterable[DataFrame], keys: Sequence[str], measures: Iterable[str]) -> DataFrame:
+    """The measures of several tables summed per key, such as stored figures and their changes."""
+    return stack(tables).groupBy(*keys).agg(*(F.sum(measure).alias(measure) for measure in measures))
 
-    This takes the place of a window over the key, which would send a hot key's rows through one task. A small
-    ``per_key`` is broadcast once Spark has measured it. A large one is shuffled, and adaptive execution splits a hot
-    key's partition over many tasks. It can do so only if both sides are shuffled for the join itself: a plain join to
-    an aggregate on the same key reuses the aggregate's partitioning and is never split. The null-safe comparison
-    hashes differently, which gives the join shuffles of its own.
+
+def attach(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join rows to a table with one row per key so that a hot key never lands in one task. Null is a key too.
+
+    A small ``per_key`` is broadcast once Spark has measured it. A large one is shuffled, and adaptive execution splits
+    the partition of a hot key over many tasks. But it leaves a plain join alone if an aggregate on the same key, before
+    or after it, shares the join's partitioning. The null-safe comparison hashes differently, so this join always has
+    shuffles of its own. Use it beside such aggregates, and in place of a window over the key.
     """
-    other = per_key.withColumnRenamed(key, "_attached_key")
-    return rows.join(other, F.expr(f"{key} <=> _attached_key"), how).drop("_attached_key")
+    aliases = {key: f"_attached_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def flag_listed(rows: DataFrame, listing: DataFrame, key: str, flag: str) -> DataFrame:

@@ -34,7 +34,8 @@ def category_revenue_share(sales: DataFrame, products: DataFrame) -> DataFrame:
     share = F.try_divide(F.expr("DOUBLE(revenue * 100)"), revenue.selectExpr("DOUBLE(sum(revenue))").scalar())
     return (
         revenue.where("listed > 0")
-        .select("category", F.expr("DOUBLE(revenue) AS total_revenue"), F.round(share, 2).alias("revenue_share_percentage"))
+        .withColumn("revenue_share_percentage", F.round(share, 2))
+        .selectExpr("category", "DOUBLE(revenue) AS total_revenue", "revenue_share_percentage")
         .orderBy(F.desc("total_revenue"), "category")
     )
 
@@ -170,7 +171,8 @@ def reprice_sales(sales: DataFrame, products: DataFrame, tolerance: float = 0.00
 def sales_of_months(sales: DataFrame, months: Sequence[str]) -> DataFrame:
     """The sales of some ``yyyy-MM`` months, chosen by date ranges so that the scan can skip the others."""
     starts = [date.fromisoformat(f"{month}-01") for month in months]
-    return sales.where(" OR ".join(f"sale_date BETWEEN DATE '{start}' AND last_day(DATE '{start}')" for start in starts))
+    ranges = (f"sale_date BETWEEN DATE '{start}' AND last_day(DATE '{start}')" for start in starts)
+    return sales.where(" OR ".join(ranges))
 
 
 def wide_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tillwise.functions.dates import recency
 from tillwise.functions.money import to_cents, total
 from tillwise.functions.numbers import dot
 from tillwise.operators.ranking import count_through
+from tillwise.operators.relational import attach
 from tillwise.sources.schemas import CHART_COLUMNS
 from tillwise.sources.scratch import materialize
 
@@ -37,7 +38,11 @@ def customer_totals(sales: DataFrame, *by: Column | str) -> DataFrame:
 
 def combined_totals() -> list[Column]:
     """Aggregates that merge several rows of :func:`customer_totals` into one."""
-    return [F.max("last_sale").alias("last_sale"), F.sum("frequency").alias("frequency"), total("monetary").alias("monetary")]
+    return [
+        F.max("last_sale").alias("last_sale"),
+        F.sum("frequency").alias("frequency"),
+        total("monetary").alias("monetary"),
+    ]
 
 
 def last_sale_day(rows: DataFrame, column: str = "sale_date") -> Column:
@@ -81,7 +86,7 @@ class Scaling:
 
     def apply(self, rfm: DataFrame) -> DataFrame:
         terms = zip(SCALED, FEATURES, self.center, self.spread, strict=True)
-        return rfm.withColumns({z: F.expr(f"({name} - ({center!r}D)) / {spread!r}D") for z, name, center, spread in terms})
+        return rfm.withColumns({z: (F.col(feature) - center) / spread for z, feature, center, spread in terms})
 
 
 @dataclass(frozen=True)
@@ -91,7 +96,8 @@ class Projection:
     axes: tuple[Vector, Vector]
 
     def apply(self, scaled: DataFrame) -> DataFrame:
-        return scaled.withColumns({name: dot(SCALED, axis) for name, axis in zip(CHART_COLUMNS, self.axes, strict=True)})
+        named_axes = zip(CHART_COLUMNS, self.axes, strict=True)
+        return scaled.withColumns({name: dot(SCALED, axis) for name, axis in named_axes})
 
 
 @dataclass(frozen=True)
@@ -140,7 +146,7 @@ def scale_within(rfm: DataFrame, group: str) -> DataFrame:
     """Add z-scores taken within each group. The table of scalings is written down so that Spark knows its size."""
     scalings = materialize(rfm.groupBy(group).agg(*_scaling_moments()))
     scaled = {z: F.expr(f"({FEATURES[i]} - center[{i}]) / spread[{i}]") for i, z in enumerate(SCALED)}
-    return rfm.join(scalings, group).withColumns(scaled).drop("center", "spread")
+    return attach(rfm, scalings, group).withColumns(scaled).drop("center", "spread")
 
 
 def quintile_scores(rfm: DataFrame) -> DataFrame:

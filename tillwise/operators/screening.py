@@ -59,7 +59,7 @@ def reject_shared_emails(screened: DataFrame) -> DataFrame:
 def screen_customers(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Screen a customer extract for appending to ``stored``."""
     customers = flag_listed(clean_customers(raw), stored, "customer_id", "_id_stored")
-    customers = flag_listed(customers, stored, "email", "_email_stored")
+    customers = attach(customers, stored.selectExpr("email", "true AS _email_stored"), "email")
     reason = first_reason(
         already_stored="_id_stored",
         missing_value="customer_name IS NULL OR email IS NULL",
@@ -154,7 +154,11 @@ def judge_deliveries(raw_sales: DataFrame, products: DataFrame, fallback_units:
 
 def latest_usable_sales(judged: DataFrame, *also: str) -> DataFrame:
     """Each sale's last usable delivery, with the fact table's columns, its arrival and the columns in ``also``."""
-    cleaned = {"units_sold": F.col("units"), "total_price": F.expr("units * price"), "sale_date": parse_day("sale_date")}
+    cleaned = {
+        "units_sold": F.col("units"),
+        "total_price": F.expr("units * price"),
+        "sale_date": parse_day("sale_date"),
+    }
     usable = accepted(judged).withColumns(cleaned).select(*SALES.columns, ARRIVAL, *also)
     return latest_versions(usable, "sale_id").drop("first_arrival")
 

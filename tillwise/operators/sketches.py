@@ -32,7 +32,8 @@ def active_customers_by_period(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("period", period)
         .groupBy("category", "period")
-        .agg(F.sum("orders").alias("orders"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("active_customers"))
+        .agg(F.sum("orders").alias("orders"), F.hll_union_agg("buyers").alias("buyers"))
+        .select("category", "period", "orders", F.hll_sketch_estimate("buyers").alias("active_customers"))
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import finite
 from tillwise.operators import cleaning
@@ -32,14 +31,16 @@ def price_sales(spark: SparkSession, source: str) -> DataFrame:
     """Each raw sale's total from its filled quantity and filled price, beside the figure that the till sent."""
     raw_sales = read_table(spark, source, "raw_sales").withColumn("till_total", finite("total_price"))
     sales = _sales_with_units(raw_sales, "product_id", "till_total")
-    priced = cleaning.price_sales(sales, materialize(impute_category_prices(spark, source).select("product_id", "price")))
+    prices = materialize(impute_category_prices(spark, source).select("product_id", "price"))
+    priced = cleaning.price_sales(sales, prices)
     return priced.select("sale_id", "product_id", "units_sold", "till_total", "total_price")
 
 
 def normalize_dates(spark: SparkSession, source: str) -> DataFrame:
     """The date text of each raw sale's latest version and the day that it is read as, null if it is unreadable."""
     sales = cleaning.latest_versions(read_table(spark, source, "raw_sales"), "sale_id")
-    return cleaning.normalize_dates(sales.select("sale_id", F.col("sale_date").alias("date_text"), "sale_date"), "sale_date")
+    texts = sales.selectExpr("sale_id", "sale_date AS date_text", "sale_date")
+    return cleaning.normalize_dates(texts, "sale_date")
 
 
 def clamp_sales_to_join_date(spark: SparkSession, source: str) -> DataFrame:

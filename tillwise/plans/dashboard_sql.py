@@ -7,7 +7,7 @@ def _half_even(numerator: str, denominator: str) -> str:
     """A decimal over a whole number, to two places with ties to even, as a double."""
     top, bottom = f"(abs({numerator}) * 10000000000)::HUGEINT", f"({denominator}::HUGEINT * 100000000)"
     rounds_up = f"2 * ({top} % {bottom}) + ({top} // {bottom}) % 2 > {bottom}"
-    return f"sign({numerator}) * ({top} // {bottom} + ({rounds_up})::INT) / 100"
+    return f"sign({numerator})::DOUBLE * ({top} // {bottom} + ({rounds_up})::INT) / 100"
 
 
 KPI_SUMMARY = f"""
@@ -23,7 +23,9 @@ WITH figures AS (
     FROM fact_sales)
 SELECT unnest([1, 2, 3, 4]) AS position,
        unnest(['Total Revenue', 'Total Customers', 'Total Transactions', 'Avg Order Value (AOV)']) AS label,
-       unnest([format('${{:,.2f}}', {_half_even("revenue", "1")}), format('{{:,}}', customers), format('{{:,}}', orders),
+       unnest([format('${{:,.2f}}', {_half_even("revenue", "1")}),
+               format('{{:,}}', customers),
+               format('{{:,}}', orders),
                format('${{:.2f}}', {_half_even("revenue", "nullif(orders, 0)")})]) AS display,
        period
 FROM figures"""
@@ -42,7 +44,8 @@ SELECT month, month_label, amount::DOUBLE AS revenue,
 FROM monthly QUALIFY is_peak OR is_latest"""
 
 CATEGORY_REVENUE = f"""
-SELECT category, {REVENUE}::DOUBLE AS revenue FROM fact_sales NATURAL JOIN dim_products GROUP BY ALL ORDER BY 2 DESC, 1"""
+SELECT category, {REVENUE}::DOUBLE AS revenue
+FROM fact_sales NATURAL JOIN dim_products GROUP BY ALL ORDER BY 2 DESC, 1"""
 
 SEGMENT_SCATTER = "SELECT * EXCLUDE (email, joined_date) FROM dim_customers"
 

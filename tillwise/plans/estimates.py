@@ -12,7 +12,7 @@ BUYER_SKETCHES = "buyer_sketches"
 
 
 def approx_active_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Estimated distinct buyers per category for months, years and all time, from monthly sketches kept at ``target``."""
+    """Estimated distinct buyers per category for months, years and all time, from sketches kept at ``target``."""
     monthly = sketches.buyer_sketches(*read_tables(spark, source, "fact_sales", "dim_products"))
     store = Store(spark, output_folder(spark, target, "sketches"))
     with store.change() as change:

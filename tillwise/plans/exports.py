@@ -111,9 +111,10 @@ def audience_folder(persona: str) -> str:
 def persona_audience_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write one ranked CSV contact list per persona, with each purchaser's value and favourite category."""
     lists = audiences.persona_audiences(*read_tables(spark, source, "fact_sales", "dim_customers", "dim_products"))
+
+    def write_list(folder: str, persona: str) -> None:
+        write_csv(lists.where(F.col("segment") == persona), f"{folder}/{audience_folder(persona)}")
+
     with publishing(spark, output_folder(spark, target, "audiences")) as staging:
-        concurrently(
-            spark,
-            *(partial(write_csv, lists.where(F.col("segment") == p), f"{staging}/{audience_folder(p)}") for p in PERSONAS),
-        )
+        concurrently(spark, *(partial(write_list, staging, persona) for persona in PERSONAS))
     return lists

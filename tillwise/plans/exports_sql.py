@@ -13,7 +13,8 @@ UNION ALL BY NAME SELECT 'scatter' AS panel, segment AS label, count(pca_1 + pca
 FROM dim_customers GROUP BY segment"""
 
 CUSTOMERS_READ_BACK = """
-SELECT * REPLACE (nullif(customer_name, '') AS customer_name, nullif(email, '') AS email, nullif(segment, '') AS segment)
+SELECT * REPLACE (
+    nullif(customer_name, '') AS customer_name, nullif(email, '') AS email, nullif(segment, '') AS segment)
 FROM dim_customers"""
 
 WIDE_SALES = f"""
@@ -26,7 +27,8 @@ WITH favourites AS (
     SELECT customer_id, category AS top_category FROM fact_sales JOIN dim_products USING (product_id)
     GROUP BY customer_id, category
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY round({REVENUE}, 2) DESC, category) = 1)
-SELECT customer_id, email, segment, row_number() OVER (PARTITION BY segment ORDER BY cents DESC, customer_id) AS position,
+SELECT customer_id, email, segment,
+       row_number() OVER (PARTITION BY segment ORDER BY cents DESC, customer_id) AS position,
        recency, frequency, monetary, top_category
 FROM {RFM} JOIN dim_customers USING (customer_id) LEFT JOIN favourites USING (customer_id)
 WHERE segment IN {PERSONA_NAMES}"""

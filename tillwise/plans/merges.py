@@ -17,12 +17,15 @@ from tillwise.operators.relational import matching, not_yet_in, stack
 from tillwise.session import concurrently
 from tillwise.sources.schemas import CUSTOMERS, PRODUCTS, QUARANTINE, SALES, StarTable
 from tillwise.sources.scratch import materialize, output_folder
-from tillwise.sources.store import Store
+from tillwise.sources.store import Change, Store, scan
 
 RESTATEMENT = "sales_restatement"
 CUSTOMER_TOTALS = "customer_totals"
 COUNTED_SALES = "counted_sales"
 LAST_REFRESH = "last_refresh"
+
+# Marks that incremental jobs keep with their state.
+COUNTED_PATHS = "counted_paths"
 MEDIAN_UNITS = "median_units"
 
 
@@ -31,7 +34,7 @@ def _merge_dimension(
 ) -> DataFrame:
     """Merge a dimension's extract into a copy of it, and return the copy with what the merge did to each row."""
     store = extracts.working_copy(target, table.name)
-    outcomes, mark = f"{table.name}_changes", f"merge:{extracts.fingerprint(table.extract)}"
+    outcomes, mark = f"{table.name}_changes", f"merge:{table.name}:{extracts.fingerprint(table.extract)}"
     if mark not in store.marks:
         raw = extracts.read(table.extract)
         judged = materialize(find_changes(raw, store.read(table.name)))
@@ -45,7 +48,7 @@ def _merge_dimension(
                 lambda: change.replace(outcomes, changed.select(table.key, "outcome")),
                 lambda: change.append(QUARANTINE, left_out),
             )
-            change.marks[mark] = table.name
+            change.marks[mark] = True
     return store.read(table.name).join(store.read(outcomes), table.key, "left").fillna({"outcome": "unchanged"})
 
 
@@ -63,7 +66,7 @@ def sales_corrections_merge(spark: SparkSession, source: str, target: str | None
     """Merge new, late and corrected raw sales into the stored ones, and return how each month is restated."""
     extracts = Store(spark, source)
     store = extracts.working_copy(target, SALES.name)
-    mark = f"merge:{extracts.fingerprint(SALES.extract)}"
+    mark = f"merge:{SALES.name}:{extracts.fingerprint(SALES.extract)}"
     if mark not in store.marks:
         stored = store.read(SALES.name)
         fallback_units = exact_median(stored, "units_sold")
@@ -77,46 +80,65 @@ def sales_corrections_merge(spark: SparkSession, source: str, target: str | None
                 lambda: change.replace(RESTATEMENT, merging.restated_months(stored, incoming, replaced)),
                 lambda: change.append(QUARANTINE, screening.quarantine_records(judged, SALES)),
             )
-            change.marks[mark] = SALES.name
+            change.marks[mark] = True
     return store.read(RESTATEMENT)
 
 
-def _start_customer_totals(state: Store, sales: DataFrame) -> None:
-    """The one pass over the whole history. The median quantity is kept too, so later refreshes need no such pass."""
-    with state.change() as change:
-        change.create(COUNTED_SALES, {SALES.key: "bigint"})
-        change.marks[MEDIAN_UNITS], _ = concurrently(
-            state.spark,
-            lambda: exact_median(sales, "units_sold"),
-            lambda: change.replace(CUSTOMER_TOTALS, rfm.customer_totals(sales)),
-        )
+def usual_quantity(state: Store, sales: DataFrame) -> float | None:
+    """The median quantity of the stored sales, which fills missing ones.
+
+    It is worked out once and kept with an incremental job's state, so that later runs fill alike and need no pass over
+    the history.
+    """
+    if MEDIAN_UNITS not in state.marks:
+        with state.change() as change:
+            change.marks[MEDIAN_UNITS] = exact_median(sales, "units_sold")
+    return state.marks[MEDIAN_UNITS]
+
+
+def _add_to_totals(change: Change, sales: DataFrame) -> None:
+    """Add those of the sales that have not been counted yet to their customers' totals."""
+    state = change.store
+    new = materialize(not_yet_in(sales, state.read(COUNTED_SALES), SALES.key).drop("product_id", "units_sold"))
+    added = materialize(rfm.customer_totals(new))
+    before = state.read_with_files(CUSTOMER_TOTALS).join(added, CUSTOMERS.key, "left_semi")
+    after = stack([before, added]).groupBy(CUSTOMERS.key).agg(*rfm.combined_totals())
+    concurrently(
+        state.spark,
+        lambda: change.upsert(CUSTOMER_TOTALS, after, CUSTOMERS.key, before),
+        lambda: change.append(COUNTED_SALES, new),
+        lambda: change.replace(LAST_REFRESH, added.select(CUSTOMERS.key, F.col("frequency").alias("new_sales"))),
+    )
+
+
+def _count_stored_sales(state: Store, tables: Store) -> None:
+    """Build the totals from the stored sales on first use; afterwards add what has been loaded into them since."""
+    paths = tables.paths(SALES.name)
+    if not state.has(CUSTOMER_TOTALS):
+        with state.change() as change:
+            change.replace(CUSTOMER_TOTALS, rfm.customer_totals(tables.read(SALES.name)))
+            change.create(COUNTED_SALES, {SALES.key: "bigint"}, paths)
+            change.marks[COUNTED_PATHS] = paths
+    elif unseen := sorted(set(paths) - set(state.marks[COUNTED_PATHS])):
+        with state.change() as change:
+            _add_to_totals(change, scan(state.spark, SALES.columns, unseen))
+            change.marks[COUNTED_PATHS] = paths
 
 
 def rfm_incremental_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add the new sales of the raw extract to per-customer totals kept at ``target``, and return everyone's RFM.
 
-    The totals are built from the stored sales on first use. Sales that are stored, or that an earlier extract
-    brought, are not counted again. ``new_sales`` is what the latest extract added.
+    Each sale id counts once, as it was first seen, whether in the store or in any extract. ``new_sales`` is what the
+    latest refresh added. To take in corrections of counted sales, start a new ``target``.
     """
     tables, state = Store(spark, source), Store(spark, output_folder(spark, target, "customer-totals"))
     raw, sales, products = (tables.read(name) for name in (SALES.extract, SALES.name, PRODUCTS.name))
-    if not state.has(CUSTOMER_TOTALS):
-        _start_customer_totals(state, sales)
+    _count_stored_sales(state, tables)
     mark = f"refresh:{tables.fingerprint(SALES.extract)}"
     if mark not in state.marks:
-        usable = materialize(screening.latest_usable_sales(screening.judge_deliveries(raw, products, state.marks[MEDIAN_UNITS])))
-        known = stack([sales.select(SALES.key), state.read(COUNTED_SALES)])
-        new = not_yet_in(usable, known, SALES.key)
-        added = materialize(rfm.customer_totals(new))
-        before = state.read_with_files(CUSTOMER_TOTALS).join(added, "customer_id", "left_semi")
-        after = stack([before, added]).groupBy("customer_id").agg(*rfm.combined_totals())
+        judged = screening.judge_deliveries(raw, products, usual_quantity(state, sales))
         with state.change() as change:
-            concurrently(
-                spark,
-                lambda: change.upsert(CUSTOMER_TOTALS, after, "customer_id", before),
-                lambda: change.append(COUNTED_SALES, new),
-                lambda: change.replace(LAST_REFRESH, added.select("customer_id", F.col("frequency").alias("new_sales"))),
-            )
-            change.marks[mark] = CUSTOMER_TOTALS
+            _add_to_totals(change, materialize(screening.latest_usable_sales(judged)))
+            change.marks[mark] = True
     current = rfm.from_totals(state.read(CUSTOMER_TOTALS))
-    return current.join(state.read(LAST_REFRESH), "customer_id", "left").fillna({"new_sales": 0})
+    return current.join(state.read(LAST_REFRESH), CUSTOMERS.key, "left").fillna({"new_sales": 0})

@@ -20,7 +20,9 @@ def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     """The ids and emails that several rows of a raw extract hold."""
     extracts = Store(spark, source)
     return stack(
-        quality.duplicate_keys(extracts.read(table.extract), table.extract, key) for table in STAR for key in table.unique
+        quality.duplicate_keys(extracts.read(table.extract), table.extract, key)
+        for table in STAR
+        for key in table.unique
     )
 
 
@@ -45,6 +47,8 @@ def unlabeled_purchasers(spark: SparkSession, source: str) -> DataFrame:
     return quality.unlabeled_purchasers(*read_tables(spark, source, "dim_customers", "fact_sales"))
 
 
-def segmentation_acceptance_checks(spark: SparkSession, source: str, minimum_sales: int = quality.MINIMUM_SALES) -> DataFrame:
+def segmentation_acceptance_checks(
+    spark: SparkSession, source: str, minimum_sales: int = quality.MINIMUM_SALES
+) -> DataFrame:
     """Whether purchasers hold exactly the four personas, none is unlabeled and there are enough sales."""
     return quality.acceptance_checks(*read_tables(spark, source, "dim_customers", "fact_sales"), minimum_sales)

@@ -17,7 +17,8 @@ def _rounded_mean(count: str) -> str:
 
 SEGMENT_SPENDING = f"""
 WITH heads AS (SELECT segment, count(*) AS heads FROM dim_customers GROUP BY ALL),
-bought AS (SELECT segment, count(*) AS orders, {REVENUE} AS spend FROM fact_sales NATURAL JOIN dim_customers GROUP BY ALL)
+bought AS (
+    SELECT segment, count(*) AS orders, {REVENUE} AS spend FROM fact_sales NATURAL JOIN dim_customers GROUP BY ALL)
 SELECT heads.segment, heads AS total_customers, round(spend, 2)::DOUBLE AS total_spending,
        {_rounded_mean("orders")} AS avg_sale_value, {_rounded_mean("heads")} AS average_spending_per_customer
 FROM heads LEFT JOIN bought ON heads.segment IS NOT DISTINCT FROM bought.segment
@@ -87,7 +88,8 @@ CONCENTRATION_CURVE = f"""
 WITH ranked AS (
     SELECT monetary, row_number() OVER best AS place, sum(monetary) OVER best AS running
     FROM {RFM} WINDOW best AS (ORDER BY monetary DESC, customer_id)),
-percents AS (SELECT p::INT AS top_percent, p * (SELECT count(*) FROM ranked) // 100 AS customers FROM range(1, 101) t(p))
+percents AS (
+    SELECT p::INT AS top_percent, p * (SELECT count(*) FROM ranked) // 100 AS customers FROM range(1, 101) t(p))
 SELECT top_percent, customers, coalesce(running, 0) AS revenue, monetary AS lowest_spend,
        revenue / (SELECT nullif({REVENUE}, 0) FROM fact_sales) AS revenue_share
 FROM percents LEFT JOIN ranked ON place = customers"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import diagnostics, personas, rfm
 from tillwise.operators.personas import PersonaModel
-from tillwise.sources.schemas import CUSTOMERS, MODEL_CENTROIDS, MODEL_FEATURES, SALES
+from tillwise.sources.schemas import CHART_COLUMNS, CUSTOMERS, MODEL_CENTROIDS, MODEL_FEATURES, SALES
 from tillwise.sources.scratch import output_folder, small_table
 from tillwise.sources.store import Change, Store
 
@@ -20,7 +20,8 @@ def load_model(store: Store) -> PersonaModel:
 
 def stage_scores(change: Change, scored: DataFrame) -> None:
     """Write the customer table with the purchasers' personas, adding the chart columns if it lacks them."""
-    change.replace(CUSTOMERS.name, personas.write_back(change.store.read(CUSTOMERS.name), scored))
+    change.add_columns(CUSTOMERS.name, CHART_COLUMNS)
+    change.replace(CUSTOMERS.name, personas.write_back(change.read(CUSTOMERS.name), scored))
 
 
 def _model_and_sales(spark: SparkSession, source: str) -> tuple[PersonaModel, DataFrame]:
@@ -89,6 +90,6 @@ def kmeans_warm_start(spark: SparkSession, source: str) -> DataFrame:
     """The clusters refitted to today's sales from the saved centroids, so that their ids stay comparable."""
     saved, sales = _model_and_sales(spark, source)
     model, sizes, iterations = personas.warm_start(saved, rfm.stored_rfm_values(sales))
-    rows = [(cluster.cluster_id, *cluster.centroid, sizes[cluster.cluster_id], iterations) for cluster in model.clusters]
+    rows = [(each.cluster_id, *each.centroid, sizes[each.cluster_id], iterations) for each in model.clusters]
     columns = {"cluster_id": "bigint", **dict.fromkeys(rfm.SCALED, "double"), "customers": "bigint", "rounds": "int"}
     return small_table(spark, rows, columns)

@@ -42,7 +42,8 @@ FROM gaps"""
 SILHOUETTE = f"""
 WITH scored AS {SCORED},
 sums AS (
-    SELECT cluster_id AS other, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(z) AS sz, sum(x * x + y * y + z * z) AS sq
+    SELECT cluster_id AS other, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(z) AS sz,
+           sum(x * x + y * y + z * z) AS sq
     FROM scored GROUP BY cluster_id),
 spans AS (
     SELECT *, n * (x * x + y * y + z * z) - 2 * (x * sx + y * sy + z * sz) + sq AS summed FROM scored, sums),
@@ -70,7 +71,8 @@ FROM {SCORED} JOIN dim_customers USING (customer_id) GROUP BY segment, persona""
 
 PERSONA_HISTORY = f"""
 WITH month_ends AS (
-    SELECT last_day(unnest(generate_series(date_trunc('month', min(sale_date)), max(sale_date), INTERVAL 1 MONTH))) AS ends
+    SELECT last_day(unnest(generate_series(date_trunc('month', min(sale_date)), max(sale_date), INTERVAL 1 MONTH)))
+               AS ends
     FROM fact_sales),
 snapshots AS (
     SELECT customer_id, ends, ends - max(sale_date) + 1 AS recency, count(*) AS frequency, {REVENUE}::DOUBLE AS monetary

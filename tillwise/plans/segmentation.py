@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import DataQualityError, ModelError
 from tillwise.operators import diagnostics, personas, rfm
-from tillwise.operators.kmeans import SEED, STARTS, KMeansRuns
+from tillwise.operators.kmeans import SEED, STARTS, fit_kmeans
 from tillwise.operators.personas import PERSONAS, PersonaModel
 from tillwise.plans.scoring import load_model, stage_scores
 from tillwise.session import concurrently
@@ -34,20 +34,21 @@ def stage_segmentation(change: Change, seed: int = SEED) -> None:
     """Fit the personas to a store's sales, and write its relabelled customers, the model and a report on the fit."""
     values = rfm.stored_rfm_values(change.store.read(SALES.name))
     fit = personas.fit_personas(values, seed)
-    scored = fit.model.score(values)
-    profiles = {row.persona: row.asDict() for row in diagnostics.profile(scored, "persona").collect()}
-    if set(profiles) != set(PERSONAS):
-        raise DataQualityError(f"purchasers must hold exactly the four personas, not {list(profiles)}")
-    concurrently(change.store.spark, partial(stage_scores, change, scored), partial(stage_model, change, fit.model))
-    change.marks[SEGMENTATION] = {
-        "variance_explained": fit.variance_explained,
-        "variance_kept": fit.variance_kept,
-        "personas": [profiles[persona] for persona in PERSONAS],
-    }
-    log.info("segmented %s: %s", change.store.location, change.marks[SEGMENTATION])
-
-
-def customer_segmentation_run(spark: SparkSession, source: str, target: str | None = None, seed: int = SEED) -> DataFrame:
+    report = [row.asDict() for row in diagnostics.fit_report(fit, values).collect()]
+    if {row["persona"] for row in report} != set(PERSONAS):
+        raise DataQualityError(f"purchasers must hold exactly the four personas, but the fit gave {report}")
+    concurrently(
+        change.store.spark,
+        partial(stage_scores, change, fit.model.score(values)),
+        partial(stage_model, change, fit.model),
+    )
+    change.marks[SEGMENTATION] = report
+    log.info("segmented %s: %s", change.store.location, report)
+
+
+def customer_segmentation_run(
+    spark: SparkSession, source: str, target: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Cluster the purchasers into four personas, and return the customer table with personas and chart coordinates.
 
     The customers, the model and the report are committed together to a copy of the store at ``target``.
@@ -58,6 +59,12 @@ def customer_segmentation_run(spark: SparkSession, source: str, target: str | No
     return store.read(CUSTOMERS.name)
 
 
+def fitted_persona_profiles(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
+    """What a new fit would find, without writing it: each persona's size and means, and the variance accounted for."""
+    values = rfm.stored_rfm_values(read_table(spark, source, SALES.name))
+    return diagnostics.fit_report(personas.fit_personas(values, seed), values).orderBy(F.desc("customers"), "persona")
+
+
 def model_save_and_reload(spark: SparkSession, source: str, target: str | None = None, seed: int = SEED) -> DataFrame:
     """Fit the model, save it, reload it and check that it scores everyone as before; return it, a row per feature."""
     values = rfm.stored_rfm_values(read_table(spark, source, SALES.name))
@@ -106,5 +113,5 @@ def persona_stability(spark: SparkSession, source: str, refits: int = STARTS, se
 def category_segmentation(spark: SparkSession, source: str, k: int = len(PERSONAS), seed: int = SEED) -> DataFrame:
     """A separate clustering of the buyers of each category, on their purchases in it, numbered by ascending spend."""
     buyers = rfm.category_rfm_values(*read_tables(spark, source, "fact_sales", "dim_products"))
-    fitted = KMeansRuns(rfm.scale_within(buyers, "category"), [k], by=["category"], seed=seed)
+    fitted = fit_kmeans(rfm.scale_within(buyers, "category"), [k], group="category", seed=seed)
     return fitted.assign().select("category", "customer_id", *rfm.FEATURES, "cluster_id")

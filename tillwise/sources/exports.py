@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.sources.files import Location
 from tillwise.sources.schemas import Columns, ddl
 
-# RFC 4180 quoting with nothing trimmed. Spark's defaults would escape quotes with a backslash and strip spaces.
+# RFC 4180 quoting with nothing lost. Spark's defaults escape quotes with a backslash, strip spaces and drop NULs.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "emptyValue": "",

@@ -33,6 +33,10 @@ class Location:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in this file or folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

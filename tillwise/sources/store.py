@@ -35,8 +35,12 @@ from tillwise.sources.scratch import output_folder, small_table
 
 SOURCE_FILE = "source_file"
 
+# Additions to a table that are smaller than this are worth merging into larger files.
+SMALL_ADDITION_BYTES = 128 * 2**20
 
-def _scan(spark: SparkSession, columns: Columns, paths: Sequence[str]) -> DataFrame:
+
+def scan(spark: SparkSession, columns: Columns, paths: Sequence[str]) -> DataFrame:
+    """The rows of any number of Parquet files and folders."""
     return spark.read.schema(ddl(columns)).parquet(*paths) if paths else small_table(spark, [], columns)
 
 
@@ -85,7 +89,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. The DataFrame goes on showing this state after later commits."""
-        return _scan(self.spark, self.columns(name), self.paths(name))
+        return scan(self.spark, self.columns(name), self.paths(name))
 
     def read_with_files(self, name: str) -> DataFrame:
         """A table with each row's file in ``source_file``, which :meth:`Change.upsert` needs of replaced rows."""
@@ -113,8 +117,8 @@ class Store:
     def working_copy(self, target: str | None, *names: str) -> Store:
         """A store at ``target`` that starts out with these tables and can be changed without affecting this one.
 
-        Since files never change, the copy shares them instead of duplicating them. Tables that the target already has
-        are left as they are, so a restarted job finds its earlier work, and ``target`` may be this store itself.
+        The copy shares this store's files instead of duplicating them, so those must stay as they are. Tables that the
+        target already has are kept, so a restarted job finds its earlier work, and ``target`` may be this store itself.
         """
         other = Store(self.spark, output_folder(self.spark, target, "store"))
         absent = [name for name in names if not other.has(name)]
@@ -169,7 +173,7 @@ class Change:
     def read(self, name: str) -> DataFrame:
         """A table as it will be once this change is committed."""
         table = self._draft(name)
-        return _scan(self.store.spark, table["columns"], [self.store._resolve(path) for path in table["paths"]])
+        return scan(self.store.spark, table["columns"], [self.store._resolve(path) for path in table["paths"]])
 
     def create(self, name: str, columns: Columns, paths: Sequence[str] = ()) -> None:
         """Define a table that is empty or consists of Parquet files that exist already."""
@@ -196,7 +200,8 @@ class Change:
     def add_columns(self, name: str, columns: Columns) -> None:
         """Add those of the columns that the table lacks. No file is rewritten; stored rows read as null."""
         table = self._draft(name)
-        table["columns"] = table["columns"] | {key: kind for key, kind in columns.items() if key not in table["columns"]}
+        for column, kind in columns.items():
+            table["columns"].setdefault(column, kind)
 
     def upsert(self, name: str, rows: DataFrame, key: str | list[str], replaced: DataFrame) -> None:
         """Add ``rows`` in place of ``replaced``, which are rows of :meth:`Store.read_with_files`.
@@ -206,11 +211,20 @@ class Change:
         table = self._draft(name)
         listed = replaced.select(SOURCE_FILE).distinct().collect()
         touched = {unquote(file).replace(":///", ":/", 1) for (file,) in listed}
-        neighbours = _scan(self.store.spark, table["columns"], sorted(touched))
+        neighbours = scan(self.store.spark, table["columns"], sorted(touched))
         table["paths"] = self._without(table["paths"], touched)
         kept = neighbours.join(replaced.select(key), key, "left_anti")
         self.append(name, kept.unionByName(rows.select(*table["columns"])))
 
+    def compact(self, name: str, latest: int) -> None:
+        """Merge the small ones among the ``latest`` additions to a table, so that a stream leaves few files behind."""
+        table = self._draft(name)
+        recent = {path: Location(self.store.spark, self.store._resolve(path)) for path in table["paths"][-latest:]}
+        small = {path: str(found) for path, found in recent.items() if found.size() < SMALL_ADDITION_BYTES}
+        if len(small) > 1:
+            table["paths"] = [path for path in table["paths"] if path not in small]
+            self.append(name, scan(self.store.spark, table["columns"], list(small.values())).hint("rebalance"))
+
     def _without(self, paths: Sequence[str], files: set[str]) -> list[str]:
         """``paths`` less some files. A folder that holds one of them is replaced by its other entries."""
         folders = {file.rsplit("/", up)[0] for file in files for up in range(1, file.count("/"))}

@@ -16,8 +16,8 @@ from tillwise.functions.money import exact_total
 from tillwise.functions.numbers import finite
 from tillwise.operators import screening
 from tillwise.operators.cleaning import latest_versions
-from tillwise.operators.ranking import exact_median
-from tillwise.operators.relational import matching, not_yet_in, stack
+from tillwise.operators.relational import add_up, matching, not_yet_in, stack
+from tillwise.plans.merges import usual_quantity
 from tillwise.session import concurrently
 from tillwise.sources.schemas import ARRIVAL, CUSTOMERS, DECLARED, PRODUCTS, QUARANTINE, SALES, StarTable
 from tillwise.sources.scratch import output_folder
@@ -43,10 +43,10 @@ def _quarantine(batch: Batch, judged: DataFrame, table: StarTable) -> None:
     batch.change.append(QUARANTINE, not_yet_in(records, held, ARRIVAL))
 
 
-def _delivery_judge(spark: SparkSession, source: str) -> Callable[[DataFrame], DataFrame]:
+def _delivery_judge(source: str, store: Store) -> Callable[[DataFrame], DataFrame]:
     """Judges raw sales by the stored catalog, filling missing quantities with the stored sales' median."""
-    sales, products = read_tables(spark, source, SALES.name, PRODUCTS.name)
-    fallback_units = exact_median(sales, "units_sold")
+    sales, products = read_tables(store.spark, source, SALES.name, PRODUCTS.name)
+    fallback_units = usual_quantity(store, sales)
     return lambda raw: screening.judge_deliveries(raw, products, fallback_units)
 
 
@@ -62,9 +62,12 @@ def _newer_sales(batch: Batch, table: str, candidates: DataFrame) -> tuple[DataF
     return newer, beside(stored, candidates).where(f"other > {ARRIVAL}").drop("other")
 
 
-def stream_sales_ingest(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_sales_ingest(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Clean, price and upsert arriving raw sales, quarantining unusable ones, and return the resulting sales table."""
-    judge, store = _delivery_judge(spark, source), Store(spark, output_folder(spark, target, "sales-stream"))
+    store = Store(spark, output_folder(spark, target, "sales-stream"))
+    judge = _delivery_judge(source, store)
     store.create_missing({INGESTED_SALES: SALES.columns | {ARRIVAL: "bigint"}, QUARANTINE: DECLARED[QUARANTINE]})
 
     def apply(batch: Batch) -> None:
@@ -88,7 +91,8 @@ def stream_daily_category_revenue(
     A correction takes the superseded sale out of its day and category. Revenue is kept as a decimal, so that nothing
     of it is left behind.
     """
-    judge, store = _delivery_judge(spark, source), Store(spark, output_folder(spark, target, "revenue-stream"))
+    store = Store(spark, output_folder(spark, target, "revenue-stream"))
+    judge = _delivery_judge(source, store)
     figures = {"orders": "bigint", "units": "bigint", "revenue": "decimal(38,10)"}
     store.create_missing(
         {
@@ -104,12 +108,8 @@ def stream_daily_category_revenue(
     def apply(batch: Batch) -> None:
         candidates = screening.latest_usable_sales(judge(batch.rows), "category")
         newer, superseded = _newer_sales(batch, CATEGORIZED_SALES, candidates)
-        restated = (
-            stack([store.read(DAILY_REVENUE), daily(newer, 1), daily(superseded, -1)])
-            .groupBy("sale_date", "category")
-            .agg(*(F.sum(name).alias(name) for name in figures))
-            .where("orders > 0")
-        )
+        moves = [store.read(DAILY_REVENUE), daily(newer, 1), daily(superseded, -1)]
+        restated = add_up(moves, ["sale_date", "category"], figures).where("orders > 0")
         concurrently(
             spark,
             lambda: batch.change.upsert(CATEGORIZED_SALES, newer, SALES.key, superseded),
@@ -120,7 +120,9 @@ def stream_daily_category_revenue(
     return store.read(DAILY_REVENUE).withColumn("revenue", F.col("revenue").cast("double"))
 
 
-def stream_customer_updates(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_customer_updates(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep each customer's latest sound version, and the number of their ``versions``; quarantine unsound rows."""
     store = Store(spark, output_folder(spark, target, "customer-stream"))
     store.create_missing(
@@ -135,7 +137,8 @@ def stream_customer_updates(spark: SparkSession, source: str, target: str | None
         judged = screening.judge_customer_versions(batch.rows)
         sound = batch.keep(screening.typed_customers(screening.accepted(judged).drop("reason").distinct()))
         unseen = batch.keep(not_yet_in(sound, store.read(SEEN_VERSIONS), ARRIVAL))
-        before = batch.keep(store.read_with_files(CURRENT_CUSTOMERS).join(unseen.select(CUSTOMERS.key).distinct(), CUSTOMERS.key, "left_semi"))
+        changing = unseen.select(CUSTOMERS.key).distinct()
+        before = batch.keep(store.read_with_files(CURRENT_CUSTOMERS).join(changing, CUSTOMERS.key, "left_semi"))
         versions = stack([before, unseen.withColumn("versions", F.lit(1))]).select(*store.columns(CURRENT_CUSTOMERS))
         after = latest_versions(versions, CUSTOMERS.key, summed=["versions"])
         concurrently(
@@ -149,7 +152,9 @@ def stream_customer_updates(spark: SparkSession, source: str, target: str | None
     return store.read(CURRENT_CUSTOMERS).drop(ARRIVAL)
 
 
-def stream_feed_quality(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Count each day's received raw sales: repeats, missing keys and units, bad dates and rows over a day late.
 
     To count repeats exactly, Spark's state remembers the log positions seen, as one set per day and block of the log.
@@ -176,8 +181,8 @@ def stream_feed_quality(spark: SparkSession, source: str, target: str | None = N
         key, after = ["received_date", "block"], batch.keep(batch.rows)
         before = batch.keep(store.read_with_files(FEED_BLOCKS).join(after, key, "left_semi"))
         batch.change.upsert(FEED_BLOCKS, after, key, before)
-        moves = stack([store.read(FEED_QUALITY), after, before.withColumns({name: -F.col(name) for name in counts})])
-        batch.change.replace(FEED_QUALITY, moves.groupBy("received_date").agg(*(F.sum(n).alias(n) for n in counts)))
+        moves = [store.read(FEED_QUALITY), after, before.withColumns({name: -F.col(name) for name in counts})]
+        batch.change.replace(FEED_QUALITY, add_up(moves, ["received_date"], counts))
 
     run_into(store, FEED_QUALITY, blocks, apply, pace, "update")
     return store.read(FEED_QUALITY)

@@ -22,16 +22,20 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Every this many batches, the small files that the batches have added are merged.
+COMPACT_EVERY = 32
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.
 
-    A micro-batch holds whole files, up to ``batch_bytes`` but at least one. With an ``interval`` such as '1 minute' the
-    job polls until it is stopped; without one it ends once it has caught up.
+    A micro-batch holds whole files: at least one, and up to ``batch_bytes``, which by default is a gigabyte per core of
+    the cluster. With an ``interval`` such as '1 minute' the job polls until it is stopped; without one it ends once it
+    has caught up.
     """
 
-    batch_bytes: int = 64 * 2**30
+    batch_bytes: int | None = None
     interval: str | None = None
 
 
@@ -57,7 +61,8 @@ def read_feed(spark: SparkSession, source: str, table: str, pace: Pace) -> DataF
     """The files of ``<source>/<table>.parquet``, which may be a folder or a single file, as a stream."""
     if not (Location(spark, source) / f"{table}.parquet").exists():
         raise MissingTableError(f"there is no feed {table} at {source}")
-    reader = spark.readStream.schema(ddl(DECLARED[table])).option("maxBytesPerTrigger", pace.batch_bytes)
+    batch_bytes = pace.batch_bytes or spark.sparkContext.defaultParallelism * 2**30
+    reader = spark.readStream.schema(ddl(DECLARED[table])).option("maxBytesPerTrigger", batch_bytes)
     # Spark would skip files a week older than the newest, and takes a single file only through a pattern.
     return reader.option("maxFileAge", "36500d").parquet(f"{source}/{{{table}.parquet}}")
 
@@ -86,6 +91,9 @@ def run_into(
             return
         with ExitStack() as cleanup, store.change() as change:
             apply(Batch(number, rows, change, cleanup))
+            if (number + 1) % COMPACT_EVERY == 0:
+                for table in change.tables:
+                    change.compact(table, 2 * COMPACT_EVERY)
             change.marks[mark] = number
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from tillwise.functions.dates import month_label, month_of
 from tillwise.functions.money import exact_total, total
 from tillwise.operators import dashboard, rfm
 from tillwise.operators.personas import PersonaModel, read_clusters
-from tillwise.operators.relational import stack, within_range_of
+from tillwise.operators.relational import add_up, stack, within_range_of
 from tillwise.plans.scoring import load_model
 from tillwise.session import concurrently
 from tillwise.sources.schemas import CUSTOMERS, DECLARED, MODEL_CENTROIDS, SALES
@@ -33,7 +32,8 @@ LOG_BATCHES = 16
 
 def stream_kpi_summary(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Publish the dashboard's headline figures after every batch of sales, and return the latest."""
-    customers, store = read_table(spark, source, CUSTOMERS.name), Store(spark, output_folder(spark, target, "kpi-stream"))
+    customers = read_table(spark, source, CUSTOMERS.name)
+    store = Store(spark, output_folder(spark, target, "kpi-stream"))
 
     def apply(batch: Batch) -> None:
         batch.change.replace(KPIS, dashboard.kpi_summary(batch.rows, customers))
@@ -75,16 +75,20 @@ def stream_monthly_segment_activity(
                 F.sum("units").alias("units"),
             )
         )
-        activity = stack([store.read(SEGMENT_ACTIVITY), added]).groupBy("month", "segment")
+        activity = add_up([store.read(SEGMENT_ACTIVITY), added], ["month", "segment"], figures)
         concurrently(
             spark,
             lambda: batch.change.append(ACTIVE_MONTHS, visits.where("counted IS NULL").sortWithinPartitions("month")),
-            lambda: batch.change.replace(SEGMENT_ACTIVITY, activity.agg(*(F.sum(name).alias(name) for name in figures))),
+            lambda: batch.change.replace(SEGMENT_ACTIVITY, activity),
         )
 
     run_into(store, SEGMENT_ACTIVITY, read_feed(spark, source, SALES.name, pace), apply, pace)
     return store.read(SEGMENT_ACTIVITY).select(
-        month_label("month").alias("sales_month"), "segment", "active_customers", F.col("revenue").cast("double"), "units"
+        month_label("month").alias("sales_month"),
+        "segment",
+        "active_customers",
+        F.col("revenue").cast("double"),
+        "units",
     )
 
 
@@ -98,8 +102,11 @@ def _latest_totals(log: DataFrame) -> DataFrame:
 
 
 def _log_totals(batch: Batch, table: str) -> None:
-    """Record the totals of the customers in a batch. Any customer may buy at any time, so an upsert would rewrite
-    most of the table in every batch; appending, and compacting now and then, writes little more than what changed."""
+    """Record the totals of the customers in a batch.
+
+    Any customer may buy at any time, so an upsert would rewrite most of the table in every batch. Appending, and
+    compacting now and then, writes little more than what changed.
+    """
     store = batch.change.store
     if len(store.paths(table)) < LOG_BATCHES:
         batch.change.append(table, batch.rows)
@@ -111,7 +118,9 @@ def _current_rfm(log: DataFrame) -> DataFrame:
     return rfm.with_recency(_latest_totals(log), rfm.last_sale_day(log, "last_sale"))
 
 
-def stream_persona_scoring(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_persona_scoring(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep every purchaser's running totals, and return their RFM values and persona under the saved model.
 
     Each new day changes everyone's recency, so personas are not stored but derived from the totals when read.
@@ -123,7 +132,9 @@ def stream_persona_scoring(spark: SparkSession, source: str, target: str | None
     return model.score(_current_rfm(store.read(RUNNING_TOTALS))).select("customer_id", *rfm.FEATURES, "persona")
 
 
-def stream_centroid_updates(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_centroid_updates(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Let the saved centroids follow the customers between full fits, by one Lloyd iteration after every batch.
 
     The iteration covers all purchasers so far, not just those in the batch: these have all bought recently, and would
@@ -137,10 +148,11 @@ def stream_centroid_updates(spark: SparkSession, source: str, target: str | None
 
     def describe(model: PersonaModel, sizes: dict[int, int], updates: int) -> DataFrame:
         rows = [
-            (now.cluster_id, now.persona, *now.centroid, sizes.get(now.cluster_id, 0), math.dist(now.centroid, then.centroid), updates)
-            for now, then in zip(model.clusters, saved.clusters, strict=True)
+            (cluster.cluster_id, cluster.persona, *cluster.centroid, sizes.get(cluster.cluster_id, 0), drift, updates)
+            for cluster, drift in zip(model.clusters, model.moves_since(saved), strict=True)
         ]
-        return small_table(spark, rows, DECLARED[MODEL_CENTROIDS] | {"customers": "bigint", "drift": "double", "updates": "bigint"})
+        progress = {"customers": "bigint", "drift": "double", "updates": "bigint"}
+        return small_table(spark, rows, DECLARED[MODEL_CENTROIDS] | progress)
 
     def apply(batch: Batch) -> None:
         _log_totals(batch, CENTROID_TOTALS)
