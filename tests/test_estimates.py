@@ -142,6 +142,12 @@ def test_one_training_customer_gives_a_constant_prediction(spark, tmp_path, retu
     assert estimates.future_spend_prediction(spark, folder).first().predicted_spend == spend
 
 
+@pytest.mark.parametrize("job", [estimates.lapse_prediction, estimates.future_spend_prediction])
+def test_huge_purchases_and_refunds_give_finite_predictions(spark, tmp_path, job):
+    sales = samples.sales_of([(1, 1, 5), (200, 1, -1e12), (300, 2, 1e12), (100, 1, 0)])
+    assert np.isfinite([row[-1] for row in job(spark, write_tables(tmp_path, fact_sales=sales)).collect()]).all()
+
+
 @pytest.mark.parametrize("job", [estimates.lapse_prediction, estimates.future_spend_prediction])
 def test_predictions_need_training_customers(spark, tmp_path, empty, job):
     for folder in (empty, write_tables(tmp_path, fact_sales=samples.sales_of([(1, 1, 5), (180, 1, 5)]))):

@@ -16,6 +16,8 @@ from tillwise.sources.files import Location
 from tillwise.sources.schemas import CUSTOMERS, PRODUCTS, QUARANTINE, SALES, STAR
 from tillwise.sources.scratch import small_table
 from tillwise.sources.store import Change, Store
+from tillwise.streaming.sales import stream_kpi_summary
+from tillwise.streaming.sales_sql import CURRENT_KPIS
 
 
 def records_an_extract(_, text: str) -> bool:
@@ -152,6 +154,17 @@ def test_corrections_end_up_in_the_merged_sales_table(spark, awkward, tmp_path):
     assert reasons == {"no_id", "missing_value", "bad_date", "no_price"}
 
 
+def test_sources_partitioned_by_a_column_lose_nothing(spark, awkward, tmp_path):
+    source = tmp_path / "partitioned"
+    for table, column in ((SALES, "units_sold"), (PRODUCTS, "price"), (CUSTOMERS, "joined_date")):
+        for name, columns in ((table.name, [column]), (table.extract, [])):
+            Store(spark, awkward).read(name).write.partitionBy(columns).parquet(str(source / f"{name}.parquet"))
+    assert_matches_sql(loading.warehouse_append_load(spark, str(source)), awkward, loading_sql.APPEND_REPORT)
+    assert_matches_sql(merges.product_catalog_upsert(spark, str(source)), awkward, merges_sql.MERGED_PRODUCTS)
+    assert_matches_sql(merges.customer_dimension_upsert(spark, str(source)), awkward, merges_sql.MERGED_CUSTOMERS)
+    assert_matches_sql(stream_kpi_summary(spark, str(source)), awkward, CURRENT_KPIS)
+
+
 def test_overlapping_extracts_count_each_sale_once(spark, tmp_path):
     tables = samples.awkward_tables()
     ids = sorted({row[0] for row in tables["raw_sales"]} - {None})

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tillwise.operators import cleaning, quality, reports, rfm, screening
+from tillwise.operators import cleaning, quality, reports, rfm
 from tillwise.operators.relational import attach, matching
 from tillwise.plans import customers, dashboard, estimates, scoring
 from tillwise.plans import reports as report_plans
@@ -37,7 +37,7 @@ def plan_of(spark, capsys):
 
 @pytest.fixture(scope="module")
 def hot(spark) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Sales, customers and products in which one customer, product, name and email each hold a third of the rows."""
+    """Sales, customers and products in which one customer, product and name each hold a third of the rows."""
     numbers = spark.range(0, 90_000, 1, 8)
     sales = numbers.selectExpr(
         "id AS sale_id",
@@ -50,10 +50,8 @@ def hot(spark) -> tuple[DataFrame, DataFrame, DataFrame]:
     people = numbers.selectExpr(
         "id AS customer_id",
         "IF(id % 3 = 0, 'Guest', 'Name ' || id) AS customer_name",
-        "IF(id % 3 = 0, 'guest', STRING(id)) || '@example.com' AS email",
         "'Unsegmented' AS segment",
         "DATE '2025-06-01' AS joined_date",
-        "STRING(NULL) AS reason",
     )
     products = numbers.selectExpr("id AS product_id", "'Soap' AS product_name", "'Bath' AS category", "2.5D AS price")
     return materialize(sales), materialize(people), materialize(products)
@@ -65,7 +63,6 @@ HOT_JOINS = {
     "orphans": quality.orphan_sales,
     "wide": reports.wide_sales,
     "shared name": lambda _, people, __: cleaning.derive_emails(people),
-    "shared email": lambda _, people, __: screening.reject_shared_emails(people),
     "grouped after": lambda sales, people, _: rfm.customer_totals(attach(sales, people, "customer_id", how="inner")),
 }
 

@@ -30,7 +30,7 @@ LAPSE_TERMS = (
     "sqrt(recency)",
     "ln(frequency)",
     "ln(recency) * ln(frequency)",
-    "asinh(monetary)",
+    "sign(monetary) * log1p(abs(monetary))",
 )
 SPEND_TERMS = ("monetary", "frequency", "recent_spend", "recent_orders", "fading_spend", "fading_orders")
 

@@ -16,7 +16,7 @@ from tillwise.functions.money import exact_total
 from tillwise.functions.numbers import finite
 from tillwise.operators.cleaning import latest_versions
 from tillwise.operators.relational import attach, flag_listed, stack
-from tillwise.operators.screening import clean_customers, first_reason, reject_shared_emails
+from tillwise.operators.screening import clean_customers, first_reason, reject_taken_emails
 from tillwise.sources.schemas import CUSTOMERS
 
 
@@ -39,19 +39,14 @@ def customer_changes(raw: DataFrame, stored: DataFrame) -> DataFrame:
     An email that is stored under another id stays with that id, even if the same extract moves its holder away from
     it. No row's fate then hangs on a chain of others, and emails stay unique.
     """
-    holders = stored.select("email", F.col("customer_id").alias("holder"))
-    reason = first_reason(
-        missing_value="customer_name IS NULL OR email IS NULL",
-        bad_date="joined_date IS NULL",
-        email_taken="holder <> customer_id",
-    )
-    screened = attach(clean_customers(raw), holders, "email").withColumn("reason", reason).drop("holder")
+    reason = first_reason(missing_value="customer_name IS NULL OR email IS NULL", bad_date="joined_date IS NULL")
+    screened = reject_taken_emails(clean_customers(raw).withColumn("reason", reason), stored)
     kept = {column: F.col(f"old.{column}") for column in stored.columns if column not in CUSTOMERS.columns}
     merged = {
         "segment": F.expr("IF(old IS NULL, segment, old.segment)"),
         "outcome": _outcome(["customer_name", "email", "joined_date"]),
     }
-    return _beside_stored(reject_shared_emails(screened), stored, "customer_id").withColumns(kept | merged).drop("old")
+    return _beside_stored(screened, stored, "customer_id").withColumns(kept | merged).drop("old")
 
 
 def product_changes(raw: DataFrame, stored: DataFrame) -> DataFrame:

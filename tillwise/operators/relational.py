@@ -38,6 +38,11 @@ def flag_listed(rows: DataFrame, listing: DataFrame, key: str, flag: str) -> Dat
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
+def clustered(rows: DataFrame, key: str) -> DataFrame:
+    """The rows arranged so that each written file holds a narrow range of keys, for later scans and merges to skip."""
+    return rows.repartitionByRange(key).sortWithinPartitions(key)
+
+
 def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """The part of ``stored`` that can match ``rows`` on a column: between the least and greatest value there.
 

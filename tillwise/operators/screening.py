@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import parse_day
 from tillwise.operators.cleaning import impute_group_mean, impute_median, latest_versions, normalize_dates, whole_units
-from tillwise.operators.relational import attach, flag_listed, within_range_of
+from tillwise.operators.relational import attach, flag_listed, stack, within_range_of
 from tillwise.sources.schemas import ARRIVAL, DECLARED, DEFAULT_SEGMENT, SALES, StarTable, ddl
 from tillwise.sources.scratch import materialize
 
@@ -45,28 +45,36 @@ def typed_customers(raw: DataFrame) -> DataFrame:
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
-    """The latest version of each customer, typed."""
-    return latest_versions(typed_customers(raw), "customer_id")
+    """The latest version of each customer, typed, and written down because the email rule reads it twice."""
+    return materialize(latest_versions(typed_customers(raw), "customer_id"))
 
 
-def reject_shared_emails(screened: DataFrame) -> DataFrame:
-    """Among the customers accepted so far, leave each email to the lowest id."""
-    owners = accepted(screened).groupBy("email").agg(F.min("customer_id").alias("_owner"))
-    reason = F.coalesce("reason", first_reason(email_taken="customer_id <> _owner"))
-    return attach(screened, owners, "email").withColumn("reason", reason).drop("_owner")
+def reject_taken_emails(screened: DataFrame, stored: DataFrame) -> DataFrame:
+    """Leave each email to its stored holder or, failing one, to the lowest id accepted so far; reject other claims.
+
+    Claims are settled by an aggregate and joined back by id, so a placeholder that millions share is no hot key.
+    """
+    claims = [
+        stored.selectExpr("email", "customer_id AS holder"),
+        accepted(screened).selectExpr("email", "customer_id AS claimant"),
+    ]
+    owners = stack(claims).groupBy("email").agg(F.coalesce(F.min("holder"), F.min("claimant")).alias("customer_id"))
+    return (
+        screened.join(owners.withColumn("_owner", F.lit(True)), ["customer_id", "email"], "left")
+        .withColumn("reason", F.coalesce("reason", first_reason(email_taken="_owner IS NULL")))
+        .drop("_owner")
+    )
 
 
 def screen_customers(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Screen a customer extract for appending to ``stored``."""
     customers = flag_listed(clean_customers(raw), stored, "customer_id", "_id_stored")
-    customers = attach(customers, stored.selectExpr("email", "true AS _email_stored"), "email")
     reason = first_reason(
         already_stored="_id_stored",
         missing_value="customer_name IS NULL OR email IS NULL",
         bad_date="joined_date IS NULL",
-        email_taken="_email_stored",
     )
-    return materialize(reject_shared_emails(customers.withColumn("reason", reason).drop("_id_stored", "_email_stored")))
+    return materialize(reject_taken_emails(customers.withColumn("reason", reason).drop("_id_stored"), stored))
 
 
 def screen_products(raw: DataFrame, stored: DataFrame) -> DataFrame:

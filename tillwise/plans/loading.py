@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.errors import DataQualityError
 from tillwise.functions.money import total
 from tillwise.operators import quality, screening
-from tillwise.operators.relational import stack
+from tillwise.operators.relational import clustered, stack
 from tillwise.session import concurrently
 from tillwise.sources.exports import publishing
 from tillwise.sources.schemas import ARRIVAL, CUSTOMERS, DEFAULT_SEGMENT, PRODUCTS, QUARANTINE, SALES, STAR, StarTable
@@ -30,13 +30,15 @@ LATEST_LOAD = "latest_load"
 # For each table, the number of extract ids that were 'refused' as stored already, 'rejected' and 'appended'.
 LoadReport = dict[str, dict[str, int]]
 
+ByTable = Mapping[StarTable, DataFrame]
+
 
 def create_star_schema(store: Store) -> None:
     """Create the fact table and the two dimensions, if they are absent."""
     store.create_missing({table.name: table.columns for table in STAR})
 
 
-def check_constraints(store: Store, additions: Mapping[StarTable, DataFrame]) -> None:
+def check_constraints(store: Store, additions: ByTable) -> None:
     """Raise if adding the rows would put a null in a required column or repeat a key or an email."""
     reports = (quality.constraint_violations(rows, store.read(table.name), table) for table, rows in additions.items())
     broken = stack(reports).collect()
@@ -53,32 +55,34 @@ def append_table(store: Store, table: StarTable, rows: DataFrame) -> None:
         change.append(table.name, rows)
 
 
-def _screen(extracts: Store, store: Store) -> dict[StarTable, DataFrame]:
-    """Screen the three extracts against the store. Sales wait for the products, which price them."""
+def _read_extracts(extracts: Store) -> ByTable:
+    return {table: extracts.read(table.extract) for table in STAR}
+
 
-    def inputs(table: StarTable) -> tuple[DataFrame, DataFrame]:
-        stored = store.read(table.name) if store.has(table.name) else small_table(store.spark, [], table.columns)
-        return extracts.read(table.extract), stored
+def _screen(raw: ByTable, stored: ByTable) -> ByTable:
+    """Screen the three extracts against the stored tables. Sales wait for the products, which price them."""
 
     def products_then_sales() -> tuple[DataFrame, DataFrame]:
-        raw_products, stored_products = inputs(PRODUCTS)
-        products = screening.screen_products(raw_products, stored_products)
-        return products, screening.screen_sales(*inputs(SALES), stack([stored_products, screening.accepted(products)]))
+        products = screening.screen_products(raw[PRODUCTS], stored[PRODUCTS])
+        catalog = stack([stored[PRODUCTS], screening.accepted(products)])
+        return products, screening.screen_sales(raw[SALES], stored[SALES], catalog)
 
     customers, (products, sales) = concurrently(
-        store.spark, partial(screening.screen_customers, *inputs(CUSTOMERS)), products_then_sales
+        raw[SALES].sparkSession,
+        partial(screening.screen_customers, raw[CUSTOMERS], stored[CUSTOMERS]),
+        products_then_sales,
     )
     return {CUSTOMERS: customers, PRODUCTS: products, SALES: sales}
 
 
-def _left_out(extracts: Store, screened: Mapping[StarTable, DataFrame]) -> DataFrame:
+def _left_out(raw: ByTable, screened: ByTable) -> DataFrame:
     return stack(
-        screening.quarantine_records(screening.left_out_rows(extracts.read(table.extract), rows, table), table)
-        for table, rows in screened.items()
+        screening.quarantine_records(screening.left_out_rows(raw[table], screened[table], table), table)
+        for table in STAR
     )
 
 
-def _count_outcomes(screened: Mapping[StarTable, DataFrame]) -> LoadReport:
+def _count_outcomes(screened: ByTable) -> LoadReport:
     outcomes = {
         "refused": f"reason = '{screening.ALREADY_STORED}'",
         "rejected": f"reason <> '{screening.ALREADY_STORED}'",
@@ -90,13 +94,15 @@ def _count_outcomes(screened: Mapping[StarTable, DataFrame]) -> LoadReport:
 
 
 def _stage_load(change: Change, extracts: Store) -> LoadReport:
-    screened = _screen(extracts, change.store)
+    raw = _read_extracts(extracts)
+    screened = _screen(raw, {table: change.store.read(table.name) for table in STAR})
     additions = {table: screening.accepted(rows) for table, rows in screened.items()}
     check_constraints(change.store, additions)
+    additions[SALES] = clustered(additions[SALES].select(*SALES.columns), SALES.key)
     report, *_ = concurrently(
         extracts.spark,
         partial(_count_outcomes, screened),
-        lambda: change.append(QUARANTINE, _left_out(extracts, screened)),
+        lambda: change.append(QUARANTINE, _left_out(raw, screened)),
         *(partial(change.append, table.name, rows) for table, rows in additions.items()),
     )
     return report
@@ -147,7 +153,7 @@ def strict_load_gate(spark: SparkSession, source: str, target: str | None = None
     The checks are written to ``load_gate`` under ``target`` in either case; the tables there change only if all pass.
     """
     extracts, target = Store(spark, source), output_folder(spark, target, "store")
-    checks = quality.load_gate(*(extracts.read(table.extract) for table in STAR))
+    checks = quality.load_gate(*_read_extracts(extracts).values())
     verdicts = checks.collect()
     report = small_table(spark, verdicts, dict(checks.dtypes))
     with publishing(spark, target) as staging:
@@ -165,8 +171,8 @@ def etl_rejected_rows(spark: SparkSession, source: str, target: str | None = Non
 
     The rows themselves are written to ``quarantine_preview`` under ``target``, so that their source can be repaired.
     """
-    extracts, target = Store(spark, source), output_folder(spark, target, "rejects")
+    raw, target = _read_extracts(Store(spark, source)), output_folder(spark, target, "rejects")
+    records = _left_out(raw, _screen(raw, {table: small_table(spark, [], table.columns) for table in STAR}))
     with publishing(spark, target) as staging:
-        records = _left_out(extracts, _screen(extracts, Store(spark, staging)))
         records.write.parquet(f"{staging}/{REJECTS}")
     return spark.read.schema(records.schema).parquet(f"{target}/{REJECTS}").select("table_name", ARRIVAL, "reason")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import merging, rfm, screening
 from tillwise.operators.ranking import exact_median
-from tillwise.operators.relational import matching, not_yet_in, stack
+from tillwise.operators.relational import clustered, matching, not_yet_in, stack
 from tillwise.session import concurrently
 from tillwise.sources.schemas import CUSTOMERS, PRODUCTS, QUARANTINE, SALES, StarTable
 from tillwise.sources.scratch import materialize, output_folder
@@ -76,7 +76,7 @@ def sales_corrections_merge(spark: SparkSession, source: str, target: str | None
         with store.change() as change:
             concurrently(
                 spark,
-                lambda: change.upsert(SALES.name, incoming, SALES.key, replaced),
+                lambda: change.upsert(SALES.name, clustered(incoming, SALES.key), SALES.key, replaced),
                 lambda: change.replace(RESTATEMENT, merging.restated_months(stored, incoming, replaced)),
                 lambda: change.append(QUARANTINE, screening.quarantine_records(judged, SALES)),
             )

@@ -26,6 +26,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The entries of this folder, if it exists, that Spark would read: none starting with ``_`` or ``.``."""
         if not self.exists():

@@ -18,10 +18,13 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
@@ -38,10 +41,27 @@ SOURCE_FILE = "source_file"
 # Additions to a table that are smaller than this are worth merging into larger files.
 SMALL_ADDITION_BYTES = 128 * 2**20
 
+PLAIN_TABLE = re.compile(rf".*/({'|'.join(DECLARED)})\.parquet(?=/|$)")
 
-def scan(spark: SparkSession, columns: Columns, paths: Sequence[str]) -> DataFrame:
-    """The rows of any number of Parquet files and folders."""
-    return spark.read.schema(ddl(columns)).parquet(*paths) if paths else small_table(spark, [], columns)
+
+def scan(spark: SparkSession, columns: Columns, paths: Iterable[str], with_files: bool = False) -> DataFrame:
+    """The rows of any number of Parquet files and folders, and on request each row's ``source_file``.
+
+    A plain table may keep some columns in its folder names, as in ``sale_date=2025-01-31``. Its paths are therefore
+    read on their own and relative to its root; among other paths, Spark would lose those columns or rows.
+    """
+    by_root = defaultdict(list)
+    for path in paths:
+        plain = PLAIN_TABLE.match(path)
+        by_root[plain.group() if plain else None].append(path)
+    if not by_root:
+        return small_table(spark, [], columns | ({SOURCE_FILE: "string"} if with_files else {}))
+    wanted = [*columns, *([F.col("_metadata.file_path").alias(SOURCE_FILE)] if with_files else [])]
+    parts = []
+    for root, members in by_root.items():
+        options = {"basePath": root} if root and members != [root] else {}
+        parts.append(spark.read.schema(ddl(columns)).options(**options).parquet(*members).select(*wanted))
+    return reduce(DataFrame.unionByName, parts)
 
 
 class Store:
@@ -93,8 +113,7 @@ class Store:
 
     def read_with_files(self, name: str) -> DataFrame:
         """A table with each row's file in ``source_file``, which :meth:`Change.upsert` needs of replaced rows."""
-        file = F.col("_metadata.file_path") if self.paths(name) else F.lit("")
-        return self.read(name).withColumn(SOURCE_FILE, file)
+        return scan(self.spark, self.columns(name), self.paths(name), with_files=True)
 
     def fingerprint(self, *names: str) -> str:
         """An id for the present files of some tables, from their paths, sizes and times. No data is read."""
@@ -223,7 +242,7 @@ class Change:
         small = {path: str(found) for path, found in recent.items() if found.size() < SMALL_ADDITION_BYTES}
         if len(small) > 1:
             table["paths"] = [path for path in table["paths"] if path not in small]
-            self.append(name, scan(self.store.spark, table["columns"], list(small.values())).hint("rebalance"))
+            self.append(name, scan(self.store.spark, table["columns"], small.values()).hint("rebalance"))
 
     def _without(self, paths: Sequence[str], files: set[str]) -> list[str]:
         """``paths`` less some files. A folder that holds one of them is replaced by its other entries."""

@@ -59,12 +59,17 @@ class Batch:
 
 def read_feed(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
     """The files of ``<source>/<table>.parquet``, which may be a folder or a single file, as a stream."""
-    if not (Location(spark, source) / f"{table}.parquet").exists():
+    feed = Location(spark, source) / f"{table}.parquet"
+    if not feed.exists():
         raise MissingTableError(f"there is no feed {table} at {source}")
-    batch_bytes = pace.batch_bytes or spark.sparkContext.defaultParallelism * 2**30
-    reader = spark.readStream.schema(ddl(DECLARED[table])).option("maxBytesPerTrigger", batch_bytes)
-    # Spark would skip files a week older than the newest, and takes a single file only through a pattern.
-    return reader.option("maxFileAge", "36500d").parquet(f"{source}/{{{table}.parquet}}")
+    options = {
+        "maxBytesPerTrigger": pace.batch_bytes or spark.sparkContext.defaultParallelism * 2**30,
+        # By default Spark skips a file that is stamped a week earlier than the newest.
+        "maxFileAge": "36500d",
+    }
+    # A file source takes a single file only through a pattern.
+    path = f"{source}/{{{table}.parquet}}" if feed.is_file() else str(feed)
+    return spark.readStream.schema(ddl(DECLARED[table])).options(**options).parquet(path)
 
 
 def run_into(
