@@ -47,7 +47,7 @@ def best_cost(points: np.ndarray, k: int, starts: int = 20) -> float:
     return min(costs)
 
 
-def judge_clusters(points: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def assess_clusters(points: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The summed squared distances to the clusters' means, and the share of points nearest their own cluster's."""
     _, labels = np.unique(labels, return_inverse=True)
     to_means = gaps(points, np.array([points[labels == i].mean(axis=0) for i in range(labels.max() + 1)]))

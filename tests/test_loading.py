@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from tests import samples
-from tests.support import assert_matches_sql, assert_rows, run_sql, write_tables
+from tests.support import assert_matches_sql, assert_rows, land, run_sql, write_tables
 from tillwise.errors import DataQualityError
 from tillwise.operators import personas, screening
 from tillwise.operators.personas import LOYAL, PERSONAS, VIP
@@ -133,10 +133,10 @@ def test_appending_enforces_the_constraints_and_the_default_segment(spark, tmp_p
 def test_the_gate_loads_clean_extracts_and_blocks_on_one_repeat(spark, tmp_path):
     tables, target = samples.worked_example(), str(tmp_path / "store")
     repeated = tables | {"raw_sales": tables["raw_sales"] + tables["raw_sales"][:1]}
-    report = loading.strict_load_gate(spark, write_tables(tmp_path / "repeated", **repeated), target)
+    report = loading.strict_load_gate(spark, write_tables(tmp_path / "repeated", **repeated), target, str(tmp_path))
     assert_rows(report.where("NOT passed"), [("raw_sales", "repeated_key", 1, 6, False)])
-    assert_rows(spark.read.parquet(f"{target}/{loading.GATE_REPORT}"), report.collect())
-    assert Store(spark, target).version == 0
+    assert_rows(spark.read.parquet(str(tmp_path / loading.GATE_REPORT)), report.collect())
+    assert not (tmp_path / "store").exists()
 
     report = loading.strict_load_gate(spark, write_tables(tmp_path / "clean", **tables), target)
     assert report.where("NOT passed").isEmpty()
@@ -175,14 +175,19 @@ def test_overlapping_extracts_count_each_sale_once(spark, tmp_path):
     assert_rows(found.drop("new_sales"), [row[:-1] for row in expected.fetchall()])
 
 
-def test_a_refresh_takes_in_sales_that_were_loaded_since_the_last_one(spark, tmp_path):
+@pytest.mark.parametrize("through_the_store", [True, False])
+def test_a_refresh_takes_in_sales_that_were_stored_since_the_last_one(spark, tmp_path, through_the_store):
     tables, state = samples.awkward_tables(), str(tmp_path / "state")
-    source = write_tables(tmp_path / "source", **tables)
+    source = write_tables(tmp_path / "source", **{name: rows for name, rows in tables.items() if name != SALES.name})
+    land(tmp_path / "source", SALES.name, tables[SALES.name])
     merges.rfm_incremental_refresh(spark, source, state)
     newest_first = f"SELECT * EXCLUDE (category) FROM {merges_sql.USABLE_SALES} ORDER BY sale_id DESC"
     from_the_extract = run_sql(source, newest_first).fetchall()[0]
     loaded = [from_the_extract, (2**40, 777, 1, 1, 5.0, date(2026, 1, 1))]
-    loading.append_table(Store(spark, source), SALES, small_table(spark, loaded, SALES.columns))
+    if through_the_store:
+        loading.append_table(Store(spark, source), SALES, small_table(spark, loaded, SALES.columns))
+    else:
+        land(tmp_path / "source", SALES.name, loaded)
 
     enlarged = write_tables(tmp_path / "enlarged", **(tables | {"fact_sales": tables["fact_sales"] + loaded}))
     expected = run_sql(enlarged, merges_sql.REFRESHED_RFM).select("* EXCLUDE (new_sales)").fetchall()

@@ -66,7 +66,7 @@ def test_kmeans_is_converged_and_near_the_optimum(spark, request, data):
     found, expected = by_customer(segmentation.kmeans_fit(spark, folder)), brute_force.rfm_frame(folder)
     np.testing.assert_allclose(found[expected.columns], expected, atol=1e-8)
     points = brute_force.z_scores(found)
-    cost, settled = brute_force.judge_clusters(points, found.cluster_id.to_numpy())
+    cost, settled = brute_force.assess_clusters(points, found.cluster_id.to_numpy())
     assert settled >= 0.99
     assert cost <= 1.02 * brute_force.best_cost(points, 4)
     np.testing.assert_allclose(found.variance_explained, 1 - cost / (points**2).sum())
@@ -144,7 +144,7 @@ def test_segmentation_labels_every_listed_purchaser_and_nobody_else(spark, reque
 def test_profiles_of_a_fit_are_those_of_the_planted_groups(spark, planted):
     values = brute_force.rfm_frame(planted)
     points, groups = brute_force.z_scores(values), values.index.to_numpy() % 4
-    explained = 1 - brute_force.judge_clusters(points, groups)[0] / (points**2).sum()
+    explained = 1 - brute_force.assess_clusters(points, groups)[0] / (points**2).sum()
     _, kept = brute_force.principal_axes(points)
     means = values.groupby(groups).mean()
     expected = [(persona, 100, *means.loc[group], explained, kept) for group, persona in enumerate(PERSONAS)]
@@ -160,6 +160,12 @@ def test_a_persona_collision_writes_nothing(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["dim_customers.parquet", "fact_sales.parquet"]
 
 
+def test_a_rerun_into_the_same_target_follows_the_source(spark, small, planted, tmp_path):
+    segmentation.customer_segmentation_run(spark, small, str(tmp_path / "store"))
+    found = by_customer(segmentation.customer_segmentation_run(spark, planted, str(tmp_path / "store")))
+    assert list(found.segment.loc[:399]) == [PERSONAS[n % 4] for n in range(1, 400)]
+
+
 def test_a_stopped_segmentation_leaves_the_old_table_and_can_be_rerun(spark, planted, stop_at):
     with stop_at(Location, "create_text"):
         segmentation.customer_segmentation_run(spark, planted, planted)
@@ -233,7 +239,7 @@ def test_each_category_gets_its_own_converged_clusters(spark, request, data):
         assert sorted(set(buyers.cluster_id)) == list(range(k))
         assert buyers.groupby("cluster_id").monetary.mean().round(8).is_monotonic_increasing
         points = brute_force.z_scores(buyers)
-        cost, settled = brute_force.judge_clusters(points, buyers.cluster_id.to_numpy())
+        cost, settled = brute_force.assess_clusters(points, buyers.cluster_id.to_numpy())
         assert settled >= 0.98 and cost <= 1.15 * brute_force.best_cost(points, k) + 1e-9
 
 

@@ -13,7 +13,7 @@ from tillwise.errors import ConcurrentChangeError, DataQualityError, MissingTabl
 from tillwise.operators.relational import matching
 from tillwise.sources.schemas import PRODUCTS
 from tillwise.sources.scratch import materialize, shared_folder, small_table
-from tillwise.sources.store import Store
+from tillwise.sources.store import Store, register_views
 
 COLUMNS = {"id": "bigint", "note": "string"}
 
@@ -116,6 +116,16 @@ def test_a_store_can_be_copied_elsewhere(spark, tmp_path):
     assert_rows(moved.read("notes"), [(1, "kept")])
 
 
+def test_tables_can_be_queried_in_sql(spark, tmp_path):
+    land(tmp_path, "dim_products", [(1, "Soap", "Bath", 1.0)])
+    with Store(spark, str(tmp_path)).change() as change:
+        change.replace("notes", notes(spark, (1, "lavender")))
+    session = spark.newSession()
+    assert register_views(session, str(tmp_path)) == ["dim_products", "notes"]
+    joined = session.sql("SELECT note, product_name FROM notes JOIN dim_products ON id = product_id")
+    assert_rows(joined, [("lavender", "Soap")])
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file,) = materialize(notes(spark, (1, "kept"))).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

@@ -66,8 +66,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-        if parameter.name == "target":
-            command.add_argument(flag, help="where the job keeps what it writes (default: a new folder)")
+        if default is None:
+            command.add_argument(flag, help="a folder that the job writes to (default: a new one)")
         elif isinstance(default, Pace):
             command.add_argument("--batch-bytes", type=int, help="input per micro-batch (default: 1 GB per core)")
             command.add_argument("--interval", help="keep polling at this interval, such as '1 minute'")

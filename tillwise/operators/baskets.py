@@ -4,9 +4,10 @@ A basket is the distinct products that one customer bought on one day. Listing e
 in its size, and a single trade account would swamp the job. So the work is split, with nothing left out:
 
 * Ordinary baskets, whose size is checked against a bound, are counted by an aggregation that is linear in the sales.
-* Bulk baskets never list their pairs. They add to pairs that ordinary baskets found by a lookup per pair. Pairs that
-  are frequent through bulk baskets alone come from a tiled count, in which a task tallies one fixed-size square of the
-  product-by-product matrix and emits only the cells that reach the threshold.
+* Bulk baskets never list their pairs. For products that are in many of them, the product-by-product matrix is cut into
+  tiles of fixed size; a task tallies one tile and emits only the cells that reach the threshold.
+* A product that is in only a few bulk baskets needs ordinary ones to be in a frequent pair at all, so those few
+  baskets are looked up for just the pairs that ordinary baskets found.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from tillwise.sources.scratch import materialize
 BASKET = ["customer_id", "sale_date"]
 PAIR = ["product_a", "product_b"]
 
-ORDINARY_BASKET = 32
-TILE_SIDE = 1024
+# The most lines in an ordinary basket, and the products along one side of a tile, whose counter then takes 32 MB.
+ORDINARY_BASKET = 64
+TILE_SIDE = 2048
 
 
 def bought_together(
@@ -43,13 +45,11 @@ def bought_together(
     else:
         bulk_items = materialize(attach(lines, bulk, *BASKET, how="left_semi").distinct())
         in_bulk = materialize(bulk_items.groupBy("product_id").agg(F.count("*").alias("held_by")))
-        ordinary = _ordinary_counts(attach(lines, bulk, *BASKET, how="left_anti"))
-        found = [
-            _add_bulk_counts(ordinary, bulk_items, in_bulk, min_baskets),
-            _tiled_counts(bulk_items, in_bulk, min_baskets, tile_side),
-        ]
-        # A pair found both ways has its full count from the first and only its bulk share from the second.
-        counts = stack(found).groupBy(*PAIR).agg(F.max("baskets").alias("baskets"))
+        ordinary = materialize(_on_both_sides(_ordinary_counts(attach(lines, bulk, *BASKET, how="left_anti")), in_bulk))
+        both_common = F.least("held_by_a", "held_by_b") >= min_baskets
+        common = in_bulk.where(F.col("held_by") >= min_baskets)
+        tiled = _tiled_counts(ordinary.where(both_common), bulk_items, common, min_baskets, tile_side)
+        counts = stack([tiled, _probed_counts(ordinary.where(~both_common), bulk_items, min_baskets)])
 
     # Every product is also paired with itself, which yields the number of baskets that hold it.
     frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
@@ -86,10 +86,9 @@ def _ordinary_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _add_bulk_counts(ordinary: DataFrame, bulk_items: DataFrame, in_bulk: DataFrame, min_baskets: int) -> DataFrame:
+def _probed_counts(ordinary: DataFrame, bulk_items: DataFrame, min_baskets: int) -> DataFrame:
     """Full counts for the ordinary pairs that can reach the threshold, by probing the rarer product's bulk baskets."""
-    at_most = F.expr("baskets + least(held_by_a, held_by_b)")
-    hopeful = materialize(_on_both_sides(ordinary, in_bulk).where(at_most >= min_baskets))
+    hopeful = ordinary.where(F.expr("baskets + least(held_by_a, held_by_b)") >= min_baskets)
     shared = (
         hopeful.selectExpr(*PAIR, "IF(held_by_a <= held_by_b, product_a, product_b) AS product_id")
         .join(bulk_items, "product_id")
@@ -100,40 +99,52 @@ def _add_bulk_counts(ordinary: DataFrame, bulk_items: DataFrame, in_bulk: DataFr
     return stack([hopeful.select(*PAIR, "baskets"), shared]).groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
 
 
-def _tiled_counts(bulk_items: DataFrame, in_bulk: DataFrame, min_baskets: int, side: int) -> DataFrame:
-    """The pairs that share ``min_baskets`` bulk baskets.
+def _renamed(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """Pair counts with both products renamed by a table of (old, new) names, the lower new name first."""
+    return (
+        pairs.join(names.toDF("product_a", "one"), "product_a")
+        .join(names.toDF("product_b", "other"), "product_b")
+        .selectExpr("least(one, other) AS product_a", "greatest(one, other) AS product_b", "baskets")
+    )
 
-    Products are numbered and cut into bands of ``side``. A tile is a pair of bands; it streams through the baskets'
-    members in those two bands, so its memory is fixed however many baskets there are.
+
+def _tiled_counts(ordinary: DataFrame, bulk_items: DataFrame, common: DataFrame, minimum: int, side: int) -> DataFrame:
+    """The frequent pairs among the ``common`` products: their bulk baskets added to their ordinary counts.
+
+    Products are numbered and cut into bands of ``side``, and a tile is a pair of bands. A tile streams through the
+    baskets' members in its two bands, so its memory is fixed however many baskets there are.
     """
-    numbered, _ = number_rows(in_bulk.where(F.col("held_by") >= min_baskets), F.desc("held_by"), "product_id")
+    numbered, _ = number_rows(common, F.desc("held_by"), "product_id")
     numbers = numbered.selectExpr("product_id", "position - 1 AS number")
     strips = materialize(
         bulk_items.join(numbers, "product_id")
         .groupBy(*BASKET, F.expr(f"number DIV {side} AS band"))
-        .agg(F.expr(f"collect_list(SMALLINT(number % {side})) AS slots"))
+        .agg(F.expr(f"sort_array(collect_list(SMALLINT(number % {side}))) AS slots"))
+    )
+    rectangles = (
+        strips.toDF(*BASKET, "band_a", "rows")
+        .join(strips.toDF(*BASKET, "band_b", "columns"), BASKET)
+        .where("band_a <= band_b")
+        .drop(*BASKET)
+    )
+    cells = _renamed(ordinary, numbers).selectExpr(
+        f"product_a DIV {side} AS band_a",
+        f"product_b DIV {side} AS band_b",
+        f"product_a % {side} * {side} + product_b % {side} AS cell",
+        "baskets AS count",
     )
-    rectangles = strips.toDF(*BASKET, "band_a", "slots_a").join(strips.toDF(*BASKET, "band_b", "slots_b"), BASKET)
-
-    def tally(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        selections = (
-            (rows.values.to_numpy(), columns.values.to_numpy())
-            for batch in batches
-            for rows, columns in zip(batch["slots_a"], batch["slots_b"], strict=True)
-        )
-        rows, columns, counts = frequent_cells(selections, side, min_baskets)
-        first, second = (band.as_py() * side for band in tile)
-        yield pa.record_batch({"number_a": rows + first, "number_b": columns + second, "baskets": counts})
 
+    def count_tile(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, columns, counts = frequent_cells(batches, side, minimum)
+        top, left = (band.as_py() * side for band in tile)
+        yield pa.record_batch({"product_a": top + rows, "product_b": left + columns, "baskets": counts})
+
+    # Tiles are small to send but slow to count, so their partitions must not be merged by size.
     partitions = int(bulk_items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rectangles.where("band_a <= band_b")
-        .drop(*BASKET)
+    counted = (
+        stack([rectangles, cells])
         .repartition(partitions, "band_a", "band_b")
         .groupBy("band_a", "band_b")
-        .applyInArrow(tally, "number_a bigint, number_b bigint, baskets bigint")
-        .where("number_a <= number_b")
-        .join(numbers.toDF("one", "number_a"), "number_a")
-        .join(numbers.toDF("other", "number_b"), "number_b")
-        .selectExpr("least(one, other) AS product_a", "greatest(one, other) AS product_b", "baskets")
+        .applyInArrow(count_tile, "product_a bigint, product_b bigint, baskets bigint")
     )
+    return _renamed(counted.where("product_a <= product_b"), numbers.select("number", "product_id"))

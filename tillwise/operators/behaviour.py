@@ -6,7 +6,7 @@ are therefore bounded by the calendar, even for an account that holds a third of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_label, month_of, months_apart, recency
@@ -23,10 +23,20 @@ def _fill_calendar(periods: DataFrame, period: str, step: str) -> DataFrame:
     return filled.selectExpr(f"_each AS {period}", *measures)
 
 
+def _purchase_days(sales: DataFrame, day: Column | str = "sale_date") -> DataFrame:
+    """One row per customer with the sorted, distinct ``days`` on which they bought."""
+    return sales.groupBy("customer_id").agg(F.sort_array(F.collect_set(day)).alias("days"))
+
+
+def _visits(sales: DataFrame, day: Column | str = "sale_date") -> DataFrame:
+    """One row per customer and purchase ``day``, with that customer's purchase days ``before`` and ``after`` it."""
+    visit = "struct(day AS day, get(days, i - 1) AS before, get(days, i + 1) AS after)"
+    return _purchase_days(sales, day).selectExpr(f"inline(transform(days, (day, i) -> {visit}))")
+
+
 def purchase_intervals(sales: DataFrame) -> DataFrame:
     """Each purchaser's gaps between purchase days, and whether they have now been away longer than ever before."""
-    days = sales.groupBy("customer_id").agg(F.expr("sort_array(collect_set(sale_date)) AS days"))
-    gaps = days.selectExpr(
+    gaps = _purchase_days(sales).selectExpr(
         "customer_id",
         "element_at(days, -1) AS last_sale",
         "datediff(element_at(days, -1), days[0]) AS span",
@@ -70,8 +80,7 @@ def cohort_retention(customers: DataFrame, sales: DataFrame) -> DataFrame:
 
 def lifecycle_by_month(sales: DataFrame) -> DataFrame:
     """For every month, empty ones included, the first-time, retained and reactivated buyers, and those who lapsed."""
-    months = sales.groupBy("customer_id").agg(F.sort_array(F.collect_set(month_of("sale_date"))).alias("months"))
-    visits = months.selectExpr("inline(transform(months, (m, i) -> struct(m AS month, get(months, i - 1) AS before)))")
+    visits = _visits(sales, month_of("sale_date")).withColumnRenamed("day", "month")
     counts = visits.groupBy("month").agg(
         F.count("*").alias("active"),
         F.expr("count_if(before IS NULL) AS first_time"),
@@ -94,20 +103,19 @@ def rolling_active_customers(sales: DataFrame, days: int = 30) -> DataFrame:
     quiet period and leaves it one period after a purchase day that precedes one, so the count on any day is a running
     sum of entries less exits.
     """
-    own_days = Window.partitionBy("customer_id").orderBy("sale_date")
-    daily = (
-        sales.groupBy("customer_id", "sale_date")
-        .agg(F.count("*").alias("orders"), total("total_price").alias("revenue"))
-        .withColumn("since", F.datediff("sale_date", F.lag("sale_date").over(own_days)))
-        .withColumn("until", F.datediff(F.lead("sale_date").over(own_days), "sale_date"))
-        .groupBy(F.col("sale_date").alias("as_of"))
+    turnover = (
+        _visits(sales)
+        .groupBy(F.col("day").alias("as_of"))
         .agg(
-            F.expr(f"count_if(since IS NULL OR since > {days}) AS entries"),
-            F.expr(f"count_if(until IS NULL OR until > {days}) AS last_visits"),
-            F.sum("orders").alias("orders"),
-            exact_total("revenue").alias("revenue"),
+            F.expr(f"count_if(before IS NULL OR datediff(day, before) > {days}) AS entries"),
+            F.expr(f"count_if(after IS NULL OR datediff(after, day) > {days}) AS last_visits"),
         )
     )
+    daily = (
+        sales.groupBy(F.col("sale_date").alias("as_of"))
+        .agg(F.count("*").alias("orders"), exact_total("total_price").alias("revenue"))
+        .join(turnover, "as_of")
+    )
     calendar = Window.orderBy("as_of")
     period = calendar.rowsBetween(1 - days, 0)
     exits = F.coalesce(F.sum("last_visits").over(calendar.rowsBetween(Window.unboundedPreceding, -days)), F.lit(0))

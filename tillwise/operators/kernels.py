@@ -6,6 +6,7 @@ import sys
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks receive this module's code with their closure, so executors need not have the library installed.
@@ -47,12 +48,18 @@ def weighted_kmeans(
     return float((_squared_distances(points, centres).min(axis=0) * weights).sum()), centres.tolist()
 
 
-def frequent_cells(
-    rectangles: Iterable[tuple[np.ndarray, np.ndarray]], side: int, minimum: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Add up (rows, columns) selections on a square counter; the rows, columns and counts that reach ``minimum``."""
-    counter = np.zeros((side, side), dtype=np.int64)
-    for rows, columns in rectangles:
-        counter[rows[:, None], columns] += 1
-    rows, columns = np.nonzero(counter >= minimum)
-    return rows, columns, counter[rows, columns]
+def frequent_cells(batches: Iterable[pa.RecordBatch], side: int, minimum: int) -> tuple[np.ndarray, ...]:
+    """Tally one square tile, and return the rows, columns and counts of the cells that reach ``minimum``.
+
+    A record either adds 1 wherever its ``rows`` and ``columns`` cross, or adds its ``count`` to a single ``cell``.
+    """
+    counter, highest_possible = np.zeros(side * side, dtype=np.int64), 0
+    for batch in batches:
+        single = batch.select(["cell", "count"]).drop_null()
+        counter[single["cell"].to_numpy()] += single["count"].to_numpy()
+        crossing = batch.select(["rows", "columns"]).drop_null()
+        for rows, columns in zip(crossing["rows"], crossing["columns"], strict=True):
+            counter[rows.values.to_numpy().astype(np.int64)[:, None] * side + columns.values.to_numpy()] += 1
+        highest_possible += single["count"].to_numpy().max(initial=0) + len(crossing)
+    cells = np.flatnonzero(counter >= minimum) if highest_possible >= minimum else np.zeros(0, dtype=np.int64)
+    return *np.divmod(cells, side), counter[cells]

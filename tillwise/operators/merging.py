@@ -62,8 +62,8 @@ def product_changes(raw: DataFrame, stored: DataFrame) -> DataFrame:
         "price": F.coalesce(finite("price"), "old.price", "category_price"),
     }
     reason = first_reason(missing_value="product_name IS NULL OR category IS NULL", no_price="price IS NULL")
-    judged = products.withColumns(filled).withColumn("reason", reason)
-    return judged.withColumn("outcome", _outcome(list(filled))).drop("old", "category_price")
+    vetted = products.withColumns(filled).withColumn("reason", reason)
+    return vetted.withColumn("outcome", _outcome(list(filled))).drop("old", "category_price")
 
 
 def restated_months(stored: DataFrame, incoming: DataFrame, replaced: DataFrame) -> DataFrame:

@@ -228,7 +228,7 @@ def write_back(customers: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def persona_history(model: PersonaModel, sales: DataFrame) -> DataFrame:
-    """The periods in which each purchaser held each persona, judged at every month's end on the sales until then.
+    """The periods in which each purchaser held each persona, taken at every month's end on the sales until then.
 
     Sales shrink to one row per customer and month. Everything after that happens inside the customer's partition, on
     at most one row per calendar month, and only the changes of persona leave it.

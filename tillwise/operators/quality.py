@@ -11,7 +11,7 @@ from tillwise.functions.dates import parse_day
 from tillwise.functions.numbers import finite
 from tillwise.operators.cleaning import impute_group_mean
 from tillwise.operators.personas import PERSONAS
-from tillwise.operators.relational import attach, flag_listed, stack, within_range_of
+from tillwise.operators.relational import flag_listed, stack, within_range_of
 from tillwise.sources.schemas import ARRIVAL, CUSTOMERS, PRODUCTS, SALES, StarTable
 
 MINIMUM_SALES = 100_000
@@ -80,10 +80,11 @@ def row_counts(tables: Mapping[str, DataFrame], minimums: Mapping[str, int] | No
     return counts.withColumn("passed", F.expr("row_count >= minimum"))
 
 
-def _row_checks(rows: DataFrame, **violations: Column) -> DataFrame:
-    """One report row per named condition, counting the rows that meet it, all in one pass."""
-    counts = rows.agg(F.count("*").alias("rows_checked"), *(F.count_if(c).alias(n) for n, c in violations.items()))
-    return counts.unpivot("rows_checked", list(violations), "check_name", "violations")
+def _row_checks(rows: DataFrame, weight: str = "1", **violations: Column) -> DataFrame:
+    """One report row per named condition, counting the rows that meet it. Each row stands for ``weight`` rows."""
+    counted = {"rows_checked": F.lit(True), **violations}
+    counts = (F.coalesce(F.sum(F.when(test, F.expr(weight))), F.lit(0)).alias(name) for name, test in counted.items())
+    return rows.agg(*counts).unpivot("rows_checked", list(violations), "check_name", "violations")
 
 
 def _repeat_check(rows: DataFrame, column: str, check_name: str) -> DataFrame:
@@ -103,30 +104,36 @@ def _any_null(*columns: str) -> Column:
     return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))
 
 
+def _unreadable(date_text: str) -> Column:
+    return F.col(date_text).isNotNull() & parse_day(date_text).isNull()
+
+
 def load_gate(raw_customers: DataFrame, raw_products: DataFrame, raw_sales: DataFrame) -> DataFrame:
     """Nine checks that together say whether the extracts could be loaded without leaving out any row."""
-    products = impute_group_mean(raw_products, "price", "category")
-    priced = products.where("price IS NOT NULL AND product_id IS NOT NULL").selectExpr("product_id", "true AS priced")
+    products = impute_group_mean(raw_products.groupBy(*PRODUCTS.columns).count(), "price", "category")
+    priced = products.where("price IS NOT NULL").selectExpr("product_id", "true AS priced").distinct()
+    sales = raw_sales.groupBy(
+        "product_id",
+        _unreadable("sale_date").alias("unreadable"),
+        _any_null("sale_id", "customer_id", "sale_date").alias("incomplete"),
+    ).count()
     checks = {
         CUSTOMERS.extract: [
             _repeat_check(raw_customers, "customer_id", "repeated_key"),
             _repeat_check(raw_customers, "email", "repeated_email"),
-            _row_checks(
-                raw_customers,
-                bad_date=F.col("joined_date").isNotNull() & parse_day("joined_date").isNull(),
-                null_remains=_any_null(*CUSTOMERS.columns),
-            ),
+            _row_checks(raw_customers, bad_date=_unreadable("joined_date"), null_remains=_any_null(*CUSTOMERS.columns)),
         ],
         PRODUCTS.extract: [
             _repeat_check(raw_products, "product_id", "repeated_key"),
-            _row_checks(products, null_remains=_any_null(*PRODUCTS.columns)),
+            _row_checks(products, "count", null_remains=_any_null(*PRODUCTS.columns)),
         ],
         SALES.extract: [
             _repeat_check(raw_sales, "sale_id", "repeated_key"),
             _row_checks(
-                attach(raw_sales, priced.distinct(), "product_id"),
-                bad_date=F.col("sale_date").isNotNull() & parse_day("sale_date").isNull(),
-                null_remains=_any_null("sale_id", "customer_id", "sale_date", "priced"),
+                sales.join(priced, "product_id", "left"),
+                "count",
+                bad_date=F.col("unreadable"),
+                null_remains=F.expr("incomplete OR priced IS NULL"),
             ),
         ],
     }
@@ -181,9 +188,9 @@ def acceptance_checks(customers: DataFrame, sales: DataFrame, minimum_sales: int
         _PURCHASERS,
         _UNLABELED,
     )
-    verdict = " ".join(f"WHEN '{name}' THEN {rule}" for name, rule in passes.items())
+    rules = " ".join(f"WHEN '{name}' THEN {rule}" for name, rule in passes.items())
     return (
         observed.withColumn("fact_rows", sales.agg(F.count("*")).scalar())
         .unpivot([], list(passes), "check_name", "observed")
-        .withColumn("passed", F.expr(f"CASE check_name {verdict} END"))
+        .withColumn("passed", F.expr(f"CASE check_name {rules} END"))
     )

@@ -106,8 +106,8 @@ def screen_sales(raw: DataFrame, stored: DataFrame, products: DataFrame) -> Data
         no_price="price IS NULL",
         no_units="units_sold IS NULL",
     )
-    judged = {"total_price": F.expr("units_sold * price"), "reason": reason}
-    return impute_median(sales, "units_sold").withColumns(judged).drop("_id_stored", "imputed", "price")
+    vetted = {"total_price": F.expr("units_sold * price"), "reason": reason}
+    return impute_median(sales, "units_sold").withColumns(vetted).drop("_id_stored", "imputed", "price")
 
 
 def left_out_rows(raw: DataFrame, screened: DataFrame, table: StarTable) -> DataFrame:
@@ -116,16 +116,16 @@ def left_out_rows(raw: DataFrame, screened: DataFrame, table: StarTable) -> Data
     Only the few ids that were rejected or came in several versions take part in the join.
     """
     affected = screened.where(f"reason IS NOT NULL OR first_arrival < {ARRIVAL}")
-    verdicts = affected.select(table.key, F.col(ARRIVAL).alias("_latest"), "reason")
+    decisions = affected.select(table.key, F.col(ARRIVAL).alias("_latest"), "reason")
     reason = F.coalesce(first_reason(no_id=f"{table.key} IS NULL", superseded=f"{ARRIVAL} < _latest"), "reason")
-    return attach(raw, verdicts, table.key).withColumn("reason", reason).where("reason IS NOT NULL").drop("_latest")
+    return attach(raw, decisions, table.key).withColumn("reason", reason).where("reason IS NOT NULL").drop("_latest")
 
 
-def quarantine_records(judged: DataFrame, table: StarTable) -> DataFrame:
+def quarantine_records(vetted: DataFrame, table: StarTable) -> DataFrame:
     """The raw rows that have a ``reason`` as the quarantine keeps them: once each, with the row itself as JSON."""
     columns = list(DECLARED[table.extract])
     return (
-        judged.where("reason IS NOT NULL")
+        vetted.where("reason IS NOT NULL")
         .select(*columns, "reason")
         .distinct()
         .select(
@@ -144,10 +144,10 @@ def restore_records(quarantine: DataFrame, table: StarTable) -> DataFrame:
     return records.select(F.from_json("record", schema, RECORD_FORMAT).alias("raw"), "reason").select("raw.*", "reason")
 
 
-def judge_deliveries(raw_sales: DataFrame, products: DataFrame, fallback_units: float | None) -> DataFrame:
+def vet_deliveries(raw_sales: DataFrame, products: DataFrame, fallback_units: float | None) -> DataFrame:
     """Every raw sale with its whole ``units``, its product's ``price`` and ``category``, and a ``reason`` if unusable.
 
-    Merges and streams judge each delivery on its own, so that a broken correction never cancels a sound sale.
+    Merges and streams vet each delivery on its own, so that a broken correction never cancels a sound sale.
     """
     reason = first_reason(
         no_id="sale_id IS NULL",
@@ -160,18 +160,18 @@ def judge_deliveries(raw_sales: DataFrame, products: DataFrame, fallback_units:
     return priced.withColumn("units", whole_units("units_sold", fallback_units)).withColumn("reason", reason)
 
 
-def latest_usable_sales(judged: DataFrame, *also: str) -> DataFrame:
+def latest_usable_sales(vetted: DataFrame, *also: str) -> DataFrame:
     """Each sale's last usable delivery, with the fact table's columns, its arrival and the columns in ``also``."""
     cleaned = {
         "units_sold": F.col("units"),
         "total_price": F.expr("units * price"),
         "sale_date": parse_day("sale_date"),
     }
-    usable = accepted(judged).withColumns(cleaned).select(*SALES.columns, ARRIVAL, *also)
+    usable = accepted(vetted).withColumns(cleaned).select(*SALES.columns, ARRIVAL, *also)
     return latest_versions(usable, "sale_id").drop("first_arrival")
 
 
-def judge_customer_versions(raw_customers: DataFrame) -> DataFrame:
+def vet_customer_versions(raw_customers: DataFrame) -> DataFrame:
     """Every raw customer row with a ``reason`` if it is not sound on its own."""
     reason = first_reason(
         no_id="customer_id IS NULL",

@@ -147,22 +147,24 @@ def warehouse_append_load(spark: SparkSession, source: str, target: str | None =
     )
 
 
-def strict_load_gate(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def strict_load_gate(
+    spark: SparkSession, source: str, target: str | None = None, report_folder: str | None = None
+) -> DataFrame:
     """Load the raw extracts only if not one of their rows would be left out, and return the checks that decide it.
 
-    The checks are written to ``load_gate`` under ``target`` in either case; the tables there change only if all pass.
+    The checks are written to ``load_gate`` under ``report_folder``. The store is touched only if all pass.
     """
-    extracts, target = Store(spark, source), output_folder(spark, target, "store")
+    extracts = Store(spark, source)
     checks = quality.load_gate(*_read_extracts(extracts).values())
-    verdicts = checks.collect()
-    report = small_table(spark, verdicts, dict(checks.dtypes))
-    with publishing(spark, target) as staging:
+    results = checks.collect()
+    report = small_table(spark, results, dict(checks.dtypes))
+    with publishing(spark, output_folder(spark, report_folder, "gate")) as staging:
         report.coalesce(1).write.parquet(f"{staging}/{GATE_REPORT}")
-    failed = [f"{check.table_name}.{check.check_name}" for check in verdicts if not check.passed]
+    failed = [f"{check.table_name}.{check.check_name}" for check in results if not check.passed]
     if failed:
         log.warning("the extracts at %s were not loaded; failed checks: %s", source, ", ".join(failed))
     else:
-        load_extracts(extracts, Store(spark, target))
+        load_extracts(extracts, Store(spark, output_folder(spark, target, "store")))
     return report
 
 

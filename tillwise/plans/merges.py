@@ -25,7 +25,7 @@ COUNTED_SALES = "counted_sales"
 LAST_REFRESH = "last_refresh"
 
 # Marks that incremental jobs keep with their state.
-COUNTED_PATHS = "counted_paths"
+COUNTED_FILES = "counted_files"
 MEDIAN_UNITS = "median_units"
 
 
@@ -37,10 +37,10 @@ def _merge_dimension(
     outcomes, mark = f"{table.name}_changes", f"merge:{table.name}:{extracts.fingerprint(table.extract)}"
     if mark not in store.marks:
         raw = extracts.read(table.extract)
-        judged = materialize(find_changes(raw, store.read(table.name)))
-        changed = judged.where("outcome <> 'unchanged'")
+        vetted = materialize(find_changes(raw, store.read(table.name)))
+        changed = vetted.where("outcome <> 'unchanged'")
         replaced = store.read_with_files(table.name).join(changed, table.key, "left_semi")
-        left_out = screening.quarantine_records(screening.left_out_rows(raw, judged, table), table)
+        left_out = screening.quarantine_records(screening.left_out_rows(raw, vetted, table), table)
         with store.change() as change:
             concurrently(
                 store.spark,
@@ -70,15 +70,15 @@ def sales_corrections_merge(spark: SparkSession, source: str, target: str | None
     if mark not in store.marks:
         stored = store.read(SALES.name)
         fallback_units = exact_median(stored, "units_sold")
-        judged = screening.judge_deliveries(extracts.read(SALES.extract), extracts.read(PRODUCTS.name), fallback_units)
-        incoming = materialize(screening.latest_usable_sales(judged))
+        vetted = screening.vet_deliveries(extracts.read(SALES.extract), extracts.read(PRODUCTS.name), fallback_units)
+        incoming = materialize(screening.latest_usable_sales(vetted))
         replaced = materialize(matching(store.read_with_files(SALES.name), incoming, SALES.key))
         with store.change() as change:
             concurrently(
                 spark,
                 lambda: change.upsert(SALES.name, clustered(incoming, SALES.key), SALES.key, replaced),
                 lambda: change.replace(RESTATEMENT, merging.restated_months(stored, incoming, replaced)),
-                lambda: change.append(QUARANTINE, screening.quarantine_records(judged, SALES)),
+                lambda: change.append(QUARANTINE, screening.quarantine_records(vetted, SALES)),
             )
             change.marks[mark] = True
     return store.read(RESTATEMENT)
@@ -113,16 +113,16 @@ def _add_to_totals(change: Change, sales: DataFrame) -> None:
 
 def _count_stored_sales(state: Store, tables: Store) -> None:
     """Build the totals from the stored sales on first use; afterwards add what has been loaded into them since."""
-    paths = tables.paths(SALES.name)
+    files = tables.files(SALES.name)
     if not state.has(CUSTOMER_TOTALS):
         with state.change() as change:
             change.replace(CUSTOMER_TOTALS, rfm.customer_totals(tables.read(SALES.name)))
-            change.create(COUNTED_SALES, {SALES.key: "bigint"}, paths)
-            change.marks[COUNTED_PATHS] = paths
-    elif unseen := sorted(set(paths) - set(state.marks[COUNTED_PATHS])):
+            change.create(COUNTED_SALES, {SALES.key: "bigint"}, files)
+            change.marks[COUNTED_FILES] = files
+    elif unseen := sorted(set(files) - set(state.marks[COUNTED_FILES])):
         with state.change() as change:
             _add_to_totals(change, scan(state.spark, SALES.columns, unseen))
-            change.marks[COUNTED_PATHS] = paths
+            change.marks[COUNTED_FILES] = files
 
 
 def rfm_incremental_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -136,9 +136,9 @@ def rfm_incremental_refresh(spark: SparkSession, source: str, target: str | None
     _count_stored_sales(state, tables)
     mark = f"refresh:{tables.fingerprint(SALES.extract)}"
     if mark not in state.marks:
-        judged = screening.judge_deliveries(raw, products, usual_quantity(state, sales))
+        vetted = screening.vet_deliveries(raw, products, usual_quantity(state, sales))
         with state.change() as change:
-            _add_to_totals(change, materialize(screening.latest_usable_sales(judged)))
+            _add_to_totals(change, materialize(screening.latest_usable_sales(vetted)))
             change.marks[mark] = True
     current = rfm.from_totals(state.read(CUSTOMER_TOTALS))
     return current.join(state.read(LAST_REFRESH), CUSTOMERS.key, "left").fillna({"new_sales": 0})

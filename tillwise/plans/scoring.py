@@ -33,8 +33,9 @@ def segment_write_back(spark: SparkSession, source: str, target: str | None = No
     """Refresh the personas and chart coordinates in a copy of the customer table, and return that table."""
     tables = Store(spark, source)
     scored = load_model(tables).score(rfm.rfm_values(tables.read(SALES.name)))
-    store = tables.working_copy(target, CUSTOMERS.name)
+    store = Store(spark, output_folder(spark, target, "store"))
     with store.change() as change:
+        change.share(tables, CUSTOMERS.name)
         stage_scores(change, scored)
     return store.read(CUSTOMERS.name)
 

@@ -14,7 +14,7 @@ from tillwise.operators.kmeans import SEED, STARTS, fit_kmeans
 from tillwise.operators.personas import PERSONAS, PersonaModel
 from tillwise.plans.scoring import load_model, stage_scores
 from tillwise.session import concurrently
-from tillwise.sources.schemas import CHART_COLUMNS, CUSTOMERS, MODEL_FEATURES, SALES
+from tillwise.sources.schemas import CHART_COLUMNS, CUSTOMERS, MODEL_FEATURES, PRODUCTS, SALES
 from tillwise.sources.scratch import output_folder
 from tillwise.sources.store import Change, Store, read_table, read_tables
 
@@ -32,8 +32,9 @@ def stage_model(change: Change, model: PersonaModel) -> None:
 
 def stage_segmentation(change: Change, seed: int = SEED) -> None:
     """Fit the personas to a store's sales, and write its relabelled customers, the model and a report on the fit."""
-    values = rfm.stored_rfm_values(change.store.read(SALES.name))
+    values = rfm.stored_rfm_values(change.read(SALES.name))
     fit = personas.fit_personas(values, seed)
+    # Profiling scores every purchaser, and scoring fails on anyone who is left without a persona.
     report = [row.asDict() for row in diagnostics.fit_report(fit, values).collect()]
     if {row["persona"] for row in report} != set(PERSONAS):
         raise DataQualityError(f"purchasers must hold exactly the four personas, but the fit gave {report}")
@@ -53,8 +54,12 @@ def customer_segmentation_run(
 
     The customers, the model and the report are committed together to a copy of the store at ``target``.
     """
-    store = Store(spark, source).working_copy(target, SALES.name, CUSTOMERS.name)
+    tables, store = Store(spark, source), Store(spark, output_folder(spark, target, "store"))
     with store.change() as change:
+        change.share(tables, SALES.name)
+        change.share(tables, CUSTOMERS.name)
+        if tables.has(PRODUCTS.name):
+            change.share(tables, PRODUCTS.name)
         stage_segmentation(change, seed)
     return store.read(CUSTOMERS.name)
 
@@ -100,7 +105,7 @@ def pca_projection(spark: SparkSession, source: str) -> DataFrame:
 
 
 def kmeans_k_sweep(spark: SparkSession, source: str, fewest: int = 2, most: int = 8, seed: int = SEED) -> DataFrame:
-    """Centroids, sizes and variance explained for a range of cluster counts, to judge whether four is right."""
+    """Centroids, sizes and variance explained for a range of cluster counts, to see whether four is right."""
     values = rfm.stored_rfm_values(read_table(spark, source, SALES.name))
     return diagnostics.cluster_count_sweep(values, range(fewest, most + 1), seed)
 

@@ -64,6 +64,11 @@ def scan(spark: SparkSession, columns: Columns, paths: Iterable[str], with_files
     return reduce(DataFrame.unionByName, parts)
 
 
+def _as_path(file_uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form that :class:`Location` gives paths."""
+    return unquote(file_uri).replace(":///", ":/", 1)
+
+
 class Store:
     """The tables at a location, as of its latest commit."""
 
@@ -100,6 +105,9 @@ class Store:
             self._tables[name] = {"columns": DECLARED[name], "paths": [f"{name}.parquet"]}
         return name in self._tables
 
+    def table_names(self) -> list[str]:
+        return sorted(name for name in {*DECLARED, *self._tables} if self.has(name))
+
     def columns(self, name: str) -> Columns:
         return dict(self._table(name)["columns"])
 
@@ -107,6 +115,10 @@ class Store:
         """The files and folders that make up a table, for any Parquet reader."""
         return [self._resolve(path) for path in self._table(name)["paths"]]
 
+    def files(self, name: str) -> list[str]:
+        """The single files of a table. Unlike its paths, these show what a plain folder has gained."""
+        return sorted(map(_as_path, self.read(name).inputFiles()))
+
     def read(self, name: str) -> DataFrame:
         """A table as it is now. The DataFrame goes on showing this state after later commits."""
         return scan(self.spark, self.columns(name), self.paths(name))
@@ -144,7 +156,7 @@ class Store:
         if absent:
             with other.change() as change:
                 for name in absent:
-                    change.create(name, self.columns(name), self.paths(name))
+                    change.share(self, name)
         return other
 
     def create_missing(self, tables: dict[str, Columns]) -> None:
@@ -198,6 +210,11 @@ class Change:
         """Define a table that is empty or consists of Parquet files that exist already."""
         self.tables[name] = {"columns": dict(columns), "paths": list(paths)}
 
+    def share(self, source: Store, name: str) -> None:
+        """Make a table a copy of the one in ``source``, using the same files."""
+        if str(source.location) != str(self.store.location):
+            self.create(name, source.columns(name), source.paths(name))
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, creating it if need be."""
         self.create(name, dict(rows.dtypes), [self._write(name, rows)])
@@ -229,7 +246,7 @@ class Change:
         """
         table = self._draft(name)
         listed = replaced.select(SOURCE_FILE).distinct().collect()
-        touched = {unquote(file).replace(":///", ":/", 1) for (file,) in listed}
+        touched = {_as_path(file) for (file,) in listed}
         neighbours = scan(self.store.spark, table["columns"], sorted(touched))
         table["paths"] = self._without(table["paths"], touched)
         kept = neighbours.join(replaced.select(key), key, "left_anti")
@@ -271,3 +288,12 @@ def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFra
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One table, with its declared schema. A missing table is an error."""
     return Store(spark, location).read(name)
+
+
+def register_views(spark: SparkSession, location: str) -> list[str]:
+    """Make every table of a location a temporary view, for SQL of one's own, and return their names."""
+    store = Store(spark, location)
+    names = store.table_names()
+    for name in names:
+        store.read(name).createOrReplaceTempView(name)
+    return names

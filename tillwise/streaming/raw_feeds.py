@@ -36,18 +36,18 @@ FEED_QUALITY = "feed_quality"
 LOG_BLOCK = 2**16
 
 
-def _quarantine(batch: Batch, judged: DataFrame, table: StarTable) -> None:
+def _quarantine(batch: Batch, vetted: DataFrame, table: StarTable) -> None:
     """Add the batch's unusable rows to the quarantine, unless an earlier delivery has put them there."""
     held = batch.change.store.read(QUARANTINE).where(F.col("table_name") == table.extract)
-    records = batch.keep(screening.quarantine_records(judged, table))
+    records = batch.keep(screening.quarantine_records(vetted, table))
     batch.change.append(QUARANTINE, not_yet_in(records, held, ARRIVAL))
 
 
-def _delivery_judge(source: str, store: Store) -> Callable[[DataFrame], DataFrame]:
-    """Judges raw sales by the stored catalog, filling missing quantities with the stored sales' median."""
+def _delivery_vetting(source: str, store: Store) -> Callable[[DataFrame], DataFrame]:
+    """Vets raw sales by the stored catalog, filling missing quantities with the stored sales' median."""
     sales, products = read_tables(store.spark, source, SALES.name, PRODUCTS.name)
     fallback_units = usual_quantity(store, sales)
-    return lambda raw: screening.judge_deliveries(raw, products, fallback_units)
+    return lambda raw: screening.vet_deliveries(raw, products, fallback_units)
 
 
 def _newer_sales(batch: Batch, table: str, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,16 +67,16 @@ def stream_sales_ingest(
 ) -> DataFrame:
     """Clean, price and upsert arriving raw sales, quarantining unusable ones, and return the resulting sales table."""
     store = Store(spark, output_folder(spark, target, "sales-stream"))
-    judge = _delivery_judge(source, store)
+    vet = _delivery_vetting(source, store)
     store.create_missing({INGESTED_SALES: SALES.columns | {ARRIVAL: "bigint"}, QUARANTINE: DECLARED[QUARANTINE]})
 
     def apply(batch: Batch) -> None:
-        judged = judge(batch.rows)
-        newer, superseded = _newer_sales(batch, INGESTED_SALES, screening.latest_usable_sales(judged))
+        vetted = vet(batch.rows)
+        newer, superseded = _newer_sales(batch, INGESTED_SALES, screening.latest_usable_sales(vetted))
         concurrently(
             spark,
             lambda: batch.change.upsert(INGESTED_SALES, newer, SALES.key, superseded),
-            lambda: _quarantine(batch, judged, SALES),
+            lambda: _quarantine(batch, vetted, SALES),
         )
 
     run_into(store, INGESTED_SALES, read_feed(spark, source, SALES.extract, pace), apply, pace)
@@ -92,7 +92,7 @@ def stream_daily_category_revenue(
     of it is left behind.
     """
     store = Store(spark, output_folder(spark, target, "revenue-stream"))
-    judge = _delivery_judge(source, store)
+    vet = _delivery_vetting(source, store)
     figures = {"orders": "bigint", "units": "bigint", "revenue": "decimal(38,10)"}
     store.create_missing(
         {
@@ -106,7 +106,7 @@ def stream_daily_category_revenue(
         return sales.groupBy("sale_date", "category").agg(*((value * sign).alias(name) for name, value in sums))
 
     def apply(batch: Batch) -> None:
-        candidates = screening.latest_usable_sales(judge(batch.rows), "category")
+        candidates = screening.latest_usable_sales(vet(batch.rows), "category")
         newer, superseded = _newer_sales(batch, CATEGORIZED_SALES, candidates)
         moves = [store.read(DAILY_REVENUE), daily(newer, 1), daily(superseded, -1)]
         restated = add_up(moves, ["sale_date", "category"], figures).where("orders > 0")
@@ -134,8 +134,8 @@ def stream_customer_updates(
     )
 
     def apply(batch: Batch) -> None:
-        judged = screening.judge_customer_versions(batch.rows)
-        sound = batch.keep(screening.typed_customers(screening.accepted(judged).drop("reason").distinct()))
+        vetted = screening.vet_customer_versions(batch.rows)
+        sound = batch.keep(screening.typed_customers(screening.accepted(vetted).drop("reason").distinct()))
         unseen = batch.keep(not_yet_in(sound, store.read(SEEN_VERSIONS), ARRIVAL))
         changing = unseen.select(CUSTOMERS.key).distinct()
         before = batch.keep(store.read_with_files(CURRENT_CUSTOMERS).join(changing, CUSTOMERS.key, "left_semi"))
@@ -145,7 +145,7 @@ def stream_customer_updates(
             spark,
             lambda: batch.change.upsert(CURRENT_CUSTOMERS, after, CUSTOMERS.key, before),
             lambda: batch.change.append(SEEN_VERSIONS, unseen),
-            lambda: _quarantine(batch, judged, CUSTOMERS),
+            lambda: _quarantine(batch, vetted, CUSTOMERS),
         )
 
     run_into(store, CURRENT_CUSTOMERS, read_feed(spark, source, CUSTOMERS.extract, pace), apply, pace)
