@@ -45,6 +45,15 @@ def combined_totals() -> list[Column]:
     ]
 
 
+def latest_totals(running: DataFrame) -> DataFrame:
+    """Each customer's newest among successive running totals. Their sale count only grows, so it orders the rows."""
+    return running.groupBy("customer_id").agg(
+        F.max("last_sale").alias("last_sale"),
+        F.max("frequency").alias("frequency"),
+        F.max_by("monetary", "frequency").alias("monetary"),
+    )
+
+
 def last_sale_day(rows: DataFrame, column: str = "sale_date") -> Column:
     """The table's latest date, as a scalar subquery that reads one column and shuffles one row per task."""
     return rows.agg(F.max(column)).scalar()

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataQualityError
@@ -40,8 +40,12 @@ def create_star_schema(store: Store) -> None:
 
 def check_constraints(store: Store, additions: ByTable) -> None:
     """Raise if adding the rows would put a null in a required column or repeat a key or an email."""
-    reports = (quality.constraint_violations(rows, store.read(table.name), table) for table, rows in additions.items())
-    broken = stack(reports).collect()
+
+    def violations(table: StarTable) -> list[Row]:
+        return quality.constraint_violations(additions[table], store.read(table.name), table).collect()
+
+    found = concurrently(store.spark, *(partial(violations, table) for table in additions))
+    broken = [violation for of_table in found for violation in of_table]
     if broken:
         raise DataQualityError("; ".join(f"{table}: {check} in {count} rows" for table, check, count in broken))
 

@@ -92,7 +92,8 @@ def model_save_and_reload(spark: SparkSession, source: str, target: str | None =
 def kmeans_fit(spark: SparkSession, source: str, k: int = len(PERSONAS), seed: int = SEED) -> DataFrame:
     """Each purchaser's cluster, numbered by ascending spend, and the share of variance that the clusters explain."""
     space, fitted = personas.fit_clusters(rfm.stored_rfm_values(read_table(spark, source, SALES.name)), k, seed=seed)
-    explained = 1 - F.try_divide("cost", F.lit(space.total_ss))
+    # The last digits depend on the order in which tasks report, and would make reruns differ.
+    explained = F.round(1 - F.try_divide("cost", F.lit(space.total_ss)), 12)
     return fitted.assign().select("customer_id", *rfm.FEATURES, "cluster_id", explained.alias("variance_explained"))
 
 

@@ -201,10 +201,17 @@ class Change:
         rows.write.parquet(self.store._resolve(path))
         return path
 
+    def paths(self, name: str) -> list[str]:
+        """The files and folders that will make up a table once this change is committed."""
+        return [self.store._resolve(path) for path in self._draft(name)["paths"]]
+
+    def size(self, name: str) -> int:
+        """The bytes that a table will take."""
+        return sum(Location(self.store.spark, path).size() for path in self.paths(name))
+
     def read(self, name: str) -> DataFrame:
-        """A table as it will be once this change is committed."""
-        table = self._draft(name)
-        return scan(self.store.spark, table["columns"], [self.store._resolve(path) for path in table["paths"]])
+        """The rows that a table will hold."""
+        return scan(self.store.spark, self._draft(name)["columns"], self.paths(name))
 
     def create(self, name: str, columns: Columns, paths: Sequence[str] = ()) -> None:
         """Define a table that is empty or consists of Parquet files that exist already."""
@@ -242,7 +249,8 @@ class Change:
     def upsert(self, name: str, rows: DataFrame, key: str | list[str], replaced: DataFrame) -> None:
         """Add ``rows`` in place of ``replaced``, which are rows of :meth:`Store.read_with_files`.
 
-        Only the files that hold a replaced row are rewritten, so the cost follows the change and not the table.
+        Only the files that hold a replaced row are rewritten, so the cost follows the change and not the table. Just
+        their names are fetched, which Spark has listed already to plan the scan.
         """
         table = self._draft(name)
         listed = replaced.select(SOURCE_FILE).distinct().collect()

@@ -1,12 +1,12 @@
 """Streams over the raw feeds, where rows come dirty, repeated, corrected and out of order.
 
-Each micro-batch is reduced to one row per id before it meets a stored table, and only the stored files that hold a
-replaced row are rewritten.
+Each micro-batch is reduced to one row per id before it meets a stored table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +16,34 @@ from tillwise.functions.money import exact_total
 from tillwise.functions.numbers import finite
 from tillwise.operators import screening
 from tillwise.operators.cleaning import latest_versions
-from tillwise.operators.relational import add_up, matching, not_yet_in, stack
+from tillwise.operators.relational import add_up, not_yet_in, within_range_of
 from tillwise.plans.merges import usual_quantity
 from tillwise.session import concurrently
 from tillwise.sources.schemas import ARRIVAL, CUSTOMERS, DECLARED, PRODUCTS, QUARANTINE, SALES, StarTable
 from tillwise.sources.scratch import output_folder
 from tillwise.sources.store import Store, read_tables
 from tillwise.streaming.runner import CATCH_UP, Batch, Pace, read_feed, run_into
-
-INGESTED_SALES = "ingested_sales"
-CATEGORIZED_SALES = "categorized_sales"
+from tillwise.streaming.upserts import KeyedTable
+
+INGESTED_SALES = KeyedTable(
+    name="ingested_sales",
+    key=SALES.key,
+    columns=SALES.columns | {ARRIVAL: "bigint"},
+    combine=partial(latest_versions, key=SALES.key),
+)
+CATEGORIZED_SALES = KeyedTable(
+    name="categorized_sales",
+    key=SALES.key,
+    columns=INGESTED_SALES.columns | {"category": "string"},
+    combine=INGESTED_SALES.combine,
+)
+CURRENT_CUSTOMERS = KeyedTable(
+    name="current_customers",
+    key=CUSTOMERS.key,
+    columns=CUSTOMERS.columns | {ARRIVAL: "bigint", "versions": "bigint"},
+    combine=partial(latest_versions, key=CUSTOMERS.key, summed=["versions"]),
+)
 DAILY_REVENUE = "daily_category_revenue"
-CURRENT_CUSTOMERS = "current_customers"
 SEEN_VERSIONS = "seen_customer_versions"
 FEED_BLOCKS = "feed_blocks"
 FEED_QUALITY = "feed_quality"
@@ -50,10 +66,10 @@ def _delivery_vetting(source: str, store: Store) -> Callable[[DataFrame], DataFr
     return lambda raw: screening.vet_deliveries(raw, products, fallback_units)
 
 
-def _newer_sales(batch: Batch, table: str, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _newer_sales(batch: Batch, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The candidates that are new or arrived after the stored version of their sale, and the rows they supersede."""
     candidates = batch.keep(candidates)
-    stored = batch.keep(matching(batch.change.store.read_with_files(table), candidates, SALES.key))
+    stored = batch.keep(CATEGORIZED_SALES.find(batch.change.store, candidates))
 
     def beside(rows: DataFrame, others: DataFrame) -> DataFrame:
         return rows.join(others.select(SALES.key, F.col(ARRIVAL).alias("other")), SALES.key, "left")
@@ -68,19 +84,18 @@ def stream_sales_ingest(
     """Clean, price and upsert arriving raw sales, quarantining unusable ones, and return the resulting sales table."""
     store = Store(spark, output_folder(spark, target, "sales-stream"))
     vet = _delivery_vetting(source, store)
-    store.create_missing({INGESTED_SALES: SALES.columns | {ARRIVAL: "bigint"}, QUARANTINE: DECLARED[QUARANTINE]})
+    store.create_missing(INGESTED_SALES.tables | {QUARANTINE: DECLARED[QUARANTINE]})
 
     def apply(batch: Batch) -> None:
         vetted = vet(batch.rows)
-        newer, superseded = _newer_sales(batch, INGESTED_SALES, screening.latest_usable_sales(vetted))
         concurrently(
             spark,
-            lambda: batch.change.upsert(INGESTED_SALES, newer, SALES.key, superseded),
+            lambda: INGESTED_SALES.upsert(batch, screening.latest_usable_sales(vetted)),
             lambda: _quarantine(batch, vetted, SALES),
         )
 
-    run_into(store, INGESTED_SALES, read_feed(spark, source, SALES.extract, pace), apply, pace)
-    return store.read(INGESTED_SALES).drop(ARRIVAL)
+    run_into(store, INGESTED_SALES.name, read_feed(spark, source, SALES.extract, pace), apply, pace)
+    return INGESTED_SALES.read(store).drop(ARRIVAL)
 
 
 def stream_daily_category_revenue(
@@ -94,25 +109,21 @@ def stream_daily_category_revenue(
     store = Store(spark, output_folder(spark, target, "revenue-stream"))
     vet = _delivery_vetting(source, store)
     figures = {"orders": "bigint", "units": "bigint", "revenue": "decimal(38,10)"}
-    store.create_missing(
-        {
-            CATEGORIZED_SALES: SALES.columns | {ARRIVAL: "bigint", "category": "string"},
-            DAILY_REVENUE: {"sale_date": "date", "category": "string", **figures},
-        }
-    )
+    day_and_category = {"sale_date": "date", "category": "string"}
+    store.create_missing(CATEGORIZED_SALES.tables | {DAILY_REVENUE: day_and_category | figures})
 
     def daily(sales: DataFrame, sign: int) -> DataFrame:
         sums = zip(figures, (F.count("*"), F.sum("units_sold"), exact_total("total_price")), strict=True)
-        return sales.groupBy("sale_date", "category").agg(*((value * sign).alias(name) for name, value in sums))
+        return sales.groupBy(*day_and_category).agg(*((value * sign).alias(name) for name, value in sums))
 
     def apply(batch: Batch) -> None:
         candidates = screening.latest_usable_sales(vet(batch.rows), "category")
-        newer, superseded = _newer_sales(batch, CATEGORIZED_SALES, candidates)
+        newer, superseded = _newer_sales(batch, candidates)
         moves = [store.read(DAILY_REVENUE), daily(newer, 1), daily(superseded, -1)]
-        restated = add_up(moves, ["sale_date", "category"], figures).where("orders > 0")
+        restated = add_up(moves, list(day_and_category), figures).where("orders > 0")
         concurrently(
             spark,
-            lambda: batch.change.upsert(CATEGORIZED_SALES, newer, SALES.key, superseded),
+            lambda: CATEGORIZED_SALES.upsert(batch, newer),
             lambda: batch.change.replace(DAILY_REVENUE, restated),
         )
 
@@ -126,30 +137,23 @@ def stream_customer_updates(
     """Keep each customer's latest sound version, and the number of their ``versions``; quarantine unsound rows."""
     store = Store(spark, output_folder(spark, target, "customer-stream"))
     store.create_missing(
-        {
-            CURRENT_CUSTOMERS: CUSTOMERS.columns | {ARRIVAL: "bigint", "versions": "bigint"},
-            SEEN_VERSIONS: {ARRIVAL: "bigint"},
-            QUARANTINE: DECLARED[QUARANTINE],
-        }
+        CURRENT_CUSTOMERS.tables | {SEEN_VERSIONS: {ARRIVAL: "bigint"}, QUARANTINE: DECLARED[QUARANTINE]}
     )
 
     def apply(batch: Batch) -> None:
         vetted = screening.vet_customer_versions(batch.rows)
         sound = batch.keep(screening.typed_customers(screening.accepted(vetted).drop("reason").distinct()))
         unseen = batch.keep(not_yet_in(sound, store.read(SEEN_VERSIONS), ARRIVAL))
-        changing = unseen.select(CUSTOMERS.key).distinct()
-        before = batch.keep(store.read_with_files(CURRENT_CUSTOMERS).join(changing, CUSTOMERS.key, "left_semi"))
-        versions = stack([before, unseen.withColumn("versions", F.lit(1))]).select(*store.columns(CURRENT_CUSTOMERS))
-        after = latest_versions(versions, CUSTOMERS.key, summed=["versions"])
+        latest = CURRENT_CUSTOMERS.combine(unseen.withColumn("versions", F.lit(1)))
         concurrently(
             spark,
-            lambda: batch.change.upsert(CURRENT_CUSTOMERS, after, CUSTOMERS.key, before),
+            lambda: CURRENT_CUSTOMERS.upsert(batch, latest),
             lambda: batch.change.append(SEEN_VERSIONS, unseen),
             lambda: _quarantine(batch, vetted, CUSTOMERS),
         )
 
-    run_into(store, CURRENT_CUSTOMERS, read_feed(spark, source, CUSTOMERS.extract, pace), apply, pace)
-    return store.read(CURRENT_CUSTOMERS).drop(ARRIVAL)
+    run_into(store, CURRENT_CUSTOMERS.name, read_feed(spark, source, CUSTOMERS.extract, pace), apply, pace)
+    return CURRENT_CUSTOMERS.read(store).drop(ARRIVAL)
 
 
 def stream_feed_quality(
@@ -179,7 +183,8 @@ def stream_feed_quality(
 
     def apply(batch: Batch) -> None:
         key, after = ["received_date", "block"], batch.keep(batch.rows)
-        before = batch.keep(store.read_with_files(FEED_BLOCKS).join(after, key, "left_semi"))
+        nearby = within_range_of(store.read_with_files(FEED_BLOCKS), after, "block")
+        before = batch.keep(nearby.join(after, key, "left_semi"))
         batch.change.upsert(FEED_BLOCKS, after, key, before)
         moves = [store.read(FEED_QUALITY), after, before.withColumns({name: -F.col(name) for name in counts})]
         batch.change.replace(FEED_QUALITY, add_up(moves, ["received_date"], counts))

@@ -98,7 +98,7 @@ def run_into(
             apply(Batch(number, rows, change, cleanup))
             if (number + 1) % COMPACT_EVERY == 0:
                 for table in change.tables:
-                    change.compact(table, 2 * COMPACT_EVERY)
+                    change.compact(table, latest=2 * COMPACT_EVERY)
             change.marks[mark] = number
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

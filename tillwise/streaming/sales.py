@@ -11,23 +11,26 @@ from tillwise.functions.dates import month_label, month_of
 from tillwise.functions.money import exact_total, total
 from tillwise.operators import dashboard, rfm
 from tillwise.operators.personas import PersonaModel, read_clusters
-from tillwise.operators.relational import add_up, stack, within_range_of
+from tillwise.operators.relational import add_up, within_range_of
 from tillwise.plans.scoring import load_model
 from tillwise.session import concurrently
 from tillwise.sources.schemas import CUSTOMERS, DECLARED, MODEL_CENTROIDS, SALES
 from tillwise.sources.scratch import output_folder, small_table
 from tillwise.sources.store import Store, read_table
 from tillwise.streaming.runner import CATCH_UP, Batch, Pace, read_feed, run_into
+from tillwise.streaming.upserts import KeyedTable
 
 KPIS = "kpis"
 ACTIVE_MONTHS = "active_months"
 SEGMENT_ACTIVITY = "monthly_segment_activity"
-RUNNING_TOTALS = "running_totals"
-CENTROID_TOTALS = "centroid_totals"
 MOVING_CENTROIDS = "moving_centroids"
-
-# A log of running totals is reduced to its latest rows once it consists of this many batches.
-LOG_BATCHES = 16
+RUNNING_TOTALS = KeyedTable(
+    name="running_totals",
+    key=CUSTOMERS.key,
+    columns={CUSTOMERS.key: "bigint", "last_sale": "date", "frequency": "bigint", "monetary": "double"},
+    combine=rfm.latest_totals,
+)
+CENTROID_TOTALS = replace(RUNNING_TOTALS, name="centroid_totals")
 
 
 def stream_kpi_summary(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -92,32 +95,6 @@ def stream_monthly_segment_activity(
     )
 
 
-def _latest_totals(log: DataFrame) -> DataFrame:
-    """Each customer's newest row in a log of running totals. Their sale count only grows, so it orders the rows."""
-    return log.groupBy("customer_id").agg(
-        F.max("last_sale").alias("last_sale"),
-        F.max("frequency").alias("frequency"),
-        F.max_by("monetary", "frequency").alias("monetary"),
-    )
-
-
-def _log_totals(batch: Batch, table: str) -> None:
-    """Record the totals of the customers in a batch.
-
-    Any customer may buy at any time, so an upsert would rewrite most of the table in every batch. Appending, and
-    compacting now and then, writes little more than what changed.
-    """
-    store = batch.change.store
-    if len(store.paths(table)) < LOG_BATCHES:
-        batch.change.append(table, batch.rows)
-    else:
-        batch.change.replace(table, _latest_totals(stack([store.read(table), batch.rows])))
-
-
-def _current_rfm(log: DataFrame) -> DataFrame:
-    return rfm.with_recency(_latest_totals(log), rfm.last_sale_day(log, "last_sale"))
-
-
 def stream_persona_scoring(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -127,9 +104,9 @@ def stream_persona_scoring(
     """
     model, store = load_model(Store(spark, source)), Store(spark, output_folder(spark, target, "persona-stream"))
     totals = rfm.customer_totals(read_feed(spark, source, SALES.name, pace))
-    store.create_missing({RUNNING_TOTALS: dict(totals.dtypes)})
-    run_into(store, RUNNING_TOTALS, totals, lambda batch: _log_totals(batch, RUNNING_TOTALS), pace, "update")
-    return model.score(_current_rfm(store.read(RUNNING_TOTALS))).select("customer_id", *rfm.FEATURES, "persona")
+    store.create_missing(RUNNING_TOTALS.tables)
+    run_into(store, RUNNING_TOTALS.name, totals, lambda batch: RUNNING_TOTALS.upsert(batch, batch.rows), pace, "update")
+    return model.score(rfm.from_totals(RUNNING_TOTALS.read(store))).select("customer_id", *rfm.FEATURES, "persona")
 
 
 def stream_centroid_updates(
@@ -144,7 +121,7 @@ def stream_centroid_updates(
     """
     saved, store = load_model(Store(spark, source)), Store(spark, output_folder(spark, target, "centroid-stream"))
     totals = rfm.customer_totals(read_feed(spark, source, SALES.name, pace))
-    store.create_missing({CENTROID_TOTALS: dict(totals.dtypes)})
+    store.create_missing(CENTROID_TOTALS.tables)
 
     def describe(model: PersonaModel, sizes: dict[int, int], updates: int) -> DataFrame:
         rows = [
@@ -155,9 +132,9 @@ def stream_centroid_updates(
         return small_table(spark, rows, DECLARED[MODEL_CENTROIDS] | progress)
 
     def apply(batch: Batch) -> None:
-        _log_totals(batch, CENTROID_TOTALS)
+        CENTROID_TOTALS.upsert(batch, batch.rows)
         clusters = read_clusters(store.read(MOVING_CENTROIDS)) if store.has(MOVING_CENTROIDS) else saved.clusters
-        moved, sizes = replace(saved, clusters=clusters).recentred(_current_rfm(batch.change.read(CENTROID_TOTALS)))
+        moved, sizes = replace(saved, clusters=clusters).recentred(rfm.from_totals(CENTROID_TOTALS.read(batch.change)))
         batch.change.replace(MOVING_CENTROIDS, describe(moved, sizes, batch.number + 1).coalesce(1))
 
     run_into(store, MOVING_CENTROIDS, totals, apply, pace, "update")
