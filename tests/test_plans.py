@@ -81,7 +81,7 @@ def test_the_partition_of_a_hot_key_is_split(spark, hot, plan_of, operator):
         (report_plans.category_revenue_share, {"product_id", "total_price"}),
         (report_plans.segment_spending, {"customer_id", "total_price"}),
         (report_plans.top_customers, {"customer_id", "units_sold", "total_price"}),
-        (report_plans.product_performance, {"product_id", "units_sold", "total_price"}),
+        (report_plans.monthly_revenue_growth, {"product_id", "total_price", "sale_date"}),
         (customers.purchase_intervals, {"customer_id", "sale_date"}),
         (dashboard.kpi_cards, {"total_price", "sale_date"}),
         (scoring.assign_clusters, {"customer_id", "total_price", "sale_date"}),

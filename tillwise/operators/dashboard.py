@@ -11,6 +11,7 @@ from tillwise.functions.numbers import finite
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.relational import attach
 from tillwise.sources.schemas import CHART_COLUMNS
+from tillwise.sources.scratch import materialize
 
 
 def sales_totals(sales: DataFrame) -> DataFrame:
@@ -24,21 +25,26 @@ def sales_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def kpi_summary(totals: DataFrame, customers: DataFrame) -> DataFrame:
-    """The headline figures, from :func:`sales_totals` and the whole customer table, buyers or not."""
+def headline_figures(totals: DataFrame, total_customers: Column) -> DataFrame:
+    """The headline figures, from :func:`sales_totals` and the number of customers."""
     return totals.select(
         F.col("total_revenue").cast("double"),
         "total_orders",
         "total_units",
-        customers.agg(F.count("*")).scalar().alias("total_customers"),
+        total_customers.cast("long").alias("total_customers"),
         F.expr("try_divide(DOUBLE(total_revenue), total_orders) AS avg_order_value"),
         "first_sale",
         "last_sale",
     )
 
 
-def kpi_cards(totals: DataFrame, customers: DataFrame) -> DataFrame:
-    """The four headline cards as display text, from :func:`sales_totals`, with the period that they cover."""
+def kpi_summary(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The headline figures of all sales and all customers, buyers or not."""
+    return headline_figures(sales_totals(sales), customers.agg(F.count("*")).scalar())
+
+
+def kpi_cards(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The four headline cards as display text, with the period that they cover."""
     average = F.expr("try_divide(total_revenue, CAST(total_orders AS DECIMAL(18, 0)))")
     # The captions of the cards, in the order shown.
     displays = {
@@ -51,7 +57,7 @@ def kpi_cards(totals: DataFrame, customers: DataFrame) -> DataFrame:
         F.struct(F.lit(position).alias("position"), F.lit(label).alias("label"), display.alias("display"))
         for position, (label, display) in enumerate(displays.items(), start=1)
     ]
-    figures = totals.withColumn("total_customers", customers.agg(F.count("*")).scalar())
+    figures = sales_totals(sales).withColumn("total_customers", customers.agg(F.count("*")).scalar())
     period = F.expr("STRING(first_sale) || ' to ' || STRING(last_sale) AS period")
     return figures.select(F.inline(F.array(*cards)), period)
 
@@ -119,12 +125,19 @@ def scatter_density_grid(customers: DataFrame, cells_per_unit: int = 4) -> DataF
 def scatter_sample(customers: DataFrame, per_segment: int = 250, seed: int = 42) -> DataFrame:
     """An even sample of each segment's scored customers; ``weight`` is how many customers a drawn one stands for.
 
-    The customers with the lowest hashed ids are drawn, so a rerun draws the same ones however the input is split.
+    Each customer's id is hashed to a ticket between 0 and 1 and the lowest tickets are drawn, so a rerun draws the same
+    customers however the input is split.
     """
     scored = segment_scatter(customers).where("pca_1 IS NOT NULL AND pca_2 IS NOT NULL")
-    drawn = top_per_group(scored, "segment", per_segment, F.xxhash64("customer_id", F.lit(seed)), "customer_id")
-    weights = scored.groupBy("segment").agg(F.greatest(F.count("*") / per_segment, F.lit(1.0)).alias("weight"))
-    return attach(drawn.drop("position"), weights, "segment")
+    sizes = materialize(scored.groupBy("segment").agg(F.count("*").alias("candidates")))
+    # Only low tickets need sorting. The odds that this margin lets too few through are below 1 in 10**80.
+    hopeful = (
+        attach(scored, sizes, "segment")
+        .withColumn("ticket", F.xxhash64("customer_id", F.lit(seed)) / 2.0**64 + 0.5)
+        .where(F.expr("ticket * candidates") <= 4 * per_segment + 200)
+    )
+    drawn = top_per_group(hopeful, "segment", per_segment, "ticket", "customer_id")
+    return drawn.select(*scored.columns, F.greatest(F.col("candidates") / per_segment, F.lit(1.0)).alias("weight"))
 
 
 def slicer_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

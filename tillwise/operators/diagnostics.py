@@ -86,10 +86,11 @@ def silhouette(model: PersonaModel, rfm: DataFrame) -> DataFrame:
     clusters = assigned.groupBy("cluster_id").agg(F.count("*"), mean_point(SCALED), sum_of_squares(SCALED)).collect()
     own, others = [F.lit(None).cast("double")], [F.lit(None).cast("double")]
     for cluster_id, size, mean, squares in clusters:
-        # Members that all coincide are at distance 0, even if their computed mean is off in the last digit.
         to_members = squared_distance(SCALED, mean) + squares / size
         if size > 1:
-            own.append(F.when(F.col("cluster_id") == cluster_id, to_members * (size / (size - 1) if squares else 0.0)))
+            # Members that all coincide are at distance 0, even if their computed mean is off in the last digit.
+            to_fellows = to_members * size / (size - 1) if squares else F.lit(0.0)
+            own.append(F.when(F.col("cluster_id") == cluster_id, to_fellows))
         others.append(F.when(F.col("cluster_id") != cluster_id, to_members))
     return (
         assigned.withColumns({"a": F.coalesce(*own), "b": F.array_min(F.array(*others))})
@@ -102,16 +103,17 @@ def silhouette(model: PersonaModel, rfm: DataFrame) -> DataFrame:
 def feature_drift(rfm: DataFrame, scaling: Scaling, outlier_spreads: float = 3.0) -> DataFrame:
     """Per feature, today's mean and deviation beside a saved scaling, and the purchasers far outside of it."""
     rows = [
-        f"""named_struct(
-            'feature', '{name}',
-            'current_mean', avg({name}),
-            'current_spread', stddev_pop({name}),
-            'mean_shift', (avg({name}) - ({center!r}D)) / {spread!r}D,
-            'spread_ratio', stddev_pop({name}) / {spread!r}D,
-            'outliers', count_if(abs({name} - ({center!r}D)) > {outlier_spreads * spread!r}D))"""
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.avg(name).alias("current_mean"),
+            F.stddev_pop(name).alias("current_spread"),
+            ((F.avg(name) - center) / spread).alias("mean_shift"),
+            (F.stddev_pop(name) / spread).alias("spread_ratio"),
+            F.count_if(F.abs(F.col(name) - center) > outlier_spreads * spread).alias("outliers"),
+        )
         for name, center, spread in zip(FEATURES, scaling.center, scaling.spread, strict=True)
     ]
-    return rfm.selectExpr(f"array({', '.join(rows)}) AS features").selectExpr("inline(features)")
+    return rfm.agg(F.array(*rows).alias("features")).select(F.inline("features"))
 
 
 def cluster_count_sweep(rfm: DataFrame, ks: Sequence[int], seed: int = SEED) -> DataFrame:

@@ -28,6 +28,7 @@ from tillwise.operators.relational import attach
 from tillwise.operators.rfm import SCALED
 from tillwise.sources.scratch import materialize
 
+# The default random seed, the starts tried per model, and the most iterations that a start may take.
 SEED = 42
 STARTS = 10
 MAX_ITERATIONS = 300

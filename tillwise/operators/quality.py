@@ -14,6 +14,7 @@ from tillwise.operators.personas import PERSONAS
 from tillwise.operators.relational import flag_listed, stack, within_range_of
 from tillwise.sources.schemas import ARRIVAL, CUSTOMERS, PRODUCTS, SALES, StarTable
 
+# A store with fewer sales than this is taken to be incompletely loaded.
 MINIMUM_SALES = 100_000
 
 

@@ -99,7 +99,8 @@ def product_performance(products: DataFrame, sales: DataFrame) -> DataFrame:
         F.sum("units_sold").alias("total_units_sold"), to_cents(total("total_price")).alias("total_revenue")
     )
     catalog = products.select("product_id", "product_name", "category", F.col("price").alias("unit_price"))
-    return catalog.join(sold, "product_id", "left").orderBy(F.desc("total_units_sold"), "product_id")
+    # A sort samples its input first; from the written table, that does not read the shuffled sales a second time.
+    return materialize(catalog.join(sold, "product_id", "left")).orderBy(F.desc("total_units_sold"), "product_id")
 
 
 def monthly_revenue_growth(sales: DataFrame, products: DataFrame) -> DataFrame:

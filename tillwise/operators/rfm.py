@@ -122,28 +122,36 @@ class FeatureSpace:
     @classmethod
     def fit(cls, rfm: DataFrame) -> FeatureSpace:
         """Spark sums the moments over all purchasers; only their 3 x 3 covariance is decomposed locally."""
-        covariances = ", ".join(f"coalesce(covar_pop({a}, {b}), 0)" for a in FEATURES for b in FEATURES)
+        varies = (F.coalesce(F.max(name) > F.min(name), F.lit(False)) for name in FEATURES)
+        covariances = (F.coalesce(F.covar_pop(one, other), F.lit(0.0)) for one in FEATURES for other in FEATURES)
         moments = rfm.agg(
             F.count("*").alias("purchasers"),
             *_scaling_moments(),
-            F.expr(f"array({', '.join(f'coalesce(max({name}) > min({name}), false)' for name in FEATURES)}) AS varies"),
-            F.expr(f"array({covariances}) AS covariance"),
+            F.array(*varies).alias("varies"),
+            F.array(*covariances).alias("covariance"),
         ).first()
         factor = np.array(moments.varies) / np.array(moments.spread)
         correlation = np.reshape(moments.covariance, (len(FEATURES), -1)) * np.outer(factor, factor)
-        variances, vectors = np.linalg.eigh(correlation)
-        # An eigenvector's sign is arbitrary; fixing it keeps the chart from flipping between runs.
-        first, second = (tuple((axis * np.sign(axis[np.abs(axis).argmax()])).tolist()) for axis in vectors.T[:-3:-1])
-        variances = variances.clip(min=0)
+        variances, axes = _principal_axes(correlation)
         return cls(
             purchasers=moments.purchasers,
             scaling=Scaling(tuple(moments.center), tuple(moments.spread)),
-            projection=Projection((first, second)),
-            variance_kept=float(variances[-2:].sum() / variances.sum()) if any(moments.varies) else None,
+            projection=Projection((axes[0], axes[1])),
+            variance_kept=float(variances[:2].sum() / variances.sum()) if any(moments.varies) else None,
             total_ss=float(moments.purchasers * sum(moments.varies)),
         )
 
 
+def _principal_axes(covariance: np.ndarray) -> tuple[np.ndarray, list[Vector]]:
+    """The variances along the principal axes and those axes, largest first.
+
+    An eigenvector's sign is arbitrary. Making its largest loading positive keeps the chart from flipping between runs.
+    """
+    variances, vectors = np.linalg.eigh(covariance)
+    axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in vectors.T[::-1]]
+    return variances[::-1].clip(min=0), [tuple(axis.tolist()) for axis in axes]
+
+
 def _scaling_moments() -> list[Column]:
     """Aggregates: means and population deviations. A constant feature gets itself and 1, so that it scales to 0."""
     centers = (f"IF(max({name}) > min({name}), avg({name}), coalesce(min({name}), 0))" for name in FEATURES)
@@ -173,12 +181,14 @@ def quintile_scores(rfm: DataFrame) -> DataFrame:
     scores = sorted(merits.columns[1:])
     counted, values = count_through(merits.unpivot([], scores, "score", "merit"), "score", "merit")
     purchasers = values // len(scores)
-    ranks = [index * purchasers - (-fifth * purchasers // 5) for index in range(len(scores)) for fifth in range(1, 5)]
-    held = F.expr(f"explode(filter(array({', '.join(f'{rank}L' for rank in ranks)}), r -> r > below AND r <= through))")
-    cuts = counted.select("score", "merit", held).collect()
+    # The three features are counted in one order, one after the other, so each one's ranks start where the last ended.
+    fifths = [(fifth * purchasers + 4) // 5 for fifth in range(1, 5)]
+    ranks = [place * purchasers + rank for place in range(len(scores)) for rank in fifths]
+    held = F.filter(F.lit(ranks), lambda rank: (rank > F.col("below")) & (rank <= F.col("through")))
+    cuts = counted.select("score", "merit", F.explode(held)).collect()
 
     def grade(score: str) -> Column:
-        return F.expr(" + ".join(["1", *(f"INT({score} > {cut.merit!r}D)" for cut in cuts if cut.score == score)]))
+        return sum(((F.col(score) > cut.merit).cast("int") for cut in cuts if cut.score == score), F.lit(1))
 
     graded = merits.withColumns({score: grade(score) for score in scores})
     return graded.withColumn("rfm_code", F.expr("STRING(100 * r_score + 10 * f_score + m_score)"))

@@ -10,14 +10,12 @@ from tillwise.sources.store import read_table, read_tables
 
 def kpi_summary(spark: SparkSession, source: str) -> DataFrame:
     """The headline figures in one row: revenue, orders, units, customers, order value and the period covered."""
-    sales, customers = read_tables(spark, source, "fact_sales", "dim_customers")
-    return dashboard.kpi_summary(dashboard.sales_totals(sales), customers)
+    return dashboard.kpi_summary(*read_tables(spark, source, "fact_sales", "dim_customers"))
 
 
 def kpi_cards(spark: SparkSession, source: str) -> DataFrame:
     """The four headline cards and the period that they cover, as display text."""
-    sales, customers = read_tables(spark, source, "fact_sales", "dim_customers")
-    return dashboard.kpi_cards(dashboard.sales_totals(sales), customers)
+    return dashboard.kpi_cards(*read_tables(spark, source, "fact_sales", "dim_customers"))
 
 
 def monthly_trend(spark: SparkSession, source: str) -> DataFrame:

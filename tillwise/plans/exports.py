@@ -29,7 +29,7 @@ def export_dashboard(store: Store, target: str) -> dict[str, DataFrame]:
     tables = {table.name: store.read(table.name) for table in STAR}
     customers, products, sales = tables.values()
     datasets = {
-        "kpis": dashboard.kpi_summary(dashboard.sales_totals(sales), customers),
+        "kpis": dashboard.kpi_summary(sales, customers),
         "monthly_trend": dashboard.monthly_trend(sales),
         "category_revenue": dashboard.category_revenue(sales, products),
         "scatter": dashboard.segment_scatter(customers),

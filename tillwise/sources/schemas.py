@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# The segment of a customer who has not been given a persona.
 DEFAULT_SEGMENT = "Unsegmented"
 
 # Every raw row carries its position in the landing log. Higher is later; rows with one position are copies.

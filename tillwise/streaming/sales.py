@@ -35,15 +35,15 @@ CENTROID_TOTALS = replace(RUNNING_TOTALS, name="centroid_totals")
 
 def stream_kpi_summary(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Publish the dashboard's headline figures after every batch of sales, and return the latest."""
-    customers = read_table(spark, source, CUSTOMERS.name)
+    customers = F.lit(read_table(spark, source, CUSTOMERS.name).count())
     store = Store(spark, output_folder(spark, target, "kpi-stream"))
 
     def apply(batch: Batch) -> None:
-        batch.change.replace(KPIS, dashboard.kpi_summary(batch.rows, customers))
+        batch.change.replace(KPIS, dashboard.headline_figures(batch.rows, customers))
 
     run_into(store, KPIS, dashboard.sales_totals(read_feed(spark, source, SALES.name, pace)), apply, pace, "complete")
     if not store.has(KPIS):
-        return dashboard.kpi_summary(dashboard.sales_totals(small_table(spark, [], SALES.columns)), customers)
+        return dashboard.headline_figures(dashboard.sales_totals(small_table(spark, [], SALES.columns)), customers)
     return store.read(KPIS)
 
 
