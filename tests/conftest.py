@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     session = start_session(
         "tillwise-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task is tried a second time, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tillwise.operators import cleaning, quality, reports, rfm
-from tillwise.operators.relational import attach, matching
+from tillwise.operators.relational import attach, matching, needed_by
 from tillwise.plans import customers, dashboard, estimates, scoring
 from tillwise.plans import reports as report_plans
 from tillwise.session import session_settings
@@ -103,6 +103,14 @@ def test_leaders_are_picked_in_each_task_before_the_shuffle(spark, small, plan_o
     assert re.search(r"WindowGroupLimit .* 250, Partial", plan_of(dashboard.scatter_sample(spark, small)))
 
 
+def test_a_small_batch_is_sent_to_a_large_dimension(spark, hot, plan_of):
+    sales, _, products = hot
+    batch = materialize(sales.where("sale_id < 50"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = plan_of(needed_by(products, batch, "product_id"))
+    assert "BroadcastHashJoin" in plan and "Exchange" not in plan.partition("FileScan")[0]
+
+
 def test_key_and_month_ranges_reach_the_scan(spark, small, plan_of):
     sales = read_table(spark, small, "fact_sales")
     by_key = plan_of(matching(sales, spark.range(5, 9).toDF("sale_id"), "sale_id"))

@@ -58,6 +58,14 @@ def matching(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return within_range_of(stored, rows, key).join(rows.select(key), key, "left_semi")
 
 
+def needed_by(dimension: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a dimension that ``rows`` refer to.
+
+    An outer join of a few rows to a large dimension shuffles the whole dimension. This way it is only scanned.
+    """
+    return dimension.join(rows.select(key).distinct(), key, "left_semi")
+
+
 def not_yet_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not stored.
 

@@ -1,7 +1,7 @@
 """Merging later extracts into stored tables.
 
 Each job commits its table, its quarantined rows and a record of the extract files together. If it is stopped, nothing
-has changed; if it is run again on the same files, it returns its earlier result instead of merging twice.
+has changed; if it is run again on the same files, it reports on the latest merge instead of merging twice.
 """
 
 from __future__ import annotations

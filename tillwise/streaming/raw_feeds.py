@@ -16,7 +16,7 @@ from tillwise.functions.money import exact_total
 from tillwise.functions.numbers import finite
 from tillwise.operators import screening
 from tillwise.operators.cleaning import latest_versions
-from tillwise.operators.relational import add_up, not_yet_in, within_range_of
+from tillwise.operators.relational import add_up, needed_by, not_yet_in, within_range_of
 from tillwise.plans.merges import usual_quantity
 from tillwise.session import concurrently
 from tillwise.sources.schemas import ARRIVAL, CUSTOMERS, DECLARED, PRODUCTS, QUARANTINE, SALES, StarTable
@@ -63,7 +63,7 @@ def _delivery_vetting(source: str, store: Store) -> Callable[[DataFrame], DataFr
     """Vets raw sales by the stored catalog, filling missing quantities with the stored sales' median."""
     sales, products = read_tables(store.spark, source, SALES.name, PRODUCTS.name)
     fallback_units = usual_quantity(store, sales)
-    return lambda raw: screening.vet_deliveries(raw, products, fallback_units)
+    return lambda raw: screening.vet_deliveries(raw, needed_by(products, raw, PRODUCTS.key), fallback_units)
 
 
 def _newer_sales(batch: Batch, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:

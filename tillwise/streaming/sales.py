@@ -11,7 +11,7 @@ from tillwise.functions.dates import month_label, month_of
 from tillwise.functions.money import exact_total, total
 from tillwise.operators import dashboard, rfm
 from tillwise.operators.personas import PersonaModel, read_clusters
-from tillwise.operators.relational import add_up, within_range_of
+from tillwise.operators.relational import add_up, needed_by, within_range_of
 from tillwise.plans.scoring import load_model
 from tillwise.session import concurrently
 from tillwise.sources.schemas import CUSTOMERS, DECLARED, MODEL_CENTROIDS, SALES
@@ -68,9 +68,9 @@ def stream_monthly_segment_activity(
             )
         )
         counted = within_range_of(store.read(ACTIVE_MONTHS), visits, "month").join(visits, list(visit), "left_semi")
-        visits = batch.keep(visits.join(counted.withColumn("counted", F.lit(True)), list(visit), "left"))
+        flagged = batch.keep(visits.join(counted.withColumn("counted", F.lit(True)), list(visit), "left"))
         added = (
-            visits.join(segments, "customer_id", "left")
+            flagged.join(needed_by(segments, visits, "customer_id"), "customer_id", "left")
             .groupBy("month", "segment")
             .agg(
                 F.expr("count_if(counted IS NULL) AS active_customers"),
@@ -81,7 +81,7 @@ def stream_monthly_segment_activity(
         activity = add_up([store.read(SEGMENT_ACTIVITY), added], ["month", "segment"], figures)
         concurrently(
             spark,
-            lambda: batch.change.append(ACTIVE_MONTHS, visits.where("counted IS NULL").sortWithinPartitions("month")),
+            lambda: batch.change.append(ACTIVE_MONTHS, flagged.where("counted IS NULL").sortWithinPartitions("month")),
             lambda: batch.change.replace(SEGMENT_ACTIVITY, activity),
         )
 
