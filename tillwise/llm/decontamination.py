@@ -2,7 +2,7 @@
 
 A mask such as ``1011111`` hashes the words at its 1s and ignores those at its 0s. Hashes of every position of the
 training text are joined to those of the benchmark, and each hit is verified word by word in the windows around it.
-Everything is built-in Spark functions inside one generated stage, and the training text is not shuffled.
+Everything is built-in Spark functions. Unless the benchmark is too large to broadcast, only the hits are shuffled.
 """
 
 from __future__ import annotations
@@ -66,14 +66,21 @@ def _seeds(rows: DataFrame, words: str, position: str, seeds: SpacedSeeds) -> Da
     return positions.selectExpr("*", f"explode(array({', '.join(hashes)})) AS seed")
 
 
-def _best_window(seeds: SpacedSeeds) -> tuple[Column, Column]:
-    """``agreement``, a bit per word around a hit that both texts share, and from it the most in any one window."""
-    bits = [
-        f"IF(get(words, position + {offset}) = get(item_words, item_position + {offset}), {1 << bit}L, 0L)"
-        for bit, offset in enumerate(range(1 - seeds.window, seeds.window))
-    ]
+def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The hits that lie in a window with few enough substitutions, with the most ``matching_words`` of any window.
+
+    ``agreement`` has a bit for each word around the hit that both texts share. The words are compared in a loop, since
+    spelling the comparisons out makes the generated method too large for the JVM to compile.
+    """
+    reach = seeds.window - 1
+    around = hits.withColumn("step", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+    same = "get(words, position + step) = get(item_words, item_position + step)"
+    compared = around.groupBy(*ROW_KEY, "item", "item_id", "position", "item_position").agg(
+        F.expr(f"bit_or(IF({same}, shiftleft(1L, step + {reach}), 0L)) AS agreement")
+    )
     windows = [f"bit_count(agreement & {(2**seeds.window - 1) << start}L)" for start in range(seeds.window)]
-    return F.expr(" | ".join(bits)), F.expr(f"greatest(0, {', '.join(windows)})")
+    measured = compared.withColumn("matching_words", F.expr(f"greatest(0, {', '.join(windows)})"))
+    return measured.where(F.col("matching_words") >= seeds.window - seeds.substitutions)
 
 
 def find_overlaps(
@@ -100,17 +107,12 @@ def find_overlaps(
     else:
         hits = text_seeds.drop("words").join(item_seeds, "seed").join(items, "item")
         hits = attach(hits, tokenised, *ROW_KEY, how="inner")
-
-    agreement, matching_words = _best_window(seeds)
-    measured = hits.withColumn("agreement", agreement).withColumn("matching_words", matching_words)
-    verified = F.col("matching_words") >= seeds.window - seeds.substitutions
-    # Filtering after the aggregate keeps Spark from copying the comparison into the join condition once per window.
-    overlaps = measured.groupBy(*ROW_KEY, "item", "item_id").agg(
+    overlaps = _verify(hits, seeds).groupBy(*ROW_KEY, "item", "item_id")
+    return overlaps.agg(
         F.max("matching_words").alias("matching_words"),
-        F.min(F.when(verified, F.col("position"))).alias("first_word"),
-        F.max(F.when(verified, F.col("position"))).alias("last_word"),
-    )
-    return overlaps.where(verified).drop("item")
+        F.min("position").alias("first_word"),
+        F.max("position").alias("last_word"),
+    ).drop("item")
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
