@@ -12,6 +12,7 @@ n-grams per block and not every position of every text, and a very common n-gram
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ from tillwise.operators.relational import add_up
 
 # Bytes that never occur in UTF-8.
 DITTO, BEGIN, END = b"\xfd", b"\xfe", b"\xff"
+DITTO_RUN = re.compile(DITTO + DITTO + b"+")
 ALPHABET = 256
 MAX_ORDER = 7
 FOLD_DIGITS = bytes.maketrans(b"123456789", b"000000000")
@@ -79,7 +81,9 @@ def _suffix(grams: np.ndarray | Column, length: int) -> np.ndarray | Column:
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[dict]:
     for batch in batches:
-        counted = pc.value_counts(_ngrams(filter(None, normalise(batch["text"])), order))
+        # Even a few runs of ditto marks in trusted text would teach the model that such runs go on.
+        texts = (DITTO_RUN.sub(DITTO, text) for text in normalise(batch["text"]) if text)
+        counted = pc.value_counts(_ngrams(texts, order))
         yield {"gram": counted.field("values"), "count": counted.field("counts")}
 
 
