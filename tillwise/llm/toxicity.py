@@ -4,8 +4,8 @@ Abuse often names a group, so a plain classifier learns that the name is abusive
 labelled sentence that names a group is paired with copies that name another instead, and the loss includes the squared
 difference of their logits.
 
-The model is a sparse logistic regression on which words and word beginnings a text contains. Weights are not negative,
-so harmless text around an insult cannot dilute it, however long the document.
+The model is a sparse logistic regression on which terms, words or word beginnings, occur in a text and which recur in it.
+Weights are not negative, so no amount of harmless text outweighs an insult.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import keyed_texts
-from tillwise.llm.tasks import map_partitions, map_slices
-from tillwise.llm.words import as_lists, letter_words, owners_of, positions_in, running_total, sorted_distinct
+from tillwise.llm.tasks import checkpointed, map_partitions, map_slices
+from tillwise.llm.words import as_lists, letter_words, owners_of, positions_in, running_total
 
 # Terms for groups of people that can stand in for each other in a sentence: English, German, French and Spanish.
 IDENTITY_TERMS = (
@@ -40,49 +40,68 @@ IDENTITY_TERMS = (
     ("hombres", "mujeres", "cristianos", "musulmanes", "judíos", "homosexuales", "inmigrantes", "gitanos"),
 )
 
-# Word beginnings of these lengths are features too, so that inflected forms share their evidence.
-STEM_LENGTHS = (4, 5, 6)
+# Word beginnings of these lengths are terms too, so that inflected forms share their evidence.
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+
+# A term recurs if it occurs at least twice and in at least this share of a text's words.
+RECURRING_SHARE = 0.004
 
 # A feature is a candidate if toxic examples contain it at least this many times as often as the others.
 LEAST_LIFT = 3.0
 
+LONGEST_TERM = 64
 SWEEPS = 60
 SENTENCE = re.compile(r"[^.!?\n]+")
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The logit of a text is ``bias`` plus the ``weights`` of the ``features`` that it contains."""
-
-    features: pa.Array
-    weights: np.ndarray
-    bias: float
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        _, present = _features(texts, self.features)
-        evidence = np.bincount(owners_of(present), self.weights[present.flatten().to_numpy()], len(texts))
-        return _sigmoid(self.bias + evidence)
-
-
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _features(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array, pa.ListArray]:
-    """A list of features, ``known`` or else all that occur, and per text the positions of those that it contains."""
+def _terms(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A list of terms, ``known`` or else all, and each (text, code) that holds, ordered by text.
+
+    The code is twice a term's position if it occurs, and one more if it recurs.
+    """
     words, text, word = letter_words(texts)
     words = words.cast(pa.string())
     stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), "*", "") for size in STEM_LENGTHS]
     names = pa.concat_arrays([words, *stems])
+    long_enough = (pc.utf8_length(words).to_numpy() >= np.array([0, *STEM_LENGTHS])[:, None]).ravel()
+    names = names.filter(long_enough)
     known = names.unique() if known is None else known
-    position = positions_in(known, names).reshape(1 + len(stems), len(words)).copy()
-    position[1:][pc.utf8_length(words).to_numpy() < np.array(STEM_LENGTHS)[:, None]] = -1
-    relevant = (position >= 0).any(axis=0)[word]
-    found = position[:, word[relevant]]
-    pairs = sorted_distinct((text[relevant] << 32 | found)[found >= 0])
-    offsets = running_total(np.bincount(pairs >> 32, minlength=len(texts)))
-    return known, as_lists(offsets, (pairs & 0xFFFFFFFF).astype(np.int32))
+    position = np.full(len(long_enough), -1, np.int32)
+    position[long_enough] = positions_in(known, names)
+    found = position.reshape(1 + len(stems), len(words))[:, word]
+    pairs, counts = np.unique((text << 32 | 2 * found)[found >= 0], return_counts=True)
+    recurring = counts >= np.maximum(RECURRING_SHARE * np.bincount(text), 2)[pairs >> 32]
+    pairs = np.sort(np.append(pairs, pairs[recurring] + 1))
+    return known, pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _present(texts: pa.Array, features: pa.Table) -> pa.ListArray:
+    """Per text, the rows of ``features`` that hold for it. A feature is a ``term`` and whether it is ``recurring``."""
+    terms = features["term"].combine_chunks().dictionary_encode()
+    row_of = np.full(2 * len(terms.dictionary), -1, np.int32)
+    row_of[2 * terms.indices.to_numpy() + features["recurring"].to_numpy()] = np.arange(len(features))
+    _, text, code = _terms(texts, terms.dictionary)
+    rows = row_of[code]
+    return as_lists(running_total(np.bincount(text[rows >= 0], minlength=len(texts))), rows[rows >= 0])
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The logit of a text is ``bias`` plus the ``weights`` of the ``features`` that hold for it."""
+
+    features: pa.Table
+    weights: np.ndarray
+    bias: float
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        present = _present(texts, self.features)
+        evidence = np.bincount(owners_of(present), self.weights[present.flatten().to_numpy()], len(texts))
+        return _sigmoid(self.bias + evidence)
 
 
 def counterfactuals(text: str, groups: Sequence[Sequence[str]] = IDENTITY_TERMS) -> Iterator[tuple[str, str]]:
@@ -94,24 +113,34 @@ def counterfactuals(text: str, groups: Sequence[Sequence[str]] = IDENTITY_TERMS)
             yield from ((sentence, mention.sub(other, sentence)) for other in group_of[term] if other != term)
 
 
-def _candidates(examples: DataFrame, toxic: int, clean: int, max_features: int, max_entries: int) -> pa.Array:
-    """The features most associated with toxicity, as many as keep the design matrix within ``max_entries``."""
+def _candidates(examples: DataFrame, max_features: int, max_entries: int) -> pa.Table:
+    """Of the commonest features of toxic examples, the most telling ones that fit a matrix of ``max_entries``."""
 
-    def count(batch: pa.RecordBatch) -> dict:
-        names, present = _features(batch["text"])
-        feature, label = present.flatten().to_numpy(), batch["toxic"].to_numpy()[owners_of(present)]
-        in_clean, in_toxic = (np.bincount(feature[label == value], minlength=len(names)) for value in (0, 1))
-        return {"feature": names, "in_toxic": in_toxic, "in_clean": in_clean}
+    def count_all(batch: pa.RecordBatch) -> dict:
+        terms, _, code = _terms(batch["text"])
+        code, counts = np.unique(code, return_counts=True)
+        return {"term": terms.take(code // 2), "recurring": code % 2 == 1, "texts": counts}
 
-    counts = map_slices(examples, count, "feature string, in_toxic bigint, in_clean bigint").groupBy("feature")
-    counts = counts.agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
-    lift = (F.col("in_toxic") / max(toxic, 1)) / ((F.col("in_clean") + 0.1) / (clean + 0.1))
-    ranked = counts.where(lift >= LEAST_LIFT).orderBy((F.col("in_toxic") * F.log(lift)).desc(), "feature")
-    best = ranked.limit(max_features).selectExpr("feature", "in_toxic + in_clean AS entries").toArrow()
-    return best["feature"].combine_chunks().filter(np.cumsum(best["entries"].to_numpy()) <= max_entries)
+    counts = map_slices(examples.where("toxic = 1"), count_all, "term string, recurring boolean, texts bigint")
+    by_feature = counts.where(F.length("term") <= LONGEST_TERM).groupBy("term", "recurring")
+    commonest = by_feature.agg(F.sum("texts").alias("texts")).orderBy(F.desc("texts"), "term", "recurring")
+    pool = commonest.limit(max_features).toArrow()
 
+    def count_pool(batch: pa.RecordBatch) -> dict:
+        rows, counts = np.unique(_present(batch["text"], pool).flatten().to_numpy(), return_counts=True)
+        return {"row": rows, "texts": counts}
 
-def _swap_effects(examples: DataFrame, features: pa.Array, groups: Sequence[Sequence[str]]) -> pa.Table:
+    found = map_slices(examples.where("toxic = 0"), count_pool, "row int, texts bigint").groupBy("row").sum("texts")
+    rows, texts = (column.to_numpy() for column in found.toArrow().columns)
+    in_toxic, in_clean = pool["texts"].to_numpy(), np.bincount(rows, texts, len(pool))
+    sizes = dict(examples.groupBy("toxic").count().collect())
+    lift = in_toxic / sizes.get(1, 1) * (sizes.get(0, 0) + 0.1) / (in_clean + 0.1)
+    telling = np.flatnonzero(lift >= LEAST_LIFT)
+    ranked = telling[np.argsort(-in_toxic[telling] * np.log(lift[telling]), kind="stable")]
+    return pool.drop_columns("texts").take(ranked[np.cumsum((in_toxic + in_clean)[ranked]) <= max_entries])
+
+
+def _swap_effects(examples: DataFrame, features: pa.Table, groups: Sequence[Sequence[str]]) -> pa.Table:
     """The distinct changes of features, ``lost`` and ``gained``, that swaps cause, and the ``count`` of each.
 
     One term changes at a time, so their number depends on the identity terms and not on the examples.
@@ -123,7 +152,7 @@ def _swap_effects(examples: DataFrame, features: pa.Array, groups: Sequence[Sequ
             mentions = pc.match_substring_regex(batch["text"], rf"(^|\PL)({any_term})($|\PL)", ignore_case=True)
             pairs = [pair for text in batch["text"].filter(mentions) for pair in counterfactuals(str(text), groups)]
             if pairs:
-                before, after = (_features(pa.array(side), features)[1].to_pylist() for side in zip(*pairs, strict=True))
+                before, after = (_present(pa.array(side), features).to_pylist() for side in zip(*pairs, strict=True))
                 sides = [(set(one), set(other)) for one, other in zip(before, after, strict=True) if one != other]
                 yield {"lost": [sorted(a - b) for a, b in sides], "gained": [sorted(b - a) for a, b in sides]}
 
@@ -174,8 +203,8 @@ def train(
     pairing: float = 1.0,
     sparsity: float = 0.5,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    max_examples: int = 100_000,
-    max_features: int = 50_000,
+    max_examples: int = 50_000,
+    max_features: int = 100_000,
     max_entries: int = 4_000_000,
 ) -> ToxicityModel:
     """Fit on the documents whose ``labels.toxic`` is 0 or 1. An id with both labels counts as toxic.
@@ -188,12 +217,11 @@ def train(
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
     known = known.agg(F.max("toxic").cast("int").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = keyed_texts(documents).join(F.broadcast(sample), "doc_id").select("text", "toxic")
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    features = _candidates(examples, sizes.get(1, 0), sizes.get(0, 0), max_features, max_entries)
+    examples = checkpointed(keyed_texts(documents).join(F.broadcast(sample), "doc_id").select("text", "toxic"))
+    features = _candidates(examples, max_features, max_entries)
 
     design = map_slices(
-        examples, lambda batch: {"present": _features(batch["text"], features)[1]}, "toxic int, present array<int>"
+        examples, lambda batch: {"present": _present(batch["text"], features)}, "toxic int, present array<int>"
     )
     swaps = _swap_effects(examples, features, identity_terms)
     weights, bias = _fit(design.toArrow(), swaps, len(features), pairing, sparsity)
