@@ -80,6 +80,17 @@ def test_kmeans_is_at_least_as_good_as_mllib(spark, medium):
     assert fitted.runs.first().cost <= 1.001 * KMeans(k=4, seed=42, maxIter=300).fit(vectors).summary.trainingCost
 
 
+def test_every_start_converges_on_all_purchasers_and_the_cheapest_wins(spark, medium):
+    values, points = rfm.stored_rfm_values(read_table(spark, medium, "fact_sales")), scaled_points(medium)
+    every_start, (winner,) = (personas.fit_clusters(values, 7, keep=keep)[1].runs.collect() for keep in (10, 1))
+    assert sorted(run.start for run in every_start) == list(range(10))
+    for run in every_start:
+        labels = brute_force.gaps(points, np.array(run.centroids)).argmin(axis=1)
+        cost, settled = brute_force.assess_clusters(points, labels)
+        assert run.sizes == list(np.bincount(labels)) and run.cost == pytest.approx(cost) and settled >= 0.98
+    assert winner.cost == pytest.approx(min(run.cost for run in every_start))
+
+
 def test_kmeans_does_not_depend_on_partitioning(spark, medium):
     values = rfm.stored_rfm_values(read_table(spark, medium, "fact_sales"))
     one, other = (
@@ -89,7 +100,7 @@ def test_kmeans_does_not_depend_on_partitioning(spark, medium):
     assert_rows(one, other.collect())
 
 
-def test_distinct_points_in_one_grid_cell_still_get_their_own_clusters(spark, tmp_path):
+def test_points_that_nearly_coincide_still_get_their_own_clusters(spark, tmp_path):
     profiles = [(1, 1, 10.00), (1, 1, 10.01), (1, 1, 10.05)] * 5 + [(1, 1, 5e8)]
     found = by_customer(segmentation.kmeans_fit(spark, write_tables(tmp_path, fact_sales=samples.sales_of(profiles))))
     assert list(found.cluster_id) == [0, 1, 2] * 5 + [3]
@@ -251,14 +262,14 @@ def test_tiny_categories_get_one_cluster_per_distinct_point(spark, tmp_path):
     assert list(by_customer(segmentation.category_segmentation(spark, folder)).cluster_id) == [0, 0, 0, 1, 0, 1, 0]
 
 
-def test_too_many_groups_to_broadcast_give_the_same_clusters(spark, small):
+def test_too_many_groups_to_fit_at_once_give_the_same_clusters(spark, small):
     buyers = rfm.category_rfm_values(*read_tables(spark, small, "fact_sales", "dim_products"))
     scaled = rfm.scale_within(buyers, "category")
-    shuffled, broadcast = (
-        fit_kmeans(scaled, [4], group="category", few_runs=few).assign().select("category", "customer_id", "cluster_id")
-        for few in (1, 1000)
+    in_turn, at_once = (
+        fit_kmeans(scaled, [4], group="category", runs_at_once=runs).assign().drop("cost", "squared_distance")
+        for runs in (80, 1000)
     )
-    assert_rows(shuffled, broadcast.collect())
+    assert_rows(in_turn, at_once.collect())
 
 
 def test_well_separated_personas_are_stable(spark, planted):

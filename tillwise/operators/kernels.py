@@ -1,4 +1,4 @@
-"""The two numeric loops that run inside tasks, each on a piece of bounded size that Spark has shuffled together."""
+"""The numeric loop that runs inside tasks, on a piece of bounded size that Spark has shuffled together."""
 
 from __future__ import annotations
 
@@ -13,41 +13,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """A row per centre and a column per point; ``points`` has a row per coordinate."""
-    return sum((axis - centre[:, None]) ** 2 for axis, centre in zip(points, centres.T, strict=True))
-
-
-def _spread_out_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007); fewer than k centres if there are fewer distinct points."""
-    chosen = [random.choice(len(weights), p=weights / weights.sum())]
-    gaps = _squared_distances(points, points.T[chosen])[0]
-    while len(chosen) < k and gaps.any():
-        pull = weights * gaps
-        candidates = random.choice(len(weights), size=2 + int(np.log(k)), p=pull / pull.sum())
-        outcomes = np.minimum(gaps, _squared_distances(points, points.T[candidates]))
-        best = (outcomes * weights).sum(axis=1).argmin()
-        chosen.append(candidates[best])
-        gaps = outcomes[best]
-    return points.T[chosen]
-
-
-def weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, k: int, seed: list[int], max_iterations: int
-) -> tuple[float, list[list[float]]]:
-    """The cost and centroids of one K-Means start on weighted points."""
-    centres = _spread_out_centres(points, weights, k, np.random.default_rng(seed))
-    masses = points * weights
-    for _ in range(max_iterations):
-        nearest = _squared_distances(points, centres).argmin(axis=0)
-        sizes = np.bincount(nearest, weights, len(centres))[:, None]
-        sums = np.stack([np.bincount(nearest, axis, len(centres)) for axis in masses], axis=1)
-        before, centres = centres, np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
-        if ((centres - before) ** 2).sum() <= 1e-6:
-            break
-    return float((_squared_distances(points, centres).min(axis=0) * weights).sum()), centres.tolist()
-
-
 def frequent_cells(batches: Iterable[pa.RecordBatch], side: int, minimum: int) -> tuple[np.ndarray, ...]:
     """Tally one square tile, and return the rows, columns and counts of the cells that reach ``minimum``.
 

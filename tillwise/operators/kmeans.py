@@ -1,43 +1,50 @@
 """K-Means on scaled RFM features, for many starts, cluster counts and groups in the same few passes.
 
-MLlib fits one start of one model at a time, and each takes dozens of passes over the data. The work here is arranged
-so that ten starts, or a model for each of a thousand categories, cost about as much as one:
+MLlib fits one start of one model at a time, and each takes dozens of passes over the data. Here ten starts, or a model
+for each of a thousand categories, share their passes. Every pass is an aggregation over all points:
 
-1. One aggregation condenses the points into weighted cells of a fixed grid.
-2. The starts are tried on those cells, one task per group and k, and the cheapest is kept.
-3. Lloyd's iteration then runs over *all* points, for every model at once, until the centroids are at rest. Starting
-   so near the answer, that usually takes one or two passes.
+1. Greedy k-means++ (Arthur and Vassilvitskii, 2007) gives every start one more centroid per pass.
+2. Lloyd's iteration advances all starts until their centroids are at rest.
+3. The start with the least cost over all points is kept.
 
-A *run* is one row describing one model: ``k``, ``start``, the ``centroids`` that points were last assigned to, and the
-number (``clusters``), ``sizes``, ``means`` and ``cost`` (summed squared distances to the means) of the clusters found.
+Only the centroids and their sums travel between the passes.
 """
 
 from __future__ import annotations
 
+import json
+import math
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
+from itertools import product
+from typing import Any
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import Coordinates, mean_point, squared_distance, sum_of_squares
-from tillwise.operators.kernels import weighted_kmeans
-from tillwise.operators.relational import attach
+from tillwise.functions.numbers import Coordinates, mean_point, squared_distance
+from tillwise.operators.ranking import number_rows
+from tillwise.operators.relational import attach, stack
 from tillwise.operators.rfm import SCALED
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, small_table
 
 # The default random seed, the starts tried per model, and the most iterations that a start may take.
 SEED = 42
 STARTS = 10
 MAX_ITERATIONS = 300
 
+# Seeding draws this many candidates for each centroid and takes the one that lowers the cost most.
+TRIALS = 3
+
 # Centroids are at rest once their squared moves in one iteration add up to no more than this.
 TOLERANCE = 1e-4
 
-# Up to this many runs (a few hundred bytes each) travel with the plan. More are kept as a table and joined by shuffle.
-FEW_RUNS = 20_000
+# This many runs, a few hundred bytes each, share their passes. Any further groups are fitted afterwards.
+RUNS_AT_ONCE = 20_000
+
+POINTS = "array<array<double>>"
 
 
 def with_nearest(scaled: DataFrame, centroids: Sequence[Coordinates]) -> DataFrame:
@@ -52,123 +59,146 @@ def with_nearest(scaled: DataFrame, centroids: Sequence[Coordinates]) -> DataFra
     )
 
 
-def _grid_cell(z: str) -> Column:
-    """Cells are 1/32 of a deviation wide at the mean and widen outward; past 8 deviations they grow geometrically.
+@dataclass(frozen=True)
+class Run:
+    """One start of one model: the ``centroids`` that points were last assigned to, and the clusters that this gave.
 
-    No z-score among n points exceeds the root of n, so an axis has at most about 220 cells even for a trillion points.
+    ``cost`` sums the squared distances to the ``means`` of the clusters.
     """
-    return F.expr(f"floor(32 * greatest(-2.75D, least(asinh({z}), 2.75D))) + floor(2 * asinh({z}))")
-
-
-def _try_starts(scaled: DataFrame, by: list[str], ks: Sequence[int], starts: int, keep: int, seed: int) -> DataFrame:
-    """The centroids of the ``keep`` cheapest of ``starts`` fits on the grid cells, for each group and k."""
-    cell = {f"cell_{z}": _grid_cell(z) for z in SCALED}
-    cell_order = [(name, "ascending") for name in cell]
-    cells = (
-        scaled.withColumns(cell)
-        .groupBy(*by, *cell)
-        .agg(F.count("*").cast("double").alias("weight"), *(F.avg(z).alias(z) for z in SCALED))
-        .withColumn("k", F.explode(F.lit(list(ks))))
-    )
-    keys = [*by, "k"]
-
-    def cheapest(own_cells: pa.Table) -> pa.Table:
-        own_cells, k = own_cells.sort_by(cell_order), own_cells["k"][0].as_py()
-        points, weights = np.array([own_cells[z].to_numpy() for z in SCALED]), own_cells["weight"].to_numpy()
-        fits = [weighted_kmeans(points, weights, k, [seed, start], MAX_ITERATIONS) for start in range(starts)]
-        # Starts that find the same clusters differ only by rounding noise, which must not decide between them.
-        kept = np.argsort(np.float32([cost for cost, _ in fits]), kind="stable")[:keep]
-        return (
-            own_cells.select(keys)
-            .take([0] * len(kept))
-            .append_column("start", pa.array(kept, pa.int32()))
-            .append_column("centroids", pa.array([fits[start][1] for start in kept]))
-        )
-
-    schema = f"{cells.select(*keys).schema.toDDL()}, start int, centroids array<array<double>>"
-    # The cells are small but slow to fit, so their partitions must not be merged by size.
-    partitions = scaled.sparkSession.sparkContext.defaultParallelism if by else len(ks)
-    return cells.repartition(partitions, *keys).groupBy(*keys).applyInArrow(cheapest, schema)
+
+    group: Any
+    k: int
+    start: int
+    centroids: Sequence[Sequence[float]] = ()
+    sizes: Sequence[int] = ()
+    means: Sequence[Sequence[float]] = ()
+    cost: float = math.inf
+
+    @property
+    def at_rest(self) -> bool:
+        return sum(math.dist(*pair) ** 2 for pair in zip(self.centroids, self.means, strict=True)) <= TOLERANCE
+
+
+def _nearest_of_own(paired: DataFrame, most: int) -> DataFrame:
+    """:func:`with_nearest` for rows that bring their own ``centroids``."""
+    axes = range(len(SCALED))
+    return with_nearest(paired, [[f"get(get(centroids, {i}), {j})" for j in axes] for i in range(most)])
+
+
+def _draw(seed: int, trial: int) -> Column:
+    """Aggregate: a point, drawn with a chance in proportion to its squared distance, or evenly if that is infinite.
+
+    Each point gets an exponential waiting time at that rate, and the shortest wins. The randomness is a hash of the
+    customer, so the draw does not depend on how the points are partitioned.
+    """
+    uniform = f"(pmod(xxhash64(customer_id, {seed}, start, size(centroids), {trial}), {2**52}) + 0.5D) / {2**52}"
+    wait = f"try_divide(-ln({uniform}), IF(squared_distance < DOUBLE('Infinity'), squared_distance, 1))"
+    return F.expr(f"array({', '.join(f'min_by({z}, {wait})' for z in SCALED)})")
+
+
+@dataclass(frozen=True)
+class _Passes:
+    """The passes over the points that advance any number of runs together."""
+
+    points: DataFrame
+    group: str | None
+    seed: int
+
+    def _members(self, runs: Sequence[Run]) -> DataFrame:
+        """Each point with its nearest centroid in each run of its group; ``run`` is the run's index."""
+        columns = {"run": "int", "start": "int", "centroids": POINTS}
+        if self.group:
+            rows = [(index, run.start, run.centroids, run.group) for index, run in enumerate(runs)]
+            listed = small_table(self.points.sparkSession, rows, columns | dict(self.points.select(self.group).dtypes))
+            paired = attach(self.points, F.broadcast(listed), self.group, how="inner")
+        else:
+            rows = [{"run": index, "start": run.start, "centroids": run.centroids} for index, run in enumerate(runs)]
+            schema = f"array<struct<{', '.join(map(' '.join, columns.items()))}>>"
+            paired = self.points.selectExpr("*", f"inline(from_json('{json.dumps(rows)}', '{schema}'))")
+        return _nearest_of_own(paired, max(run.k for run in runs))
+
+    def seeded(self, runs: Sequence[Run]) -> list[Run]:
+        """Fill each run up to k centroids, or to as many distinct places as its points have.
+
+        One pass both prices the candidates for the latest centroid and draws, for each, the candidates for the next.
+        """
+        draws = F.array(*(_draw(self.seed, trial) for trial in range(TRIALS)))
+        complete, candidates = [], runs
+        while candidates:
+            priced = self._members(candidates).groupBy("run").agg(F.expr("FLOAT(sum(squared_distance))"), draws)
+            best = {}
+            for index, cost, drawn in sorted(priced.collect(), key=lambda row: (row[1], row[0])):
+                run = candidates[index]
+                best.setdefault((run.group, run.k, run.start), (run, drawn if cost else []))
+            candidates = []
+            for run, drawn in best.values():
+                if drawn and len(run.centroids) < run.k:
+                    candidates += [replace(run, centroids=[*run.centroids, point]) for point in drawn]
+                else:
+                    complete.append(run)
+        return complete
+
+    def _assigned(self, runs: Sequence[Run]) -> list[Run]:
+        """The runs with the clusters that their centroids give. A centroid that is nobody's nearest is dropped."""
+        sums = [F.count("*"), mean_point(SCALED), F.sum("squared_distance")]
+        found = self._members(runs).groupBy("run", "nearest").agg(*sums).collect()
+        clusters = defaultdict(list)
+        for index, nearest, size, mean, to_centroid in sorted(found):
+            centroid = runs[index].centroids[nearest]
+            clusters[index].append((centroid, size, mean, to_centroid - size * math.dist(centroid, mean) ** 2))
+        assigned = []
+        for index, own in clusters.items():
+            centroids, sizes, means, costs = zip(*own, strict=True)
+            assigned.append(replace(runs[index], centroids=centroids, sizes=sizes, means=means, cost=max(sum(costs), 0)))
+        return assigned
+
+    def converged(self, runs: Sequence[Run]) -> list[Run]:
+        """Seed the runs and iterate. Those that have come to rest take no part in later passes."""
+        settled, moving = [], self.seeded(runs)
+        wanted = {(run.group, run.k): len(run.centroids) for run in moving}
+        for iteration in range(1, MAX_ITERATIONS + 1):
+            if not moving:
+                break
+            assigned, moving, short = self._assigned(moving), [], []
+            for run in assigned:
+                whole = len(run.centroids) >= wanted[run.group, run.k]
+                if (whole and run.at_rest) or iteration == MAX_ITERATIONS:
+                    settled.append(run)
+                else:
+                    (moving if whole else short).append(replace(run, centroids=run.means))
+            moving += self.seeded(short) if short else []
+        return settled
+
+
+def _cheapest(runs: Sequence[Run], keep: int) -> list[Run]:
+    """The best starts of each model. Those that find the same clusters differ by rounding noise, which is ignored."""
+    by_model = defaultdict(list)
+    for run in sorted(runs, key=lambda run: (np.float32(run.cost), run.start)):
+        by_model[run.group, run.k].append(run)
+    return [run for starts in by_model.values() for run in starts[:keep]]
 
 
 @dataclass(frozen=True)
 class Clusterings:
-    """K-Means models over the same points, one per row of ``runs``."""
+    """K-Means models over the same points. ``runs`` has a row per :class:`Run`, with its number of ``clusters``."""
 
     points: DataFrame
     runs: DataFrame
-    by: list[str]
+    group: str | None
     largest_k: int
-    few: bool
-
-    @property
-    def _keys(self) -> list[str]:
-        return [*self.by, "k", "start"]
 
     def assign(self) -> DataFrame:
         """Each point once per run of its group, with the run's ``cost`` and a ``cluster_id`` by ascending spend."""
         # Spend is the last coordinate, so reversed means compare by spend first.
-        poorer = "filter(means, (other, j) -> sizes[j] > 0 AND reverse(other) < reverse(own))"
-        runs = self.runs.selectExpr(*self._keys, "centroids", "cost", f"transform(means, own -> size({poorer})) AS ids")
-        return self._members(runs).withColumn("cluster_id", F.get("ids", "nearest")).drop("ids", "centroids")
-
-    def converged(self) -> Clusterings:
-        """Iterate from the runs' centroids. Runs that have come to rest take no part in later passes."""
-        seeds = self._pin(self.runs) if self.few else self.runs
-        runs = self._pin(self._iterate(seeds))
-        for _ in range(MAX_ITERATIONS - 1):
-            moving = runs.where("NOT at_rest").selectExpr(*self._keys, "next_centroids AS centroids")
-            if moving.isEmpty():
-                break
-            runs = self._pin(self._iterate(moving).unionByName(runs.where("at_rest")))
-        return replace(self, runs=runs)
-
-    def _pin(self, runs: DataFrame) -> DataFrame:
-        """Compute the runs and cut their lineage."""
-        return runs.sparkSession.createDataFrame(runs.toArrow(), runs.schema) if self.few else materialize(runs)
-
-    def _members(self, runs: DataFrame) -> DataFrame:
-        """Each point with its nearest centroid in each run of its group."""
-        if self.by:
-            paired = attach(self.points, F.broadcast(runs) if self.few else runs, *self.by, how="inner")
+        ids = F.expr("transform(means, own -> size(filter(means, other -> reverse(other) < reverse(own))))")
+        runs = self.runs.withColumn("ids", ids).drop("sizes", "means", "clusters")
+        if self.group:
+            paired = attach(self.points, runs, self.group, how="inner")
         else:
             all_runs = runs.coalesce(1).agg(F.collect_list(F.struct(*runs.columns))).scalar()
             paired = self.points.withColumn("_runs", all_runs).select(*self.points.columns, F.inline("_runs"))
-        axes = range(len(SCALED))
-        return with_nearest(paired, [[f"get(get(centroids, {i}), {j})" for j in axes] for i in range(self.largest_k)])
-
-    def _iterate(self, runs: DataFrame) -> DataFrame:
-        """One pass of Lloyd's iteration. A run short of clusters gains one at the far edge of its loosest cluster."""
-        cluster = F.struct(
-            sum_of_squares(SCALED).alias("cost"),
-            F.array(*(F.max_by(z, "squared_distance") for z in SCALED)).alias("farthest"),
-            F.count("*").alias("size"),
-            mean_point(SCALED).alias("mean"),
-        )
-        found = (
-            self._members(runs)
-            .groupBy(*self._keys, "nearest")
-            .agg(cluster.alias("cluster"))
-            .groupBy(*self._keys)
-            .agg(F.expr("map_from_entries(sort_array(collect_list((nearest, cluster)))) AS found"))
-        )
-        outcome = runs.join(found, self._keys).selectExpr(
-            *self._keys,
-            "centroids",
-            "size(found) AS clusters",
-            "transform(centroids, (centroid, i) -> coalesce(found[i].size, 0)) AS sizes",
-            "transform(centroids, (centroid, i) -> coalesce(found[i].mean, centroid)) AS means",
-            "aggregate(map_values(found), 0D, (so_far, cluster) -> so_far + cluster.cost) AS cost",
-            "array_max(map_values(found)) AS loosest",
-        )
-        steps = "zip_with(flatten(means), flatten(centroids), (after, before) -> after - before)"
-        moved = f"aggregate({steps}, 0D, (so_far, step) -> so_far + step * step)"
-        short, occupied = "(clusters < k AND loosest.cost > 0)", "filter(means, (mean, i) -> sizes[i] > 0)"
-        return outcome.selectExpr(
-            "* EXCEPT (loosest)",
-            f"NOT {short} AND {moved} <= {TOLERANCE}D AS at_rest",
-            f"IF({short}, array_append({occupied}, loosest.farthest), {occupied}) AS next_centroids",
-        )
+        members = _nearest_of_own(paired, self.largest_k)
+        return members.withColumn("cluster_id", F.get("ids", "nearest")).drop("ids", "centroids")
 
 
 def fit_kmeans(
@@ -179,15 +209,27 @@ def fit_kmeans(
     starts: int = STARTS,
     keep: int = 1,
     seed: int = SEED,
-    few_runs: int = FEW_RUNS,
+    runs_at_once: int = RUNS_AT_ONCE,
 ) -> Clusterings:
     """Fit ``starts`` models for each cluster count in ``ks`` and each value of ``group``; ``keep`` the cheapest.
 
     A model has fewer than k clusters only if its points form fewer than k distinct places. The result depends on the
-    seed, and not on how the points are partitioned. ``scaled`` is read once per pass, so it should be a stored table.
+    seed and the ``customer_id`` of the points, and not on their partitioning or on ``runs_at_once``. ``scaled`` is read
+    once per pass, so it should be a stored table.
     """
-    by = [group] if group else []
-    seeds = _try_starts(scaled, by, ks, starts, keep, seed)
+    columns = dict(scaled.select(group).dtypes) if group else {"_group": "int"}
+    columns |= {"k": "int", "start": "int", "centroids": POINTS}
+    columns |= {"sizes": "array<bigint>", "means": POINTS, "cost": "double"}
+
+    def fit(groups: Sequence) -> DataFrame:
+        runs = _Passes(scaled, group, seed).converged([Run(*key) for key in product(groups, ks, range(starts))])
+        return small_table(scaled.sparkSession, map(astuple, _cheapest(runs, keep)), columns)
+
     if group:
-        seeds = materialize(seeds)
-    return Clusterings(scaled, seeds, by, max(ks), few=not group or seeds.count() <= few_runs).converged()
+        numbered, count = number_rows(scaled.select(group).distinct(), group)
+        step = max(runs_at_once // (len(ks) * starts), 1)
+        batches = (numbered.where(f"(position - 1) DIV {step} = {n}") for n in range(max(math.ceil(count / step), 1)))
+        runs = stack(materialize(fit([row[group] for row in groups.collect()])) for groups in batches)
+    else:
+        runs = fit([None]).drop("_group")
+    return Clusterings(scaled, runs.withColumn("clusters", F.size("centroids")), group, max(ks))
