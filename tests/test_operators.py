@@ -128,8 +128,11 @@ def test_top_rows_per_group_for_small_and_large_limits(spark, limit):
     assert_rows(found, [(n, n % 2 or None, (5999 - n) // 2 + 1) for n in range(6000 - 2 * limit, 6000)])
 
 
-@pytest.mark.parametrize(("ordinary_basket", "tile_side"), [(1000, 1024), (6, 1024), (6, 7), (0, 16)])
-def test_pair_counts_do_not_depend_on_how_baskets_are_split(spark, ordinary_basket, tile_side):
+@pytest.mark.parametrize(
+    ("ordinary_basket", "tile_side", "work_per_task"),
+    [(1000, 1024, 10**9), (6, 1024, 10**9), (6, 7, 10**9), (0, 16, 10**9), (2, 1024, 5000)],
+)
+def test_pair_counts_do_not_depend_on_how_baskets_are_split(spark, ordinary_basket, tile_side, work_per_task):
     chance = random.Random(11)
     sizes = [chance.choice([1, 2, 3, 5]) for _ in range(400)] + [20, 25, 30, 30, 35, 40, 45, 60]
     contents = [sorted(chance.sample(range(-5, 55) if size > 5 else range(20), size)) for size in sizes]
@@ -146,4 +149,4 @@ def test_pair_counts_do_not_depend_on_how_baskets_are_split(spark, ordinary_bask
     held_by = Counter(product for basket in contents for product in basket)
     shared = Counter(pair for basket in contents for pair in combinations(basket, 2))
     expected = [(a, b, n, n * len(contents) / held_by[a] / held_by[b]) for (a, b), n in shared.items() if n >= 5]
-    assert_rows(baskets.bought_together(sales, 5, ordinary_basket, tile_side), expected)
+    assert_rows(baskets.bought_together(sales, 5, ordinary_basket, tile_side, work_per_task), expected)

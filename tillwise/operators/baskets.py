@@ -5,7 +5,8 @@ in its size, and a single trade account would swamp the job. So the work is spli
 
 * Ordinary baskets, whose size is checked against a bound, are counted by an aggregation that is linear in the sales.
 * Bulk baskets never list their pairs. For products that are in many of them, the product-by-product matrix is cut into
-  tiles of fixed size; a task tallies one tile and emits only the cells that reach the threshold.
+  tiles of fixed size; a task tallies one tile and emits only the cells that reach the threshold. A busy tile is dealt
+  over many tasks by basket, and the threshold waits until their partial counts are added up.
 * A product that is in only a few bulk baskets needs ordinary ones to be in a frequent pair at all, so those few
   baskets are looked up for just the pairs that ordinary baskets found.
 """
@@ -20,23 +21,32 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.kernels import frequent_cells
 from tillwise.operators.ranking import number_rows
-from tillwise.operators.relational import attach, stack
+from tillwise.operators.relational import add_up, attach, stack
 from tillwise.sources.scratch import materialize
 
 BASKET = ["customer_id", "sale_date"]
 PAIR = ["product_a", "product_b"]
+TILE = ["band_a", "band_b"]
 
 # The most lines in an ordinary basket, and the products along one side of a tile, whose counter then takes 32 MB.
 ORDINARY_BASKET = 64
 TILE_SIDE = 2048
 
+# The cells that one task increments, a few seconds of work. Taking up a basket costs as much as a thousand cells.
+WORK_PER_TASK = 2**27
+WORK_PER_BASKET = 1000
+
 
 def bought_together(
-    sales: DataFrame, min_baskets: int = 5, ordinary_basket: int = ORDINARY_BASKET, tile_side: int = TILE_SIDE
+    sales: DataFrame,
+    min_baskets: int = 5,
+    ordinary_basket: int = ORDINARY_BASKET,
+    tile_side: int = TILE_SIDE,
+    work_per_task: int = WORK_PER_TASK,
 ) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` baskets, with that number and their lift.
 
-    ``ordinary_basket`` and ``tile_side`` only divide the work; the result is the same for any values.
+    The other parameters only divide the work; the result is the same for any values.
     """
     lines = sales.where("units_sold > 0").select(*BASKET, "product_id")
     bulk, all_baskets = _bulk_baskets(lines, ordinary_basket)
@@ -48,7 +58,7 @@ def bought_together(
         ordinary = materialize(_on_both_sides(_ordinary_counts(attach(lines, bulk, *BASKET, how="left_anti")), in_bulk))
         both_common = F.least("held_by_a", "held_by_b") >= min_baskets
         common = in_bulk.where(F.col("held_by") >= min_baskets)
-        tiled = _tiled_counts(ordinary.where(both_common), bulk_items, common, min_baskets, tile_side)
+        tiled = _tiled_counts(ordinary.where(both_common), bulk_items, common, min_baskets, tile_side, work_per_task)
         counts = stack([tiled, _probed_counts(ordinary.where(~both_common), bulk_items, min_baskets)])
 
     # Every product is also paired with itself, which yields the number of baskets that hold it.
@@ -108,7 +118,17 @@ def _renamed(pairs: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def _tiled_counts(ordinary: DataFrame, bulk_items: DataFrame, common: DataFrame, minimum: int, side: int) -> DataFrame:
+def deal_tiles(rectangles: DataFrame, cells: DataFrame, work_per_task: int) -> DataFrame:
+    """The records of all tiles, each with its tile's number of ``shares`` and the ``share`` that it falls to."""
+    work = rectangles.groupBy(*TILE).agg(F.expr(f"sum(size(rows) * size(columns) + {WORK_PER_BASKET}) AS work"))
+    busy = materialize(work.selectExpr(*TILE, f"ceil(work / {work_per_task}) AS shares").where("shares > 1"))
+    records = attach(stack([rectangles, cells]), busy, *TILE).fillna({"shares": 1})
+    return records.withColumn("share", F.pmod(F.xxhash64(*BASKET, "cell"), "shares")).drop(*BASKET)
+
+
+def _tiled_counts(
+    ordinary: DataFrame, bulk_items: DataFrame, common: DataFrame, minimum: int, side: int, work_per_task: int
+) -> DataFrame:
     """The frequent pairs among the ``common`` products: their bulk baskets added to their ordinary counts.
 
     Products are numbered and cut into bands of ``side``, and a tile is a pair of bands. A tile streams through the
@@ -125,7 +145,6 @@ def _tiled_counts(ordinary: DataFrame, bulk_items: DataFrame, common: DataFrame,
         strips.toDF(*BASKET, "band_a", "rows")
         .join(strips.toDF(*BASKET, "band_b", "columns"), BASKET)
         .where("band_a <= band_b")
-        .drop(*BASKET)
     )
     cells = _renamed(ordinary, numbers).selectExpr(
         f"product_a DIV {side} AS band_a",
@@ -134,17 +153,19 @@ def _tiled_counts(ordinary: DataFrame, bulk_items: DataFrame, common: DataFrame,
         "baskets AS count",
     )
 
-    def count_tile(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, columns, counts = frequent_cells(batches, side, minimum)
-        top, left = (band.as_py() * side for band in tile)
-        yield pa.record_batch({"product_a": top + rows, "product_b": left + columns, "baskets": counts})
+    def tally(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        band_a, band_b, shares, _ = (part.as_py() for part in key)
+        rows, columns, counts = frequent_cells(batches, side, minimum if shares == 1 else 1)
+        pairs = {"product_a": band_a * side + rows, "product_b": band_b * side + columns}
+        yield pa.record_batch(pairs | {"baskets": counts})
 
     # Tiles are small to send but slow to count, so their partitions must not be merged by size.
     partitions = int(bulk_items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = (
-        stack([rectangles, cells])
-        .repartition(partitions, "band_a", "band_b")
-        .groupBy("band_a", "band_b")
-        .applyInArrow(count_tile, "product_a bigint, product_b bigint, baskets bigint")
+        deal_tiles(rectangles, cells, work_per_task)
+        .repartition(partitions, *TILE, "shares", "share")
+        .groupBy(*TILE, "shares", "share")
+        .applyInArrow(tally, "product_a bigint, product_b bigint, baskets bigint")
     )
-    return _renamed(counted.where("product_a <= product_b"), numbers.select("number", "product_id"))
+    frequent = add_up([counted.where("product_a <= product_b")], PAIR, ["baskets"]).where(F.col("baskets") >= minimum)
+    return _renamed(frequent, numbers.select("number", "product_id"))
