@@ -27,7 +27,8 @@ def total(amount: str) -> Column:
 def exact_total(amount: str) -> Column:
     """Aggregate: the sum as a decimal of ten places, for subtotals that are added up again and then rounded."""
     cents, remainder = _summed_parts(amount)
-    return F.expr(f"CAST(BIGINT({cents}) * 0.01 + BIGINT({remainder}) * 0.0000000001 AS DECIMAL(28, 10))")
+    whole = f"CAST({cents} AS DECIMAL(29, 0)) * 0.01"
+    return F.expr(f"CAST({whole} AS DECIMAL(37, 10)) + CAST({remainder} AS DECIMAL(26, 0)) * 0.0000000001")
 
 
 def to_cents(amount: Column | str) -> Column:
@@ -35,10 +36,21 @@ def to_cents(amount: Column | str) -> Column:
     return F.round(amount, 2).cast("double")
 
 
+def _rounded_ratio(numerator: str, denominator: str, factor: int) -> Column:
+    """``factor * numerator / denominator`` to two decimals, by integer division so that it is rounded only once."""
+    above, below = (f"CAST(abs({amount}) AS DECIMAL(30, 10))" for amount in (numerator, denominator))
+    hundredths = f"({above} * {200 * factor} + {below}) DIV nullif(2 * {below}, 0)"
+    return F.expr(f"BIGINT(sign({numerator}) * sign({denominator})) * ({hundredths}) / 100")
+
+
 def mean_in_cents(exact_sum: str, count: str) -> Column:
-    """``exact_sum / count`` rounded half away from zero, by integer division so that it is rounded only once."""
-    halves = f"CAST(abs({exact_sum}) AS DECIMAL(30, 10)) * 200 + {count}"
-    return F.expr(f"BIGINT(sign({exact_sum})) * (({halves}) DIV nullif(2 * {count}, 0)) / 100")
+    """``exact_sum / count``, rounded half away from zero to two decimals; null if the count is zero."""
+    return _rounded_ratio(exact_sum, count, 1)
+
+
+def percentage(exact_part: str, exact_whole: str) -> Column:
+    """A part as a percentage of the whole, rounded half away from zero to two decimals; null if the whole is zero."""
+    return _rounded_ratio(exact_part, exact_whole, 100)
 
 
 def dollars(amount: Column, *, commas: bool) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_label, month_of
-from tillwise.functions.money import exact_total, mean_in_cents, to_cents, total
+from tillwise.functions.money import exact_total, mean_in_cents, percentage, to_cents, total
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.relational import attach
 from tillwise.sources.scratch import materialize
@@ -31,10 +31,10 @@ def category_revenue_share(sales: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.sum("revenue").alias("revenue"), F.count("category").alias("listed"))
     )
-    share = F.try_divide(F.expr("DOUBLE(revenue * 100)"), revenue.selectExpr("DOUBLE(sum(revenue))").scalar())
     return (
         revenue.where("listed > 0")
-        .withColumn("revenue_share_percentage", F.round(share, 2))
+        .withColumn("all_revenue", revenue.agg(F.sum("revenue")).scalar())
+        .withColumn("revenue_share_percentage", percentage("revenue", "all_revenue"))
         .selectExpr("category", "DOUBLE(revenue) AS total_revenue", "revenue_share_percentage")
         .orderBy(F.desc("total_revenue"), "category")
     )
