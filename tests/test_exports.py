@@ -7,6 +7,7 @@ from datetime import date
 from itertools import product
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from tests import samples
@@ -103,6 +104,15 @@ def test_rebuilding_months_leaves_the_others_untouched(spark, tmp_path):
     assert {path: path.stat().st_mtime_ns for path in january.iterdir()} == files
 
 
+def test_another_tool_finds_each_sale_once_after_a_rerun(spark, tmp_path):
+    sales = [(month, 1, 1, 1, 5.0, date(2025, month, 28)) for month in (1, 2)]
+    source = write_tables(tmp_path / "source", fact_sales=sales, dim_customers=[], dim_products=[])
+    for _ in range(2):
+        exports.sales_wide_extract(spark, source, str(tmp_path))
+    everything = tmp_path / exports.WIDE_SALES / "**" / "*.parquet"
+    assert_rows(duckdb.read_parquet(str(everything)).select("sale_id").fetchall(), [(1,), (2,)])
+
+
 def test_each_persona_gets_its_own_ranked_contact_list(spark, small, awkward, tmp_path):
     exports.persona_audience_export(spark, small, str(tmp_path))
     returned = exports.persona_audience_export(spark, awkward, str(tmp_path)).orderBy("position").collect()

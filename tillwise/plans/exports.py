@@ -90,14 +90,15 @@ def sales_wide_extract(
     Given ``months`` (``yyyy-MM``), only those are read and rebuilt, and the other folders stay untouched.
     """
     sales, customers, products = read_tables(spark, source, "fact_sales", "dim_customers", "dim_products")
-    table = Location(spark, output_folder(spark, target, "wide-sales")) / WIDE_SALES
+    target = output_folder(spark, target, "wide-sales")
+    table = Location(spark, target) / WIDE_SALES
     if months:
         sales = reports.sales_of_months(sales, months)
         outdated = [f"sales_month={month}" for month in months]
     else:
         outdated = [name for name in table.names() if name.startswith("sales_month=")]
     wide = reports.wide_sales(sales, customers, products)
-    with publishing(spark, str(table), also_replaces=outdated) as staging:
+    with publishing(spark, target, WIDE_SALES, also_replaces=outdated) as staging:
         # Rebalancing gathers each month's rows into files of a good size, yet spreads a large month over many tasks.
         wide.hint("rebalance", "sales_month").write.partitionBy("sales_month").parquet(staging)
     return spark.read.schema(wide.schema).parquet(str(table)).select(*wide.columns)

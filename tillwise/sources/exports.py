@@ -29,11 +29,12 @@ CSV_ROWS_PER_FILE = 5_000_000
 
 
 @contextmanager
-def publishing(spark: SparkSession, folder: str, also_replaces: Iterable[str] = ()) -> Iterator[str]:
+def publishing(spark: SparkSession, folder: str, table: str = "", also_replaces: Iterable[str] = ()) -> Iterator[str]:
     """Yield a staging folder; if the block succeeds, each subfolder written there takes its place under ``folder``.
 
     Readers keep a fixed path and never see a half-written subfolder, and a failed block leaves the earlier export as
-    it was. What is replaced moves to ``_replaced``, where Spark does not look, and stays there for rollback.
+    it was. What is replaced moves to ``folder/_replaced`` and stays there for rollback. If the subfolders are the
+    partitions of a ``table``, they go to ``folder/table``, so that a tool that reads all of it finds nothing else.
     ``also_replaces`` names subfolders that are out of date even if the block writes no successor for them.
     """
     root, run = Location(spark, folder), uuid.uuid4().hex
@@ -41,9 +42,9 @@ def publishing(spark: SparkSession, folder: str, also_replaces: Iterable[str] =
     yield str(staging)
     written = set(staging.names())
     for name in sorted(written.union(also_replaces)):
-        published = root / name
+        published = root / table / name
         if published.exists():
-            published.move_to(root / f"_replaced/{run}/{name}")
+            published.move_to(root / f"_replaced/{run}" / table / name)
         if name in written:
             (staging / name).move_to(published)
 
