@@ -13,6 +13,7 @@ from tillwise.plans import (
     customers_sql,
     dashboard,
     dashboard_sql,
+    end_to_end,
     exports,
     exports_sql,
     loading,
@@ -31,6 +32,7 @@ from tillwise.streaming import raw_feeds, raw_feeds_sql, sales, sales_sql
 STATEMENTS = {
     loading.etl_star_schema_load: loading_sql.LOADED_SALES,
     loading.warehouse_append_load: loading_sql.APPEND_REPORT,
+    loading.strict_append_load: loading_sql.STRICT_APPEND_REPORT,
     loading.strict_load_gate: loading_sql.LOAD_GATE,
     loading.etl_rejected_rows: loading_sql.REJECTED_ROWS,
     cleaning.impute_category_prices: cleaning_sql.IMPUTED_PRICES,
@@ -41,6 +43,7 @@ STATEMENTS = {
     cleaning.derive_customer_emails: cleaning_sql.DERIVED_EMAILS,
     cleaning.qualify_product_names: cleaning_sql.QUALIFIED_NAMES,
     cleaning.assign_sale_keys: cleaning_sql.ASSIGNED_KEYS,
+    cleaning.assign_dimension_keys: cleaning_sql.ASSIGNED_DIMENSION_KEYS,
     quality.null_audit: quality_sql.NULL_AUDIT,
     quality.duplicate_keys: quality_sql.DUPLICATE_KEYS,
     quality.orphan_sales: quality_sql.ORPHAN_SALES,
@@ -93,6 +96,7 @@ STATEMENTS = {
     scoring.rfm_feature_drift: scoring_sql.FEATURE_DRIFT,
     scoring.segment_migration: scoring_sql.SEGMENT_MIGRATION,
     scoring.segment_history: scoring_sql.PERSONA_HISTORY,
+    end_to_end.store_refresh_run: merges_sql.REFRESHED_CUSTOMERS,
     raw_feeds.stream_sales_ingest: raw_feeds_sql.INGESTED_SALES,
     raw_feeds.stream_daily_category_revenue: raw_feeds_sql.DAILY_CATEGORY_REVENUE,
     raw_feeds.stream_customer_updates: raw_feeds_sql.CURRENT_CUSTOMERS,

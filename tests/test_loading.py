@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
@@ -172,7 +173,7 @@ def test_overlapping_extracts_count_each_sale_once(spark, tmp_path):
         part = tables | {"raw_sales": [row for row in tables["raw_sales"] if row[0] in chosen]}
         found = merges.rfm_incremental_refresh(spark, write_tables(tmp_path / name, **part), str(tmp_path / "state"))
     expected = run_sql(write_tables(tmp_path / "whole", **tables), merges_sql.REFRESHED_RFM)
-    assert_rows(found.drop("new_sales"), [row[:-1] for row in expected.fetchall()])
+    assert_rows(found, expected.fetchall())
 
 
 @pytest.mark.parametrize("through_the_store", [True, False])
@@ -190,8 +191,71 @@ def test_a_refresh_takes_in_sales_that_were_stored_since_the_last_one(spark, tmp
         land(tmp_path / "source", SALES.name, loaded)
 
     enlarged = write_tables(tmp_path / "enlarged", **(tables | {"fact_sales": tables["fact_sales"] + loaded}))
-    expected = run_sql(enlarged, merges_sql.REFRESHED_RFM).select("* EXCLUDE (new_sales)").fetchall()
-    assert_rows(merges.rfm_incremental_refresh(spark, source, state).drop("new_sales"), expected)
+    assert_matches_sql(merges.rfm_incremental_refresh(spark, source, state), enlarged, merges_sql.REFRESHED_RFM)
+    assert all("fact_sales" not in commit.read_text() for commit in (tmp_path / "state/_commits").glob("*.json"))
+
+
+def test_a_refresh_follows_corrections_of_counted_sales(spark, tmp_path):
+    received, state = datetime(2025, 3, 2), str(tmp_path / "state")
+    stored = [(1, 1, 1, 1, 10.0, date(2025, 1, 10)), (2, 2, 1, 1, 10.0, date(2025, 1, 20))]
+    source = write_tables(tmp_path, fact_sales=stored, dim_products=[(1, "Soap", "Bath", 10.0)])
+    corrections = [(1, 1, 1, 5.0, None, "2025-01-10", received, 1), (2, 1, 1, 1.0, None, "2025-01-05", received, 2)]
+    land(tmp_path, "raw_sales", [*corrections, (3, 3, 1, 2.0, None, "2025-01-01", received, 3)])
+    refresh = partial(merges.rfm_incremental_refresh, spark, source, state)
+    assert_rows(refresh(), [(1, 11, 1, 10.0, 0), (2, 1, 1, 10.0, 0), (3, 20, 1, 20.0, 1)])
+    land(tmp_path, "raw_sales", [(3, 2, 1, 7.0, None, "2025-01-01", received, 4)])
+    assert_rows(refresh(), [(1, 11, 1, 10.0, 0), (2, 1, 2, 80.0, 1)])
+    merges.sales_corrections_merge(spark, source, source)
+    assert_rows(refresh(), [(1, 1, 2, 60.0, 0), (2, 10, 1, 70.0, 0)])
+
+
+@pytest.mark.parametrize(
+    ("customer_id", "email", "sale_id", "expected"),
+    [
+        (50, "new@example.com", 50, [(4, 0, 0, True, 5), (5, 0, 0, True, 5), (5, 0, 0, True, 6)]),
+        (50, "new@example.com", 5, [(4, 0, 0, False, 1), (5, 0, 0, False, 0), (5, 1, 0, False, 1)]),
+        (50, None, 50, [(4, 0, 1, False, 1), (5, 0, 0, False, 0), (5, 0, 0, False, 1)]),
+        (1, None, 50, [(4, 1, 1, False, 1), (5, 0, 0, False, 0), (5, 0, 0, False, 1)]),
+    ],
+    ids=["no clash", "a sale", "an email", "a whole customer"],
+)
+def test_a_strict_append_is_all_or_nothing(spark, tmp_path, stop_at, customer_id, email, sale_id, expected):
+    tables, day, target = samples.worked_example(), date(2024, 1, 1), str(tmp_path / "store")
+    customer = (customer_id, "Stored", email or tables["raw_customers"][0][2], None, day, None, None)
+    tables |= {"dim_customers": [customer], "dim_products": [], "fact_sales": [(sale_id, 9, 9, 1, 1.0, day)]}
+    append = partial(loading.strict_append_load, spark, write_tables(tmp_path / "source", **tables), target)
+    if expected[0][3]:
+        with stop_at(Location, "create_text", when=records_an_extract):
+            append()
+        assert [Store(spark, target).read(table.name).count() for table in STAR] == [1, 0, 1]
+        append()
+    assert_rows(append().drop("table_name"), expected, ordered=True)
+    assert [Store(spark, target).read(table.name).count() for table in STAR] == [row[-1] for row in expected]
+
+
+def test_a_store_refresh_resumes_after_each_stage(spark, awkward, tmp_path, stop_at):
+    refresh = partial(end_to_end.store_refresh_run, spark, awkward, str(tmp_path))
+    for stage in ("merge_sales", "stage_scores", "export_dashboard"):
+        with stop_at(end_to_end, stage):
+            refresh()
+    assert not (tmp_path / "export").exists()
+    assert_matches_sql(refresh(), awkward, merges_sql.REFRESHED_CUSTOMERS)
+    store = Store(spark, str(tmp_path / "store"))
+    assert_matches_sql(refresh(), awkward, merges_sql.REFRESHED_CUSTOMERS)
+    assert Store(spark, str(tmp_path / "store")).version == store.version
+
+    held = store.read(QUARANTINE).select("table_name", "arrival_seq").collect()
+    assert len(held) == len(set(held)) and {row.table_name for row in held} == {table.extract for table in STAR}
+    exported = spark.read.parquet(str(tmp_path / "export/dashboard/kpis"))
+    assert_rows(exported, dashboard.kpi_summary(spark, str(store.location)).collect())
+
+
+def test_a_refreshed_store_with_a_repeated_key_is_not_exported(spark, tmp_path):
+    tables = samples.awkward_tables()
+    tables["fact_sales"] += [(2**50, 1, 1, 1, 5.0, date(2025, 1, 1))] * 2
+    with pytest.raises(DataQualityError, match="repeated_sale_id = 1"):
+        end_to_end.store_refresh_run(spark, write_tables(tmp_path / "source", **tables), str(tmp_path))
+    assert not (tmp_path / "export").exists()
 
 
 def test_the_nightly_run_resumes_where_it_stopped(spark, small, tmp_path, stop_at, monkeypatch):
@@ -211,19 +275,25 @@ def test_the_nightly_run_resumes_where_it_stopped(spark, small, tmp_path, stop_a
     assert sorted(path.name for path in (tmp_path / "export/csv").iterdir()) == [table.name for table in STAR]
 
 
-@pytest.mark.parametrize(("data", "held"), [("medium", set(PERSONAS)), ("awkward", set(PERSONAS) - {VIP})])
-def test_the_nightly_run_segments_the_loaded_purchasers(spark, request, data, held):
+def test_a_persona_that_only_an_unlisted_buyer_holds_blocks_the_export(spark, awkward, tmp_path):
     """In the awkward data the hot account is the only VIP, and its own customer row is rejected."""
-    folder = request.getfixturevalue(data)
-    found = end_to_end.raw_to_dashboard_run(spark, folder).toPandas().set_index("customer_id")
-    sales = run_sql(folder, loading_sql.LOADED_SALES).df()
+    with pytest.raises(DataQualityError, match="personas_present = 3"):
+        end_to_end.raw_to_dashboard_run(spark, awkward, str(tmp_path))
+    checks = quality.segmentation_acceptance_checks(spark, str(tmp_path / "store"), 1)
+    assert_rows(checks.where("NOT passed"), [("personas_present", 3, False)])
+    assert not (tmp_path / "export").exists()
+
+
+def test_the_nightly_run_segments_the_loaded_purchasers(spark, medium):
+    found = end_to_end.raw_to_dashboard_run(spark, medium).toPandas().set_index("customer_id")
+    sales = run_sql(medium, loading_sql.LOADED_SALES).df()
     expected = sales.groupby("customer_id").agg(
         last=("sale_date", "max"), rows=("sale_id", "size"), spend=("total_price", "sum")
     )
     buyers, others = found.join(expected, how="inner"), found.drop(expected.index, errors="ignore")
     assert list(buyers.recency) == list((sales.sale_date.max() - buyers["last"]).dt.days + 1)
     assert list(buyers.frequency) == list(buyers.rows) and list(buyers.monetary) == pytest.approx(list(buyers.spend))
-    assert set(buyers.segment) == held
+    assert set(buyers.segment) == set(PERSONAS)
     assert set(others.segment) <= {"Unsegmented", ""} and others.frequency.isna().all()
 
 

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwise.operators import cleaning, quality, reports, rfm
-from tillwise.operators.relational import attach, matching, needed_by
+from tillwise.operators import baskets, cleaning, quality, reports, rfm, screening
+from tillwise.operators.relational import attach, clustered, matching, needed_by
 from tillwise.plans import customers, dashboard, estimates, scoring
 from tillwise.plans import reports as report_plans
 from tillwise.session import session_settings
+from tillwise.sources.schemas import SALES
 from tillwise.sources.scratch import materialize
-from tillwise.sources.store import read_table
+from tillwise.sources.store import Store, read_table
 
 # A cluster in miniature: no dimension fits a broadcast, and a few kilobytes make a large partition.
 LARGE_TABLES = {
@@ -117,3 +120,41 @@ def test_key_and_month_ranges_reach_the_scan(spark, small, plan_of):
     assert "GreaterThanOrEqual(sale_id,5), LessThanOrEqual(sale_id,8)" in by_key
     by_month = plan_of(reports.sales_of_months(sales, ["2024-02"]))
     assert "GreaterThanOrEqual(sale_date,2024-02-01), LessThanOrEqual(sale_date,2024-02-29)" in by_month
+
+
+def test_few_accepted_rows_and_no_null_ids_reach_the_quarantine_join(spark, monkeypatch):
+    raw = spark.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id) AS sale_id", "id AS arrival_seq")
+    decided = {"first_arrival": F.col("arrival_seq"), "reason": F.expr("IF(sale_id % 30 = 1, 'bad_date', NULL)")}
+    joined = []
+    monkeypatch.setattr(screening, "attach", lambda rows, *more, how: joined.append(rows) or attach(rows, *more, how=how))
+    left_out = screening.left_out_rows(raw, raw.dropna().withColumns(decided), SALES)
+    assert dict(left_out.groupBy("reason").count().collect()) == {"no_id": 10_000, "bad_date": 1000}
+    assert joined[0].count() == joined[0].dropna().count() < 1400
+
+
+def test_merged_files_keep_disjoint_key_ranges(spark, hot, tmp_path):
+    store, sales = Store(spark, str(tmp_path)), hot[0].where("sale_id < 8000")
+    with session_settings(spark, LARGE_TABLES | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
+        with store.change() as change:
+            change.replace(SALES.name, clustered(sales, SALES.key))
+        corrected = materialize(sales.where("sale_id % 20 = 0"))
+        with store.change() as change:
+            replaced = matching(store.read_with_files(SALES.name), corrected, SALES.key)
+            change.upsert(SALES.name, corrected, SALES.key, replaced)
+    by_file = store.read_with_files(SALES.name).groupBy("source_file")
+    ranges = sorted(row[1:] for row in by_file.agg(F.min(SALES.key), F.max(SALES.key)).collect())
+    assert len(ranges) > 3 and all(one[1] < other[0] for one, other in pairwise(ranges))
+
+
+def test_a_busy_tile_of_product_pairs_is_dealt_over_many_tasks(spark):
+    rectangles = spark.range(1001).selectExpr(
+        "id AS customer_id",
+        "DATE '2025-01-01' AS sale_date",
+        "0L AS band_a",
+        "id DIV 1000 AS band_b",
+        "sequence(1, 100) AS rows",
+        "sequence(1, 90) AS columns",
+    )
+    cells = spark.range(0).selectExpr("id AS band_a", "id AS band_b", "id AS cell", "id AS count")
+    shares = baskets.deal_tiles(rectangles, cells, work_per_task=10**6).groupBy("band_b", "share").count().collect()
+    assert sorted(row.band_b for row in shares) == [0] * 10 + [1] and max(row["count"] for row in shares) < 140

@@ -102,8 +102,11 @@ def qualify_product_names(products: DataFrame) -> DataFrame:
     return products.select("product_id", qualified_name("category", "product_name").alias("qualified_name"))
 
 
-def assign_keys(raw: DataFrame, key: str, stored: DataFrame) -> DataFrame:
-    """The raw rows that lack a key, once each, numbered in order of arrival from just above every key in use."""
-    highest = stack([raw.select(key), stored.select(key)]).agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+def assign_keys(raw: DataFrame, key: str, *others: DataFrame) -> DataFrame:
+    """The raw rows that lack a key, once each, numbered in order of arrival from just above every key in use.
+
+    Keys are in use if ``raw`` or any of the ``others`` holds them, even as a reference to a row that does not exist.
+    """
+    highest = stack(table.select(key) for table in (raw, *others)).agg(F.coalesce(F.max(key), F.lit(0))).scalar()
     numbered, _ = number_rows(raw.where(F.col(key).isNull()).distinct(), ARRIVAL)
     return numbered.withColumn(key, highest + F.col("position")).drop("position")

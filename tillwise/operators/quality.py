@@ -158,6 +158,24 @@ def constraint_violations(rows: DataFrame, stored: DataFrame, table: StarTable)
     return broken.select(F.lit(table.name).alias("table_name"), "check_name", "violations")
 
 
+def uniqueness_checks(stored: DataFrame, table: StarTable) -> DataFrame:
+    """A check for each column of a stored table that must be unique, with the number of repeats ``observed``."""
+    checks = stack(_repeat_check(stored, column, f"repeated_{column}") for column in table.unique)
+    return checks.selectExpr("check_name", "violations AS observed", "violations = 0 AS passed")
+
+
+def clashes(rows: DataFrame, stored: DataFrame, table: StarTable) -> DataFrame:
+    """One row: the number of ``rows`` on offer, and of those whose key or whose email ``stored`` holds already."""
+    flagged = flag_listed(rows, within_range_of(stored, rows, table.key), table.key, "key_stored")
+    has_emails = "email" in table.unique
+    return (flag_listed(flagged, stored, "email", "email_stored") if has_emails else flagged).agg(
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("offered"),
+        F.count_if("key_stored").alias("key_clashes"),
+        F.count_if("email_stored" if has_emails else F.lit(False)).alias("email_clashes"),
+    )
+
+
 def persona_coverage(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """The segment values that listed purchasers hold, with their number and whether each is one of the personas."""
     purchasers = customers.join(sales.select("customer_id").distinct(), "customer_id", "left_semi")

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has a 64-bit word for every few keys, and at most 32 MB.
+KEYS_PER_WORD = 4
+MOST_WORDS = 2**22
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null there."""
@@ -38,9 +42,25 @@ def flag_listed(rows: DataFrame, listing: DataFrame, key: str, flag: str) -> Dat
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
-def clustered(rows: DataFrame, key: str) -> DataFrame:
+def perhaps_listed(listing: DataFrame, key: str) -> Column:
+    """A Bloom filter: true for every key of ``listing``, and for about one other key in a hundred.
+
+    It thins a large table before a join has to shuffle it. Beyond some 16 million keys it lets more and more others
+    pass, but it never grows and never loses a listed key. ``listing`` is read twice.
+    """
+    words = min(listing.count() // KEYS_PER_WORD + 1, MOST_WORDS)
+    word = F.expr(f"INT(pmod(xxhash64({key}), {words}))")
+    bits = F.expr(" | ".join(f"shiftleft(1L, (hash({key}) >> {6 * probe}) & 63)" for probe in range(4)))
+    blank = listing.sparkSession.range(words).selectExpr("INT(id) AS word", "0L AS bits")
+    filled = blank.union(listing.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    table = filled.selectExpr("sort_array(collect_list(struct(word, bits))).bits").scalar()
+    return table[word].bitwiseAND(bits) == bits
+
+
+def clustered(rows: DataFrame, key: str | list[str]) -> DataFrame:
     """The rows arranged so that each written file holds a narrow range of keys, for later scans and merges to skip."""
-    return rows.repartitionByRange(key).sortWithinPartitions(key)
+    columns = [key] if isinstance(key, str) else key
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
 def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import parse_day
 from tillwise.operators.cleaning import impute_group_mean, impute_median, latest_versions, normalize_dates, whole_units
-from tillwise.operators.relational import attach, flag_listed, stack, within_range_of
+from tillwise.operators.relational import attach, flag_listed, perhaps_listed, stack, within_range_of
 from tillwise.sources.schemas import ARRIVAL, DECLARED, DEFAULT_SEGMENT, SALES, StarTable, ddl
 from tillwise.sources.scratch import materialize
 
@@ -113,12 +113,16 @@ def screen_sales(raw: DataFrame, stored: DataFrame, products: DataFrame) -> Data
 def left_out_rows(raw: DataFrame, screened: DataFrame, table: StarTable) -> DataFrame:
     """The raw rows, whole, that screening did not accept, each with its ``reason``.
 
-    Only the few ids that were rejected or came in several versions take part in the join.
+    Few ids were rejected or came in several versions. A Bloom filter of these keeps nearly all other rows out of the
+    join, and rows without an id never enter it.
     """
     affected = screened.where(f"reason IS NOT NULL OR first_arrival < {ARRIVAL}")
     decisions = affected.select(table.key, F.col(ARRIVAL).alias("_latest"), "reason")
-    reason = F.coalesce(first_reason(no_id=f"{table.key} IS NULL", superseded=f"{ARRIVAL} < _latest"), "reason")
-    return attach(raw, decisions, table.key).withColumn("reason", reason).where("reason IS NOT NULL").drop("_latest")
+    suspects = raw.where(F.col(table.key).isNotNull() & perhaps_listed(decisions, table.key))
+    reason = F.coalesce(first_reason(superseded=f"{ARRIVAL} < _latest"), "reason")
+    decided = attach(suspects, decisions, table.key, how="inner").withColumn("reason", reason).drop("_latest")
+    keyless = raw.where(F.col(table.key).isNull()).withColumn("reason", F.lit("no_id"))
+    return decided.where("reason IS NOT NULL").unionByName(keyless)
 
 
 def quarantine_records(vetted: DataFrame, table: StarTable) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.numbers import finite
 from tillwise.operators import cleaning
-from tillwise.sources.schemas import ARRIVAL, PRODUCTS
+from tillwise.operators.relational import stack
+from tillwise.sources.schemas import ARRIVAL, CUSTOMERS, PRODUCTS, SALES, StarTable
 from tillwise.sources.scratch import materialize
-from tillwise.sources.store import read_table, read_tables
+from tillwise.sources.store import Store, read_table, read_tables
 
 
 def impute_category_prices(spark: SparkSession, source: str) -> DataFrame:
@@ -66,3 +67,16 @@ def assign_sale_keys(spark: SparkSession, source: str) -> DataFrame:
     raw_sales, sales = read_tables(spark, source, "raw_sales", "fact_sales")
     columns = [ARRIVAL, "sale_id", "customer_id", "product_id"]
     return cleaning.assign_keys(raw_sales.select(*columns), "sale_id", sales)
+
+
+def assign_dimension_keys(spark: SparkSession, source: str) -> DataFrame:
+    """New consecutive ids for the raw customers and products that came without one, so that none adopts an orphan."""
+    store = Store(spark, source)
+
+    def keyed(table: StarTable, name: str) -> DataFrame:
+        raw = store.read(table.extract).select(ARRIVAL, table.key, name)
+        assigned = cleaning.assign_keys(raw, table.key, *map(store.read, (table.name, SALES.name, SALES.extract)))
+        columns = [f"'{table.extract}' AS table_name", ARRIVAL, f"{table.key} AS new_id", f"{name} AS name"]
+        return assigned.selectExpr(*columns)
+
+    return stack([keyed(CUSTOMERS, "customer_name"), keyed(PRODUCTS, "product_name")])

@@ -41,3 +41,15 @@ SELECT arrival_seq,
            + row_number() OVER (ORDER BY arrival_seq) AS sale_id,
        customer_id, product_id
 FROM (SELECT DISTINCT arrival_seq, customer_id, product_id FROM raw_sales WHERE sale_id IS NULL)"""
+
+ASSIGNED_DIMENSION_KEYS = " UNION ALL ".join(
+    f"""
+SELECT 'raw_{kind}s' AS table_name, arrival_seq,
+       (SELECT coalesce(max({kind}_id), 0) FROM (
+            SELECT {kind}_id FROM dim_{kind}s UNION ALL SELECT {kind}_id FROM raw_{kind}s
+            UNION ALL SELECT {kind}_id FROM fact_sales UNION ALL SELECT {kind}_id FROM raw_sales))
+           + row_number() OVER (ORDER BY arrival_seq) AS new_id,
+       {kind}_name AS name
+FROM (SELECT DISTINCT arrival_seq, {kind}_name FROM raw_{kind}s WHERE {kind}_id IS NULL)"""
+    for kind in ("customer", "product")
+)

@@ -1,43 +1,37 @@
-"""The nightly run: from raw extracts to the files that the dashboard reads."""
+"""The nightly runs: from raw extracts to the files that the dashboard reads."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.errors import DataQualityError
 from tillwise.operators import quality, rfm
-from tillwise.operators.personas import PERSONAS
+from tillwise.operators.relational import stack
 from tillwise.plans.exports import export_dashboard
 from tillwise.plans.loading import LATEST_LOAD, load_extracts
-from tillwise.plans.scoring import load_model
+from tillwise.plans.merges import merge_dimension, merge_sales
+from tillwise.plans.scoring import load_model, stage_scores
 from tillwise.plans.segmentation import stage_segmentation
-from tillwise.sources.schemas import CUSTOMERS, SALES
+from tillwise.sources.schemas import CHART_COLUMNS, CUSTOMERS, MODEL_CENTROIDS, MODEL_FEATURES, PRODUCTS, SALES, STAR
 from tillwise.sources.scratch import output_folder
 from tillwise.sources.store import Store
 
-log = logging.getLogger(__name__)
-
-# These marks of the store name the load that was last segmented and the one that was last exported.
+# These marks of the store name the extracts that were last taken up, segmented or scored, and exported.
+REFRESHING = "refreshing_load"
 SEGMENTED = "segmented_load"
 EXPORTED = "exported_load"
 
+CUSTOMERS_BEFORE = "customers_before_refresh"
 
-def _require_personas(store: Store) -> None:
-    """Raise unless the purchasers hold exactly the four personas.
 
-    A purchaser missing from the customer table, such as a shared guest account, can be a cluster's only member. It
-    has no stored label, so the saved model is asked for its persona before one is declared missing.
-    """
-    customers, sales = store.read(CUSTOMERS.name), store.read(SALES.name)
-    held = {row.segment for row in quality.persona_coverage(customers, sales).take(len(PERSONAS) + 1)}
-    if held < set(PERSONAS):
-        log.warning("no listed customer holds the personas %s", sorted(set(PERSONAS) - held))
-        unlisted = rfm.rfm_values(sales).join(customers, CUSTOMERS.key, "left_anti")
-        held |= {row.persona for row in load_model(store).score(unlisted).select("persona").distinct().collect()}
-    if held != set(PERSONAS):
-        raise DataQualityError(f"nothing was exported, because the purchasers' segments are {held}")
+def _require(checks: DataFrame) -> None:
+    failed = [f"{check.check_name} = {check.observed}" for check in checks.where("NOT passed").collect()]
+    if failed:
+        raise DataQualityError(f"nothing was exported, because {' and '.join(failed)}")
+
+
+def _acceptance_checks(store: Store) -> DataFrame:
+    return quality.acceptance_checks(store.read(CUSTOMERS.name), store.read(SALES.name), minimum_sales=0)
 
 
 def raw_to_dashboard_run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -45,7 +39,7 @@ def raw_to_dashboard_run(spark: SparkSession, source: str, target: str | None =
 
     The three jobs meet only in the star schema at ``target/store``; the exports go to ``target/export``. Each job
     records there which load it has finished, so a restart picks up at the first unfinished one, and a new extract
-    runs all three again.
+    runs all three again. Nothing is exported unless the listed purchasers hold exactly the four personas.
     """
     target = output_folder(spark, target, "run")
     store = Store(spark, f"{target}/store")
@@ -58,10 +52,50 @@ def raw_to_dashboard_run(spark: SparkSession, source: str, target: str | None =
             change.marks[SEGMENTED] = load
 
     if store.marks.get(EXPORTED) != load:
-        _require_personas(store)
+        _require(_acceptance_checks(store))
         with store.change() as change:
             export_dashboard(store, f"{target}/export")
             change.marks[EXPORTED] = load
 
     exported = spark.read.schema("customer_id bigint, segment string").parquet(f"{target}/export/dashboard/scatter")
     return exported.join(rfm.rfm_values(store.read(SALES.name)), "customer_id", "left")
+
+
+def store_refresh_run(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge the next extracts, rescore with the saved model and export; return each customer's old and new segment.
+
+    The stages meet only in the copy of the store at ``target/store``, where each commits on its own, so a restart picks
+    up at the first unfinished one. Sales are priced by the merged products. The exports go to ``target/export``, and
+    only if keys and emails are unique and every listed purchaser has a label.
+    """
+    extracts, target = Store(spark, source), output_folder(spark, target, "refresh")
+    store = extracts.working_copy(f"{target}/store", *(table.name for table in STAR))
+    load = f"refresh:{extracts.fingerprint(*(table.extract for table in STAR), MODEL_FEATURES, MODEL_CENTROIDS)}"
+
+    if store.marks.get(REFRESHING) != load:
+        with store.change() as change:
+            change.replace(CUSTOMERS_BEFORE, store.read(CUSTOMERS.name).select(CUSTOMERS.key, "segment"))
+            change.marks[REFRESHING] = load
+
+    if store.marks.get(SEGMENTED) != load:
+        model = load_model(extracts)
+        merge_dimension(extracts, store, CUSTOMERS)
+        merge_dimension(extracts, store, PRODUCTS)
+        merge_sales(extracts, store, store.read(PRODUCTS.name))
+        with store.change() as change:
+            stage_scores(change, model.score(rfm.rfm_values(store.read(SALES.name))))
+            change.marks[SEGMENTED] = load
+
+    if store.marks.get(EXPORTED) != load:
+        labels = _acceptance_checks(store).where("check_name = 'unlabeled_purchasers'")
+        _require(stack([labels, *(quality.uniqueness_checks(store.read(table.name), table) for table in STAR)]))
+        with store.change() as change:
+            export_dashboard(store, f"{target}/export")
+            change.marks[EXPORTED] = load
+
+    return (
+        store.read(CUSTOMERS.name)
+        .join(store.read(CUSTOMERS_BEFORE).withColumnRenamed("segment", "old_segment"), CUSTOMERS.key, "left")
+        .select(CUSTOMERS.key, "email", "old_segment", "segment", *CHART_COLUMNS)
+        .join(rfm.rfm_values(store.read(SALES.name)), CUSTOMERS.key, "left")
+    )

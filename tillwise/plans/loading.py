@@ -79,6 +79,11 @@ def _screen(raw: ByTable, stored: ByTable) -> ByTable:
     return {CUSTOMERS: customers, PRODUCTS: products, SALES: sales}
 
 
+def _screen_alone(raw: ByTable) -> ByTable:
+    """Screen the extracts as if nothing were stored."""
+    return _screen(raw, {table: small_table(rows.sparkSession, [], table.columns) for table, rows in raw.items()})
+
+
 def _left_out(raw: ByTable, screened: ByTable) -> DataFrame:
     return stack(
         screening.quarantine_records(screening.left_out_rows(raw[table], screened[table], table), table)
@@ -97,14 +102,12 @@ def _count_outcomes(screened: ByTable) -> LoadReport:
     return {row.name: {outcome: row[outcome] for outcome in outcomes} for row in found}
 
 
-def _stage_load(change: Change, extracts: Store) -> LoadReport:
-    raw = _read_extracts(extracts)
-    screened = _screen(raw, {table: change.store.read(table.name) for table in STAR})
+def _stage_load(change: Change, raw: ByTable, screened: ByTable) -> LoadReport:
     additions = {table: screening.accepted(rows) for table, rows in screened.items()}
     check_constraints(change.store, additions)
     additions[SALES] = clustered(additions[SALES].select(*SALES.columns), SALES.key)
     report, *_ = concurrently(
-        extracts.spark,
+        change.store.spark,
         partial(_count_outcomes, screened),
         lambda: change.append(QUARANTINE, _left_out(raw, screened)),
         *(partial(change.append, table.name, rows) for table, rows in additions.items()),
@@ -121,8 +124,10 @@ def load_extracts(extracts: Store, store: Store) -> LoadReport:
     mark = f"load:{extracts.fingerprint(*(table.extract for table in STAR))}"
     create_star_schema(store)
     if mark not in store.marks:
+        raw = _read_extracts(extracts)
+        screened = _screen(raw, {table: store.read(table.name) for table in STAR})
         with store.change() as change:
-            change.marks.update({mark: _stage_load(change, extracts), LATEST_LOAD: mark})
+            change.marks.update({mark: _stage_load(change, raw, screened), LATEST_LOAD: mark})
     log.info("loaded %s into %s: %s", extracts.location, store.location, store.marks[mark])
     return store.marks[mark]
 
@@ -151,6 +156,33 @@ def warehouse_append_load(spark: SparkSession, source: str, target: str | None =
     )
 
 
+def strict_append_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Append the cleaned extracts to a copy of the star schema, unless even one key or email is stored already.
+
+    A refusal is reported, not raised, and changes nothing. All tables are appended to in one commit, which records the
+    extract files, so repeating a load that went through returns its report again.
+    """
+    extracts = Store(spark, source)
+    store = extracts.working_copy(target, *(table.name for table in STAR))
+    mark = f"load:strict:{extracts.fingerprint(*(table.extract for table in STAR))}"
+    report = store.marks.get(mark)
+    if report is None:
+        raw = _read_extracts(extracts)
+        screened = _screen_alone(raw)
+        report = stack(
+            quality.clashes(screening.accepted(rows), store.read(table.name), table) for table, rows in screened.items()
+        ).collect()
+        if any(row.key_clashes or row.email_clashes for row in report):
+            log.warning("the extracts at %s were not appended: %s", source, report)
+        else:
+            with store.change() as change:
+                _stage_load(change, raw, screened)
+                change.marks.update({mark: report, LATEST_LOAD: mark})
+    rows = [(*row, mark in store.marks, store.read(row[0]).count()) for row in report]
+    counts = dict.fromkeys(("offered", "key_clashes", "email_clashes"), "bigint")
+    return small_table(spark, rows, {"table_name": "string", **counts, "loaded": "boolean", "rows_after": "bigint"})
+
+
 def strict_load_gate(
     spark: SparkSession, source: str, target: str | None = None, report_folder: str | None = None
 ) -> DataFrame:
@@ -178,7 +210,7 @@ def etl_rejected_rows(spark: SparkSession, source: str, target: str | None = Non
     The rows themselves are written to ``quarantine_preview`` under ``target``, so that their source can be repaired.
     """
     raw, target = _read_extracts(Store(spark, source)), output_folder(spark, target, "rejects")
-    records = _left_out(raw, _screen(raw, {table: small_table(spark, [], table.columns) for table in STAR}))
+    records = _left_out(raw, _screen_alone(raw))
     with publishing(spark, target) as staging:
         records.write.parquet(f"{staging}/{REJECTS}")
     return spark.read.schema(records.schema).parquet(f"{target}/{REJECTS}").select("table_name", ARRIVAL, "reason")

@@ -26,13 +26,13 @@ checked_customers AS (
                 WHEN email IN (SELECT email FROM old_customers) THEN 'email_taken' END AS fault
     FROM {latest("raw_customers", "customer_id")}),
 customers AS (
-    SELECT customer_id, arrival_seq,
+    SELECT customer_id, arrival_seq, email,
            coalesce(fault, CASE WHEN customer_id > min(customer_id) OVER (PARTITION BY email, fault)
                                 THEN 'email_taken' END) AS reason
     FROM checked_customers),
 sales AS (
     SELECT sale_id, arrival_seq, customer_id, product_id, {day("sale_date")} AS sold_on,
-           trunc(coalesce({finite("units_sold")}, median({finite("units_sold")}) OVER ()))::BIGINT AS units,
+           try_cast(trunc(coalesce({finite("units_sold")}, median({finite("units_sold")}) OVER ())) AS BIGINT) AS units,
            units * price AS amount,
            CASE WHEN sale_id IN (SELECT sale_id FROM old_sales) THEN 'already_stored'
                 WHEN customer_id IS NULL OR product_id IS NULL THEN 'missing_value'
@@ -76,6 +76,24 @@ FROM {rows}"""
     )
 )
 
+_CLASHES = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, count(*) AS offered,
+       count(*) FILTER ({key} IN (SELECT {key} FROM {table})) AS key_clashes,
+       count(*) FILTER ({email_stored}) AS email_clashes, (SELECT count(*) FROM {table}) AS rows_before
+FROM {rows} WHERE reason IS NULL"""
+    for table, rows, key, email_stored in (
+        ("dim_customers", "customers", "customer_id", "email IN (SELECT email FROM dim_customers)"),
+        ("dim_products", "products", "product_id", "false"),
+        ("fact_sales", "sales", "sale_id", "false"),
+    )
+)
+
+STRICT_APPEND_REPORT = f"""{_screened("false")}
+SELECT * EXCLUDE (rows_before), sum(key_clashes + email_clashes) OVER () = 0 AS loaded,
+       rows_before + IF(loaded, offered, 0) AS rows_after
+FROM ({_CLASHES})"""
+
 LOAD_GATE = f"""
 WITH products AS (
     SELECT *, coalesce(isfinite(price), false)

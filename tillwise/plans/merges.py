@@ -6,38 +6,38 @@ has changed; if it is run again on the same files, it reports on the latest merg
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import merging, rfm, screening
 from tillwise.operators.ranking import exact_median
-from tillwise.operators.relational import clustered, matching, not_yet_in, stack
+from tillwise.operators.relational import matching, not_yet_in, stack
 from tillwise.session import concurrently
 from tillwise.sources.schemas import CUSTOMERS, PRODUCTS, QUARANTINE, SALES, StarTable
 from tillwise.sources.scratch import materialize, output_folder
 from tillwise.sources.store import Change, Store, scan
 
 RESTATEMENT = "sales_restatement"
+
+# The tables of an incremental refresh: the totals, the stored files that they count, and the raw sales that they count.
 CUSTOMER_TOTALS = "customer_totals"
-COUNTED_SALES = "counted_sales"
-LAST_REFRESH = "last_refresh"
+COUNTED_FILES = "counted_files"
+NEW_SALES = "new_sales"
+TOTALS_KEY = ["stored", CUSTOMERS.key]
 
 # Marks that incremental jobs keep with their state.
-COUNTED_FILES = "counted_files"
+REFRESHED = "refresh:inputs"
 MEDIAN_UNITS = "median_units"
 
+DIMENSION_CHANGES = {CUSTOMERS: merging.customer_changes, PRODUCTS: merging.product_changes}
 
-def _merge_dimension(
-    extracts: Store, target: str | None, table: StarTable, find_changes: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    """Merge a dimension's extract into a copy of it, and return the copy with what the merge did to each row."""
-    store = extracts.working_copy(target, table.name)
+
+def merge_dimension(extracts: Store, store: Store, table: StarTable) -> DataFrame:
+    """Merge a dimension's extract into the store, and return the dimension with what the merge did to each row."""
     outcomes, mark = f"{table.name}_changes", f"merge:{table.name}:{extracts.fingerprint(table.extract)}"
     if mark not in store.marks:
         raw = extracts.read(table.extract)
-        vetted = materialize(find_changes(raw, store.read(table.name)))
+        vetted = materialize(DIMENSION_CHANGES[table](raw, store.read(table.name)))
         changed = vetted.where("outcome <> 'unchanged'")
         replaced = store.read_with_files(table.name).join(changed, table.key, "left_semi")
         left_out = screening.quarantine_records(screening.left_out_rows(raw, vetted, table), table)
@@ -54,29 +54,29 @@ def _merge_dimension(
 
 def customer_dimension_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the raw customers into the stored ones, keeping their personas and keeping emails unique."""
-    return _merge_dimension(Store(spark, source), target, CUSTOMERS, merging.customer_changes)
+    extracts = Store(spark, source)
+    return merge_dimension(extracts, extracts.working_copy(target, CUSTOMERS.name), CUSTOMERS)
 
 
 def product_catalog_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the raw products into the stored ones, without letting a gap overwrite a known value."""
-    return _merge_dimension(Store(spark, source), target, PRODUCTS, merging.product_changes)
+    extracts = Store(spark, source)
+    return merge_dimension(extracts, extracts.working_copy(target, PRODUCTS.name), PRODUCTS)
 
 
-def sales_corrections_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge new, late and corrected raw sales into the stored ones, and return how each month is restated."""
-    extracts = Store(spark, source)
-    store = extracts.working_copy(target, SALES.name)
+def merge_sales(extracts: Store, store: Store, products: DataFrame) -> DataFrame:
+    """Merge the sales extract, priced by ``products``, into the store, and return how each month is restated."""
     mark = f"merge:{SALES.name}:{extracts.fingerprint(SALES.extract)}"
     if mark not in store.marks:
         stored = store.read(SALES.name)
         fallback_units = exact_median(stored, "units_sold")
-        vetted = screening.vet_deliveries(extracts.read(SALES.extract), extracts.read(PRODUCTS.name), fallback_units)
+        vetted = screening.vet_deliveries(extracts.read(SALES.extract), products, fallback_units)
         incoming = materialize(screening.latest_usable_sales(vetted))
         replaced = materialize(matching(store.read_with_files(SALES.name), incoming, SALES.key))
         with store.change() as change:
             concurrently(
-                spark,
-                lambda: change.upsert(SALES.name, clustered(incoming, SALES.key), SALES.key, replaced),
+                store.spark,
+                lambda: change.upsert(SALES.name, incoming, SALES.key, replaced),
                 lambda: change.replace(RESTATEMENT, merging.restated_months(stored, incoming, replaced)),
                 lambda: change.append(QUARANTINE, screening.quarantine_records(vetted, SALES)),
             )
@@ -84,6 +84,12 @@ def sales_corrections_merge(spark: SparkSession, source: str, target: str | None
     return store.read(RESTATEMENT)
 
 
+def sales_corrections_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge new, late and corrected raw sales into the stored ones, and return how each month is restated."""
+    extracts = Store(spark, source)
+    return merge_sales(extracts, extracts.working_copy(target, SALES.name), extracts.read(PRODUCTS.name))
+
+
 def usual_quantity(state: Store, sales: DataFrame) -> float | None:
     """The median quantity of the stored sales, which fills missing ones.
 
@@ -96,49 +102,66 @@ def usual_quantity(state: Store, sales: DataFrame) -> float | None:
     return state.marks[MEDIAN_UNITS]
 
 
-def _add_to_totals(change: Change, sales: DataFrame) -> None:
-    """Add those of the sales that have not been counted yet to their customers' totals."""
-    state = change.store
-    new = materialize(not_yet_in(sales, state.read(COUNTED_SALES), SALES.key).drop("product_id", "units_sold"))
-    added = materialize(rfm.customer_totals(new))
-    before = state.read_with_files(CUSTOMER_TOTALS).join(added, CUSTOMERS.key, "left_semi")
-    after = stack([before, added]).groupBy(CUSTOMERS.key).agg(*rfm.combined_totals())
-    concurrently(
-        state.spark,
-        lambda: change.upsert(CUSTOMER_TOTALS, after, CUSTOMERS.key, before),
-        lambda: change.append(COUNTED_SALES, new),
-        lambda: change.replace(LAST_REFRESH, added.select(CUSTOMERS.key, F.col("frequency").alias("new_sales"))),
-    )
+def _stored_totals(sales: DataFrame) -> DataFrame:
+    return rfm.customer_totals(sales).withColumn("stored", F.lit(True))
 
 
 def _count_stored_sales(state: Store, tables: Store) -> None:
-    """Build the totals from the stored sales on first use; afterwards add what has been loaded into them since."""
-    files = tables.files(SALES.name)
-    if not state.has(CUSTOMER_TOTALS):
-        with state.change() as change:
-            change.replace(CUSTOMER_TOTALS, rfm.customer_totals(tables.read(SALES.name)))
-            change.create(COUNTED_SALES, {SALES.key: "bigint"}, files)
-            change.marks[COUNTED_FILES] = files
-    elif unseen := sorted(set(files) - set(state.marks[COUNTED_FILES])):
-        with state.change() as change:
-            _add_to_totals(change, scan(state.spark, SALES.columns, unseen))
-            change.marks[COUNTED_FILES] = files
+    """Bring the totals of the stored sales up to date with the files that hold them.
+
+    Added files are added. If a counted file is gone or changed, as after a correction, what it held is unknown and its
+    customers' other sales lie all over the table, so the totals are built again.
+    """
+    sales, files = tables.read(SALES.name), tables.files(SALES.name)
+    intact = state.has(COUNTED_FILES) and state.read(COUNTED_FILES).subtract(files).isEmpty()
+    added = [file.path for file in files.subtract(state.read(COUNTED_FILES)).collect()] if intact else []
+    if intact and not added:
+        return
+    with state.change() as change:
+        if intact:
+            more = materialize(_stored_totals(scan(state.spark, SALES.columns, added)))
+            before = state.read_with_files(CUSTOMER_TOTALS).join(more, TOTALS_KEY, "left_semi")
+            after = stack([before, more]).groupBy(*TOTALS_KEY).agg(*rfm.combined_totals())
+            change.upsert(CUSTOMER_TOTALS, after, TOTALS_KEY, before)
+        else:
+            change.replace(CUSTOMER_TOTALS, _stored_totals(sales))
+        change.replace(COUNTED_FILES, files)
+        change.marks.update({MEDIAN_UNITS: exact_median(sales, "units_sold"), REFRESHED: None})
+
+
+def _count_new_sales(change: Change, tables: Store) -> None:
+    """Put the totals of all usable raw sales that the store still lacks in place of the earlier such totals.
+
+    These sales are kept raw, so that they follow later corrections and prices, and drop out once they are stored.
+    """
+    state, products = change.store, tables.read(PRODUCTS.name)
+    raw = stack([tables.read(SALES.extract), *([state.read(NEW_SALES)] if state.has(NEW_SALES) else [])])
+    vetted = screening.vet_deliveries(raw, products, state.marks[MEDIAN_UNITS])
+    latest = materialize(screening.latest_usable_sales(vetted.withColumn("raw", F.struct(*raw.columns)), "raw"))
+    new = materialize(not_yet_in(latest, tables.read(SALES.name), SALES.key))
+    totals = rfm.customer_totals(new).withColumn("stored", F.lit(False))
+    earlier = state.read_with_files(CUSTOMER_TOTALS).where("NOT stored")
+    concurrently(
+        state.spark,
+        lambda: change.upsert(CUSTOMER_TOTALS, totals, TOTALS_KEY, earlier),
+        lambda: change.replace(NEW_SALES, new.select("raw.*")),
+    )
 
 
 def rfm_incremental_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add the new sales of the raw extract to per-customer totals kept at ``target``, and return everyone's RFM.
 
-    Each sale id counts once, as it was first seen, whether in the store or in any extract. ``new_sales`` is what the
-    latest refresh added. To take in corrections of counted sales, start a new ``target``.
+    The result always equals a recomputation from today's stored sales and all extracts seen so far. ``new_sales``
+    counts a customer's sales that came in an extract and are not stored. The totals hold those apart from the stored
+    ones, in a row of their own, so either side can change without the other being read again.
     """
     tables, state = Store(spark, source), Store(spark, output_folder(spark, target, "customer-totals"))
-    raw, sales, products = (tables.read(name) for name in (SALES.extract, SALES.name, PRODUCTS.name))
-    _count_stored_sales(state, tables)
-    mark = f"refresh:{tables.fingerprint(SALES.extract)}"
-    if mark not in state.marks:
-        vetted = screening.vet_deliveries(raw, products, usual_quantity(state, sales))
+    inputs = tables.fingerprint(SALES.name, SALES.extract, PRODUCTS.name)
+    if state.marks.get(REFRESHED) != inputs:
+        _count_stored_sales(state, tables)
         with state.change() as change:
-            _add_to_totals(change, materialize(screening.latest_usable_sales(vetted)))
-            change.marks[mark] = True
-    current = rfm.from_totals(state.read(CUSTOMER_TOTALS))
-    return current.join(state.read(LAST_REFRESH), CUSTOMERS.key, "left").fillna({"new_sales": 0})
+            _count_new_sales(change, tables)
+            change.marks[REFRESHED] = inputs
+    totals, new_sales = state.read(CUSTOMER_TOTALS), F.expr("sum(IF(stored, 0, frequency)) AS new_sales")
+    combined = totals.groupBy(CUSTOMERS.key).agg(*rfm.combined_totals(), new_sales)
+    return rfm.with_recency(combined, rfm.last_sale_day(totals, "last_sale"))

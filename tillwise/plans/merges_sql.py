@@ -1,6 +1,6 @@
 """The results of the merges, in SQL."""
 
-from tillwise.plans.shared_sql import MONTH, REVENUE, USABLE_SALES, day, finite, latest
+from tillwise.plans.shared_sql import MONTH, REVENUE, SCORED, USABLE_SALES, day, finite, latest
 
 MERGED_CUSTOMERS = f"""
 WITH incoming AS (
@@ -50,3 +50,14 @@ WITH sales AS (
 SELECT customer_id, (SELECT max(sale_date) FROM sales) - max(sale_date) + 1 AS recency, count(*) AS frequency,
        {REVENUE}::DOUBLE AS monetary, count(*) FILTER (is_new) AS new_sales
 FROM sales GROUP BY customer_id"""
+
+REFRESHED_CUSTOMERS = f"""
+WITH catalog AS ({MERGED_PRODUCTS}),
+arrived AS (SELECT * EXCLUDE (category) FROM {USABLE_SALES.replace("dim_products", "catalog")}),
+merged_sales AS (SELECT * FROM arrived UNION ALL SELECT * FROM fact_sales ANTI JOIN arrived USING (sale_id)),
+axes AS (SELECT list(loading_1 ORDER BY feature) AS one, list(loading_2 ORDER BY feature) AS two FROM model_features)
+SELECT customer_id, c.email, earlier.segment AS old_segment, coalesce(persona, c.segment) AS segment,
+       coalesce(y * one[1] + z * one[2] + x * one[3], c.pca_1) AS pca_1,
+       coalesce(y * two[1] + z * two[2] + x * two[3], c.pca_2) AS pca_2, recency, frequency, monetary
+FROM ({MERGED_CUSTOMERS}) c LEFT JOIN dim_customers earlier USING (customer_id)
+LEFT JOIN {SCORED.replace("fact_sales", "merged_sales")} USING (customer_id), axes"""

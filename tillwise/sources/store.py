@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.errors import ConcurrentChangeError, DataQualityError, MissingTableError
+from tillwise.operators.relational import clustered
 from tillwise.sources.files import Location
 from tillwise.sources.schemas import DECLARED, Columns, ddl
 from tillwise.sources.scratch import output_folder, small_table
@@ -115,9 +116,10 @@ class Store:
         """The files and folders that make up a table, for any Parquet reader."""
         return [self._resolve(path) for path in self._table(name)["paths"]]
 
-    def files(self, name: str) -> list[str]:
-        """The single files of a table. Unlike its paths, these show what a plain folder has gained."""
-        return sorted(map(_as_path, self.read(name).inputFiles()))
+    def files(self, *names: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of every file of some tables. No data is read."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return listing.load([path for name in names for path in self.paths(name)]).drop("content")
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. The DataFrame goes on showing this state after later commits."""
@@ -129,9 +131,8 @@ class Store:
 
     def fingerprint(self, *names: str) -> str:
         """An id for the present files of some tables, from their paths, sizes and times. No data is read."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = listing.load([path for name in names for path in self.paths(name)])
-        return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+        combined = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+        return self.files(*names).selectExpr(combined).first()[0]
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -205,10 +206,6 @@ class Change:
         """The files and folders that will make up a table once this change is committed."""
         return [self.store._resolve(path) for path in self._draft(name)["paths"]]
 
-    def size(self, name: str) -> int:
-        """The bytes that a table will take."""
-        return sum(Location(self.store.spark, path).size() for path in self.paths(name))
-
     def read(self, name: str) -> DataFrame:
         """The rows that a table will hold."""
         return scan(self.store.spark, self._draft(name)["columns"], self.paths(name))
@@ -250,7 +247,8 @@ class Change:
         """Add ``rows`` in place of ``replaced``, which are rows of :meth:`Store.read_with_files`.
 
         Only the files that hold a replaced row are rewritten, so the cost follows the change and not the table. Just
-        their names are fetched, which Spark has listed already to plan the scan.
+        their names are fetched, which Spark has listed already to plan the scan. The new files hold disjoint ranges of
+        keys, so that the next change can skip most of them in turn.
         """
         table = self._draft(name)
         listed = replaced.select(SOURCE_FILE).distinct().collect()
@@ -258,7 +256,7 @@ class Change:
         neighbours = scan(self.store.spark, table["columns"], sorted(touched))
         table["paths"] = self._without(table["paths"], touched)
         kept = neighbours.join(replaced.select(key), key, "left_anti")
-        self.append(name, kept.unionByName(rows.select(*table["columns"])))
+        self.append(name, clustered(kept.unionByName(rows.select(*table["columns"])), key))
 
     def compact(self, name: str, latest: int) -> None:
         """Merge the small ones among the ``latest`` additions to a table, so that a stream leaves few files behind."""

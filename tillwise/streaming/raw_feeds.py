@@ -16,13 +16,13 @@ from tillwise.functions.money import exact_total
 from tillwise.functions.numbers import finite
 from tillwise.operators import screening
 from tillwise.operators.cleaning import latest_versions
-from tillwise.operators.relational import add_up, needed_by, not_yet_in, within_range_of
+from tillwise.operators.relational import add_up, matching, needed_by, not_yet_in, within_range_of
 from tillwise.plans.merges import usual_quantity
 from tillwise.session import concurrently
 from tillwise.sources.schemas import ARRIVAL, CUSTOMERS, DECLARED, PRODUCTS, QUARANTINE, SALES, StarTable
-from tillwise.sources.scratch import output_folder
+from tillwise.sources.scratch import output_folder, small_table
 from tillwise.sources.store import Store, read_tables
-from tillwise.streaming.runner import CATCH_UP, Batch, Pace, read_feed, run_into
+from tillwise.streaming.runner import CATCH_UP, Batch, Feed, Pace, run_into
 from tillwise.streaming.upserts import KeyedTable
 
 INGESTED_SALES = KeyedTable(
@@ -69,7 +69,7 @@ def _delivery_vetting(source: str, store: Store) -> Callable[[DataFrame], DataFr
 def _newer_sales(batch: Batch, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The candidates that are new or arrived after the stored version of their sale, and the rows they supersede."""
     candidates = batch.keep(candidates)
-    stored = batch.keep(CATEGORIZED_SALES.find(batch.change.store, candidates))
+    stored = batch.keep(matching(batch.change.store.read(CATEGORIZED_SALES.name), candidates, SALES.key))
 
     def beside(rows: DataFrame, others: DataFrame) -> DataFrame:
         return rows.join(others.select(SALES.key, F.col(ARRIVAL).alias("other")), SALES.key, "left")
@@ -84,7 +84,7 @@ def stream_sales_ingest(
     """Clean, price and upsert arriving raw sales, quarantining unusable ones, and return the resulting sales table."""
     store = Store(spark, output_folder(spark, target, "sales-stream"))
     vet = _delivery_vetting(source, store)
-    store.create_missing(INGESTED_SALES.tables | {QUARANTINE: DECLARED[QUARANTINE]})
+    store.create_missing(INGESTED_SALES.definition | {QUARANTINE: DECLARED[QUARANTINE]})
 
     def apply(batch: Batch) -> None:
         vetted = vet(batch.rows)
@@ -94,8 +94,8 @@ def stream_sales_ingest(
             lambda: _quarantine(batch, vetted, SALES),
         )
 
-    run_into(store, INGESTED_SALES.name, read_feed(spark, source, SALES.extract, pace), apply, pace)
-    return INGESTED_SALES.read(store).drop(ARRIVAL)
+    run_into(store, INGESTED_SALES.name, Feed(source, SALES.extract), apply, pace)
+    return store.read(INGESTED_SALES.name).drop(ARRIVAL)
 
 
 def stream_daily_category_revenue(
@@ -110,11 +110,11 @@ def stream_daily_category_revenue(
     vet = _delivery_vetting(source, store)
     figures = {"orders": "bigint", "units": "bigint", "revenue": "decimal(38,10)"}
     day_and_category = {"sale_date": "date", "category": "string"}
-    store.create_missing(CATEGORIZED_SALES.tables | {DAILY_REVENUE: day_and_category | figures})
+    store.create_missing(CATEGORIZED_SALES.definition | {DAILY_REVENUE: day_and_category | figures})
 
     def daily(sales: DataFrame, sign: int) -> DataFrame:
-        sums = zip(figures, (F.count("*"), F.sum("units_sold"), exact_total("total_price")), strict=True)
-        return sales.groupBy(*day_and_category).agg(*((value * sign).alias(name) for name, value in sums))
+        sums = (sign * F.count("*"), sign * F.sum("units_sold"), exact_total(f"{sign} * total_price"))
+        return sales.groupBy(*day_and_category).agg(*sums).toDF(*day_and_category, *figures)
 
     def apply(batch: Batch) -> None:
         candidates = screening.latest_usable_sales(vet(batch.rows), "category")
@@ -127,7 +127,7 @@ def stream_daily_category_revenue(
             lambda: batch.change.replace(DAILY_REVENUE, restated),
         )
 
-    run_into(store, DAILY_REVENUE, read_feed(spark, source, SALES.extract, pace), apply, pace)
+    run_into(store, DAILY_REVENUE, Feed(source, SALES.extract), apply, pace)
     return store.read(DAILY_REVENUE).withColumn("revenue", F.col("revenue").cast("double"))
 
 
@@ -137,7 +137,7 @@ def stream_customer_updates(
     """Keep each customer's latest sound version, and the number of their ``versions``; quarantine unsound rows."""
     store = Store(spark, output_folder(spark, target, "customer-stream"))
     store.create_missing(
-        CURRENT_CUSTOMERS.tables | {SEEN_VERSIONS: {ARRIVAL: "bigint"}, QUARANTINE: DECLARED[QUARANTINE]}
+        CURRENT_CUSTOMERS.definition | {SEEN_VERSIONS: {ARRIVAL: "bigint"}, QUARANTINE: DECLARED[QUARANTINE]}
     )
 
     def apply(batch: Batch) -> None:
@@ -152,8 +152,8 @@ def stream_customer_updates(
             lambda: _quarantine(batch, vetted, CUSTOMERS),
         )
 
-    run_into(store, CURRENT_CUSTOMERS.name, read_feed(spark, source, CUSTOMERS.extract, pace), apply, pace)
-    return CURRENT_CUSTOMERS.read(store).drop(ARRIVAL)
+    run_into(store, CURRENT_CUSTOMERS.name, Feed(source, CUSTOMERS.extract), apply, pace)
+    return store.read(CURRENT_CUSTOMERS.name).drop(ARRIVAL)
 
 
 def stream_feed_quality(
@@ -174,11 +174,12 @@ def stream_feed_quality(
         "bad_dates": F.count_if(sale_day.isNull()),
         "late_rows": F.count_if(F.datediff(received_date, sale_day) > 1),
     }
-    blocks = (
-        read_feed(spark, source, SALES.extract, pace)
-        .groupBy(received_date.alias("received_date"), F.expr(f"{ARRIVAL} DIV {LOG_BLOCK} AS block"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
+
+    def per_block(raw: DataFrame) -> DataFrame:
+        grouped = raw.groupBy(received_date.alias("received_date"), F.expr(f"{ARRIVAL} DIV {LOG_BLOCK} AS block"))
+        return grouped.agg(*(count.alias(name) for name, count in counts.items()))
+
+    blocks = per_block(small_table(spark, [], DECLARED[SALES.extract]))
     store.create_missing({FEED_BLOCKS: dict(blocks.dtypes), FEED_QUALITY: dict(blocks.drop("block").dtypes)})
 
     def apply(batch: Batch) -> None:
@@ -189,5 +190,5 @@ def stream_feed_quality(
         moves = [store.read(FEED_QUALITY), after, before.withColumns({name: -F.col(name) for name in counts})]
         batch.change.replace(FEED_QUALITY, add_up(moves, ["received_date"], counts))
 
-    run_into(store, FEED_QUALITY, blocks, apply, pace, "update")
+    run_into(store, FEED_QUALITY, Feed(source, SALES.extract, per_block), apply, pace, "update")
     return store.read(FEED_QUALITY)

@@ -1,18 +1,23 @@
-"""Reading a landing folder as a stream, and committing each micro-batch to a store exactly once."""
+"""Reading a growing table as a stream, and committing each micro-batch to a store exactly once."""
 
 from __future__ import annotations
 
+import hashlib
+import os
+import re
+import threading
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.errors import MissingTableError, TillwiseError
+from tillwise.errors import TillwiseError
 from tillwise.session import session_settings
 from tillwise.sources.files import Location
 from tillwise.sources.schemas import DECLARED, ddl
-from tillwise.sources.store import Change, Store
+from tillwise.sources.store import PLAIN_TABLE, Change, Store
 
 # State that grows with the customers lives in RocksDB, off the executors' heaps, and only its changes are uploaded.
 LARGE_STATE = {
@@ -25,6 +30,9 @@ LARGE_STATE = {
 # Every this many batches, the small files that the batches have added are merged.
 COMPACT_EVERY = 32
 
+# A polling stream looks this often for new commits to the table that it reads.
+COMMIT_POLL_SECONDS = 2
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -57,44 +65,100 @@ class Batch:
         return rows.persist()
 
 
-def read_feed(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
-    """The files of ``<source>/<table>.parquet``, which may be a folder or a single file, as a stream."""
-    feed = Location(spark, source) / f"{table}.parquet"
-    if not feed.exists():
-        raise MissingTableError(f"there is no feed {table} at {source}")
-    options = {
-        "maxBytesPerTrigger": pace.batch_bytes or spark.sparkContext.defaultParallelism * 2**30,
-        # By default Spark skips a file that is stamped a week earlier than the newest.
-        "maxFileAge": "36500d",
-    }
-    # A file source takes a single file only through a pattern.
-    path = f"{source}/{{{table}.parquet}}" if feed.is_file() else str(feed)
-    return spark.readStream.schema(ddl(DECLARED[table])).options(**options).parquet(path)
+@dataclass(frozen=True)
+class Feed:
+    """A table of a source to be read as a stream, and the streaming query, if any, to ``prepare`` its rows with."""
+
+    source: str
+    table: str
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def paths(self, spark: SparkSession) -> list[str]:
+        return Store(spark, self.source).paths(self.table)
+
+    def read(self, spark: SparkSession, paths: list[str], pace: Pace) -> DataFrame:
+        """A stream of the plain ``<table>.parquet``, where files may land at any time, and of the committed folders.
+
+        The folders are named one by one in a pattern, so that the stream never sees a write that was not committed.
+        """
+        options = {
+            "maxBytesPerTrigger": pace.batch_bytes or spark.sparkContext.defaultParallelism * 2**30,
+            # By default Spark skips a file that is stamped a week earlier than the newest.
+            "maxFileAge": "36500d",
+        }
+
+        def files(path: str, **more: str) -> DataFrame:
+            columns = DECLARED[self.table]
+            return spark.readStream.schema(ddl(columns)).options(**options, **more).parquet(path).select(*columns)
+
+        plain = [path for path in paths if PLAIN_TABLE.match(path)]
+        committed = [path for path in paths if not PLAIN_TABLE.match(path)]
+        # A checkpoint fixes the number of sources, so the committed folders have theirs even before there are any.
+        streams = [files(_any_of(committed or [f"{Location(spark, self.source)}/{self.table}/none"]))]
+        if plain:
+            root = PLAIN_TABLE.match(plain[0]).group()
+            if Location(spark, root).is_file():
+                streams.append(files(_any_of(plain)))
+            else:
+                streams.append(files(root) if plain == [root] else files(_any_of(plain), basePath=root))
+        return self.prepare(reduce(DataFrame.unionByName, streams))
+
+
+def _any_of(paths: list[str]) -> str:
+    """A Hadoop pattern that matches exactly these paths of one file system."""
+    parent = os.path.commonprefix(paths).rpartition("/")[0] + "/"
+    first, *choices = (
+        re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", part) for part in (parent, *(path[len(parent) :] for path in paths))
+    )
+    return f"{first}{{{','.join(choices)}}}"
+
+
+def _follow(store: Store, name: str, feed: Feed) -> list[str]:
+    """The feed's present paths, once it is certain that those that the stream has known are all still in use.
+
+    A table only ever gains paths at the end, so the number and digest of the known ones are all that is remembered.
+    """
+
+    def summary(paths: list[str]) -> list:
+        return [len(paths), hashlib.sha256("\n".join(paths).encode()).hexdigest()]
+
+    paths, mark = feed.paths(store.spark), f"feed:{name}"
+    known = store.marks.get(mark, summary([]))
+    if summary(paths[: known[0]]) != known:
+        raise TillwiseError(
+            f"files of {feed.table} at {feed.source} that the stream into {store.location} has read were rewritten or "
+            "moved since; start it again with a new target"
+        )
+    if summary(paths) != known:
+        with store.change() as change:
+            change.marks[mark] = summary(paths)
+    return paths
 
 
 def run_into(
-    store: Store,
-    name: str,
-    stream: DataFrame,
-    apply: Callable[[Batch], None],
-    pace: Pace,
-    output_mode: str = "append",
+    store: Store, name: str, feed: Feed, apply: Callable[[Batch], None], pace: Pace, output_mode: str = "append"
 ) -> None:
     """Run a stream, letting ``apply`` write each micro-batch to the store.
 
     The batch's number is committed with its writes. If the job stops between that commit and Spark's own, Spark
     offers the batch again and it is recognised and passed over, so no row is lost or doubled.
+
+    Rows that land in the feed's folder or that a load commits to it are both taken in. A merge that rewrites rows which
+    the stream has read cannot be taken back, so the stream then refuses to go on.
     """
     mark, checkpoint = f"stream:{name}", store.location / f"_checkpoints/{name}"
     if mark in store.marks and not checkpoint.exists():
         raise TillwiseError(f"{checkpoint} is gone, so it is not known which files {store.location} holds already")
 
+    # Stopping a query does not wait for the Python side of its batch, which must end before the store is used again.
+    writing = threading.Lock()
+
     def commit(rows: DataFrame, number: int) -> None:
         if number <= store.marks.get(mark, -1):
             # Spark's own state for the batch is only saved if the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        with ExitStack() as cleanup, store.change() as change:
+        with writing, ExitStack() as cleanup, store.change() as change:
             apply(Batch(number, rows, change, cleanup))
             if (number + 1) % COMPACT_EVERY == 0:
                 for table in change.tables:
@@ -102,10 +166,16 @@ def run_into(
             change.marks[mark] = number
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", str(checkpoint)).trigger(**trigger)
-    with session_settings(store.spark, LARGE_STATE if output_mode == "update" else {}):
-        query = writer.foreachBatch(commit).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    outgrown = True
+    while outgrown:
+        with writing:
+            paths, outgrown = _follow(store, name, feed), False
+        writer = feed.read(store.spark, paths, pace).writeStream.outputMode(output_mode).trigger(**trigger)
+        with session_settings(store.spark, LARGE_STATE if output_mode == "update" else {}):
+            query = writer.option("checkpointLocation", str(checkpoint)).foreachBatch(commit).start()
+        try:
+            while not outgrown and not query.awaitTermination(COMMIT_POLL_SECONDS):
+                if pace.interval and feed.paths(store.spark) != paths:
+                    outgrown = not query.status["isDataAvailable"] or query.lastProgress is not None
+        finally:
+            query.stop()

@@ -17,7 +17,7 @@ from tillwise.session import concurrently
 from tillwise.sources.schemas import CUSTOMERS, DECLARED, MODEL_CENTROIDS, SALES
 from tillwise.sources.scratch import output_folder, small_table
 from tillwise.sources.store import Store, read_table
-from tillwise.streaming.runner import CATCH_UP, Batch, Pace, read_feed, run_into
+from tillwise.streaming.runner import CATCH_UP, Batch, Feed, Pace, run_into
 from tillwise.streaming.upserts import KeyedTable
 
 KPIS = "kpis"
@@ -41,7 +41,7 @@ def stream_kpi_summary(spark: SparkSession, source: str, target: str | None = No
     def apply(batch: Batch) -> None:
         batch.change.replace(KPIS, dashboard.headline_figures(batch.rows, customers))
 
-    run_into(store, KPIS, dashboard.sales_totals(read_feed(spark, source, SALES.name, pace)), apply, pace, "complete")
+    run_into(store, KPIS, Feed(source, SALES.name, dashboard.sales_totals), apply, pace, "complete")
     if not store.has(KPIS):
         return dashboard.headline_figures(dashboard.sales_totals(small_table(spark, [], SALES.columns)), customers)
     return store.read(KPIS)
@@ -85,7 +85,7 @@ def stream_monthly_segment_activity(
             lambda: batch.change.replace(SEGMENT_ACTIVITY, activity),
         )
 
-    run_into(store, SEGMENT_ACTIVITY, read_feed(spark, source, SALES.name, pace), apply, pace)
+    run_into(store, SEGMENT_ACTIVITY, Feed(source, SALES.name), apply, pace)
     return store.read(SEGMENT_ACTIVITY).select(
         month_label("month").alias("sales_month"),
         "segment",
@@ -103,10 +103,11 @@ def stream_persona_scoring(
     Each new day changes everyone's recency, so personas are not stored but derived from the totals when read.
     """
     model, store = load_model(Store(spark, source)), Store(spark, output_folder(spark, target, "persona-stream"))
-    totals = rfm.customer_totals(read_feed(spark, source, SALES.name, pace))
-    store.create_missing(RUNNING_TOTALS.tables)
+    totals = Feed(source, SALES.name, rfm.customer_totals)
+    store.create_missing(RUNNING_TOTALS.definition)
     run_into(store, RUNNING_TOTALS.name, totals, lambda batch: RUNNING_TOTALS.upsert(batch, batch.rows), pace, "update")
-    return model.score(rfm.from_totals(RUNNING_TOTALS.read(store))).select("customer_id", *rfm.FEATURES, "persona")
+    scored = model.score(rfm.from_totals(store.read(RUNNING_TOTALS.name)))
+    return scored.select("customer_id", *rfm.FEATURES, "persona")
 
 
 def stream_centroid_updates(
@@ -120,8 +121,8 @@ def stream_centroid_updates(
     streams' results, these depend on how often a batch is taken.
     """
     saved, store = load_model(Store(spark, source)), Store(spark, output_folder(spark, target, "centroid-stream"))
-    totals = rfm.customer_totals(read_feed(spark, source, SALES.name, pace))
-    store.create_missing(CENTROID_TOTALS.tables)
+    totals = Feed(source, SALES.name, rfm.customer_totals)
+    store.create_missing(CENTROID_TOTALS.definition)
 
     def describe(model: PersonaModel, sizes: dict[int, int], updates: int) -> DataFrame:
         rows = [
@@ -134,7 +135,8 @@ def stream_centroid_updates(
     def apply(batch: Batch) -> None:
         CENTROID_TOTALS.upsert(batch, batch.rows)
         clusters = read_clusters(store.read(MOVING_CENTROIDS)) if store.has(MOVING_CENTROIDS) else saved.clusters
-        moved, sizes = replace(saved, clusters=clusters).recentred(rfm.from_totals(CENTROID_TOTALS.read(batch.change)))
+        purchasers = rfm.from_totals(batch.change.read(CENTROID_TOTALS.name))
+        moved, sizes = replace(saved, clusters=clusters).recentred(purchasers)
         batch.change.replace(MOVING_CENTROIDS, describe(moved, sizes, batch.number + 1).coalesce(1))
 
     run_into(store, MOVING_CENTROIDS, totals, apply, pace, "update")

@@ -1,4 +1,4 @@
-"""Upserts whose cost follows the micro-batch and not the table."""
+"""Stored tables with one row per key, which a stream keeps current."""
 
 from __future__ import annotations
 
@@ -9,21 +9,12 @@ from pyspark.sql import DataFrame
 
 from tillwise.operators.relational import matching, stack
 from tillwise.sources.schemas import Columns
-from tillwise.sources.store import Change, Store
 from tillwise.streaming.runner import Batch
 
-# Waiting rows are merged into a table once they amount to this share of its bytes.
-MERGE_SHARE = 0.1
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, which a stream keeps current.
-
-    Any key may change at any time, so merging every batch would rewrite most files of a large table again and again.
-    A batch's rows therefore wait in a side table, ``<name>_waiting``, until they are a fair share of the whole. Readers
-    see them at once through :meth:`read`. ``combine`` reduces any rows to one per key, in any order and grouping.
-    """
+    """An ordinary stored table, and ``combine``, which reduces any rows to one per key in any order and grouping."""
 
     name: str
     key: str
@@ -31,41 +22,12 @@ class KeyedTable:
     combine: Callable[[DataFrame], DataFrame]
 
     @property
-    def waiting(self) -> str:
-        return f"{self.name}_waiting"
-
-    @property
-    def tables(self) -> dict[str, Columns]:
-        """The stored tables that this one consists of."""
-        return {self.name: self.columns, self.waiting: self.columns}
-
-    def read(self, tables: Store | Change) -> DataFrame:
-        """The current rows. Only the keys that have waiting rows are combined; the others are read as they lie."""
-        merged, waiting = tables.read(self.name), tables.read(self.waiting)
-        if not tables.paths(self.waiting):
-            return merged
-        changed = waiting.select(self.key).distinct()
-        outdated, current = (merged.join(changed, self.key, how) for how in ("left_semi", "left_anti"))
-        return stack([current, self._combined(outdated, waiting)])
-
-    def find(self, store: Store, rows: DataFrame) -> DataFrame:
-        """The current rows that share a key with ``rows``."""
-        return self._combined(matching(stack([store.read(self.name), store.read(self.waiting)]), rows, self.key))
+    def definition(self) -> dict[str, Columns]:
+        return {self.name: self.columns}
 
     def upsert(self, batch: Batch, rows: DataFrame) -> None:
-        """Take in a batch's rows, which must have one row per key."""
-        change, size_mark = batch.change, f"bytes:{self.name}"
-        if not change.paths(self.name):
-            change.append(self.name, rows)
-        else:
-            change.append(self.waiting, rows)
-            if change.size(self.waiting) < MERGE_SHARE * change.store.marks[size_mark]:
-                return
-            waiting = batch.keep(self._combined(change.read(self.waiting)))
-            outdated = batch.keep(matching(change.store.read_with_files(self.name), waiting, self.key))
-            change.upsert(self.name, self._combined(outdated, waiting), self.key, outdated)
-            change.create(self.waiting, self.columns)
-        change.marks[size_mark] = change.size(self.name)
-
-    def _combined(self, *parts: DataFrame) -> DataFrame:
-        return self.combine(stack(parts).select(*self.columns)).select(*self.columns)
+        """Combine a batch's rows with the stored rows of their keys. Every reader sees them once the batch commits."""
+        rows = batch.keep(rows)
+        outdated = batch.keep(matching(batch.change.store.read_with_files(self.name), rows, self.key))
+        current = batch.keep(self.combine(stack([outdated, rows]).select(*self.columns)))
+        batch.change.upsert(self.name, current, self.key, outdated)
