@@ -44,7 +44,7 @@ def _post_signatures(texts: pa.Array, shingle_size: int, threshold: Threshold) -
 
     The other holders are tied to the first by posting them under its set key, which every set also posts itself.
     """
-    sets = [shingles for shingles in shingle_sets(texts, shingle_size) if len(shingles)]
+    sets = list({own.tobytes(): own for own in shingle_sets(texts, shingle_size) if len(own)}.values())
     set_keys = set_digests(sets)[:, 0]
     signed = [signatures(shingles, threshold) for shingles in sets]
     holder = np.repeat(np.arange(len(sets)), np.fromiter(map(len, signed), int))
