@@ -11,7 +11,7 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import BROADCAST_KEYS, ROW_KEY, clean_text, keyed_texts, same_row
-from tillwise.llm.tasks import checkpointed, map_slices
+from tillwise.llm.tasks import checkpointed, map_slices, ship_library
 from tillwise.operators.relational import attach
 
 
@@ -122,6 +122,17 @@ def find_secrets(
     return reported.select(*ROW_KEY, "kind", "start", "end", "n_repositories", "n_owners", "status")
 
 
+def _blank_out(text: str | None, spans: Sequence[Sequence[int]] | None) -> str | None:
+    if text is None:
+        return None
+    gaps, reached = [], 0
+    for start, end in spans:
+        if start >= reached:
+            gaps.append(text[reached:start])
+        reached = max(reached, end)
+    return PLACEHOLDER.join([*gaps, text[reached:]])
+
+
 def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """The documents with ``PLACEHOLDER`` for every span of :func:`find_secrets` that is not an example.
 
@@ -129,22 +140,17 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     there is a column ``n_chars``, it follows the changed texts.
     """
     spans = checkpointed(spans.where(F.col("status") != EXAMPLE).select(*ROW_KEY, "start", "end"))
-    edits = spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    edits = spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans"))
     if spans.count() <= BROADCAST_KEYS:
         edits = F.broadcast(edits)
-    text = clean_text(documents)
-
-    def blank_out(done, span):
-        gap = F.concat(F.substring(text, done.reached + 1, span.start - done.reached), F.lit(PLACEHOLDER))
-        written = F.when(span.start < done.reached, done.text).otherwise(F.concat(done.text, gap))
-        return F.struct(written.alias("text"), F.greatest(done.reached, span.end).alias("reached"))
-
-    redacted = F.aggregate(
-        edits["spans"],
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("reached")),
-        blank_out,
-        lambda done: F.concat(done.text, F.substr(text, done.reached + 1)),
-    )
+    ship_library(documents.sparkSession.sparkContext)
+
+    @F.arrow_udf("string")
+    def blank_out(texts: pa.Array, own_spans: pa.Array) -> pa.Array:
+        return pa.array(list(map(_blank_out, texts.to_pylist(), own_spans.to_pylist())), pa.string())
+
+    # Only the texts that change are handed to Python.
+    redacted = blank_out(F.when(edits["spans"].isNotNull(), clean_text(documents)), edits["spans"])
     changed = {"text": redacted, "n_chars": F.length(redacted)}
     return documents.join(edits, same_row(documents, edits), "left").select(
         *(
