@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +51,11 @@ RECURRING_SHARE = 0.004
 LEAST_LIFT = 3.0
 
 LONGEST_TERM = 64
+PAIRS_AT_ONCE = 2000
 SWEEPS = 60
-SENTENCE = re.compile(r"[^.!?\n]+")
+
+# A sentence of more than a hundred words is taken as several.
+SENTENCE = re.compile(r"(?:[^\S\n]?[^\s.!?]+){1,100}")
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -150,9 +154,9 @@ def _swap_effects(examples: DataFrame, features: pa.Table, groups: Sequence[Sequ
     def effects(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             mentions = pc.match_substring_regex(batch["text"], rf"(^|\PL)({any_term})($|\PL)", ignore_case=True)
-            pairs = [pair for text in batch["text"].filter(mentions) for pair in counterfactuals(str(text), groups)]
-            if pairs:
-                before, after = (_present(pa.array(side), features).to_pylist() for side in zip(*pairs, strict=True))
+            pairs = (pair for text in batch["text"].filter(mentions) for pair in counterfactuals(str(text), groups))
+            while some := list(islice(pairs, PAIRS_AT_ONCE)):
+                before, after = (_present(pa.array(side), features).to_pylist() for side in zip(*some, strict=True))
                 sides = [(set(one), set(other)) for one, other in zip(before, after, strict=True) if one != other]
                 yield {"lost": [sorted(a - b) for a, b in sides], "gained": [sorted(b - a) for a, b in sides]}
 
