@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -52,11 +53,11 @@ EXIT_REFUSED = 1
 EXIT_CHECK_FAILED = 3
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a source, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
         if list(inspect.signature(job).parameters)[:2] == ["spark", "source"]
@@ -77,10 +78,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
             command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwise", description="Sales analytics and customer segmentation on Spark.")
+def _parser(modules: Sequence[ModuleType], description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillwise", description=description)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -91,9 +92,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+    about: str = "Sales analytics and customer segmentation on Spark.",
+) -> int:
     """Run one job. The exit status tells a scheduler whether the job refused to go on or reported a failed check."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules, about).parse_args(arguments))
     job, output, as_csv = (options.pop(name) for name in ("job", "output", "csv"))
     if "interval" in options:
         options["pace"] = Pace(options.pop("batch_bytes"), options.pop("interval"))
