@@ -27,7 +27,8 @@ Columns = dict[str, object]
 
 
 @cache
-def _ship_library(context: SparkContext) -> None:
+def ship_library(context: SparkContext) -> None:
+    """Send the library to the executors once, through the shared folder. If it came as a zip, they have it."""
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
         return
@@ -42,8 +43,8 @@ def _ship_library(context: SparkContext) -> None:
 
 
 def task_schema(rows: DataFrame, schema: str) -> pa.Schema:
-    """The Arrow form of a task's output schema. Also sends the library to the executors, unless it came as a zip."""
-    _ship_library(rows.sparkSession.sparkContext)
+    """The Arrow form of a task's output schema. Also makes sure that the executors can import the task's code."""
+    ship_library(rows.sparkSession.sparkContext)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
