@@ -121,6 +121,13 @@ def test_the_median_is_exact_by_either_route(spark, values, few_values):
     assert ranking.exact_median(column(spark, [*values, None]), "value", few_values) == expected
 
 
+@pytest.mark.parametrize(("position", "few"), [(1, 10), (900, 10), (2500, 10), (2500, 10_000), (6000, 10)])
+def test_the_row_at_a_position_even_inside_a_huge_tie(spark, position, few):
+    rows = spark.range(6000).selectExpr("IF(id % 3 = 0, 50, id % 101) AS score", "id")
+    expected = sorted(rows.collect())[position - 1]
+    assert ranking.row_at(rows, 6000, position, "score", "id", few) == expected
+
+
 @pytest.mark.parametrize("limit", [3, 1200])
 def test_top_rows_per_group_for_small_and_large_limits(spark, limit):
     rows = spark.range(6000).selectExpr("id", "nullif(id % 2, 0) AS odd")

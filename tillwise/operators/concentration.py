@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import exact_total, to_cents, total
-from tillwise.operators.ranking import number_rows
+from tillwise.operators.ranking import number_rows, row_at
+from tillwise.sources.scratch import materialize
 
 
 def _spend(sales: DataFrame) -> DataFrame:
@@ -19,11 +20,14 @@ def pareto_share(sales: DataFrame, customers: DataFrame, top_percent: int = 20)
     Purchasers rank by spend in cents, ties to the lower id. Unlisted purchasers count under the null segment.
     """
     spend = _spend(sales).join(customers.select("customer_id", "segment"), "customer_id", "left")
-    ranked, purchasers = number_rows(spend.withColumn("cents", to_cents("spend")), F.desc("cents"), "customer_id")
-    in_top = f"position <= {purchasers * top_percent // 100}"
-    all_revenue = ranked.agg(total("spend")).scalar()
+    spend = materialize(spend.withColumn("behind", -to_cents("spend")))
+    purchasers, in_top = spend.count(), "false"
+    if top := purchasers * top_percent // 100:
+        behind, last_id = row_at(spend, purchasers, top, "behind", "customer_id")
+        in_top = f"behind < {behind!r}D OR (behind = {behind!r}D AND customer_id <= {last_id}L)"
+    all_revenue = spend.agg(total("spend")).scalar()
     return (
-        ranked.groupBy("segment")
+        spend.groupBy("segment")
         .agg(
             F.count("*").alias("purchasers"),
             exact_total("spend").alias("revenue"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwise.sources.scratch import materialize
@@ -20,6 +20,9 @@ from tillwise.sources.scratch import materialize
 # A column with at most this many distinct values has its median read off the value counts directly.
 FEW_VALUES = 10_000
 
+# An approximate percentile is off by at most one row in this many.
+SKETCH_ACCURACY = 10_000
+
 
 def _slice_offsets(sliced: DataFrame, weight: Column) -> tuple[Column, int]:
     """The weight of all slices before a row's own, and of all slices. One number per slice is fetched."""
@@ -45,6 +48,21 @@ def number_rows(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     return sliced.withColumn("position", position).drop("_slice", "_row"), count
 
 
+def row_at(rows: DataFrame, count: int, position: int, measure: str, unique: str, few: int = FEW_VALUES) -> Row:
+    """The row at a position, from 1, among ``count`` stored rows in the order of a number and then a unique column.
+
+    A sketch brackets the position, so that only the thin slice around it is ranked.
+    """
+    margin = 2 / SKETCH_ACCURACY + 1 / count
+    shares = [max(position / count - margin, 0.0), min(position / count + margin, 1.0)]
+    low, high = rows.agg(F.percentile_approx(measure, shares, SKETCH_ACCURACY)).first()[0]
+    near = rows.where(F.col(measure).between(low, high)).select(measure, unique)
+    position -= rows.where(F.col(measure) < low).count()
+    if position <= few:
+        return near.orderBy(measure, unique).take(position)[-1]
+    return number_rows(near, measure, unique)[0].where(F.col("position") == position).drop("position").first()
+
+
 def count_through(rows: DataFrame, *columns: str) -> tuple[DataFrame, int]:
     """Each distinct combination of the columns with ``below`` and ``through``, and the number of all rows.
 
