@@ -5,13 +5,15 @@ home in another cell, the triangle inequality puts that cell's pivot at most twi
 its own. So it also visits the earlier cells within that window, and every cell can be joined on its own. Each row
 carries a bit per visit in ``visits``. Rows with a common bit are not compared, so each pair is judged exactly once.
 
-Spark splits the regions that are too large for a task, and the task carries on until they are small. A region whose
-sets all lie in each other's windows cannot be split this way. It is cut into tiles of bounded size instead, which
-spreads its comparisons over the cluster but cannot spare any.
+Spark splits the regions that are too large for a task. The task splits every region that it gets, and carries on until
+the cells are small or stop shrinking. A large region whose sets all lie in each other's windows never comes to fit a
+task this way. It is cut into tiles of bounded size, which spreads its comparisons over the cluster but spares none.
 """
 
 from __future__ import annotations
 
+import math
+import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +34,7 @@ PIVOTS = 8
 SETS_PER_TASK = 2048
 SHINGLES_PER_SET = 1024
 
-# A region of at most this many sets is compared directly.
+# A cell of at most this many sets is not split any further.
 SETS_PER_LEAF = 32
 
 # A split is used if its cells need at most this share of the comparisons of their region.
@@ -77,14 +79,14 @@ def _links_within(
     sets: list[np.ndarray], rows: np.ndarray, visits: np.ndarray, threshold: Threshold, level: int
 ) -> Iterator[np.ndarray]:
     """The linked pairs among some rows of a task's sets, as arrays with two columns."""
-    members = [sets[row] for row in rows]
-    if len(rows) > SETS_PER_LEAF and level in TASK_LEVELS:
-        pivots = [members[index] for index in np.random.default_rng(level).choice(len(rows), PIVOTS, replace=False)]
-        inside, home = np.zeros((PIVOTS, len(rows)), bool), np.zeros(len(rows), int)
+    members, is_cell = [sets[row] for row in rows], level > TASK_LEVELS[0]
+    if not is_cell or (len(rows) > SETS_PER_LEAF and level in TASK_LEVELS):
+        pivots = random.Random(level).sample(members, min(PIVOTS, math.ceil(math.sqrt(len(rows)))))
+        inside, home = np.zeros((len(pivots), len(rows)), bool), np.zeros(len(rows), int)
         for index, shingles in enumerate(members):
             cells = cells_of(shingles, pivots, threshold)
             inside[cells, index], home[index] = True, cells[-1]
-        if (inside.sum(axis=1) ** 2).sum() <= WORTHWHILE * len(rows) ** 2:
+        if not is_cell or (inside.sum(axis=1) ** 2).sum() <= WORTHWHILE * len(rows) ** 2:
             for cell in np.flatnonzero(inside.sum(axis=1) > 1):
                 marked = visits | np.where(home == cell, 0, 1 << level)
                 yield from _links_within(sets, rows[inside[cell]], marked[inside[cell]], threshold, level + 1)
@@ -97,7 +99,8 @@ def _links_within(
 def _join_region(region: pa.Table, threshold: Threshold) -> pa.Table:
     nodes, copies, visits = (region[name].to_numpy() for name in ("node", "copies", "visits"))
     sets = sets_of(region["shingles"].combine_chunks())
-    pairs = np.concatenate(list(_links_within(sets, np.arange(len(sets)), visits, threshold, TASK_LEVELS[0])))
+    found = _links_within(sets, np.arange(len(sets)), visits, threshold, TASK_LEVELS[0])
+    pairs = np.concatenate([np.zeros((0, 2), int), *found])
     links = np.bincount(pairs.ravel(), copies[pairs[:, ::-1].ravel()], len(nodes)).astype(np.int64)
     partner = nodes[lowest_reachable(len(nodes), *pairs.T)]
     return pa.table({"node": nodes[links > 0], "partner": partner[links > 0], "links": links[links > 0]})
