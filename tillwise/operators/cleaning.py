@@ -19,18 +19,19 @@ def latest_versions(raw: DataFrame, key: str, summed: Sequence[str] = ()) -> Dat
     """One row per non-null key: the one that arrived last. ``first_arrival`` is where its earliest version arrived.
 
     This is an aggregate and not a window, so each task reduces its own rows first and an id delivered millions of
-    times costs one row per task. The columns in ``summed`` are added up over all versions.
+    times costs one row per task. Rows that arrived together are copies, so each column can be picked on its own, which
+    lets Spark hash instead of sort. The columns in ``summed`` are added up over all versions.
     """
     carried = [name for name in raw.columns if name not in (key, ARRIVAL, *summed)]
     return (
         raw.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(
-            F.max(F.struct(ARRIVAL, *carried)).alias("latest"),
+            F.max(ARRIVAL).alias(ARRIVAL),
+            *(F.max_by(name, ARRIVAL).alias(name) for name in carried),
             F.min(ARRIVAL).alias("first_arrival"),
             *(F.sum(name).alias(name) for name in summed),
         )
-        .select(key, "latest.*", "first_arrival", *summed)
     )
 
 
