@@ -20,8 +20,10 @@ from tillwise.llm.words import Remembering
 
 
 def library_encoder(path: str):
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,11 @@ def test_any_text_encodes_as_the_library_does(agrees, texts):
     agrees(texts)
 
 
+def test_the_text_of_every_token_encodes_as_the_library_does(agrees, ranks):
+    tokens = (base64.b64decode(line.split()[0]) for line in Path(ranks).read_bytes().splitlines())
+    agrees([token.decode(errors="replace") for token in tokens])
+
+
 def test_overlapping_pairs_and_very_long_words(agrees):
     draw = random.Random(1)
     runs = [letter * count for letter in ("a", "-", " ", "0", "ab", "漢") for count in (3, 7, 128, 129, 1001)]
@@ -59,7 +66,8 @@ def test_odd_rows_survive_the_round_trip(spark, ranks):
     rows = [(1, None), (2, ""), (None, "\x00 😀"), (3, "twice"), (3, "twice"), (4, prose(1, 120_000, "de"))]
     encoded, expected = bpe.encode(documents(spark, rows), ranks), library_encoder(ranks)
     assert_rows(encoded.drop("text_hash"), [(doc_id, expected(text or "")) for doc_id, text in rows])
-    assert_rows(bpe.decode(encoded, ranks).drop("text_hash"), [(doc_id, (text or "").encode()) for doc_id, text in rows])
+    decoded = bpe.decode(encoded, ranks).drop("text_hash")
+    assert_rows(decoded, [(doc_id, (text or "").encode()) for doc_id, text in rows])
     assert bpe.round_trip(documents(spark, []), ranks).isEmpty()
 
 

@@ -45,8 +45,10 @@ def test_recall_over_full_shards_with_a_third_in_one_cluster(spark):
 
 
 def test_odd_vectors_ties_and_few_candidates(spark):
-    usable = [(0, [1.0, 0.0]), (7, [3.0, 0.0]), (5, [1e300, 0.0]), (6, [1.0, 1.0, 0.0]), (6, [1.0, 1.0]), (2, [-1e-300])]
-    unusable = [(10, None), (11, []), (12, [0.0, 0.0]), (13, [1.0, None]), (14, [nan, 1.0]), (15, [-inf]), (None, [1.0])]
+    usable = [(0, [1.0, 0.0]), (7, [3.0, 0.0]), (5, [1e300, 0.0]), (6, [1.0, 1.0, 0.0]), (6, [1.0, 1.0])]
+    usable += [(2, [-1e-300])]
+    unusable = [(10, None), (11, []), (12, [0.0, 0.0]), (13, [1.0, None]), (14, [nan, 1.0]), (15, [-inf])]
+    unusable += [(None, [1.0])]
     table = vectors(spark, usable + unusable)
     found = neighbours.search(neighbours.build_index(table), table.where("vec_id % 10 = 0"), k=9, shard_vectors=2)
     assert_rows(found, [(0, 1, 5, 1), (0, 2, 7, 1), (0, 3, 6, sqrt(0.5)), (0, 4, 6, sqrt(0.5)), (0, 5, 2, -1)])

@@ -87,8 +87,10 @@ def test_thresholds_follow_each_language(spark, model):
 
 
 def test_junk_and_wordless_texts_go_and_columns_stay(spark, model):
-    clean = [(n, prose(200 + n)) for n in range(15)] + [(0, prose(200)), (None, prose(1)), (20, "Qxz"), (21, prose(2, 9000))]
-    junk = [(30, prose(3).upper()), (31, prose(4).replace(" ", "### ")), (32, "thing " * 200), (None, "%%% " + "$#" * 90)]
+    clean = [(n, prose(200 + n)) for n in range(15)]
+    clean += [(0, prose(200)), (None, prose(1)), (20, "Qxz"), (21, prose(2, 9000))]
+    junk = [(30, prose(3).upper()), (31, prose(4).replace(" ", "### ")), (32, "thing " * 200)]
+    junk += [(None, "%%% " + "$#" * 90)]
     table = documents(spark, clean + junk + [(40, ""), (41, None), (42, "\n")])
     kept = quality.drop_low_quality(table, model)
     assert kept.columns == table.columns

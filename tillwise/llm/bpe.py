@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.llm.corpus import ROW_KEY, keyed_texts
 from tillwise.llm.tasks import map_slices
-from tillwise.llm.words import Remembering, as_lists, flat_map, offsets_of, running_total, utf8_bytes
+from tillwise.llm.words import Remembering, as_lists, flat_map, offsets_of, utf8_bytes
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

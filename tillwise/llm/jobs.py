@@ -113,7 +113,8 @@ def token_file_export(
     """Write all documents as packed token sequences in Arrow files, and report each one as read back from them."""
     folder = output_folder(spark, target, "tokens")
     token_files.write(read_corpus_table(spark, source, "documents"), tokenizer_file(tokenizer), folder, end_id)
-    return token_files.read_documents(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    read_back = token_files.read_documents(spark, folder)
+    return read_back.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:

@@ -139,11 +139,13 @@ def _unpacked_ngrams(block: pa.Table, order: int) -> Iterator[tuple[pa.RecordBat
 
 def _wanted_ngrams(block: pa.Table, order: int) -> np.ndarray:
     """The n-grams of all orders that occur in a block, and their contexts."""
-    longest = np.zeros(0, np.int64)
+    level, wanted = np.zeros(0, np.int64), []
     for _, grams in _unpacked_ngrams(block, order):
-        longest = sorted_distinct(np.concatenate([longest, grams.unique()]))
-    suffixes = sorted_distinct(np.concatenate([_suffix(longest, size) for size in range(1, order + 1)]))
-    return sorted_distinct(np.concatenate([suffixes, suffixes >> 8]))
+        level = sorted_distinct(np.concatenate([level, grams.unique()]))
+    for size in range(order, 0, -1):
+        level = sorted_distinct(_suffix(level, size))
+        wanted += [level, sorted_distinct(level >> 8)]
+    return sorted_distinct(np.concatenate(wanted))
 
 
 def _log_probabilities(answers: pa.Table, order: int, discounts: np.ndarray) -> tuple[pa.Array, np.ndarray]:

@@ -77,8 +77,8 @@ class LanguageModel:
         totals = np.column_stack([np.bincount(text, own[word], len(texts)) for own in self._word_scores(words).T])
         posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\p{L}")
-        best = pa.array(self.languages).take(totals.argmax(axis=1))
-        return {"lang_pred": pc.if_else(has_letter, best, UNDETERMINED), "score": pc.if_else(has_letter, posterior, 0.0)}
+        best = pc.if_else(has_letter, pa.array(self.languages).take(totals.argmax(axis=1)), UNDETERMINED)
+        return {"lang_pred": best, "score": pc.if_else(has_letter, posterior, 0.0)}
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -105,7 +105,8 @@ def _commonest(counts: DataFrame, max_entries: int) -> DataFrame:
     """
     levels = checkpointed(counts.groupBy("lang", "size", "count").agg(F.count("*").alias("features")))
     quota = max_entries // max(levels.select("lang", "size").distinct().count(), 1)
-    ranked = levels.withColumn("rank", F.sum("features").over(Window.partitionBy("lang", "size").orderBy(F.desc("count"))))
+    commonest_first = Window.partitionBy("lang", "size").orderBy(F.desc("count"))
+    ranked = levels.withColumn("rank", F.sum("features").over(commonest_first))
     cuts = ranked.groupBy("lang", "size").agg(
         F.min(F.when(F.col("rank") <= quota, F.col("count"))).alias("least"), F.expr("sum(count * features) AS total")
     )

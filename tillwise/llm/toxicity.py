@@ -4,8 +4,8 @@ Abuse often names a group, so a plain classifier learns that the name is abusive
 labelled sentence that names a group is paired with copies that name another instead, and the loss includes the squared
 difference of their logits.
 
-The model is a sparse logistic regression on which terms, words or word beginnings, occur in a text and which recur in it.
-Weights are not negative, so no amount of harmless text outweighs an insult.
+The model is a sparse logistic regression on which terms, words or word beginnings, occur in a text and which recur
+in it. Weights are not negative, so no amount of harmless text outweighs an insult.
 """
 
 from __future__ import annotations

@@ -79,8 +79,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     listed = broadcast_if_few(_hashed(rules, "rule_host", "rule_path", "rule_digest", prefix_bytes), BROADCAST_RULES)
     candidates = _hashed(expressions, "suffix", "start", "digest", prefix_bytes).join(listed, "prefix")
 
-    rule = F.concat("rule_host", "rule_path")
-    precedence = F.struct(F.length(rule), F.col("verdict") == BLOCK, F.length("rule_host"), rule.alias("rule"), "verdict")
+    rule, blocks = F.concat("rule_host", "rule_path"), F.col("verdict") == BLOCK
+    precedence = F.struct(F.length(rule), blocks, F.length("rule_host"), rule.alias("rule"), "verdict")
     confirmed = F.when(F.col("digest") == F.col("rule_digest"), precedence)
     decided = candidates.groupBy("host", "path").agg(F.max(confirmed).alias("winner"))
     return attach(located, decided, "host", "path").select(
