@@ -126,7 +126,12 @@ def test_few_accepted_rows_and_no_null_ids_reach_the_quarantine_join(spark, monk
     raw = spark.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id) AS sale_id", "id AS arrival_seq")
     decided = {"first_arrival": F.col("arrival_seq"), "reason": F.expr("IF(sale_id % 30 = 1, 'bad_date', NULL)")}
     joined = []
-    monkeypatch.setattr(screening, "attach", lambda rows, *more, how: joined.append(rows) or attach(rows, *more, how=how))
+
+    def watched(rows: DataFrame, *more, how: str) -> DataFrame:
+        joined.append(rows)
+        return attach(rows, *more, how=how)
+
+    monkeypatch.setattr(screening, "attach", watched)
     left_out = screening.left_out_rows(raw, raw.dropna().withColumns(decided), SALES)
     assert dict(left_out.groupBy("reason").count().collect()) == {"no_id": 10_000, "bad_date": 1000}
     assert joined[0].count() == joined[0].dropna().count() < 1400

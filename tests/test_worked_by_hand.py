@@ -34,7 +34,7 @@ SHOP = {
         (17, 4, 2, -1, -20.0, date(2025, 2, 1)),
         (18, 9, 8, 1, 24.996, date(2025, 4, 10)),
     ],
-    "model_features": [("recency", 0.0, 23.0, 0.0, 0.0), ("frequency", 1.0, 1e3, 0.0, 0.0), ("monetary", 20.0, 10.0, 0, 0)],
+    "model_features": [("recency", 0, 23, 0, 0), ("frequency", 1, 1000, 0, 0), ("monetary", 20, 10, 0, 0)],
     "model_centroids": [(1, VIP, 1.5, 0.0, 3.0), (2, LOYAL, 3.0, 0.0, 0.0), (3, NEW, 0, 0, 0), (4, AT_RISK, 3, 0, -4)],
     "raw_customers": [
         (None, "Late", "x@example.com", None, "", 9),
@@ -77,7 +77,12 @@ EXPECTED = {
     dashboard.monthly_trend: [("2025-01", 60.004, 5), ("2025-02", 10.0, 2), ("2025-04", 54.996, 3)],
     dashboard.category_revenue: [("Bath", 100.004), ("Bath ", 0.0)],
     dashboard.scatter_density_grid: [(VIP, -1, 0, 2, -0.15, 0.1), ("", 1, 0, 1, 0.25, 0.24)],
-    reports.join_cohorts: [("2025-01", VIP, 2), ("2025-01", "", 1), ("2025-02", None, 1), ("2025-02", "vip champions", 1)],
+    reports.join_cohorts: [
+        ("2025-01", VIP, 2),
+        ("2025-01", "", 1),
+        ("2025-02", None, 1),
+        ("2025-02", "vip champions", 1),
+    ],
     reports.pareto_share: [
         ("all", None, 5, 125.0, 1, 50.0, 40.0),
         ("segment", VIP, 2, 30.0, 1, 50.0, 40.0),

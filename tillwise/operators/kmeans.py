@@ -145,11 +145,12 @@ class _Passes:
         clusters = defaultdict(list)
         for index, nearest, size, mean, to_centroid in sorted(found):
             centroid = runs[index].centroids[nearest]
-            clusters[index].append((centroid, size, mean, to_centroid - size * math.dist(centroid, mean) ** 2))
+            to_mean = max(to_centroid - size * math.dist(centroid, mean) ** 2, 0.0)
+            clusters[index].append((centroid, size, mean, to_mean))
         assigned = []
         for index, own in clusters.items():
             centroids, sizes, means, costs = zip(*own, strict=True)
-            assigned.append(replace(runs[index], centroids=centroids, sizes=sizes, means=means, cost=max(sum(costs), 0)))
+            assigned.append(replace(runs[index], centroids=centroids, sizes=sizes, means=means, cost=sum(costs)))
         return assigned
 
     def converged(self, runs: Sequence[Run]) -> list[Run]:

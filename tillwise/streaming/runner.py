@@ -176,6 +176,7 @@ def run_into(
         try:
             while not outgrown and not query.awaitTermination(COMMIT_POLL_SECONDS):
                 if pace.interval and feed.paths(store.spark) != paths:
+                    # The query starts again with the new paths, but not before it has got one batch done.
                     outgrown = not query.status["isDataAvailable"] or query.lastProgress is not None
         finally:
             query.stop()
