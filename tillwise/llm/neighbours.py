@@ -103,6 +103,22 @@ class InvertedFiles:
         return self._depth * (self._depth + 1) - saved.astype(np.int64)
 
 
+def _rerank(
+    ranked: np.ndarray, query: int, vectors: np.ndarray, norms: np.ndarray, k: int, first: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best k of the ranked rows and their cosines. The rows examined double until the added ones change nothing."""
+    best, cosine, start, stop = ranked[:0], np.zeros(0), 0, first
+    while start < len(ranked):
+        added = ranked[start:stop]
+        rows = np.append(best, added)
+        scores = np.append(cosine, (vectors[added] * vectors[query]).sum(axis=1) / (norms[added] * norms[query]))
+        kept = np.lexsort((rows, -scores))[:k]
+        if kept.max() < len(best):
+            break
+        best, cosine, start, stop = rows[kept], scores[kept], stop, 2 * stop
+    return best, cosine
+
+
 def _search_shard(shard: pa.Table, queries: pa.Table, pivots: int, k: int, rerank: int) -> pa.Table:
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if shard.num_rows and queries.num_rows:
@@ -114,10 +130,9 @@ def _search_shard(shard: pa.Table, queries: pa.Table, pivots: int, k: int, reran
         for query in range(size, len(ids)):
             others = np.flatnonzero(ids[:size] != ids[query])
             # Rows are in id order, so adding the row to the scaled distance sends ties to the smaller id.
-            candidates = np.sort(files.footrule(nearest[query])[others] * size + others)[:rerank] % size
-            cosine = (vectors[candidates] * vectors[query]).sum(axis=1) / (norms[candidates] * norms[query])
-            best = np.lexsort((candidates, -cosine))[:k]
-            found.append((np.full(len(best), ids[query]), ids[candidates[best]], cosine[best]))
+            ranked = np.sort(files.footrule(nearest[query])[others] * size + others) % size
+            best, cosine = _rerank(ranked, query, vectors, norms, k, rerank)
+            found.append((np.full(len(best), ids[query]), ids[best], cosine))
     return pa.table(list(map(np.concatenate, zip(*found, strict=True))), names=["query_id", "vec_id", "score"])
 
 
@@ -127,9 +142,9 @@ def search(
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine as ``score``.
 
     ``queries`` has the same columns, and the same unusable rows, as the indexed table. A query never finds its own id.
-    Ties go to the smaller id. ``rerank`` is the number of candidates per shard whose cosine is computed; as shards keep
-    their size, recall does not fall as the index grows. A shorter vector counts as padded with zeros. Rows that repeat
-    an id are separate candidates, and queries that do so share one ranking.
+    Ties go to the smaller id. Each shard reranks its first ``rerank`` candidates, and more for as long as they improve
+    the result; as shards keep their size, recall does not fall as the index grows. A shorter vector counts as padded
+    with zeros. Rows that repeat an id are separate candidates, and queries that do so share one ranking.
     """
     size, pivots = index.rows.count(), len(index.pivots.value)
     asked = checkpointed(_with_permutations(_usable(queries).where(F.lit(size > 0)), index.pivots, index.depth))
@@ -142,7 +157,7 @@ def search(
 
     cells = dealt(index.rows, "shard", shards, "block", blocks).cogroup(dealt(asked, "block", blocks, "shard", shards))
     found = cells.applyInArrow(
-        lambda shard, block: _search_shard(shard, block, pivots, k, max(rerank, k)),
+        lambda shard, block: _search_shard(shard, block, pivots, k, rerank),
         "query_id bigint, vec_id bigint, score double",
     )
     best = top_per_group(found, "query_id", k, F.desc("score"), "vec_id")
