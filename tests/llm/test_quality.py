@@ -97,6 +97,11 @@ def test_junk_and_wordless_texts_go_and_columns_stay(spark, model):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_flood_of_copies_does_not_move_the_threshold(spark, model):
+    rows = [(n, prose(300 + n) if n < 10 else "%%% " + "$#" * 90) for n in range(100)]
+    assert_rows(quality.classify(documents(spark, rows), model).where("keep").select("doc_id"), zip(range(10)))
+
+
 def test_empty_tables(spark, model):
     nothing = documents(spark, [])
     assert quality.classify(nothing, model).isEmpty()

@@ -21,7 +21,7 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _language_quantiles(scored: DataFrame, head: float, tail: float) -> DataFrame:
     step = (F.round(F.log("perplexity") * HISTOGRAM_STEPS) / HISTOGRAM_STEPS).alias("step")
-    histogram = scored.groupBy("lang", step).count()
+    histogram = scored.select("lang", "text_hash", step).distinct().groupBy("lang", "step").count()
     return histogram.groupBy("lang").agg(
         F.exp(F.percentile("step", head, F.col("count"))).alias("head_end"),
         F.exp(F.percentile("step", tail, F.col("count"))).alias("tail_start"),
@@ -42,8 +42,9 @@ def classify(
     spotless corpus the same share as a dirty one. One odd name can double the perplexity of a short text, so the excess
     must also add up to ``evidence`` nats over the text. With a tolerance of 1 and no evidence the whole tail goes.
 
-    A null language is a language of its own. Equal texts of one language get the same decision. A text without words
-    has no perplexity or bucket and is rejected.
+    Equal texts of one language get the same decision, and count once in its quantiles so that a flood of copies cannot
+    move them. A null language is a language of its own. A text without words has no perplexity or bucket and is
+    rejected.
     """
     scored = checkpointed(kneser_ney.perplexities(documents, model))
     placed = attach(scored, broadcast_if_few(checkpointed(_language_quantiles(scored, *quantiles))), "lang")
