@@ -41,6 +41,7 @@ def publishing(spark: SparkSession, folder: str, table: str = "", also_replaces:
     staging = root / f"_staging/{run}"
     yield str(staging)
     written = set(staging.names())
+    (root / table).make_folder()
     for name in sorted(written.union(also_replaces)):
         published = root / table / name
         if published.exists():

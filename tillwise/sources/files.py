@@ -60,6 +60,9 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. Nothing at ``target`` is ever overwritten."""
         if target.exists():
@@ -71,6 +74,6 @@ class Location:
     def temporary_child(self, prefix: str) -> Location:
         """Create a uniquely named folder under this one. That folder alone is removed when the application ends."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(child._path)
+        child.make_folder()
         self._fs.deleteOnExit(child._path)
         return child
