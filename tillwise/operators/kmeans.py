@@ -215,15 +215,19 @@ def fit_kmeans(
     """Fit ``starts`` models for each cluster count in ``ks`` and each value of ``group``; ``keep`` the cheapest.
 
     A model has fewer than k clusters only if its points form fewer than k distinct places. The result depends on the
-    seed and the ``customer_id`` of the points, and not on their partitioning or on ``runs_at_once``. ``scaled`` is read
-    once per pass, so it should be a stored table.
+    seed and the ``customer_id`` of the points, and not on their partitioning or on ``runs_at_once``. The points are
+    cached for the passes; ``scaled`` should come from a stored table, so that a lost block is cheap to compute again.
     """
     columns = dict(scaled.select(group).dtypes) if group else {"_group": "int"}
     columns |= {"k": "int", "start": "int", "centroids": POINTS}
     columns |= {"sizes": "array<bigint>", "means": POINTS, "cost": "double"}
 
     def fit(groups: Sequence) -> DataFrame:
-        runs = _Passes(scaled, group, seed).converged([Run(*key) for key in product(groups, ks, range(starts))])
+        points = scaled.select("customer_id", *SCALED, *([group] if group else [])).persist()
+        try:
+            runs = _Passes(points, group, seed).converged([Run(*key) for key in product(groups, ks, range(starts))])
+        finally:
+            points.unpersist()
         return small_table(scaled.sparkSession, map(astuple, _cheapest(runs, keep)), columns)
 
     if group:
