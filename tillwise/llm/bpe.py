@@ -27,7 +27,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Two tokens merge if their bytes together are a token, whose id is the rank of the merge.
 MERGE_TABLE = """
-CREATE TABLE merges AS
 SELECT head.token, tail.token AS following, whole.token AS rank
 FROM (SELECT token, hex, unnest(range(2, length(hex), 2)) AS split FROM vocabulary) AS whole
 JOIN vocabulary AS head ON head.hex = substr(whole.hex, 1, split)
@@ -94,8 +93,15 @@ LONG_WORD_BYTES = 128
 ROWS_PER_QUERY = 2**18
 
 
+def _database(**tables: pa.Table) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+    for name, rows in tables.items():
+        database.from_arrow(rows).create(name)
+    return database
+
+
 class Codec:
-    """The vocabulary and merge table of one rank file, in a private in-memory database."""
+    """The vocabulary and merge table of one rank file. Each call has a database of its own, which frees its memory."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         lines = (line.split() for line in rank_file.splitlines() if line)
@@ -105,16 +111,12 @@ class Codec:
         self._adjacent = np.zeros((256, 256), bool)
         for token in ranks:
             self._adjacent[list(token[:-1]), list(token[1:])] = True
-        self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         listed = {"token": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]}
-        self._database.from_arrow(pa.table(listed)).create("vocabulary")
-        self._database.execute(MERGE_TABLE)
+        self._vocabulary = pa.table(listed)
+        with _database(vocabulary=self._vocabulary) as database:
+            self._merges = database.sql(MERGE_TABLE).to_arrow_table()
         self._word_ids = Remembering(self.encode_words)
 
-    def _query(self, statement: str, name: str, columns: dict) -> pa.Table:
-        self._database.register(name, pa.table(columns))
-        return self._database.sql(statement).to_arrow_table()
-
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. A word falls into independent parts where no token holds two neighbouring bytes."""
         data, offsets = utf8_bytes(words)
@@ -131,9 +133,11 @@ class Codec:
         }
         query = (2 * (bounds[:-1] // ROWS_PER_QUERY) + (np.diff(bounds) > LONG_WORD_BYTES))[part]
         results = []
-        for number in np.flatnonzero(np.bincount(query)):
-            statement, rows = CONTRACT_ALL_OCCURRENCES if number % 2 else CONTRACT_LEFTMOST_PAIR, query == number
-            results.append(self._query(statement, "letters", {name: values[rows] for name, values in letters.items()}))
+        with _database(merges=self._merges) as database:
+            for number in np.flatnonzero(np.bincount(query)):
+                database.register("letters", pa.table(letters).filter(query == number))
+                statement = CONTRACT_ALL_OCCURRENCES if number % 2 else CONTRACT_LEFTMOST_PAIR
+                results.append(database.sql(statement).to_arrow_table())
         merged = pa.concat_tables(results).sort_by("word")
         first_parts = np.searchsorted(bounds, offsets)
         return as_lists(np.searchsorted(merged["word"].to_numpy(), first_parts), merged["token"].to_numpy())
@@ -147,15 +151,16 @@ class Codec:
         """The bytes of each list of ids. An id outside the vocabulary is an error."""
         tokens, offsets = ids.flatten(), offsets_of(ids)
         pieces: list[list[bytes]] = [[] for _ in range(len(ids))]
-        for start in range(0, len(tokens), ROWS_PER_QUERY):
-            window = tokens[start : start + ROWS_PER_QUERY]
-            lengths = np.diff(np.clip(offsets, start, start + len(window)))
-            text, position = np.repeat(np.arange(len(ids)), lengths), np.arange(len(window), dtype=np.int32)
-            result = self._query(CONCATENATE_TOKENS, "ids", {"text": text, "position": position, "token": window})
-            if sum(result["tokens"].to_pylist()) != len(window):
-                raise ValueError("an id to decode is not in the vocabulary")
-            for index, decoded in zip(result["text"].to_pylist(), result["decoded"].to_pylist(), strict=True):
-                pieces[index].append(decoded)
+        with _database(vocabulary=self._vocabulary) as database:
+            for start in range(0, len(tokens), ROWS_PER_QUERY):
+                window = tokens[start : start + ROWS_PER_QUERY]
+                text = np.repeat(np.arange(len(ids)), np.diff(np.clip(offsets, start, start + len(window))))
+                database.register("ids", pa.table({"text": text, "position": np.arange(len(window)), "token": window}))
+                result = database.sql(CONCATENATE_TOKENS).fetchall()
+                if sum(count for _, _, count in result) != len(window):
+                    raise ValueError("an id to decode is not in the vocabulary")
+                for index, decoded, _ in result:
+                    pieces[index].append(decoded)
         return [b"".join(own) for own in pieces]
 
 

@@ -71,8 +71,11 @@ def _ngrams(texts: Iterable[bytes], order: int) -> pa.Array:
     """For each symbol of the texts, and the end of each, the n-gram that predicts it."""
     stream = b"".join(BEGIN * (order - 1) + text + END for text in texts) + BEGIN * 8
     windows = np.ndarray(len(stream) - 7, ">u8", stream, strides=1)
-    grams = (windows >> 8 * (8 - order)).view(np.int64) | 1 << 8 * order
-    return pa.array(grams[grams & 0xFF != BEGIN[0]])
+    last_symbols = np.frombuffer(stream, np.uint8, len(windows), order - 1)
+    grams = windows[last_symbols != BEGIN[0]].astype(np.uint64)
+    grams >>= 8 * (8 - order)
+    grams |= 1 << 8 * order
+    return pa.array(grams.view(np.int64))
 
 
 def _suffix(grams: np.ndarray | Column, length: int) -> np.ndarray | Column:

@@ -23,6 +23,9 @@ from tillwise.sources.scratch import materialize, shared_folder
 # Vectorised code needs some tens of bytes of working memory per byte of text, so it takes this much text at a time.
 SLICE_BYTES = 3 * 2**20
 
+# Spark's default of 64 MB is held several times over, by each task and its Python worker, and never given back.
+ARROW_BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2 * SLICE_BYTES))
+
 Columns = dict[str, object]
 
 
@@ -43,8 +46,15 @@ def ship_library(context: SparkContext) -> None:
 
 
 def task_schema(rows: DataFrame, schema: str) -> pa.Schema:
-    """The Arrow form of a task's output schema. Also makes sure that the executors can import the task's code."""
-    ship_library(rows.sparkSession.sparkContext)
+    """The Arrow form of a task's output schema.
+
+    Also makes sure that the executors can import the task's code, and that they get small batches unless the session
+    has been told otherwise.
+    """
+    spark = rows.sparkSession
+    ship_library(spark.sparkContext)
+    if spark.conf.get(ARROW_BATCH[0], None) is None:
+        spark.conf.set(*ARROW_BATCH)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
@@ -59,9 +69,11 @@ def columns_of(batch: pa.RecordBatch) -> Columns:
 
 def slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Consecutive runs of whole rows whose sizes add up to about ``SLICE_BYTES``."""
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES, prepend=-1))
+    before, total = np.cumsum(sizes, dtype=np.int64) - sizes, int(sizes.sum()) + 1
+    starts = np.flatnonzero(np.diff(before * round(total / SLICE_BYTES) // total, prepend=-1))
     for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=False):
         yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
