@@ -38,7 +38,7 @@ FOLD_DIGITS = bytes.maketrans(b"123456789", b"000000000")
 # The discounts of counts 1, 2 and 3 or more where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-BLOCK_BYTES = 48 * 2**20
+BLOCK_BYTES = 24 * 2**20
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,8 @@ def _compress(batch: pa.RecordBatch) -> dict:
 def _unpacked_ngrams(block: pa.Table, order: int) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     decompress = zstandard.ZstdDecompressor().decompress
     for batch in block.to_batches():
-        for part in slices(batch, batch["n_symbols"].to_numpy()):
+        # The task holds its block and the answers as well, so it takes half the usual text at a time.
+        for part in slices(batch, 2 * batch["n_symbols"].to_numpy()):
             yield part, _ngrams(map(decompress, part["packed"].to_pylist()), order)
 
 
