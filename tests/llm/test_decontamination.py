@@ -43,7 +43,25 @@ def test_overlaps_equal_brute_force_by_either_route(spark, broadcast_words):
         documents(spark, enumerate(texts)), benchmark(spark, [*ITEMS, (9, ITEMS[0][1])]), SpacedSeeds(), broadcast_words
     )
     pairs = [(n, item_id, best_window(text, item)) for n, text in enumerate(texts) for item_id, item in ITEMS]
-    assert_rows(found.select("doc_id", "item_id", "matching_words"), [pair for pair in pairs if pair[2] >= 11])
+    needed = {1: 11, 2: 11, 3: 11, 4: 10}
+    expected = [(n, item_id, best) for n, item_id, best in pairs if item_id in needed and best >= needed[item_id]]
+    assert_rows(found.select("doc_id", "item_id", "matching_words"), expected)
+
+
+def test_a_short_item_counts_only_if_quoted_whole(spark):
+    eight, seven = prose(8, 8), prose(7, 7)
+    quotes = [eight, mutated(eight, 1, 0), eight.rpartition(" ")[0], seven]
+    table = documents(spark, [(n, f"{prose(20)} {quote} {prose(21)}") for n, quote in enumerate(quotes)])
+    found = decontamination.find_overlaps(table, benchmark(spark, [(8, eight), (7, seven)]))
+    assert_rows(found.select("doc_id", "item_id", "matching_words"), [(0, 8, 8)])
+
+
+def test_a_leak_in_a_script_without_spaces(spark):
+    characters = "".join(map(chr, range(0x4E00, 0x4E40)))
+    item = characters[20:33]
+    texts = [f"abc{characters}", characters.replace(item[6], "あ"), characters[::-1]]
+    found = decontamination.find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, [(1, item)]))
+    assert_rows(found.select("doc_id", "matching_words"), [(0, 13), (1, 12)])
 
 
 def test_odd_rows_and_a_leak_at_the_end_of_a_long_text(spark):
@@ -65,6 +83,8 @@ def test_empty_tables(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         SpacedSeeds(masks=("111111",))
+    with pytest.raises(ValueError, match="no mask fits"):
+        SpacedSeeds(shortest_item=6)
 
 
 def test_the_job_finds_every_quoted_item_without_python(spark, medium, capsys):

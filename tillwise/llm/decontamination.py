@@ -21,17 +21,24 @@ from tillwise.operators.relational import attach
 # A benchmark of at most this many words, about 200 MB with its seeds, is broadcast. A larger one is shuffled.
 BROADCAST_WORDS = 2_000_000
 
+WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+
+# Kana and Han characters, which are written without spaces.
+UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
+    An item too short for that overlaps a text that quotes all of it, if it has at least ``shortest_item`` words.
     The masks must be lossless: wherever the differences fall, one mask fits in the window without touching them.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1011111", "1110010101")
+    shortest_item: int = 8
 
     def __post_init__(self):
         if not 0 <= self.substitutions < self.window <= 32:
@@ -41,6 +48,8 @@ class SpacedSeeds:
         for changed in combinations(range(self.window), self.substitutions):
             if not any(self._avoids(offsets, changed) for offsets in self.offsets):
                 raise ValueError(f"the masks miss an overlap that differs at the positions {changed}")
+        if self.shortest_item < min(map(len, self.masks)):
+            raise ValueError("no mask fits in the shortest item")
 
     @property
     def offsets(self) -> list[list[int]]:
@@ -52,8 +61,12 @@ class SpacedSeeds:
 
 
 def _words() -> Column:
-    """The lower-cased runs of letters and digits, so that case, punctuation and line breaks hide nothing."""
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """The lower-cased runs of letters and digits, so that case, punctuation and line breaks hide nothing.
+
+    In Chinese and Japanese each character is a word; a run would be a whole clause.
+    """
+    word = f"[{WORD_CHARACTERS}&&[^{UNSPACED}]]+|[{WORD_CHARACTERS}]"
+    return F.regexp_extract_all(F.lower("text"), F.lit(word), 0)
 
 
 def _seeds(rows: DataFrame, words: str, position: str, seeds: SpacedSeeds) -> DataFrame:
@@ -75,12 +88,13 @@ def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     reach = seeds.window - 1
     around = hits.withColumn("step", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
     same = "get(words, position + step) = get(item_words, item_position + step)"
-    compared = around.groupBy(*ROW_KEY, "item", "item_id", "position", "item_position").agg(
+    needed = F.least(F.size("item_words"), F.lit(seeds.window - seeds.substitutions)).alias("needed")
+    compared = around.groupBy(*ROW_KEY, "item", "item_id", needed, "position", "item_position").agg(
         F.expr(f"bit_or(IF({same}, shiftleft(1L, step + {reach}), 0L)) AS agreement")
     )
     windows = [f"bit_count(agreement & {(2**seeds.window - 1) << start}L)" for start in range(seeds.window)]
     measured = compared.withColumn("matching_words", F.expr(f"greatest(0, {', '.join(windows)})"))
-    return measured.where(F.col("matching_words") >= seeds.window - seeds.substitutions)
+    return measured.where("matching_words >= needed")
 
 
 def find_overlaps(
@@ -93,11 +107,11 @@ def find_overlaps(
 
     ``matching_words`` is the most words shared in one window, and ``first_word`` and ``last_word`` are the document's
     word positions, from 0, of the first and last verified seed. Items with the same words count as one, under their
-    smallest id. A window may reach past the end of a text, where nothing matches, so an item needs at least
-    ``window - substitutions`` words to be found; a shorter phrase is no evidence of a leak.
+    smallest id. A window may reach past the end of a text, where nothing matches. Null texts overlap nothing, nor
+    do items of fewer than ``seeds.shortest_item`` words: so short a phrase is no evidence of a leak.
     """
     items = benchmark.where("text IS NOT NULL").groupBy(_words().alias("item_words"))
-    items = items.agg(F.min("item_id").alias("item_id"))
+    items = items.agg(F.min("item_id").alias("item_id")).where(F.size("item_words") >= seeds.shortest_item)
     items = checkpointed(items.withColumn("item", F.monotonically_increasing_id()))
     item_seeds = _seeds(items, "item_words", "item_position", seeds).select("seed", "item", "item_position")
     tokenised = keyed_texts(documents).select(*ROW_KEY, _words().alias("words"))
@@ -105,8 +119,9 @@ def find_overlaps(
     if (items.agg(F.sum(F.size("item_words"))).first()[0] or 0) <= broadcast_words:
         hits = text_seeds.join(F.broadcast(item_seeds), "seed").join(F.broadcast(items), "item")
     else:
-        hits = text_seeds.drop("words").join(item_seeds, "seed").join(items, "item")
-        hits = attach(hits, tokenised, *ROW_KEY, how="inner")
+        # Each hit of a repeated row would otherwise meet every repeat of it.
+        hits = text_seeds.drop("words").join(item_seeds, "seed").distinct().join(items, "item")
+        hits = attach(hits, tokenised.distinct(), *ROW_KEY, how="inner")
     overlaps = _verify(hits, seeds).groupBy(*ROW_KEY, "item", "item_id")
     return overlaps.agg(
         F.max("matching_words").alias("matching_words"),
