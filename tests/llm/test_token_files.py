@@ -73,9 +73,35 @@ def test_odd_rows_over_several_files(spark, tokenizer, tmp_path):
         assert mask[: file.n_tokens].false_count == 0 and mask.false_count == -file.n_tokens % 64
 
 
+def test_any_sequence_is_reached_by_its_number_without_copying(spark, tokenizer, tmp_path):
+    rows = [(n, prose(n, n)) for n in range(40)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        token_files.write(documents(spark, rows), tokenizer, str(tmp_path), END_ID, sequence_length=16)
+    sequences = token_files.Sequences(str(tmp_path), open_files=2)
+    allocated = pa.total_allocated_bytes()
+    backwards = [sequences[-number] for number in range(1, len(sequences) + 1)]
+    assert pa.total_allocated_bytes() <= allocated
+    assert {len(column) for sequence in backwards for column in sequence.values()} == {16}
+    ids = np.concatenate([each["input_ids"].filter(each["attention_mask"]) for each in backwards[::-1]], dtype="<u4")
+    assert ids.tobytes() == b"".join(document[3] for document in expected_documents(rows, tokenizer))
+    with pytest.raises(IndexError):
+        sequences[len(sequences)]
+
+
+def test_a_file_that_lost_its_last_batch_is_refused(spark, tokenizer, tmp_path):
+    token_files.write(documents(spark, [(1, "a" + " a" * 20)]), tokenizer, str(tmp_path), END_ID, sequence_length=16)
+    (file,) = (tmp_path / "sequences").iterdir()
+    first, _ = pa.ipc.open_stream(file.read_bytes())
+    with pa.ipc.new_stream(str(file), first.schema) as writer:
+        writer.write_batch(first)
+    with pytest.raises(Exception, match="does not hold the 22 ids"):
+        token_files.read_documents(spark, str(tmp_path)).collect()
+
+
 def test_an_empty_table_and_an_occupied_folder(spark, tokenizer, tmp_path):
     token_files.write(documents(spark, []), tokenizer, str(tmp_path), END_ID)
     assert token_files.read_documents(spark, str(tmp_path)).isEmpty()
+    assert len(token_files.Sequences(str(tmp_path))) == 0
     with pytest.raises(Exception, match="already exists"):
         token_files.write(documents(spark, [(1, "text")]), tokenizer, str(tmp_path), END_ID)
 

@@ -18,17 +18,19 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from tillwise.errors import DataQualityError
 from tillwise.llm.corpus import ROW_KEY, keyed_texts
 from tillwise.llm.tasks import map_partitions
 from tillwise.llm.words import Remembering, as_lists, cut, flat_map, offsets_of, running_total
@@ -178,16 +180,44 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumns(starts).fillna(0, list(starts))
 
 
-def open_sequences(folder: str, file: str) -> pa.Table:
-    """One file of the manifest. A local file is mapped, so any row can be sliced out without reading the others."""
+def _read_batches(folder: str, file: str) -> Iterator[pa.RecordBatch]:
     system, root = _open_folder(folder)
     with system.open_input_file(f"{root}/{file}") as source:
-        return pa.ipc.open_stream(source).read_all()
+        yield from pa.ipc.open_stream(source)
+
+
+def open_sequences(folder: str, file: str) -> pa.Table:
+    """One file of the manifest. A local file is mapped, so any row can be sliced out without reading the others."""
+    return pa.Table.from_batches(_read_batches(folder, file))
+
+
+class Sequences:
+    """The sequences of a whole data set by number, for a trainer. It needs no session.
+
+    An item is the ``input_ids`` and the two masks, as Arrow arrays that point into the file. The ``open_files`` that
+    were used last stay mapped. A remote file cannot be mapped and is held in memory, so train from a local copy.
+    """
+
+    def __init__(self, folder: str, open_files: int = 64):
+        system, root = _open_folder(folder)
+        manifest = pq.read_table(f"{root}/manifest", filesystem=system).sort_by("part")
+        self._files, self._starts = manifest["file"].to_pylist(), running_total(manifest["n_sequences"].to_numpy())
+        self._open = lru_cache(open_files)(partial(open_sequences, folder))
+
+    def __len__(self) -> int:
+        return int(self._starts[-1])
+
+    def __getitem__(self, index: int) -> dict[str, pa.Array]:
+        number = range(len(self))[index]
+        part = np.searchsorted(self._starts, number, side="right") - 1
+        sequences, row = self._open(self._files[part]), number - self._starts[part]
+        return {name: sequences[name][row].values for name in ("input_ids", "attention_mask", "document_end")}
 
 
-def _unpack(sequences: pa.Table, start: int) -> Iterator[dict]:
-    unfinished = np.zeros(0, "<u4")
-    for batch in sequences.to_batches():
+def _unpack(folder: str, entry: dict) -> Iterator[dict]:
+    """A file's documents, a batch at a time. A stream cut between batches looks whole, so its ids are counted."""
+    unfinished, start = np.zeros(0, "<u4"), entry["first_token"]
+    for batch in _read_batches(folder, entry["file"]):
         ids, real, ends = (column.flatten().to_numpy(zero_copy_only=False) for column in batch.columns[:3])
         bounds = np.append(0, len(unfinished) + np.flatnonzero(ends) + 1)
         ids = np.concatenate([unfinished, ids[real]], dtype="<u4")
@@ -199,18 +229,21 @@ def _unpack(sequences: pa.Table, start: int) -> Iterator[dict]:
             "ids": pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers),
         }
         unfinished, start = ids[bounds[-1] :], start + bounds[-1]
+    if start - entry["first_token"] != entry["n_tokens"]:
+        raise DataQualityError(f"{entry['file']} does not hold the {entry['n_tokens']} ids that the manifest lists")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document in the files: ``doc_id``, ``start``, ``n_tokens`` and its ``ids`` as little-endian 32-bit integers.
 
-    ``start`` counts the ids of all earlier documents, without padding. The end id is included throughout.
+    ``start`` counts the ids of all earlier documents, without padding. The end id is included throughout. A file
+    that holds fewer or more ids than the manifest lists is an error.
     """
     folder = str(Location(spark, folder))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _unpack(open_sequences(folder, entry["file"]), entry["first_token"])
+            yield from _unpack(folder, entry)
 
     files = read_manifest(spark, folder)
     files = files.repartitionById(max(files.count(), 1), "part")
