@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.sources.files import Location
+
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -18,12 +20,28 @@ ROW_KEY = ("doc_id", "text_hash")
 # A table of fixed-width keys with at most this many rows is sent to the texts instead of shuffling them.
 BROADCAST_KEYS = 500_000
 
+# A lone file of documents up to the first size is dealt out to tasks, at least the second size to each.
+LONE_FILE_BYTES = 128 * 2**20
+LEAST_TASK_BYTES = 2**20
+
 
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The table ``<source>/<name>.parquet``, which has at least the columns listed in ``TABLES``."""
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def spread_documents(spark: SparkSession, source: str, least_task_bytes: int = LEAST_TASK_BYTES) -> DataFrame:
+    """The table ``documents``, for work that costs far more than reading it.
+
+    Only one task can read a Parquet row group, and a lone small file is often just one, which would leave the other
+    cores idle. Such a file is dealt out. Any other table is left as it is, so the shuffle has a fixed bound.
+    """
+    documents, stored = read_corpus_table(spark, source, "documents"), Location(spark, f"{source}/documents.parquet")
+    if stored.exists() and stored.is_file() and 2 * least_task_bytes <= stored.size() <= LONE_FILE_BYTES:
+        return documents.repartition(min(stored.size() // least_task_bytes, spark.sparkContext.defaultParallelism))
+    return documents
+
+
 def clean_text(documents: DataFrame) -> Column:
     """The text as every operator reads it: null is empty and broken UTF-8 becomes the replacement character."""
     return F.make_valid_utf8(F.coalesce(documents["text"].cast("string"), F.lit("")))

@@ -21,7 +21,7 @@ from tillwise.llm import (
     toxicity,
     url_filter,
 )
-from tillwise.llm.corpus import ROW_KEY, in_fold, read_corpus_table, row_key
+from tillwise.llm.corpus import ROW_KEY, in_fold, read_corpus_table, row_key, spread_documents
 from tillwise.operators.relational import attach
 from tillwise.sources.scratch import output_folder
 
@@ -47,14 +47,13 @@ def tokenizer_file(name: str) -> str:
 
 def trusted_model(spark: SparkSession, corpus: str) -> kneser_ney.NgramModel:
     """The language model of all documents of a corpus that are labelled as good."""
-    documents, labels = (read_corpus_table(spark, corpus, name) for name in ("documents", "labels"))
+    documents, labels = spread_documents(spark, corpus), read_corpus_table(spark, corpus, "labels")
     return kneser_ney.train(quality.trusted_documents(documents, labels))
 
 
 def perplexity_quality(spark: SparkSession, source: str) -> DataFrame:
     """Score each document's perplexity under a model of the well-labelled ones, and say whether to keep it."""
-    documents = read_corpus_table(spark, source, "documents")
-    return quality.classify(documents, trusted_model(spark, source)).drop("text_hash")
+    return quality.classify(spread_documents(spark, source), trusted_model(spark, source)).drop("text_hash")
 
 
 def nearest_neighbours(spark: SparkSession, source: str, every: int = 50, k: int = 5) -> DataFrame:
@@ -66,26 +65,25 @@ def nearest_neighbours(spark: SparkSession, source: str, every: int = 50, k: int
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Say for each document whether it holds a passage of a benchmark item, even with a few words changed."""
-    documents, benchmark = (read_corpus_table(spark, source, name) for name in ("documents", "benchmark"))
+    documents, benchmark = spread_documents(spark, source), read_corpus_table(spark, source, "benchmark")
     return decontamination.flag_contaminated(documents, benchmark)
 
 
 def language_id(spark: SparkSession, source: str) -> DataFrame:
     """Predict each document's language with a model learned from two thirds of them; the rest are held out."""
-    documents, held_out = read_corpus_table(spark, source, "documents"), in_fold(3, 1)
+    documents, held_out = spread_documents(spark, source), in_fold(3, 1)
     predicted = language.identify(documents, language.train(documents.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def jaccard_groups(spark: SparkSession, source: str, shingle_size: int = 3, similarity: float = 0.9) -> DataFrame:
     """Link the documents whose word shingles are nearly the same, and give each its group and number of links."""
-    documents = read_corpus_table(spark, source, "documents")
-    return jaccard_join.similarity_groups(documents, shingle_size, similarity).drop("text_hash")
+    return jaccard_join.similarity_groups(spread_documents(spark, source), shingle_size, similarity).drop("text_hash")
 
 
 def toxicity_scores(spark: SparkSession, source: str, threshold: float = 0.3) -> DataFrame:
     """Score each document's toxicity with a model learned from three quarters of the labels; the rest are held out."""
-    documents, labels = (read_corpus_table(spark, source, name) for name in ("documents", "labels"))
+    documents, labels = spread_documents(spark, source), read_corpus_table(spark, source, "labels")
     held_out = in_fold(4, 2)
     scored = toxicity.score(documents, toxicity.train(documents, labels.where(~held_out)), threshold)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -93,7 +91,7 @@ def toxicity_scores(spark: SparkSession, source: str, threshold: float = 0.3) ->
 
 def bpe_round_trip(spark: SparkSession, source: str, ranks: str = RANK_FILE) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again, reporting digests of the ids and of the bytes."""
-    coded = bpe.round_trip(read_corpus_table(spark, source, "documents"), tokenizer_file(ranks))
+    coded = bpe.round_trip(spread_documents(spark, source), tokenizer_file(ranks))
     return coded.selectExpr(
         "doc_id",
         "BIGINT(size(token_ids)) AS n_tokens",
