@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -102,6 +103,17 @@ def test_pivots_split_a_chain_and_tiles_split_a_dense_group(spark):
     assert {region[:2] for region in sizes} == {"1/", "2:"}
 
 
+def test_links_and_groups_carry_over_the_bands_of_a_dense_region():
+    draw, count = random.Random(5), 3 * voronoi.SETS_PER_BAND + 7
+    sets = [{*range(50), *draw.sample(range(50, 74), 8)} for _ in range(count)]
+    columns = {"node": range(count), "copies": [2] * count, "visits": [0] * count, "shingles": list(map(sorted, sets))}
+    found = voronoi._join_region(pa.table(columns), Threshold.at(0.93))
+    links = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if 100 * len(a & b) >= 93 * len(a | b)]
+    group, degree = lowest_reachable(range(count), links), Counter(node for link in links for node in link)
+    assert len({group[node] for node in degree}) > 1
+    assert [tuple(row.values()) for row in found.to_pylist()] == [(n, group[n], 2 * degree[n]) for n in sorted(degree)]
+
+
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.integers(1, 300), st.floats(0, 1), st.sampled_from([0.3, 0.5, 0.8, 0.9, 1.0]), st.integers(0, 2**32))
 def test_barely_linked_sets_share_a_signature_and_a_cell(shared, lopsided, similarity, seed):

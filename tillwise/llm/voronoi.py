@@ -44,7 +44,10 @@ WORTHWHILE = 0.75
 SPARK_LEVELS = 24
 TASK_LEVELS = range(SPARK_LEVELS + 2, 63)
 
-MATRIX_CELLS = 2**23
+MATRIX_CELLS = 2**22
+
+# Links are listed for this many sets at a time, so a dense region never holds all its pairs.
+SETS_PER_BAND = 128
 
 
 def _distance(one: np.ndarray, other: np.ndarray) -> float:
@@ -66,7 +69,7 @@ def _intersections(sets: list[np.ndarray]) -> np.ndarray:
     row = np.repeat(np.arange(len(sets)), list(map(len, sets)))[shared]
     column = (np.cumsum(holders > 1) - 1)[shingle[shared]]
     columns, width = np.count_nonzero(holders > 1), MATRIX_CELLS // len(sets)
-    sizes = np.zeros((len(sets), len(sets)), np.int64)
+    sizes = np.zeros((len(sets), len(sets)), np.int32)
     for start in range(0, columns, width):
         inside = (column >= start) & (column < start + width)
         strip = np.zeros((len(sets), min(width, columns - start)), np.float32)
@@ -91,19 +94,22 @@ def _links_within(
                 marked = visits | np.where(home == cell, 0, 1 << level)
                 yield from _links_within(sets, rows[inside[cell]], marked[inside[cell]], threshold, level + 1)
             return
-    sizes, shared = np.array(list(map(len, members))), _intersections(members)
-    linked = threshold.links(shared, sizes[:, None] + sizes - shared) & (visits[:, None] & visits == 0)
-    yield rows[np.argwhere(np.triu(linked, 1))]
+    sizes, intersections = np.array(list(map(len, members))), _intersections(members)
+    for start in range(0, len(rows), SETS_PER_BAND):
+        band = slice(start, start + SETS_PER_BAND)
+        shared = intersections[band].astype(np.int64)
+        linked = threshold.links(shared, sizes[band, None] + sizes - shared) & (visits[band, None] & visits == 0)
+        yield rows[np.argwhere(np.triu(linked, start + 1)) + (start, 0)]
 
 
 def _join_region(region: pa.Table, threshold: Threshold) -> pa.Table:
     nodes, copies, visits = (region[name].to_numpy() for name in ("node", "copies", "visits"))
     sets = sets_of(region["shingles"].combine_chunks())
-    found = _links_within(sets, np.arange(len(sets)), visits, threshold, TASK_LEVELS[0])
-    pairs = np.concatenate([np.zeros((0, 2), int), *found])
-    links = np.bincount(pairs.ravel(), copies[pairs[:, ::-1].ravel()], len(nodes)).astype(np.int64)
-    partner = nodes[lowest_reachable(len(nodes), *pairs.T)]
-    return pa.table({"node": nodes[links > 0], "partner": partner[links > 0], "links": links[links > 0]})
+    links, root = np.zeros(len(sets), np.int64), np.arange(len(sets))
+    for pairs in _links_within(sets, np.arange(len(sets)), visits, threshold, TASK_LEVELS[0]):
+        np.add.at(links, pairs.ravel(), copies[pairs[:, ::-1].ravel()])
+        root = lowest_reachable(len(sets), *root[pairs.T])[root]
+    return pa.table({"node": nodes[links > 0], "partner": nodes[root[links > 0]], "links": links[links > 0]})
 
 
 def _assign_cells(large: DataFrame, threshold: Threshold, level: int) -> DataFrame:
