@@ -76,6 +76,15 @@ def test_perplexities_equal_the_textbook_model_in_any_blocks(spark, model):
     assert_rows(found.select("doc_id", "perplexity"), [(doc_id, textbook.perplexity(text)) for doc_id, text in rows])
 
 
+def test_a_text_longer_than_a_lookup_is_scored_whole(spark, model):
+    textbook, text = TextbookModel(TRUSTED), f"{prose(1, 50_000)} {prose(2, 9000, 'ru')}"
+    grams = Counter(textbook.grams(symbols(text)))
+    assert grams.total() > kneser_ney.GRAMS_PER_LOOKUP
+    mean = sum(count * math.log(textbook.probability(gram)) for gram, count in grams.items()) / grams.total()
+    found = kneser_ney.perplexities(documents(spark, [(1, text)]), model)
+    assert_rows(found.select("perplexity"), [(math.exp(-mean),)])
+
+
 def test_thresholds_follow_each_language(spark, model):
     rows = [(n, prose(100 + n, lang=lang), lang) for n, lang in enumerate(["en", "de", "ru"] * 9)]
     rows += [(50, prose(50, lang="ru"), "en"), (51, prose(51), None)]

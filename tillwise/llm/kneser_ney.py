@@ -24,8 +24,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import keyed_texts
-from tillwise.llm.tasks import as_batch, checkpointed, columns_of, map_partitions, map_slices, slices, task_schema
-from tillwise.llm.words import as_lists, offsets_of, positions_in, sorted_distinct, split_on_spaces
+from tillwise.llm.tasks import (
+    as_batch,
+    checkpointed,
+    columns_of,
+    map_partitions,
+    map_slices,
+    release_memory,
+    slices,
+    task_schema,
+    text_slices,
+)
+from tillwise.llm.words import as_lists, offsets_of, sorted_distinct, split_on_spaces
 from tillwise.operators.relational import add_up
 
 # Bytes that never occur in UTF-8.
@@ -40,6 +50,10 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 BLOCK_BYTES = 24 * 2**20
 
+# Every byte of text becomes an eight-byte n-gram, so a task takes less text at a time than other operators do.
+SYMBOLS_AT_ONCE = 2**20
+GRAMS_PER_LOOKUP = 2**18
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -67,27 +81,34 @@ def normalise(texts: pa.Array) -> list[bytes]:
     return [text.replace(b" " + DITTO, DITTO).translate(FOLD_DIGITS) for text in joined.to_pylist()]
 
 
-def _ngrams(texts: Iterable[bytes], order: int) -> pa.Array:
+def _ngrams(texts: Iterable[bytes], order: int) -> np.ndarray:
     """For each symbol of the texts, and the end of each, the n-gram that predicts it."""
     stream = b"".join(BEGIN * (order - 1) + text + END for text in texts) + BEGIN * 8
     windows = np.ndarray(len(stream) - 7, ">u8", stream, strides=1)
     last_symbols = np.frombuffer(stream, np.uint8, len(windows), order - 1)
-    grams = windows[last_symbols != BEGIN[0]].astype(np.uint64)
+    grams = windows[last_symbols != BEGIN[0]].byteswap(inplace=True).view("<u8").astype(np.uint64, copy=False)
     grams >>= 8 * (8 - order)
     grams |= 1 << 8 * order
-    return pa.array(grams.view(np.int64))
+    return grams.view(np.int64)
 
 
 def _suffix(grams: np.ndarray | Column, length: int) -> np.ndarray | Column:
     return grams % ALPHABET**length + ALPHABET**length
 
 
+def _tally(grams: np.ndarray) -> dict:
+    """The distinct n-grams and their counts. Sorting them in place needs no hash table and no copy."""
+    grams.sort()
+    first = np.ones(len(grams), bool)
+    first[1:] = grams[1:] != grams[:-1]
+    return {"gram": grams[first], "count": np.diff(np.flatnonzero(first), append=len(grams))}
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[dict]:
-    for batch in batches:
+    for batch in text_slices(batches, SYMBOLS_AT_ONCE):
         # Even a few runs of ditto marks in trusted text would teach the model that such runs go on.
         texts = (DITTO_RUN.sub(DITTO, text) for text in normalise(batch["text"]) if text)
-        counted = pc.value_counts(_ngrams(texts, order))
-        yield {"gram": counted.field("values"), "count": counted.field("counts")}
+        yield _tally(_ngrams(texts, order))
 
 
 def _estimate_discounts(frequencies: list[int]) -> tuple[float, ...]:
@@ -133,11 +154,10 @@ def _compress(batch: pa.RecordBatch) -> dict:
     return {"n_symbols": list(map(len, texts)), "packed": list(map(zstandard.ZstdCompressor(level=1).compress, texts))}
 
 
-def _unpacked_ngrams(block: pa.Table, order: int) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def _unpacked_ngrams(block: pa.Table, order: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     decompress = zstandard.ZstdDecompressor().decompress
     for batch in block.to_batches():
-        # The task holds its block and the answers as well, so it takes half the usual text at a time.
-        for part in slices(batch, 2 * batch["n_symbols"].to_numpy()):
+        for part in slices(batch, batch["n_symbols"].to_numpy(), SYMBOLS_AT_ONCE):
             yield part, _ngrams(map(decompress, part["packed"].to_pylist()), order)
 
 
@@ -145,17 +165,17 @@ def _wanted_ngrams(block: pa.Table, order: int) -> np.ndarray:
     """The n-grams of all orders that occur in a block, and their contexts."""
     level, wanted = np.zeros(0, np.int64), []
     for _, grams in _unpacked_ngrams(block, order):
-        level = sorted_distinct(np.concatenate([level, grams.unique()]))
+        level = sorted_distinct(np.concatenate([level, _tally(grams)["gram"]]))
     for size in range(order, 0, -1):
         level = sorted_distinct(_suffix(level, size))
         wanted += [level, sorted_distinct(level >> 8)]
     return sorted_distinct(np.concatenate(wanted))
 
 
-def _log_probabilities(answers: pa.Table, order: int, discounts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The longest n-grams among the answers, and the interpolated log probability of the last symbol of each."""
-    answers = answers.sort_by("gram")
-    grams, count, total, reserved = (answers[name].to_numpy() for name in ("gram", "count", "total", "reserved"))
+def _log_probabilities(answers: pa.Table, order: int, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The longest n-grams among the answers, sorted, and the interpolated log probability of the last symbol of each."""
+    rows = np.argsort(answers["gram"].to_numpy())
+    grams, count, total, reserved = (answers[name].to_numpy()[rows] for name in ("gram", "count", "total", "reserved"))
     longest = grams[grams >= ALPHABET**order]
     probability = np.full(len(longest), 1 / ALPHABET)
     for size in range(1, order + 1):
@@ -163,7 +183,16 @@ def _log_probabilities(answers: pa.Table, order: int, discounts: np.ndarray) ->
         seen, context = count[np.searchsorted(grams, suffix)], np.searchsorted(grams, suffix >> 8)
         mass = seen - discounts[size, np.minimum(seen, 3)] + reserved[context] * probability
         np.divide(mass, total[context], out=probability, where=total[context] > 0)
-    return pa.array(longest), np.log(probability)
+    return longest, np.log(probability)
+
+
+def _look_up(known: np.ndarray, values: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The value of each n-gram. They are searched in sorted runs, which is fast and needs no hash table."""
+    found = np.empty(len(grams))
+    for start in range(0, len(grams), GRAMS_PER_LOOKUP):
+        run = start + np.argsort(grams[start : start + GRAMS_PER_LOOKUP])
+        found[run] = values[np.searchsorted(known, grams[run])]
+    return found
 
 
 def perplexities(documents: DataFrame, model: NgramModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -192,10 +221,11 @@ def perplexities(documents: DataFrame, model: NgramModel, block_bytes: int = BLO
 
     def score(block: pa.Table, block_answers: pa.Table) -> pa.Table:
         known, log_probability = _log_probabilities(block_answers, order, discounts)
+        release_memory()
         scored = []
         for part, grams in _unpacked_ngrams(block, order):
             lengths = part["n_symbols"].to_numpy() + 1
-            totals = np.add.reduceat(log_probability[positions_in(known, grams)], np.cumsum(lengths) - lengths)
+            totals = np.add.reduceat(_look_up(known, log_probability, grams), np.cumsum(lengths) - lengths)
             perplexity = pa.array(np.exp(-totals / lengths), mask=lengths == 1)
             scored.append(as_batch(columns_of(part) | {"perplexity": perplexity}, arrow_schema))
         return pa.Table.from_batches(scored, arrow_schema)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -67,20 +69,27 @@ def columns_of(batch: pa.RecordBatch) -> Columns:
     return dict(zip(batch.schema.names, batch.columns, strict=True))
 
 
-def slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Consecutive runs of whole rows whose sizes add up to about ``SLICE_BYTES``."""
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker is reused, so what it keeps adds to the peak of its next task."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive runs of whole rows whose sizes add up to about ``slice_bytes``."""
     before, total = np.cumsum(sizes, dtype=np.int64) - sizes, int(sizes.sum()) + 1
-    starts = np.flatnonzero(np.diff(before * round(total / SLICE_BYTES) // total, prepend=-1))
+    starts = np.flatnonzero(np.diff(before * round(total / slice_bytes) // total, prepend=-1))
     for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=False):
         yield batch.slice(start, stop - start)
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut by the length of their ``text``, if they have one. No text is ever cut."""
     for batch in batches:
         if "text" in batch.schema.names:
-            yield from slices(batch, pc.binary_length(batch["text"]).to_numpy())
+            yield from slices(batch, pc.binary_length(batch["text"]).to_numpy(), slice_bytes)
         else:
             yield batch
 
