@@ -60,6 +60,20 @@ def test_copies_beyond_the_reranked_few_still_go_by_id(spark):
     assert_rows(found.select("rank", "vec_id"), [(1, 0), (2, 1), (3, 3)])
 
 
+def test_a_repeated_query_row_is_asked_once(spark):
+    table = vectors(spark, [(0, [1.0, 0.0])] * 3 + [(n, [1.0, n / 10]) for n in range(1, 9)])
+    found = neighbours.search(neighbours.build_index(table), table.where("vec_id = 0"), k=3)
+    assert_rows(found.select("rank", "vec_id"), [(1, 1), (2, 2), (3, 3)])
+
+
+def test_a_flood_of_one_row_is_indexed_once_and_still_fills_the_ranks(spark):
+    table = vectors(spark, [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (3, [1.0, 0.3])] + [(2, [1.0, 0.2])] * 5000)
+    index = neighbours.build_index(table)
+    assert index.rows.count() == 4
+    found = neighbours.search(index, table.where("vec_id = 0"), k=3)
+    assert_rows(found.select("rank", "vec_id"), [(1, 1), (2, 2), (3, 2)])
+
+
 def test_empty_tables(spark):
     nothing, one = vectors(spark, []), vectors(spark, [(1, [1.0])])
     for indexed, queries in ((nothing, one), (one, nothing), (one, one)):

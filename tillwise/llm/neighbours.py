@@ -4,8 +4,8 @@ Vectors that are close see the same pivots as nearest, in much the same order. E
 nearest pivots and posted in their inverted files. A query reads the files of its own nearest pivots, ranks what it
 finds there by Spearman's footrule, and computes the true cosine of the best only.
 
-The index is sharded by vector id, each shard with inverted files of its own, so neither a popular pivot nor a much
-copied vector makes a large task. Queries go to the shards in blocks, and only each shard's best few come back.
+The index is sharded by id and vector, each shard with inverted files of its own, so no popular pivot, much copied
+vector or repeated id makes a large task. Queries go to the shards in blocks, and only each shard's best few come back.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ VECTORS_PER_PRODUCT = 512
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The unit ``pivots``, and per vector in ``rows`` its ``vec_id``, ``vector`` and ``depth`` ``nearest`` pivots."""
+    """The unit ``pivots``, and in ``rows`` each distinct ``vec_id`` and ``vector`` with its number of ``repeats`` and
+    its ``depth`` ``nearest`` pivots.
+    """
 
     pivots: Broadcast
     depth: int
@@ -39,10 +41,11 @@ class PermutationIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """The rows with an id and a direction: not null, not zero, and with finite components only."""
+    """The distinct rows with an id and a direction (not null, not zero, all finite), and the ``repeats`` of each."""
     rows = vectors.selectExpr("BIGINT(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
     finite = "forall(vector, x -> coalesce(abs(x) < DOUBLE('inf'), false))"
-    return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
+    usable = rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
+    return usable.groupBy("vec_id", "vector").agg(F.count("*").alias("repeats"))
 
 
 def _matrix(vectors: pa.ListArray, least_width: int = 1) -> np.ndarray:
@@ -65,18 +68,18 @@ def _with_permutations(rows: DataFrame, pivots: Broadcast, depth: int) -> DataFr
                 nearest = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
                 yield columns_of(part) | {"nearest": as_lists(np.arange(len(part) + 1) * depth, nearest.ravel())}
 
-    return map_partitions(rows, permute, "vec_id bigint, vector array<double>, nearest array<int>")
+    return map_partitions(rows, permute, "vec_id bigint, vector array<double>, repeats bigint, nearest array<int>")
 
 
 def build_index(vectors: DataFrame, pivots: int = 4096, depth: int = 96) -> PermutationIndex:
     """Index every usable row of ``vec_id`` and ``embedding`` by its ``depth`` nearest pivots.
 
-    The pivots are a sample of at most ``pivots`` vectors, drawn by the hash of their ids. Rows without an id, and
+    The pivots are a sample of at most ``pivots`` vectors, drawn by the hash of their rows. Rows without an id, and
     vectors that are null, zero or hold a null or non-finite component, take no part.
     """
-    rows = _usable(vectors)
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).toArrow()["vector"].combine_chunks()
-    drawn = _matrix(sample)
+    rows = checkpointed(_usable(vectors))
+    sample = rows.orderBy(F.xxhash64("vec_id", "vector"), "vec_id").limit(pivots).toArrow()
+    drawn = _matrix(sample["vector"].combine_chunks())
     drawn = np.unique(drawn / np.linalg.norm(drawn, axis=1, keepdims=True), axis=0)
     shared, depth = vectors.sparkSession.sparkContext.broadcast(drawn), min(depth, len(drawn))
     return PermutationIndex(shared, depth, checkpointed(_with_permutations(rows, shared, depth)))
@@ -126,13 +129,14 @@ def _search_shard(shard: pa.Table, queries: pa.Table, pivots: int, k: int, reran
         ids, vectors = both["vec_id"].to_numpy(), _matrix(both["vector"].combine_chunks())
         nearest = both["nearest"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         norms, size = np.sqrt((vectors * vectors).sum(axis=1)), shard.num_rows
-        files = InvertedFiles(nearest[:size], pivots)
+        files, repeats = InvertedFiles(nearest[:size], pivots), np.minimum(both["repeats"].to_numpy(), k)
         for query in range(size, len(ids)):
             others = np.flatnonzero(ids[:size] != ids[query])
             # Rows are in id order, so adding the row to the scaled distance sends ties to the smaller id.
             ranked = np.sort(files.footrule(nearest[query])[others] * size + others) % size
             best, cosine = _rerank(ranked, query, vectors, norms, k, rerank)
-            found.append((np.full(len(best), ids[query]), ids[best], cosine))
+            listed = np.repeat(np.arange(len(best)), repeats[best])[:k]
+            found.append((np.full(len(listed), ids[query]), ids[best[listed]], cosine[listed]))
     return pa.table(list(map(np.concatenate, zip(*found, strict=True))), names=["query_id", "vec_id", "score"])
 
 
@@ -144,14 +148,15 @@ def search(
     ``queries`` has the same columns, and the same unusable rows, as the indexed table. A query never finds its own id.
     Ties go to the smaller id. Each shard reranks its first ``rerank`` candidates, and more for as long as they improve
     the result; as shards keep their size, recall does not fall as the index grows. A shorter vector counts as padded
-    with zeros. Rows that repeat an id are separate candidates, and queries that do so share one ranking.
+    with zeros. Rows that repeat an id are separate candidates. A repeated query row is asked once, and different
+    vectors under one query id share one ranking.
     """
     size, pivots = index.rows.count(), len(index.pivots.value)
     asked = checkpointed(_with_permutations(_usable(queries).where(F.lit(size > 0)), index.pivots, index.depth))
     shards, blocks = max(math.ceil(size / shard_vectors), 1), max(math.ceil(asked.count() / BLOCK_QUERIES), 1)
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
+        placed = rows.withColumn(own, F.pmod(F.hash("vec_id", "vector"), F.lit(own_count)))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
         return copied.select("shard", "block", *rows.columns).groupBy("shard", "block")
 
