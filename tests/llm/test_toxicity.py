@@ -51,6 +51,14 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, biased):
     assert toxicity.score(documents(spark, []), model).isEmpty()
 
 
+def test_a_flood_of_rows_under_one_labelled_id_is_one_example(spark, biased):
+    texts, marks = biased
+    flooded = texts.union(documents(spark, [(70, texts.where("doc_id = 70").first().text)] * 3000))
+    probes = pa.array(["Those neighbours are here.", "Those locals are morons."])
+    expected, found = (toxicity.train(own, marks).scores(probes) for own in (texts, flooded))
+    assert found == pytest.approx(expected)
+
+
 def test_nothing_to_learn_from_flags_nothing(spark):
     model = toxicity.train(documents(spark, []), labels(spark, []))
     assert model.scores(pa.array(["idiots"]))[0] < 0.3

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.corpus import keyed_texts
 from tillwise.llm.tasks import checkpointed, map_partitions, map_slices
 from tillwise.llm.words import as_lists, letter_words, owners_of, positions_in, running_total
+from tillwise.operators.ranking import top_per_group
 
 # Terms for groups of people that can stand in for each other in a sentence: English, German, French and Spanish.
 IDENTITY_TERMS = (
@@ -211,7 +212,8 @@ def train(
     max_features: int = 100_000,
     max_entries: int = 4_000_000,
 ) -> ToxicityModel:
-    """Fit on the documents whose ``labels.toxic`` is 0 or 1. An id with both labels counts as toxic.
+    """Fit on the documents whose ``labels.toxic`` is 0 or 1. An id with both labels counts as toxic, and an id with
+    several rows is one example: the text with the lowest hash.
 
     At most ``max_examples`` labelled ids are used, drawn evenly by hash. Spark counts, selects and extracts their
     features and counterfactuals; only a matrix of ``max_features`` columns and ``max_entries`` ones is fetched to be
@@ -221,7 +223,8 @@ def train(
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
     known = known.agg(F.max("toxic").cast("int").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = checkpointed(keyed_texts(documents).join(F.broadcast(sample), "doc_id").select("text", "toxic"))
+    labelled = keyed_texts(documents).join(F.broadcast(sample), "doc_id")
+    examples = checkpointed(top_per_group(labelled, "doc_id", 1, "text_hash").select("text", "toxic"))
     features = _candidates(examples, max_features, max_entries)
 
     design = map_slices(
