@@ -12,6 +12,7 @@ import pytest
 from tests.llm.support import documents, prose, read_rows
 from tests.support import assert_rows
 from tillwise.llm import jobs, kneser_ney, quality
+from tillwise.llm.corpus import read_corpus_table
 
 ORDER = 4
 TRUSTED = [prose(seed, lang=lang) for seed in range(30) for lang in ("en", "de")] + ["", "so so so so 1984", None]
@@ -85,6 +86,24 @@ def test_a_text_longer_than_a_lookup_is_scored_whole(spark, model):
     assert_rows(found.select("perplexity"), [(math.exp(-mean),)])
 
 
+def test_repeats_of_one_row_are_counted_and_spread_before_the_shuffle(spark, model):
+    rows = [(1, prose(1))] * 4000 + [(2, prose(2))]
+    table = documents(spark, rows).repartition(8)
+    dealt = kneser_ney.deal_blocks(table, 16).where("doc_id = 1").collect()
+    assert len(dealt) == 8 and len({row.block for row in dealt}) >= 4
+    found, textbook = kneser_ney.perplexities(table, model), TextbookModel(TRUSTED)
+    expected = [(doc_id, textbook.perplexity(text), count) for (doc_id, text), count in Counter(rows).items()]
+    assert_rows(found.groupBy("doc_id", "perplexity").count(), expected)
+
+
+def test_the_texts_are_shuffled_once(spark, model, small, capsys):
+    found = kneser_ney.perplexities(read_corpus_table(spark, small, "documents"), model)
+    found.collect()
+    found.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final_plan.count("MapInArrow") == 1 and "ReusedExchange" in final_plan
+
+
 def test_thresholds_follow_each_language(spark, model):
     rows = [(n, prose(100 + n, lang=lang), lang) for n, lang in enumerate(["en", "de", "ru"] * 9)]
     rows += [(50, prose(50, lang="ru"), "en"), (51, prose(51), None)]

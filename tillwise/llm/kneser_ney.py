@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import keyed_texts
+from tillwise.llm.corpus import ROW_KEY, keyed_texts
 from tillwise.llm.tasks import (
     as_batch,
     checkpointed,
@@ -49,6 +50,7 @@ FOLD_DIGITS = bytes.maketrans(b"123456789", b"000000000")
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 BLOCK_BYTES = 24 * 2**20
+BLOCK_ROW = "doc_id bigint, text_hash bigint, lang string, n_symbols bigint, repeats int"
 
 # Every byte of text becomes an eight-byte n-gram, so a task takes less text at a time than other operators do.
 SYMBOLS_AT_ONCE = 2**20
@@ -150,8 +152,24 @@ def train(trusted: DataFrame, order: int = 5) -> NgramModel:
 
 
 def _compress(batch: pa.RecordBatch) -> dict:
-    texts = normalise(batch["text"])
-    return {"n_symbols": list(map(len, texts)), "packed": list(map(zstandard.ZstdCompressor(level=1).compress, texts))}
+    """The distinct rows of a slice, each with its ``repeats`` and its symbols ``packed``."""
+    keys = list(zip(*(batch[name].to_pylist() for name in (*ROW_KEY, "lang")), strict=True))
+    row_of, repeats = {key: row for row, key in enumerate(keys)}, Counter(keys)
+    distinct = batch.take([row_of[key] for key in repeats])
+    texts = normalise(distinct["text"])
+    packed = list(map(zstandard.ZstdCompressor(level=1).compress, texts))
+    return columns_of(distinct) | {"n_symbols": list(map(len, texts)), "repeats": [*repeats.values()], "packed": packed}
+
+
+def deal_blocks(documents: DataFrame, blocks: int) -> DataFrame:
+    """The packed documents in a partition per ``block``.
+
+    A row's partition of origin helps to choose its block, so that even the repeats of a single row are spread out.
+    """
+    texts = keyed_texts(documents, F.col("lang").cast("string"), F.spark_partition_id().alias("origin"))
+    packed = map_slices(texts, _compress, f"{BLOCK_ROW}, origin int, packed binary")
+    placed = packed.withColumn("block", F.pmod(F.hash(*ROW_KEY, "origin"), F.lit(blocks))).drop("origin")
+    return placed.repartitionById(blocks, "block")
 
 
 def _unpacked_ngrams(block: pa.Table, order: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -173,7 +191,7 @@ def _wanted_ngrams(block: pa.Table, order: int) -> np.ndarray:
 
 
 def _log_probabilities(answers: pa.Table, order: int, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The longest n-grams among the answers, sorted, and the interpolated log probability of the last symbol of each."""
+    """The longest n-grams among the answers, sorted, and the interpolated log probability of each last symbol."""
     rows = np.argsort(answers["gram"].to_numpy())
     grams, count, total, reserved = (answers[name].to_numpy()[rows] for name in ("gram", "count", "total", "reserved"))
     longest = grams[grams >= ALPHABET**order]
@@ -202,13 +220,9 @@ def perplexities(documents: DataFrame, model: NgramModel, block_bytes: int = BLO
     text that one task holds, compressed; it does not affect the result.
     """
     order, discounts = model.order, model.discounts
-    texts = keyed_texts(documents, F.col("lang").cast("string"))
     text_bytes = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     blocks = max(math.ceil(text_bytes / block_bytes), documents.sparkSession.sparkContext.defaultParallelism)
-    about = "doc_id bigint, text_hash bigint, lang string, n_symbols bigint"
-    packed = map_slices(texts, _compress, f"{about}, packed binary")
-    packed = packed.withColumn("block", F.pmod(F.hash("doc_id", "text_hash"), F.lit(blocks)))
-    packed = packed.repartitionById(blocks, "block")
+    packed = deal_blocks(documents, blocks)
 
     def ask(block: pa.Table) -> pa.Table:
         grams = _wanted_ngrams(block, order)
@@ -216,7 +230,7 @@ def perplexities(documents: DataFrame, model: NgramModel, block_bytes: int = BLO
 
     requests = packed.groupBy("block").applyInArrow(ask, "asker int, gram bigint")
     answers = requests.join(model.counts, "gram", "left").fillna(0, ["count", "total", "reserved"])
-    schema = f"{about}, perplexity double"
+    schema = f"{BLOCK_ROW}, perplexity double"
     arrow_schema = task_schema(documents, schema)
 
     def score(block: pa.Table, block_answers: pa.Table) -> pa.Table:
@@ -231,4 +245,5 @@ def perplexities(documents: DataFrame, model: NgramModel, block_bytes: int = BLO
         return pa.Table.from_batches(scored, arrow_schema)
 
     by_block = answers.repartitionById(blocks, "asker").groupBy("asker")
-    return packed.groupBy("block").cogroup(by_block).applyInArrow(score, schema)
+    scored = packed.groupBy("block").cogroup(by_block).applyInArrow(score, schema)
+    return scored.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats"))).drop("repeats")
