@@ -80,7 +80,7 @@ def test_the_job_equals_comparing_every_pair(spark, medium):
     assert_rows(jobs.jaccard_groups(spark, medium), every_pair(rows, 3, 90))
 
 
-def test_one_document_of_each_group_stays(spark):
+def test_one_document_of_each_group_stays(spark, either_route):
     text, other = prose(1, 200), prose(2, 200)
     stay = [(1, mutated(text, 1, 0)), (5, other), (7, prose(3)), (8, ""), (9, ""), (10, None)]
     table = documents(spark, [(2, text), (3, text), (None, text), (5, other), (6, other), *stay])

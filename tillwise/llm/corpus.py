@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.relational import perhaps_listed
 from tillwise.sources.files import Location
 
 TABLES = {
@@ -68,10 +69,22 @@ def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= limit else keys
 
 
+def send_to_texts(decisions: DataFrame, entries: int | None = None) -> tuple[DataFrame, Column]:
+    """A written table with a bigint ``doc_id``, ready to be joined to documents, and the documents that it may concern.
+
+    A table of few ``entries``, by default its rows, is broadcast to all. For a larger one a Bloom filter picks out the
+    documents that may be listed, so that the texts of the others stay out of the shuffle.
+    """
+    if (decisions.count() if entries is None else entries) <= BROADCAST_KEYS:
+        return F.broadcast(decisions), F.lit(True)
+    return decisions, perhaps_listed(decisions, "BIGINT(doc_id)")
+
+
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose row key is not in ``rejected``."""
-    keys = broadcast_if_few(rejected.select(*ROW_KEY))
-    return documents.join(keys, same_row(documents, keys), "left_anti")
+    keys, concerned = send_to_texts(rejected.select(*ROW_KEY))
+    cleared = documents.where(concerned).join(keys, same_row(documents, keys), "left_anti")
+    return cleared.union(documents.where(~concerned))
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import islands, voronoi
 from tillwise.llm.components import connected_components
-from tillwise.llm.corpus import ROW_KEY, broadcast_if_few, keyed_texts, row_key, same_row, without
+from tillwise.llm.corpus import ROW_KEY, keyed_texts, row_key, same_row, send_to_texts, without
 from tillwise.llm.shingles import Threshold, set_digests, shingle_sets
 from tillwise.llm.tasks import checkpointed, map_slices
 from tillwise.operators.relational import attach
@@ -46,8 +46,9 @@ def _island_members(texts: DataFrame, nodes: DataFrame, shingle_size: int, thres
     """The nodes that are not alone on their ``island``, with their ``shingles``. No other set is ever stored."""
     placed = checkpointed(nodes.join(islands.by_signature(texts.select("text"), shingle_size, threshold), "set_key"))
     populations = placed.groupBy("island").agg(F.count("*").alias("population")).where("population > 1")
-    wanted = checkpointed(attach(placed, populations, "island", how="inner").drop(*SET_DIGEST))
-    found = attach(texts, broadcast_if_few(wanted), *ROW_KEY, how="inner").drop(*ROW_KEY).distinct()
+    accompanied = attach(placed, populations, "island", how="inner").drop(*SET_DIGEST)
+    wanted, concerned = send_to_texts(checkpointed(accompanied))
+    found = attach(texts.where(concerned), wanted, *ROW_KEY, how="inner").drop(*ROW_KEY).distinct()
     members = checkpointed(
         map_slices(
             found,
@@ -98,5 +99,6 @@ def drop_near_duplicates(documents: DataFrame, shingle_size: int = 5, similarity
     repeated = rows.where("stays AND count > 1").select(*ROW_KEY)
     if repeated.isEmpty():
         return kept
-    repeats = documents.join(broadcast_if_few(repeated), same_row(documents, repeated), "left_semi")
+    repeated, concerned = send_to_texts(repeated)
+    repeats = documents.where(concerned).join(repeated, same_row(documents, repeated), "left_semi")
     return kept.union(repeats.groupBy(*row_key(repeats)).agg(F.first(F.struct("*")).alias("row")).select("row.*"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import kneser_ney
-from tillwise.llm.corpus import broadcast_if_few, without
+from tillwise.llm.corpus import broadcast_if_few, send_to_texts, without
 from tillwise.llm.tasks import checkpointed
 from tillwise.operators.relational import attach
 
@@ -16,7 +16,8 @@ HISTOGRAM_STEPS = 1000
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``labels`` marks with quality 1."""
-    return documents.join(broadcast_if_few(labels.where("quality = 1").select("doc_id")), "doc_id", "left_semi")
+    trusted, concerned = send_to_texts(labels.where("quality = 1").select("doc_id"))
+    return documents.where(concerned).join(trusted, "doc_id", "left_semi")
 
 
 def _language_quantiles(scored: DataFrame, head: float, tail: float) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.corpus import BROADCAST_KEYS, ROW_KEY, clean_text, keyed_texts, same_row
+from tillwise.llm.corpus import ROW_KEY, clean_text, keyed_texts, same_row, send_to_texts
 from tillwise.llm.tasks import checkpointed, map_slices, ship_library
 from tillwise.operators.relational import attach
 
@@ -141,8 +141,7 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """
     spans = checkpointed(spans.where(F.col("status") != EXAMPLE).select(*ROW_KEY, "start", "end"))
     edits = spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans"))
-    if spans.count() <= BROADCAST_KEYS:
-        edits = F.broadcast(edits)
+    edits, concerned = send_to_texts(edits, spans.count())
     ship_library(documents.sparkSession.sparkContext)
 
     @F.arrow_udf("string")
@@ -150,11 +149,11 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
         return pa.array(list(map(_blank_out, texts.to_pylist(), own_spans.to_pylist())), pa.string())
 
     # Only the texts that change are handed to Python.
-    redacted = blank_out(F.when(edits["spans"].isNotNull(), clean_text(documents)), edits["spans"])
+    redacted = blank_out(F.when(F.isnotnull("edits.spans"), clean_text(documents)), "edits.spans")
     changed = {"text": redacted, "n_chars": F.length(redacted)}
-    return documents.join(edits, same_row(documents, edits), "left").select(
-        *(
-            F.coalesce(changed[name], documents[name]).alias(name) if name in changed else documents[f"`{name}`"]
-            for name in documents.columns
-        )
-    )
+    edited = documents.where(concerned).join(edits.alias("edits"), same_row(documents, edits), "left")
+    columns = [
+        F.coalesce(changed[name], documents[name]).alias(name) if name in changed else documents[f"`{name}`"]
+        for name in documents.columns
+    ]
+    return edited.select(columns).union(documents.where(~concerned))
