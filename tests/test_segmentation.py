@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from itertools import permutations
 
@@ -13,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from tests import brute_force, samples
 from tests.support import assert_rows, run_sql, write_tables
 from tillwise.errors import MissingTableError, ModelError
-from tillwise.operators import personas, rfm
+from tillwise.operators import kmeans, personas, rfm
 from tillwise.operators.kmeans import fit_kmeans
 from tillwise.operators.personas import AT_RISK, LOYAL, NEW, PERSONAS, VIP
 from tillwise.plans import scoring, segmentation
@@ -91,6 +92,24 @@ def test_every_start_converges_on_all_purchasers_and_the_cheapest_wins(spark, me
     assert winner.cost == pytest.approx(min(run.cost for run in every_start))
 
 
+def test_overshooting_lowers_the_cost_in_every_pass_and_saves_passes(medium):
+    points, passes, plain_passes = scaled_points(medium), 0, 0
+    for start in range(10):
+        seeds = points[np.random.default_rng(start).choice(len(points), 4, replace=False)]
+        run, costs = kmeans.Run(None, 4, start, seeds.tolist()), []
+        for _ in range(kmeans.MAX_ITERATIONS):
+            gaps = brute_force.gaps(points, np.array(run.centroids))
+            costs.append(gaps.min(axis=1).sum())
+            run = replace(run, means=[points[gaps.argmin(axis=1) == n].mean(axis=0).tolist() for n in range(4)])
+            if run.at_rest:
+                break
+            run = run.advanced()
+        assert run.at_rest and costs == sorted(costs, reverse=True)
+        passes += len(costs)
+        plain_passes += brute_force.lloyd(points, seeds, kmeans.TOLERANCE)[2]
+    assert passes < 0.8 * plain_passes
+
+
 def test_kmeans_does_not_depend_on_partitioning(spark, medium):
     values = rfm.stored_rfm_values(read_table(spark, medium, "fact_sales"))
     one, other = (

@@ -4,7 +4,7 @@ MLlib fits one start of one model at a time, and each takes dozens of passes ove
 for each of a thousand categories, share their passes. Every pass is an aggregation over all points:
 
 1. Greedy k-means++ (Arthur and Vassilvitskii, 2007) gives every start one more centroid per pass.
-2. Lloyd's iteration advances all starts until their centroids are at rest.
+2. Lloyd's iteration, over-relaxed, advances all starts until their centroids are at rest.
 3. The start with the least cost over all points is kept.
 
 Only the centroids and their sums travel between the passes.
@@ -16,7 +16,7 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, replace
 from itertools import product
 from typing import Any
 
@@ -41,6 +41,10 @@ TRIALS = 3
 # Centroids are at rest once their squared moves in one iteration add up to no more than this.
 TOLERANCE = 1e-4
 
+# A centroid that is pulled the same way twice running goes this many times the way to its cluster's mean. Below 2 it
+# still lands nearer the mean than it was, so the cost falls in every pass.
+OVERSHOOT = 1.8
+
 # This many runs, a few hundred bytes each, share their passes. Any further groups are fitted afterwards.
 RUNS_AT_ONCE = 20_000
 
@@ -63,7 +67,8 @@ def with_nearest(scaled: DataFrame, centroids: Sequence[Coordinates]) -> DataFra
 class Run:
     """One start of one model: the ``centroids`` that points were last assigned to, and the clusters that this gave.
 
-    ``cost`` sums the squared distances to the ``means`` of the clusters.
+    ``cost`` sums the squared distances to the ``means`` of the clusters. ``pulls`` led from the centroids to the means
+    in the iteration before.
     """
 
     group: Any
@@ -73,11 +78,19 @@ class Run:
     sizes: Sequence[int] = ()
     means: Sequence[Sequence[float]] = ()
     cost: float = math.inf
+    pulls: Sequence[Sequence[float]] = ()
 
     @property
     def at_rest(self) -> bool:
         return sum(math.dist(*pair) ** 2 for pair in zip(self.centroids, self.means, strict=True)) <= TOLERANCE
 
+    def advanced(self) -> Run:
+        """The run with each centroid at its cluster's mean, or beyond it if it keeps drifting in one direction."""
+        pulls = np.subtract(self.means, self.centroids)
+        drifting = (pulls * (self.pulls or 0)).sum(axis=1, keepdims=True) > 0
+        centroids = self.means + (OVERSHOOT - 1) * drifting * pulls
+        return replace(self, centroids=centroids.tolist(), pulls=pulls.tolist())
+
 
 def _nearest_of_own(paired: DataFrame, most: int) -> DataFrame:
     """:func:`with_nearest` for rows that bring their own ``centroids``."""
@@ -165,8 +178,10 @@ class _Passes:
                 whole = len(run.centroids) >= wanted[run.group, run.k]
                 if (whole and run.at_rest) or iteration == MAX_ITERATIONS:
                     settled.append(run)
+                elif whole:
+                    moving.append(run.advanced())
                 else:
-                    (moving if whole else short).append(replace(run, centroids=run.means))
+                    short.append(replace(run, centroids=run.means, pulls=()))
             moving += self.seeded(short) if short else []
         return settled
 
@@ -228,7 +243,8 @@ def fit_kmeans(
             runs = _Passes(points, group, seed).converged([Run(*key) for key in product(groups, ks, range(starts))])
         finally:
             points.unpersist()
-        return small_table(scaled.sparkSession, map(astuple, _cheapest(runs, keep)), columns)
+        rows = [(r.group, r.k, r.start, r.centroids, r.sizes, r.means, r.cost) for r in _cheapest(runs, keep)]
+        return small_table(scaled.sparkSession, rows, columns)
 
     if group:
         numbered, count = number_rows(scaled.select(group).distinct(), group)
