@@ -8,7 +8,6 @@ word once. Decoding joins ids to the vocabulary and concatenates their bytes in
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
 from pathlib import Path
 
 import duckdb
@@ -19,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tillwise.llm.corpus import ROW_KEY, keyed_texts
-from tillwise.llm.tasks import map_slices
+from tillwise.llm.tasks import map_slices, resident
 from tillwise.llm.words import Remembering, as_lists, flat_map, offsets_of, utf8_bytes
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
@@ -164,11 +163,8 @@ class Codec:
         return [b"".join(own) for own in pieces]
 
 
-_worker_codec = lru_cache(maxsize=1)(Codec)
-
-
 def _codec(rank_file: Broadcast, pattern: str = SPLIT_PATTERN) -> Codec:
-    return _worker_codec(rank_file.value, pattern)
+    return resident(Codec, rank_file.value, pattern)
 
 
 def _share(rows: DataFrame, ranks_path: str) -> Broadcast:
@@ -186,6 +182,7 @@ def encode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
         keyed_texts(documents),
         lambda batch: {"token_ids": _codec(ranks, pattern).encode(batch["text"])},
         "doc_id bigint, text_hash bigint, token_ids array<int>",
+        uses_resident=True,
     )
 
 
@@ -196,6 +193,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
         encoded.selectExpr(*ROW_KEY, "coalesce(token_ids, array()) AS token_ids"),
         lambda batch: {"decoded": _codec(ranks).decode(batch["token_ids"])},
         "doc_id bigint, text_hash bigint, decoded binary",
+        uses_resident=True,
     )
 
 
@@ -209,4 +207,4 @@ def round_trip(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTE
         return {"token_ids": ids, "decoded": codec.decode(ids)}
 
     schema = "doc_id bigint, text_hash bigint, token_ids array<int>, decoded binary"
-    return map_slices(keyed_texts(documents), both_ways, schema)
+    return map_slices(keyed_texts(documents), both_ways, schema, uses_resident=True)

@@ -194,14 +194,19 @@ def _log_probabilities(answers: pa.Table, order: int, discounts: np.ndarray) ->
     """The longest n-grams among the answers, sorted, and the interpolated log probability of each last symbol."""
     rows = np.argsort(answers["gram"].to_numpy())
     grams, count, total, reserved = (answers[name].to_numpy()[rows] for name in ("gram", "count", "total", "reserved"))
+
+    def interpolate(run: np.ndarray) -> np.ndarray:
+        probability = np.full(len(run), 1 / ALPHABET)
+        for size in range(1, order + 1):
+            suffix = _suffix(run, size)
+            seen, context = count[np.searchsorted(grams, suffix)], np.searchsorted(grams, suffix >> 8)
+            mass = seen - discounts[size, np.minimum(seen, 3)] + reserved[context] * probability
+            np.divide(mass, total[context], out=probability, where=total[context] > 0)
+        return np.log(probability)
+
     longest = grams[grams >= ALPHABET**order]
-    probability = np.full(len(longest), 1 / ALPHABET)
-    for size in range(1, order + 1):
-        suffix = _suffix(longest, size)
-        seen, context = count[np.searchsorted(grams, suffix)], np.searchsorted(grams, suffix >> 8)
-        mass = seen - discounts[size, np.minimum(seen, 3)] + reserved[context] * probability
-        np.divide(mass, total[context], out=probability, where=total[context] > 0)
-    return longest, np.log(probability)
+    runs = np.array_split(longest, len(longest) // GRAMS_PER_LOOKUP + 1)
+    return longest, np.concatenate(list(map(interpolate, runs)))
 
 
 def _look_up(known: np.ndarray, values: np.ndarray, grams: np.ndarray) -> np.ndarray:

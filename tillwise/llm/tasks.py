@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 import io
 import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ SLICE_BYTES = 3 * 2**20
 ARROW_BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2 * SLICE_BYTES))
 
 Columns = dict[str, object]
+State = TypeVar("State")
 
 
 @cache
@@ -76,6 +79,19 @@ def release_memory() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
+@lru_cache(maxsize=1)
+def resident(build: Callable[..., State], *arguments: bytes | str) -> State:
+    """``build(*arguments)``, such as a tokenizer, which the worker keeps for as long as its tasks say they use it."""
+    return build(*arguments)
+
+
+def _evict_resident() -> None:
+    if resident.cache_info().currsize:
+        resident.cache_clear()
+        gc.collect()
+        release_memory()
+
+
 def slices(batch: pa.RecordBatch, sizes: np.ndarray, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive runs of whole rows whose sizes add up to about ``slice_bytes``."""
     before, total = np.cumsum(sizes, dtype=np.int64) - sizes, int(sizes.sum()) + 1
@@ -95,18 +111,32 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
 
 
 def map_partitions(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    uses_resident: bool = False,
 ) -> DataFrame:
-    """Apply a function that takes a partition's rows slice by slice and yields columns by name."""
+    """Apply a function that takes a partition's rows slice by slice and yields columns by name.
+
+    Unless it ``uses_resident``, the worker first gives up what an earlier operator left in :func:`resident`.
+    """
     arrow_schema = task_schema(rows, schema)
-    return rows.mapInArrow(
-        lambda batches: (as_batch(columns, arrow_schema) for columns in function(text_slices(batches))), schema
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not uses_resident:
+            _evict_resident()
+        return (as_batch(columns, arrow_schema) for columns in function(text_slices(batches)))
+
+    return rows.mapInArrow(run, schema)
 
 
-def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, uses_resident: bool = False
+) -> DataFrame:
     """Apply a function to each slice of rows. Columns of the schema that it does not return pass through."""
-    return map_partitions(rows, lambda batches: (columns_of(batch) | function(batch) for batch in batches), schema)
+    return map_partitions(
+        rows, lambda batches: (columns_of(batch) | function(batch) for batch in batches), schema, uses_resident
+    )
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tillwise.errors import DataQualityError
 from tillwise.llm.corpus import ROW_KEY, keyed_texts
-from tillwise.llm.tasks import map_partitions
+from tillwise.llm.tasks import map_partitions, resident
 from tillwise.llm.words import Remembering, as_lists, cut, flat_map, offsets_of, running_total
 from tillwise.sources.files import Location
 
@@ -91,11 +91,6 @@ class TextEncoder:
         return self._encode_each(texts)
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> TextEncoder:
-    return TextEncoder(definition)
-
-
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """Arrow's view of a folder that is named as Spark names it."""
     scheme, _, rest = folder.partition(":")
@@ -163,12 +158,14 @@ def write(documents: DataFrame, tokenizer_path: str, folder: str, end_id: int, s
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         if (first := next(batches, None)) is not None:
-            sequences = _pack(chain([first], batches), _worker_encoder(definition.value), end_id, sequence_length)
+            encoder = resident(TextEncoder, definition.value)
+            sequences = _pack(chain([first], batches), encoder, end_id, sequence_length)
             entry = _write_file(folder, first["part"][0].as_py(), sequences)
             yield {name: [value] for name, value in entry.items()}
 
     ordered = keyed_texts(documents).repartitionByRange(*ROW_KEY).sortWithinPartitions(*ROW_KEY)
-    manifest = map_partitions(ordered.withColumn("part", F.spark_partition_id()), write_partition, MANIFEST)
+    parts = ordered.withColumn("part", F.spark_partition_id())
+    manifest = map_partitions(parts, write_partition, MANIFEST, uses_resident=True)
     manifest.write.parquet(f"{folder}/manifest")
 
 
