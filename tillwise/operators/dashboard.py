@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_label, month_of
@@ -10,6 +10,7 @@ from tillwise.functions.money import dollars, exact_total, total
 from tillwise.functions.numbers import finite
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.relational import attach
+from tillwise.session import small_tasks
 from tillwise.sources.schemas import CHART_COLUMNS
 from tillwise.sources.scratch import materialize
 
@@ -144,11 +145,10 @@ def slicer_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     """Revenue, units, orders and exact distinct customers for all eight choices of segment, category and month.
 
     A plain cube with a distinct count would shuffle every sale eight times. Here the sales shrink to one row per
-    customer, category and month; the four ways to total those are formed inside the customer's partition; and since a
-    customer has one segment, the totals over segments are sums of the small result.
+    customer, category and month, and each customer is counted at just one of their rows per slicer choice. Those counts
+    add up like the other measures, also over segments since a customer has one, so all totals come from a small table.
     """
     measures = [total("revenue").alias("revenue"), F.sum("units").alias("units"), F.sum("orders").alias("orders")]
-    choice = ["all_categories", "all_months", "category", "month"]
     per_customer = (
         sales.join(products, "product_id", "left")
         .groupBy("customer_id", "category", month_of("sale_date").alias("month"))
@@ -156,23 +156,43 @@ def slicer_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
         .repartition("customer_id")
         .join(customers.select("customer_id", "segment"), "customer_id", "left")
     )
-    per_segment = (
-        _with_total_over(_with_total_over(per_customer, "category", "all_categories"), "month", "all_months")
-        .groupBy("customer_id", "segment", *choice)
-        .agg(*measures)
-        .groupBy("segment", *choice)
-        .agg(*measures, F.count("*").alias("customers"))
+    own = Window.partitionBy("customer_id", "segment")
+    by_category, by_month = own.orderBy("category", "month"), own.orderBy("month")
+    firsts = {
+        "first_in_cell": _starts_run(by_category, "category", "month"),
+        "first_in_category": _starts_run(by_category, "category"),
+        "first_in_month": _starts_run(by_month, "month"),
+        "first_of_all": _starts_run(by_category),
+    }
+    with small_tasks(sales):
+        cells = materialize(
+            per_customer.withColumns(firsts)
+            .groupBy("segment", "category", "month")
+            .agg(*measures, *(F.count_if(name).alias(name) for name in firsts))
+        )
+    counted = F.expr(
+        "CASE WHEN all_categories AND all_months THEN first_of_all WHEN all_categories THEN first_in_month "
+        "WHEN all_months THEN first_in_category ELSE first_in_cell END"
     )
+    per_segment = _with_total_over(_with_total_over(cells, "category", "all_categories"), "month", "all_months")
     return (
         _with_total_over(per_segment, "segment", "all_segments")
         .withColumn("sales_month", month_label("month"))
         .groupBy("all_segments", "all_categories", "all_months", "segment", "category", "sales_month")
-        .agg(*measures, F.sum("customers").alias("customers"))
+        .agg(*measures, F.sum(counted).alias("customers"))
         .withColumn("avg_order_value", F.expr("revenue / orders"))
     )
 
 
+def _starts_run(window: WindowSpec, *columns: str) -> Column:
+    """Whether a row is the first of its window, or differs from the one before in a column. Null is a value."""
+    starts = F.row_number().over(window) == 1
+    for column in columns:
+        starts |= ~F.lag(column).over(window).eqNullSafe(F.col(column))
+    return starts
+
+
 def _with_total_over(rows: DataFrame, column: str, flag: str) -> DataFrame:
-    """Each row twice: as it is, and with ``column`` blanked and ``flag`` set. Unlike ``cube``, keeps partitioning."""
+    """Each row twice: as it is, and with ``column`` blanked and ``flag`` set."""
     doubled = rows.withColumn(flag, F.expr("explode(array(false, true))"))
     return doubled.withColumn(column, F.expr(f"IF({flag}, NULL, {column})"))

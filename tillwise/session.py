@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     # Joins of sales to their dimensions rely on adaptive execution to split the partition of a hot key.
@@ -24,6 +24,14 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# The most that :func:`small_tasks` lets a task read, and the rows for which it provides one shuffle partition.
+SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 * 2**20,
+}
+ROWS_PER_PARTITION = 500_000
+
 
 def start_session(name: str = "tillwise", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Sizing (master, memory, partitions) is left to the deployment."""
@@ -46,6 +54,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def small_tasks(largest: DataFrame) -> Iterator[None]:
+    """Within the block, a larger table makes for more tasks instead of larger ones. ``largest`` is counted first.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take ten times that room in a sort or a hash table. Unlike a
+    fixed ``repartition``, this still lets it broadcast, split a hot key and aggregate before a shuffle. Finer settings
+    of the session are kept. Only actions are affected, so write the result down inside the block.
+    """
+    spark = largest.sparkSession
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {name: str(most) for name, most in SMALL_TASK_BYTES.items() if in_bytes(spark.conf.get(name)) > most}
+    needed = largest.count() // ROWS_PER_PARTITION + 1
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"):
+        if int(spark.conf.get(name) or needed) < needed:
+            settings[name] = str(needed)
+    with session_settings(spark, settings):
+        yield
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
