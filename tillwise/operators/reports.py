@@ -16,6 +16,7 @@ from tillwise.functions.dates import month_label, month_of
 from tillwise.functions.money import exact_total, mean_in_cents, percentage, to_cents, total
 from tillwise.operators.ranking import top_per_group
 from tillwise.operators.relational import attach
+from tillwise.session import small_tasks
 from tillwise.sources.scratch import materialize
 
 
@@ -134,17 +135,20 @@ def monthly_revenue_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
 def top_products_per_segment(sales: DataFrame, customers: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
     """Each segment's best products by revenue. ``lift`` is their share of its orders over their share of all orders.
 
-    Only sales with a listed customer and a listed product count.
+    Only sales with a listed customer and a listed product count. A task that joins sales to customers sorts them and
+    holds a subtotal for each segment and product that it meets, so these tasks are kept small.
     """
-    bought = materialize(
-        sales.join(customers, "customer_id")
-        .groupBy("segment", "product_id")
-        .agg(F.count("*").alias("orders"), to_cents(total("total_price")).alias("revenue"))
-        .join(products, "product_id", "left_semi")
-    )
-    leaders = top_per_group(bought, "segment", limit, F.desc("revenue"), "product_id")
+    with small_tasks(sales):
+        bought = materialize(
+            sales.join(customers, "customer_id")
+            .groupBy("segment", "product_id")
+            .agg(F.count("*").alias("orders"), to_cents(total("total_price")).alias("revenue"))
+            .join(products, "product_id", "left_semi")
+        )
+        leaders = materialize(top_per_group(bought, "segment", limit, F.desc("revenue"), "product_id"))
     by_segment = bought.groupBy("segment").agg(F.sum("orders").alias("segment_orders"))
-    by_product = bought.groupBy("product_id").agg(F.sum("orders").alias("product_orders"))
+    of_leaders = bought.join(leaders, "product_id", "left_semi")
+    by_product = of_leaders.groupBy("product_id").agg(F.sum("orders").alias("product_orders"))
     lift = F.expr("orders / segment_orders / product_orders") * bought.agg(F.sum("orders")).scalar()
     return (
         attach(leaders, by_segment, "segment")
