@@ -18,6 +18,7 @@ from tillwise.operators.cleaning import latest_versions
 from tillwise.operators.relational import attach, flag_listed, stack
 from tillwise.operators.screening import clean_customers, first_reason, reject_taken_emails
 from tillwise.sources.schemas import CUSTOMERS
+from tillwise.sources.scratch import materialize
 
 
 def _beside_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -54,7 +55,7 @@ def product_changes(raw: DataFrame, stored: DataFrame) -> DataFrame:
 
     A new product without a price gets the stored mean price of its category.
     """
-    means = stored.groupBy("category").agg(F.avg("price").alias("category_price"))
+    means = materialize(stored.groupBy("category").agg(F.avg("price").alias("category_price")))
     products = _beside_stored(attach(latest_versions(raw, "product_id"), means, "category"), stored, "product_id")
     filled = {
         "product_name": F.coalesce("product_name", "old.product_name"),

@@ -89,13 +89,21 @@ def _row_checks(rows: DataFrame, weight: str = "1", **violations: Column) -> Dat
 
 
 def _repeat_check(rows: DataFrame, column: str, check_name: str) -> DataFrame:
-    """One report row counting the rows beyond the first of each non-null value."""
+    """One report row counting the rows beyond the first of each non-null value.
+
+    Whole numbers are marked as bits, 64 neighbours to a word. That is exact for any ids, and a run of them is shuffled
+    as a few words instead of one by one.
+    """
+    if dict(rows.dtypes)[column] == "bigint":
+        group, values = f"shiftright({column}, 6)", f"bit_count(bit_or(shiftleft(1L, INT({column} & 63))))"
+    else:
+        group, values = column, "1"
     return (
-        rows.groupBy(column)
-        .agg(F.count("*").alias("holders"))
+        rows.groupBy(F.expr(f"{group} AS held"))
+        .agg(F.count("*").alias("holders"), F.expr(f"{values} AS different"))
         .agg(
             F.lit(check_name).alias("check_name"),
-            F.expr(f"coalesce(sum(holders - 1) FILTER (WHERE {column} IS NOT NULL), 0) AS violations"),
+            F.expr("coalesce(sum(holders - different) FILTER (WHERE held IS NOT NULL), 0) AS violations"),
             F.expr("coalesce(sum(holders), 0) AS rows_checked"),
         )
     )

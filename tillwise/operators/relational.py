@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.sources.scratch import materialize
+
 # A Bloom filter has a 64-bit word for every few keys, and at most 32 MB.
 KEYS_PER_WORD = 4
 MOST_WORDS = 2**22
@@ -57,6 +59,11 @@ def perhaps_listed(listing: DataFrame, key: str) -> Column:
     return table[word].bitwiseAND(bits) == bits
 
 
+def perhaps_repeated(rows: DataFrame, key: str) -> Column:
+    """A Bloom filter of the keys that several rows hold. Only the keys are shuffled to find them."""
+    return perhaps_listed(materialize(rows.groupBy(key).count().where("count > 1").select(key)), key)
+
+
 def clustered(rows: DataFrame, key: str | list[str]) -> DataFrame:
     """The rows arranged so that each written file holds a narrow range of keys, for later scans and merges to skip."""
     columns = [key] if isinstance(key, str) else key

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import parse_day
 from tillwise.operators.cleaning import impute_group_mean, impute_median, latest_versions, normalize_dates, whole_units
-from tillwise.operators.relational import attach, flag_listed, perhaps_listed, stack, within_range_of
+from tillwise.operators.relational import attach, flag_listed, perhaps_listed, perhaps_repeated, stack, within_range_of
 from tillwise.sources.schemas import ARRIVAL, DECLARED, DEFAULT_SEGMENT, SALES, StarTable, ddl
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import COMPACT, materialize
 
 ALREADY_STORED = "already_stored"
 
@@ -46,24 +46,24 @@ def typed_customers(raw: DataFrame) -> DataFrame:
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """The latest version of each customer, typed, and written down because the email rule reads it twice."""
-    return materialize(latest_versions(typed_customers(raw), "customer_id"))
+    return materialize(latest_versions(typed_customers(raw), "customer_id"), COMPACT)
 
 
 def reject_taken_emails(screened: DataFrame, stored: DataFrame) -> DataFrame:
     """Leave each email to its stored holder or, failing one, to the lowest id accepted so far; reject other claims.
 
-    Claims are settled by an aggregate and joined back by id, so a placeholder that millions share is no hot key.
+    Claims are settled by an aggregate, and only the disputed emails are joined back. These are usually few enough to
+    broadcast; otherwise a placeholder that millions share is split like any hot key.
     """
     claims = [
         stored.selectExpr("email", "customer_id AS holder"),
         accepted(screened).selectExpr("email", "customer_id AS claimant"),
     ]
-    owners = stack(claims).groupBy("email").agg(F.coalesce(F.min("holder"), F.min("claimant")).alias("customer_id"))
-    return (
-        screened.join(owners.withColumn("_owner", F.lit(True)), ["customer_id", "email"], "left")
-        .withColumn("reason", F.coalesce("reason", first_reason(email_taken="_owner IS NULL")))
-        .drop("_owner")
-    )
+    owner = F.coalesce(F.min("holder"), F.min("claimant")).alias("_owner")
+    owners = stack(claims).groupBy("email").agg(owner, F.min("claimant").alias("low"), F.max("claimant").alias("high"))
+    disputed = materialize(owners.where("low <> _owner OR high <> _owner").select("email", "_owner"))
+    reason = F.coalesce("reason", first_reason(email_taken="customer_id <> _owner"))
+    return attach(screened, disputed, "email").withColumn("reason", reason).drop("_owner")
 
 
 def screen_customers(raw: DataFrame, stored: DataFrame) -> DataFrame:
@@ -148,31 +148,60 @@ def restore_records(quarantine: DataFrame, table: StarTable) -> DataFrame:
     return records.select(F.from_json("record", schema, RECORD_FORMAT).alias("raw"), "reason").select("raw.*", "reason")
 
 
+def _delivery_reason(no_price: Column, units: Column) -> Column:
+    return first_reason(
+        no_id="sale_id IS NULL",
+        missing_value="customer_id IS NULL OR product_id IS NULL",
+        bad_date=parse_day("sale_date").isNull(),
+        no_price=no_price,
+        no_units=units.isNull(),
+    )
+
+
 def vet_deliveries(raw_sales: DataFrame, products: DataFrame, fallback_units: float | None) -> DataFrame:
     """Every raw sale with its whole ``units``, its product's ``price`` and ``category``, and a ``reason`` if unusable.
 
     Merges and streams vet each delivery on its own, so that a broken correction never cancels a sound sale.
     """
-    reason = first_reason(
-        no_id="sale_id IS NULL",
-        missing_value="customer_id IS NULL OR product_id IS NULL",
-        bad_date=parse_day("sale_date").isNull(),
-        no_price="price IS NULL",
-        no_units="units IS NULL",
-    )
+    reason = _delivery_reason(F.col("price").isNull(), F.col("units"))
     priced = attach(raw_sales, products.select("product_id", "price", "category"), "product_id")
     return priced.withColumn("units", whole_units("units_sold", fallback_units)).withColumn("reason", reason)
 
 
-def latest_usable_sales(vetted: DataFrame, *also: str) -> DataFrame:
-    """Each sale's last usable delivery, with the fact table's columns, its arrival and the columns in ``also``."""
+def perhaps_unusable(raw_sales: DataFrame, products: DataFrame, fallback_units: float | None) -> Column:
+    """True for every delivery that :func:`vet_deliveries` gives a reason, and for few others.
+
+    It looks at raw columns only, so Spark applies it before it shuffles whole raw rows to meet their products.
+    """
+    prices = raw_sales.select("product_id").distinct().join(products, "product_id", "left")
+    unpriced = materialize(prices.where("price IS NULL").select("product_id"))
+    units = whole_units("units_sold", fallback_units)
+    return _delivery_reason(perhaps_listed(unpriced, "product_id"), units).isNotNull()
+
+
+def perhaps_contested(raw_sales: DataFrame, products: DataFrame) -> Column:
+    """True for every vetted delivery that shares its sale id with another, and for few others.
+
+    That is so if the id was delivered again, or if the product is listed more than once.
+    """
+    return perhaps_repeated(raw_sales, "sale_id") | perhaps_repeated(products, "product_id")
+
+
+def latest_usable_sales(vetted: DataFrame, *also: str, contested: Column | None = None) -> DataFrame:
+    """Each sale's last usable delivery, with the fact table's columns, its arrival and the columns in ``also``.
+
+    Given :func:`perhaps_contested`, only those deliveries are shuffled; any other is its sale's only one.
+    """
     cleaned = {
         "units_sold": F.col("units"),
         "total_price": F.expr("units * price"),
         "sale_date": parse_day("sale_date"),
     }
     usable = accepted(vetted).withColumns(cleaned).select(*SALES.columns, ARRIVAL, *also)
-    return latest_versions(usable, "sale_id").drop("first_arrival")
+    if contested is None:
+        return latest_versions(usable, "sale_id").drop("first_arrival")
+    settled = latest_versions(usable.where(contested), "sale_id").drop("first_arrival")
+    return settled.unionByName(usable.where(~contested))
 
 
 def vet_customer_versions(raw_customers: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import merging, rfm, screening
 from tillwise.operators.ranking import exact_median
-from tillwise.operators.relational import matching, not_yet_in, stack
+from tillwise.operators.relational import matching, not_yet_in, stack, within_range_of
 from tillwise.session import concurrently
 from tillwise.sources.schemas import CUSTOMERS, PRODUCTS, QUARANTINE, SALES, StarTable
-from tillwise.sources.scratch import materialize, output_folder
+from tillwise.sources.scratch import COMPACT, materialize, output_folder
 from tillwise.sources.store import Change, Store, scan
 
 RESTATEMENT = "sales_restatement"
@@ -37,7 +37,7 @@ def merge_dimension(extracts: Store, store: Store, table: StarTable) -> DataFram
     outcomes, mark = f"{table.name}_changes", f"merge:{table.name}:{extracts.fingerprint(table.extract)}"
     if mark not in store.marks:
         raw = extracts.read(table.extract)
-        vetted = materialize(DIMENSION_CHANGES[table](raw, store.read(table.name)))
+        vetted = materialize(DIMENSION_CHANGES[table](raw, store.read(table.name)), COMPACT)
         changed = vetted.where("outcome <> 'unchanged'")
         replaced = store.read_with_files(table.name).join(changed, table.key, "left_semi")
         left_out = screening.quarantine_records(screening.left_out_rows(raw, vetted, table), table)
@@ -68,17 +68,24 @@ def merge_sales(extracts: Store, store: Store, products: DataFrame) -> DataFrame
     """Merge the sales extract, priced by ``products``, into the store, and return how each month is restated."""
     mark = f"merge:{SALES.name}:{extracts.fingerprint(SALES.extract)}"
     if mark not in store.marks:
-        stored = store.read(SALES.name)
+        raw, stored = extracts.read(SALES.extract), store.read(SALES.name)
         fallback_units = exact_median(stored, "units_sold")
-        vetted = screening.vet_deliveries(extracts.read(SALES.extract), products, fallback_units)
-        incoming = materialize(screening.latest_usable_sales(vetted))
-        replaced = materialize(matching(store.read_with_files(SALES.name), incoming, SALES.key))
+        vetted = screening.vet_deliveries(raw, products, fallback_units)
+        contested, unusable = concurrently(
+            store.spark,
+            lambda: screening.perhaps_contested(raw, products),
+            lambda: screening.perhaps_unusable(raw, products, fallback_units),
+        )
+        incoming = materialize(screening.latest_usable_sales(vetted, contested=contested), COMPACT)
+        # Ids beyond the stored ones replace nothing. Without them, the rest can often be sent to the stored sales.
+        candidates = materialize(within_range_of(incoming, stored, SALES.key).select(SALES.key))
+        replaced = materialize(matching(store.read_with_files(SALES.name), candidates, SALES.key))
         with store.change() as change:
             concurrently(
                 store.spark,
                 lambda: change.upsert(SALES.name, incoming, SALES.key, replaced),
                 lambda: change.replace(RESTATEMENT, merging.restated_months(stored, incoming, replaced)),
-                lambda: change.append(QUARANTINE, screening.quarantine_records(vetted, SALES)),
+                lambda: change.append(QUARANTINE, screening.quarantine_records(vetted.where(unusable), SALES)),
             )
             change.marks[mark] = True
     return store.read(RESTATEMENT)
@@ -137,7 +144,9 @@ def _count_new_sales(change: Change, tables: Store) -> None:
     state, products = change.store, tables.read(PRODUCTS.name)
     raw = stack([tables.read(SALES.extract), *([state.read(NEW_SALES)] if state.has(NEW_SALES) else [])])
     vetted = screening.vet_deliveries(raw, products, state.marks[MEDIAN_UNITS])
-    latest = materialize(screening.latest_usable_sales(vetted.withColumn("raw", F.struct(*raw.columns)), "raw"))
+    vetted = vetted.withColumn("raw", F.struct(*raw.columns))
+    contested = screening.perhaps_contested(raw, products)
+    latest = materialize(screening.latest_usable_sales(vetted, "raw", contested=contested))
     new = materialize(not_yet_in(latest, tables.read(SALES.name), SALES.key))
     totals = rfm.customer_totals(new).withColumn("stored", F.lit(False))
     earlier = state.read_with_files(CUSTOMER_TOTALS).where("NOT stored")

@@ -19,6 +19,9 @@ from tillwise.sources.schemas import Columns, ddl
 
 log = logging.getLogger(__name__)
 
+# The codec for whole sales and customer rows, which it packs tighter than Spark's default does.
+COMPACT = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -40,15 +43,15 @@ def output_folder(spark: SparkSession, target: str | None, purpose: str) -> str:
     return str(target)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts as long as the application, and read it back.
 
     This cuts the lineage like a checkpoint. In addition, later steps read only the columns they need and the planner
-    knows the table's true size when it chooses a join.
+    knows the table's true size when it chooses a join. ``compression`` overrides the session's codec.
     """
     spark = rows.sparkSession
     path = f"{Location(spark, shared_folder(spark)).temporary_child('tillwise-scratch')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -35,13 +35,16 @@ from tillwise.errors import ConcurrentChangeError, DataQualityError, MissingTabl
 from tillwise.operators.relational import clustered
 from tillwise.sources.files import Location
 from tillwise.sources.schemas import DECLARED, Columns, ddl
-from tillwise.sources.scratch import output_folder, small_table
+from tillwise.sources.scratch import COMPACT, output_folder, small_table
 
 SOURCE_FILE = "source_file"
 
 # Additions to a table that are smaller than this are worth merging into larger files.
 SMALL_ADDITION_BYTES = 128 * 2**20
 
+# An upsert gives the rows on one side of its keys files of their own if there are more than this many.
+MANY_BYSTANDERS = 1_000_000
+
 PLAIN_TABLE = re.compile(rf".*/({'|'.join(DECLARED)})\.parquet(?=/|$)")
 
 
@@ -199,7 +202,7 @@ class Change:
 
     def _write(self, name: str, rows: DataFrame) -> str:
         path = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self.store._resolve(path))
+        rows.write.parquet(self.store._resolve(path), compression=COMPACT)
         return path
 
     def paths(self, name: str) -> list[str]:
@@ -248,16 +251,28 @@ class Change:
 
         Only the files that hold a replaced row are rewritten, so the cost follows the change and not the table. Just
         their names are fetched, which Spark has listed already to plan the scan. The new files hold disjoint ranges of
-        keys, so that the next change can skip most of them in turn.
+        keys, so that the next change can skip most of them in turn. But many rows that lie below or above all changed
+        keys are copied in the order they have.
         """
         table = self._draft(name)
         listed = replaced.select(SOURCE_FILE).distinct().collect()
         touched = {_as_path(file) for (file,) in listed}
         neighbours = scan(self.store.spark, table["columns"], sorted(touched))
         table["paths"] = self._without(table["paths"], touched)
+        if isinstance(key, str) and touched and neighbours.count() > MANY_BYSTANDERS:
+            neighbours = self._copy_bystanders(name, neighbours, rows.select(key).union(replaced.select(key)), key)
         kept = neighbours.join(replaced.select(key), key, "left_anti")
         self.append(name, clustered(kept.unionByName(rows.select(*table["columns"])), key))
 
+    def _copy_bystanders(self, name: str, neighbours: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+        """Append, without a shuffle, the neighbours beyond the changed keys if they are many; return the others."""
+        low, high = changed.agg(F.min(key), F.max(key)).first()
+        for beyond in (F.col(key) < low, F.col(key) > high):
+            if neighbours.where(beyond).count() > MANY_BYSTANDERS:
+                self.append(name, neighbours.where(beyond))
+                neighbours = neighbours.where(~beyond | F.col(key).isNull())
+        return neighbours
+
     def compact(self, name: str, latest: int) -> None:
         """Merge the small ones among the ``latest`` additions to a table, so that a stream leaves few files behind."""
         table = self._draft(name)
